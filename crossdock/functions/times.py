@@ -60,7 +60,9 @@ def slash_time(text: Column) -> Column:
 
 def serial_time(text: Column) -> Column:
     """A spreadsheet's day number, whose fraction is the time of day, cut to whole seconds."""
-    days = F.when(text.rlike(_SERIAL), text.try_cast("decimal(32,25)"))
+    # The cast would round any further decimals, which could carry over into the next second.
+    cut = F.regexp_replace(text, r"(\.\d{25})\d++(?![eE])", "$1")
+    days = F.when(text.rlike(_SERIAL), cut.try_cast("decimal(32,25)"))
     seconds = F.when(days < SERIAL_LIMIT, F.floor(days * 86400).cast("bigint"))
     return F.timestamp_add("SECOND", seconds, local_time(SERIAL_EPOCH))
 
