@@ -53,6 +53,15 @@ def chunks(text: Column | str, width: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{width}}}"), 0)
 
 
+def distinct_grams(text: Column | str, *sizes: int) -> Column:
+    """The different runs of so many characters in the text. Every text has the empty one."""
+    grams = (
+        F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}})).")) if size else F.lit([""])
+        for size in sizes
+    )
+    return F.array_distinct(F.concat(*grams))
+
+
 def insert_after_first_kana(text: Column | str, marker: str) -> Column:
     """Put ``marker`` after the first kana, Latin letter or '(', in place of the spaces there."""
     literal = "".join("\\" + char if char.isascii() else char for char in marker)

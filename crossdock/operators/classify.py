@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crossdock.functions.text import distinct_grams
 from crossdock.operators.joins import skew_join
+from crossdock.operators.partitions import spread_if_small
 from crossdock.storage import materialize
 
 GRAM_SIZES = (2, 3)
@@ -24,10 +26,8 @@ _UNIT = 1e-6
 
 
 def _grams(name: str) -> Column:
-    """The different n-grams of the whole name, and the empty gram, which carries the prior."""
-    marked = F.concat(name, F.lit(_END))
-    grams = (F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}})).")) for n in GRAM_SIZES)
-    return F.array_union(F.concat(*grams), F.lit([""]))
+    """A row for each n-gram of the whole name, and for the empty one, which carries the prior."""
+    return F.explode_outer(distinct_grams(F.concat(name, F.lit(_END)), 0, *GRAM_SIZES))
 
 
 def fit_names(examples: DataFrame, name: str, label: str) -> DataFrame:
@@ -37,7 +37,7 @@ def fit_names(examples: DataFrame, name: str, label: str) -> DataFrame:
     it. Pairs that were never seen thus weigh nothing and need no row.
     """
     counts = materialize(
-        examples.select(F.explode(_grams(name)).alias("gram"), F.col(label).alias("label"))
+        examples.select(_grams(name).alias("gram"), F.col(label).alias("label"))
         .groupBy("gram", "label")
         .count(),
         "grams",
@@ -55,7 +55,7 @@ def fit_names(examples: DataFrame, name: str, label: str) -> DataFrame:
 
 def classify_names(names: DataFrame, name: str, model: DataFrame) -> DataFrame:
     """One row per different name, with the likeliest ``label`` and its ``confidence``."""
-    grams = names.select(name).distinct().withColumn("gram", F.explode(_grams(name)))
+    grams = spread_if_small(names.select(name).distinct()).withColumn("gram", _grams(name))
     scores = (
         skew_join(grams, model, ["gram"])
         .groupBy(name, "label")

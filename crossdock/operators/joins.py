@@ -7,13 +7,16 @@ code maps usually are. :func:`skew_join` covers all of them.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossdock.operators.partitions import fits_broadcast
+from crossdock.functions.render import named
+from crossdock.operators.partitions import fits_broadcast, measured
+from crossdock.storage import materialize_counting
 
 # A key is hot if it makes more joined rows than this.
 ROWS_PER_SLICE = 100_000
@@ -25,11 +28,16 @@ WEIGHING_SHARE = 0.01
 # than a thousandth of the work, and is joined as usual.
 MAX_HOT_KEYS = 1000
 
+# Cells are hashed to tasks, so it takes a few per task to keep them all equally busy.
+CELLS_PER_TASK = 4
+
 # Columns that tell otherwise equal rows of a lookup table apart.
 _PLACE_COLUMNS = ("row_no", "seq_no", "line_no")
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """The same rows as ``left.join(right, on, how)``, with hot keys spread over many tasks.
 
     ``how`` is 'inner', 'left', 'full', 'left_semi' or 'left_anti'. A right side that is small
@@ -61,7 +69,6 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
 
 def _hot_key_grids(left: DataFrame, right: DataFrame | None, on: list[str]) -> DataFrame | None:
     """The hot keys, each with its numbers of left and right slices; None if there are none."""
-    spark = left.sparkSession
     weight = 1 / WEIGHING_SHARE
 
     def weighed(rows: DataFrame, left_weight: float, right_weight: float) -> DataFrame:
@@ -73,40 +80,39 @@ def _hot_key_grids(left: DataFrame, right: DataFrame | None, on: list[str]) -> D
 
     keys = weighed(left, weight, 0.0)
     if right is not None:
-        keys = keys.union(weighed(right.dropna(subset=on), 0.0, weight))
+        keys = keys.union(weighed(right, 0.0, weight))
     sizes = keys.groupBy("_hot_key").agg(
         *(F.greatest(F.sum(side), F.lit(1.0)).alias(side) for side in ("left_rows", "right_rows"))
     )
     work = F.col("left_rows") * F.col("right_rows")
-    hot = sizes.where(work > ROWS_PER_SLICE).orderBy(work.desc()).limit(MAX_HOT_KEYS).collect()
-    if not hot:
-        return None
-    max_cells = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    schema = sizes.select("_hot_key").schema.add("_left_slices", "long").add("_right_slices", "long")
-    return spark.createDataFrame([(key, *grid(m, n, max_cells)) for key, m, n in hot], schema)
-
+    hot = sizes.where(work > ROWS_PER_SLICE).orderBy(work.desc()).limit(MAX_HOT_KEYS)
 
-def grid(left_rows: float, right_rows: float, max_cells: int) -> tuple[int, int]:
-    """Into how many slices to cut a key's two sides, so that few rows are copied."""
-    cells = min(max_cells, math.ceil(left_rows * right_rows / ROWS_PER_SLICE))
-    left_slices = min(cells, math.ceil(math.sqrt(cells * left_rows / right_rows)))
-    return left_slices, math.ceil(cells / left_slices)
+    # Of all grids with enough cells, the one shaped like the two sides copies the fewest rows.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = F.ceil(F.least(work / ROWS_PER_SLICE, F.lit(CELLS_PER_TASK * tasks)))
+    left_slices = F.least(cells, F.ceil(F.sqrt(cells * F.col("left_rows") / F.col("right_rows"))))
+    slices = {"_left_slices": left_slices, "_right_slices": F.ceil(cells / left_slices)}
+    grids = hot.withColumns(slices).select("_hot_key", *slices)
+    grids, count = materialize_counting(grids, "hot-keys", F.lit(True))
+    return grids if count else None
 
 
 def _into_cells(
     rows: DataFrame, grids: DataFrame, on: list[str], own: str, other: str
 ) -> DataFrame:
-    """Put each row into one slice of its own side, and copy it to all slices of the other."""
+    """Put each row into one slice of its own side, and copy it to all slices of the other.
 
-    def slices(side: str) -> Column:
-        return F.coalesce(f"{side}_slices", F.lit(1))
-
-    columns = [rows[name] for name in rows.columns]
+    A row with a null in its key can't have a partner, so it is spread but never copied.
+    """
+    can_match = reduce(and_, map(F.isnotnull, on))
+    own_slices = F.coalesce(f"{own}_slices", F.lit(1))
+    copies = F.coalesce(F.when(can_match, F.col(f"{other}_slices")), F.lit(1))
+    columns = [named(name) for name in rows.columns]
     return rows.join(F.broadcast(grids), F.struct(*on) == F.col("_hot_key"), "left").select(
         *columns,
-        F.pmod(F.xxhash64(*columns), slices(own)).alias(f"{own}_slice"),
-        F.explode(F.sequence(F.lit(0), slices(other) - 1)).alias(f"{other}_slice"),
-        (slices(other) > 1).alias(f"{own}_copy"),
+        F.pmod(F.xxhash64(*columns), own_slices).alias(f"{own}_slice"),
+        F.explode(F.sequence(F.lit(0), copies - 1)).alias(f"{other}_slice"),
+        (copies > 1).alias(f"{own}_copy"),
     )
 
 
@@ -132,7 +138,7 @@ def look_up(
     offered = by_name({**dict(zip(on, table_key, strict=True)), **found, **place})
     left = rows.withColumns(by_name(dict(zip(on, key))))
     right = table.select(*(value.alias(name) for name, value in offered.items()))
-    return skew_join(left, right, on, how).drop(*on, *place)
+    return skew_join(left, measured(right), on, how).drop(*on, *place)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

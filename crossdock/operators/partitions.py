@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from crossdock.storage import materialize
+
 # Spark reads at least about this much per task, however much work each byte is.
 _SMALLEST_SPLIT = 4 * 2**20
 
@@ -19,12 +21,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def spread_if_few_files(rows: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of costly rows whose files are too small to be split that far.
+def measured(rows: DataFrame) -> DataFrame:
+    """The rows, stored first unless they are already known to be small.
+
+    The estimate for a short list cut out of a large table is that of the table. Once the list's
+    true size is known it is broadcast, and whatever is joined to it needs no shuffle.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows, "measured")
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Give every core a share of rows that are costly, but too few bytes to be split that far.
 
     Larger inputs already have enough splits and aren't shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(rows) >= cores * _SMALLEST_SPLIT:
         return rows
-    return rows.repartition(cores, *key)
+    return rows.repartition(cores)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossdock.errors import InvalidInput
-from crossdock.functions.text import stripped
+from crossdock.functions.text import distinct_grams, stripped
+from crossdock.operators.partitions import spread_if_small
 
 # Rule lists are kept by hand. A longer one is refused, because the list is broadcast.
 MAX_RULES = 100_000
@@ -32,8 +33,14 @@ def required_texts(expression: str) -> list[str]:
     return [] if "|" in outline else [text for text in _NOT_LITERAL.split(outline) if text]
 
 
+def _grams(texts: list[str]) -> list[str]:
+    """The pairs of neighbouring characters in the texts; their single characters if none."""
+    pairs = {text[i : i + 2] for text in texts for i in range(len(text) - 1)}
+    return sorted(pairs or texts)
+
+
 def _anchored(rules: DataFrame, pattern: str) -> DataFrame:
-    """The usable rules, each with its rarest required character and its longest required text."""
+    """The usable rules, each with its rarest required gram and its longest required text."""
     compiles = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col(pattern))
     usable = rules.where((stripped(pattern) != "") & compiles.isNotNull())
     listed = usable.limit(MAX_RULES + 1).toArrow()
@@ -41,8 +48,8 @@ def _anchored(rules: DataFrame, pattern: str) -> DataFrame:
         raise InvalidInput(f"more than {MAX_RULES} rules")
 
     required = [required_texts(expression) for expression in listed[pattern].to_pylist()]
-    usage = Counter(char for texts in required for char in set("".join(texts)))
-    anchors = [min("".join(texts), key=usage.get, default="") for texts in required]
+    usage = Counter(gram for texts in required for gram in _grams(texts))
+    anchors = [min(_grams(texts), key=usage.get, default="") for texts in required]
     longest = [max(texts, key=len, default="") for texts in required]
     return rules.sparkSession.createDataFrame(
         listed.append_column("anchor", [anchors]).append_column("required", [longest]),
@@ -58,14 +65,12 @@ def longest_match(
     Of each expression only the leftmost match counts, and only if it isn't empty. The longest
     wins; ties go to the lowest ``rank``. Null, blank and invalid expressions are skipped.
 
-    A rule is only tried on texts that hold a character it requires, which makes this an
+    A rule is only tried on texts that hold one or two characters it requires, which makes this an
     equi-join. Rules that require none are filed under the empty anchor, which every text has.
     """
-    anchors = F.array_union(F.split(text, ""), F.lit([""]))
     candidates = (
-        texts.select(text)
-        .distinct()
-        .withColumn("anchor", F.explode(anchors))
+        spread_if_small(texts.select(text).distinct())
+        .withColumn("anchor", F.explode_outer(distinct_grams(text, 0, 1, 2)))
         .join(F.broadcast(_anchored(rules, pattern)), "anchor")
         .where(F.contains(text, "required"))
     )

@@ -139,11 +139,11 @@ def ordered_table_readback(
     output: str | None = None,
     *,
     table: str = NEW_LEDGER,
-    show: Sequence[str] = ("slip_no", "slip_line"),
+    columns: Sequence[str] = ("slip_no", "slip_line"),
 ) -> DataFrame:
     """List a table in the order of its ``seq_no``, and show where numbers are missing.
 
-    Returns each row's position, how many numbers are missing before it, and the ``show`` columns.
+    Returns each row's position, how many numbers are missing before it, and its ``columns``.
     """
     inputs, outputs = open_job(spark, source, output)
     rows = inputs.table(table)
@@ -152,7 +152,7 @@ def ordered_table_readback(
 
     placed = number_in_order(rows, [], "seq_no", "row_pos", previous="previous_no")
     gap = F.coalesce(F.col("seq_no") - 1 - F.col("previous_no"), F.lit(0))
-    return placed.select("seq_no", "row_pos", gap.alias("gap_before"), *show)
+    return placed.select("seq_no", "row_pos", gap.alias("gap_before"), *columns)
 
 
 def changed_slice_reexport(

@@ -18,7 +18,7 @@ from crossdock.functions.cells import COMMA, TAB, split_cells
 from crossdock.functions.text import decoded
 from crossdock.operators.sheets import sheet_body, sheet_rows
 from crossdock.plans.context import Source, open_job, require_apart
-from crossdock.session import enable_host_charset
+from crossdock.session import prepare_session
 from crossdock.sinks.text import HOST_TEXT, write_lines
 from crossdock.sources import workbooks
 from crossdock.sources.database import Database
@@ -47,7 +47,7 @@ def _land(
 
 def text_lines(lines: DataFrame, charset: str) -> DataFrame:
     """Raw lines with ``line_text`` in place of their bytes."""
-    enable_host_charset(lines.sparkSession)
+    prepare_session(lines.sparkSession)
     return lines.withColumn("line_text", decoded("line_bytes", charset)).drop("line_bytes")
 
 

@@ -11,7 +11,7 @@ from crossdock.functions.render import tab_line
 from crossdock.functions.text import stripped
 from crossdock.functions.times import NO_DATE, local_time, serial_time
 from crossdock.layouts import ColumnSpec, TableSpec, numeric_columns, text_columns
-from crossdock.operators.joins import look_up, skew_join
+from crossdock.operators.joins import look_up
 from crossdock.operators.sequence import number_in_order
 from crossdock.operators.sheets import sheet_body, sheet_rows, until_mark
 from crossdock.operators.spelling import nearest_names
@@ -94,7 +94,7 @@ class FreightBooks:
         body = sheet_body(self._cells, [REPORT_SHEET], first_row=4)
         dated = sheet_rows(body, REPORT_COLUMNS).where(F.col("date") != "")
         rows = until_mark(dated, body, ["A"], END_OF_REPORT)
-        rows = skew_join(rows, self.complete(), ["workbook"])
+        rows = look_up(rows, ["workbook"], self.complete(), ["workbook"], "inner")
         return rows.withColumn("name", stripped("item_name"))
 
     def item_codes(self) -> DataFrame:

@@ -13,7 +13,6 @@ from crossdock.operators.joins import look_up
 from crossdock.plans.codes.recoding import BUYER
 from crossdock.plans.context import Source, open_job
 from crossdock.sources.inputs import Inputs
-from crossdock.storage import materialize
 
 # A row was written by the migration if its user id contains one of these table prefixes.
 MIGRATION_USERS = "m04|m27"
@@ -33,8 +32,7 @@ def buyer_corrections(inputs: Inputs) -> DataFrame:
     """The faulty and the corrected map composed: ``branch_code``, ``wrong`` and ``right`` code."""
     key = ["branch_code", "old_code"]
     faulty = inputs.code_map(BUYER).select(*key, "line_no", F.col("new_code").alias("wrong"))
-    composed = look_up(faulty, key, inputs.code_map("buyer_fix"), key, "inner", right="new_code")
-    return materialize(composed.drop("old_code"), "corrections")
+    return look_up(faulty, key, inputs.code_map("buyer_fix"), key, "inner", right="new_code")
 
 
 def correct_buyer_codes(

@@ -23,6 +23,7 @@ from crossdock.functions.numbers import plain_code
 from crossdock.functions.render import located_line, tab_line
 from crossdock.functions.text import non_empty, trimmed
 from crossdock.operators.joins import look_up, skew_join
+from crossdock.operators.partitions import measured
 from crossdock.operators.patterns import longest_match
 from crossdock.operators.sheets import sheet_body, sheet_rows
 from crossdock.plans.codes.recoding import SHIPPER
@@ -78,7 +79,7 @@ def match_places(inputs: Inputs) -> DataFrame:
     places = sheet_rows(cells.where(F.col("col_letters").isin(*columns.values())), columns)
     rules = inputs.table("place_rules")
     winners = longest_match(places, "place_name", rules, "name_regex", "rule_no")
-    return skew_join(places, winners, ["place_name"]).select(
+    return skew_join(places, measured(winners), ["place_name"]).select(
         "workbook",
         "row_no",
         "postcode",

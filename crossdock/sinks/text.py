@@ -12,8 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crossdock.errors import InvalidInput
 from crossdock.functions.text import HOST_CHARSET
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class TextFormat(NamedTuple):
     charset: str
@@ -28,6 +31,15 @@ UTF8_TEXT = TextFormat("utf-8", "\n")
 HOST_TEXT = TextFormat(HOST_CHARSET, "\r\n")
 
 
+def _in_order(lines: DataFrame, named_by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each file's lines in consecutive partitions, sorted within them."""
+    if lines.sparkSession.conf.get(_OPEN_FILES_SETTING) != "0":
+        raise InvalidInput(f"unset {_OPEN_FILES_SETTING}: with it, Spark may reorder lines")
+    # Ranges of names would give one task all the small files, since they tend to be named alike.
+    mixed = lines.repartitionByRange(F.xxhash64(*named_by), *named_by, *order)
+    return mixed.sortWithinPartitions(*named_by, *order)
+
+
 def write_lines(
     lines: DataFrame,
     folder: str,
@@ -44,7 +56,7 @@ def write_lines(
     also spreads a long file over several tasks.
     """
     if order:
-        lines = lines.orderBy(*named_by, *order)
+        lines = _in_order(lines, named_by, order)
     # The text writer takes strings only, but passes their bytes on without looking at them.
     (
         lines.select(*named_by, F.col("line_bytes").cast("string"))

@@ -11,7 +11,7 @@ from crossdock import storage
 from crossdock.errors import InvalidInput
 from crossdock.functions.branches import tag_branch
 from crossdock.functions.text import END_MARK, decoded
-from crossdock.session import enable_host_charset, run_together
+from crossdock.session import prepare_session, run_together
 from crossdock.sources.database import Database
 from crossdock.sources.parquet import ParquetFolder
 from crossdock.sources.schemas import LANDING_SCHEMAS
@@ -40,7 +40,7 @@ class Inputs:
     def __init__(
         self, spark: SparkSession, source: str | TableStore, *, require_rows: bool = False
     ) -> None:
-        enable_host_charset(spark)
+        prepare_session(spark)
         self.spark = spark
         self.store = open_store(spark, source)
         self.require_rows = require_rows

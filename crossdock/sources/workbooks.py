@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crossdock.operators.partitions import spread_if_few_files
+from crossdock.operators.partitions import spread_if_small
 from crossdock.sources import xls, xlsx
 
 # The readers travel with the task, so executors don't need this package installed.
@@ -105,7 +105,7 @@ def scan_workbooks(files: DataFrame, *, binary: bool = False) -> DataFrame:
                 yield from _scan_file(name.as_py(), content.as_py(), binary)
 
     workbooks = files.where(F.col("file_name").contains(".xls")).select("file_name", "file_bytes")
-    return spread_if_few_files(workbooks, "file_name").mapInArrow(scan, from_arrow_schema(_SCANNED))
+    return spread_if_small(workbooks).mapInArrow(scan, from_arrow_schema(_SCANNED))
 
 
 def cells_of(scanned: DataFrame) -> DataFrame:
