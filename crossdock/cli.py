@@ -16,6 +16,9 @@ from crossdock.plans.context import Source
 from crossdock.session import build_session
 from crossdock.sources.inputs import Inputs
 
+# So many rows are printed of a result that would otherwise leave no trace.
+_SHOWN_ROWS = 20
+
 _HELP = {
     "source": "the folder or JDBC URL to read",
     "output": "the folder to write to; a job that is given none runs as a trial",
@@ -77,6 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_flag(command, parameter)
         common = command.add_argument_group("options of all jobs")
         common.add_argument("--show", type=int, metavar="ROWS", help="print rows of the result")
+        common.add_argument("--save", metavar="FOLDER", help="store the result in a new folder")
         common.add_argument(
             "--allow-empty",
             action="store_true",
@@ -110,6 +114,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except CrossdockError as error:
         print(f"crossdock {args.job}: {error}", file=sys.stderr)
         return 1
-    if args.show:
-        result.show(args.show, truncate=False)
+    if args.save:
+        result.write.parquet(args.save)
+    if args.show or not (args.save or arguments.get("output")):
+        result.show(args.show or _SHOWN_ROWS, truncate=False)
     return 0

@@ -60,9 +60,11 @@ def slash_time(text: Column) -> Column:
 
 def serial_time(text: Column) -> Column:
     """A spreadsheet's day number, whose fraction is the time of day, cut to whole seconds."""
-    # The cast would round any further decimals, which could carry over into the next second.
-    cut = F.regexp_replace(text, r"(\.\d{25})\d++(?![eE])", "$1")
-    days = F.when(text.rlike(_SERIAL), cut.try_cast("decimal(32,25)"))
+    # Further decimals would be rounded by the cast, and could carry over into the next second.
+    cut = F.regexp_replace(text, r"(\.\d{25})\d++(?![eE])", "$1").try_cast("decimal(32,25)")
+    # The cast also refuses any large exponent, even on zero.
+    zero = F.when(text.try_cast("double") == 0, F.lit(0).cast("decimal(32,25)"))
+    days = F.when(text.rlike(_SERIAL), F.coalesce(cut, zero))
     seconds = F.when(days < SERIAL_LIMIT, F.floor(days * 86400).cast("bigint"))
     return F.timestamp_add("SECOND", seconds, local_time(SERIAL_EPOCH))
 

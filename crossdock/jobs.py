@@ -46,6 +46,7 @@ _ALL = (
     declared_loads.file_replace_reload,
     vetting.catalog_table_specs,
     vetting.host_file_intake_report,
+    vetting.unlisted_file_report,
     vetting.load_reject_report,
     vetting.number_policy_compare,
     vetting.timestamp_policy_compare,

@@ -98,6 +98,10 @@ class TableSpec:
     def has_sequence(self) -> bool:
         return bool(self.columns) and is_sequence_name(self.columns[0].name)
 
+    @property
+    def records_file_name(self) -> bool:
+        return any(column.key == FILE_NAME_COLUMN for column in self.columns)
+
     @property
     def cell_columns(self) -> tuple[ColumnSpec, ...]:
         """The columns that a plain line's cells belong to, in order."""

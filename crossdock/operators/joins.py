@@ -50,7 +50,7 @@ def skew_join(
     on = list(on)
     filtering = how in ("left_semi", "left_anti")
     if filtering:
-        right = right.select(*on).distinct()
+        right = _keys_worth_checking(left, right, on)
     if fits_broadcast(right) and (how != "full" or fits_broadcast(left)):
         return left.join(right, on, how)
     grids = _hot_key_grids(left, None if filtering else right, on)
@@ -67,6 +67,13 @@ def skew_join(
     return joined.drop("_left_slice", "_right_slice", "_left_copy", "_right_copy")
 
 
+def _keys_worth_checking(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """The right side's keys. To check a small batch, a long history is scanned but not shuffled."""
+    if fits_broadcast(left) and not fits_broadcast(right):
+        return measured(right.select(*on).join(left.select(*on), on, "left_semi").distinct())
+    return right.select(*on).distinct()
+
+
 def _hot_key_grids(left: DataFrame, right: DataFrame | None, on: list[str]) -> DataFrame | None:
     """The hot keys, each with its numbers of left and right slices; None if there are none."""
     weight = 1 / WEIGHING_SHARE

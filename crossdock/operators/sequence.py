@@ -12,8 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crossdock.storage import materialize_observing
+
 # A block spans 2**BLOCK_BITS values of a unique order column, so it has at most that many rows.
-BLOCK_BITS = 16
+BLOCK_BITS = 14
+
+# The most blocks of one group that a single task adds up. An index with more gets an index too.
+MAX_BLOCKS_PER_TASK = 1 << 18
 
 # Rows without an order are hashed into this many blocks.
 HASH_BLOCKS = 1 << 14
@@ -43,13 +48,31 @@ def block_index(
     blocks = rows.groupBy(*group, block_of(order).alias("block")).agg(
         F.count(position).alias("block_rows"), F.max(position).alias("last")
     )
-    return blocks.select(
-        *group,
-        "block",
-        "block_rows",
-        _rows_before(group).alias("rows_before"),
-        F.max("last").over(_earlier_blocks(group)).alias("last_before"),
+    return _with_totals_before(blocks, group).drop("last")
+
+
+def _with_totals_before(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add what precedes each block. Wide gaps can leave nearly as many blocks as rows."""
+    blocks, seen = materialize_observing(
+        blocks, "blocks", most=F.least(F.count("*"), F.max("block") - F.min("block") + 1)
     )
+    if seen.get("most", 0) <= MAX_BLOCKS_PER_TASK:
+        last_before = F.max("last").over(_earlier_blocks(group))
+        return blocks.withColumns({"rows_before": _rows_before(group), "last_before": last_before})
+
+    wider = blocks.groupBy(*group, block_of("block").alias("block")).agg(
+        F.sum("block_rows").alias("block_rows"), F.max("last").alias("last")
+    )
+    starts = _with_totals_before(wider, group).select(
+        *group, F.col("block").alias("wider"), "rows_before", "last_before"
+    )
+    within = [*group, "wider"]
+    totals = {
+        "rows_before": F.col("rows_before") + _rows_before(within),
+        "last_before": F.coalesce(F.max("last").over(_earlier_blocks(within)), "last_before"),
+    }
+    joined = blocks.withColumn("wider", block_of("block")).join(starts, within)
+    return joined.withColumns(totals).drop("wider")
 
 
 def number_by_index(
@@ -93,28 +116,22 @@ def number_in_order(
     return number_by_index(rows, index, group, order, name, previous=previous)
 
 
-def number_in_any_order(
-    rows: DataFrame,
-    identity: Sequence[str],
-    group: Sequence[str] = (),
-    name: str = "seq_no",
-    *,
-    after: int = 0,
-) -> DataFrame:
-    """Number each group's rows from ``after + 1`` without gaps.
+def number_in_any_order(rows: DataFrame, identity: Sequence[str], *, after: int = 0) -> DataFrame:
+    """Add ``seq_no``, which runs from ``after + 1`` without gaps.
 
     The numbers follow from the ``identity`` columns alone, not from how rows are partitioned, so
-    a task that runs again hands out the same numbers.
+    a task that runs again hands out the same numbers. Only the index, of at most
+    ``HASH_BLOCKS`` rows, is added up in one task.
     """
     blocked = rows.withColumn("block", F.pmod(F.xxhash64(*identity), F.lit(HASH_BLOCKS)))
     index = (
-        blocked.groupBy(*group, "block")
+        blocked.groupBy("block")
         .agg(F.count("*").alias("block_rows"))
-        .select(*group, "block", _rows_before(group).alias("rows_before"))
+        .select("block", _rows_before([]).alias("rows_before"))
     )
-    within = Window.partitionBy(*group, "block").orderBy(*identity)
+    within = Window.partitionBy("block").orderBy(*identity)
     number = F.col("rows_before") + F.row_number().over(within) + after
-    return blocked.join(index, [*group, "block"]).select(*rows.columns, number.alias(name))
+    return blocked.join(index, "block").select(*rows.columns, number.alias("seq_no"))
 
 
 def with_previous(

@@ -28,12 +28,11 @@ def sales_migration_end_to_end(
     branch, year and new shipper code.
     """
     inputs, outputs = open_job(spark, source, output)
-    loader = HostLoader(inputs, LoadOptions())
-    deliveries = loader.deliveries(is_job(PLAIN_JOB, Shape.SALE_SLIPS.value))
+    loader = HostLoader(inputs, is_job(PLAIN_JOB, Shape.SALE_SLIPS.value), LoadOptions())
     date = F.col("row.sale_date")
     slips = (
         Recipe(Shape.SALE_SLIPS, SALE_SLIP)
-        .apply(loader.numbered_lines(deliveries), loader.load_time)
+        .apply(loader.numbered_lines(loader.deliveries), loader.load_time)
         .select(
             "entry_no",
             "row.*",
@@ -55,7 +54,7 @@ def sales_migration_end_to_end(
         return spark.read.text(outputs.path("sales_export")).count()
 
     written, read = run_together(
-        spark, export, lambda: deliveries.agg(F.sum("block_rows")).first()[0] or 0
+        spark, export, lambda: loader.deliveries.agg(F.sum("block_rows")).first()[0] or 0
     )
     if written != read:
         raise CheckFailed(f"{read} sale lines were read, but {written} were exported")

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from crossdock import storage
 from crossdock.errors import InvalidInput
 from crossdock.sinks.outputs import Outputs
+from crossdock.sources.database import is_jdbc_url
 from crossdock.sources.inputs import Inputs, TableStore
 
 # A folder of Parquet tables, a JDBC URL, or either of them already opened.
@@ -26,7 +27,7 @@ def open_job(spark: SparkSession, source: Source, output: str | None) -> tuple[I
     inputs = open_inputs(spark, source)
     if output is None:
         return inputs, Outputs(spark, storage.scratch_path(spark, "trial"))
-    if not output or output.startswith("jdbc:"):
+    if not output or is_jdbc_url(output):
         raise InvalidInput("the output must be a folder")
     if storage.exists(spark, output):
         storage.require_folder(spark, output, "the output")

@@ -9,6 +9,8 @@ Each replaces its table, or adds to it as a named ``delivery``, which is landed
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from crossdock.plans.context import Source, open_job, require_apart
 from crossdock.session import prepare_session
 from crossdock.sinks.text import HOST_TEXT, write_lines
 from crossdock.sources import workbooks
-from crossdock.sources.database import Database
+from crossdock.sources.database import Database, is_jdbc_url
 from crossdock.sources.manifest import HOST_FILE
 from crossdock.sources.parquet import ParquetFolder
 from crossdock.sources.schemas import LANDING_SCHEMAS
@@ -36,7 +38,7 @@ def _land(
 ) -> DataFrame:
     spark = rows.sparkSession
     tables = ParquetFolder(spark, output)
-    if not source.startswith("jdbc:"):
+    if not is_jdbc_url(source):
         require_apart(storage.qualified(spark, source), tables.location)
     if delivery is None:
         tables.replace(name, rows)
@@ -136,10 +138,22 @@ def land_workbook_files(
 
 
 def land_sheet_cells(
-    spark: SparkSession, source: str, output: str, *, delivery: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    rename: Sequence[str] = (),
+    delivery: str | None = None,
 ) -> DataFrame:
-    """Land the cells of a folder of .xlsx and .xls workbooks as ``sheet_cells``."""
-    return _land(_readable_cells(spark, source), "sheet_cells", source, output, delivery)
+    """Land the cells of a folder of .xlsx and .xls workbooks as ``sheet_cells``.
+
+    Each 'OLD=NEW' in ``rename`` gives a sheet the name by which the jobs know it.
+    """
+    if not all("=" in pair for pair in rename):
+        raise InvalidInput("a sheet is renamed by OLD=NEW")
+    names = dict(pair.rsplit("=", 1) for pair in rename)
+    cells = _readable_cells(spark, source).replace(names, subset="sheet")
+    return _land(cells, "sheet_cells", source, output, delivery)
 
 
 def land_place_rules(

@@ -14,19 +14,18 @@ from crossdock.operators.sequence import number_in_order
 from crossdock.plans.context import Source, open_job
 from crossdock.session import run_together
 from crossdock.sinks.text import HOST_TEXT
-from crossdock.sources.manifest import HOST_FILE, read_entries
+from crossdock.sources.manifest import HOST_FILE, read_entries, within_reach
 from crossdock.storage import materialize
 
 
-def pair_entries(entries: DataFrame, files: DataFrame, giver: str, taker: str) -> DataFrame:
-    """The entries of the two types, the n-th of one paired with the n-th of the other.
+def pair_entries(entries: DataFrame, files: DataFrame, giver: str) -> DataFrame:
+    """Entries of two types, the n-th of type ``giver`` paired with the n-th of the other.
 
     ``gives`` tells the types apart and ``taker_file`` is the pair's receiving file. ``problem``
     is null if the entry has a partner and both files exist.
     """
     gives = F.col("type_code") == giver
-    listed = entries.where(F.col("type_code").isin(giver, taker))
-    ranked = number_in_order(listed, ["type_code"], "entry_no", "pair_no").join(
+    ranked = number_in_order(entries, ["type_code"], "entry_no", "pair_no").join(
         files.withColumn("exists", F.lit(True)), HOST_FILE, "left"
     )
 
@@ -62,10 +61,11 @@ def branch_file_reroute(
     a file are reported. Returns every line with the file that it ends up in.
     """
     inputs, outputs = open_job(spark, source, output)
-    host_lines = inputs.table("host_lines")
-    entries = read_entries(inputs.table("job_manifest"))
+    of_both_types = F.col("type_code").isin(from_type.upper(), to_type.upper())
+    entries = read_entries(inputs.table("job_manifest")).where(of_both_types)
+    host_lines = within_reach(inputs.table("host_lines"), entries)
     files = host_lines.select(*HOST_FILE).distinct()
-    paired = materialize(pair_entries(entries, files, from_type.upper(), to_type.upper()), "pairs")
+    paired = materialize(pair_entries(entries, files, from_type.upper()), "pairs")
 
     lines = skew_join(
         host_lines.where(F.col("line_bytes") != F.lit(END_MARK.encode())),

@@ -17,10 +17,9 @@ from crossdock.operators.sheets import sheet_body, sheet_rows, until_mark
 from crossdock.operators.spelling import nearest_names
 from crossdock.operators.typed_rows import typed_rows
 from crossdock.plans.context import Source, open_inputs, open_job
-from crossdock.plans.loads.loader import file_slot, slot_part
 from crossdock.session import run_together
 from crossdock.sinks.outputs import Outputs
-from crossdock.sinks.warehouse import Warehouse, storable
+from crossdock.sinks.warehouse import Warehouse, file_slot, slot_part, storable
 from crossdock.sources import workbooks
 from crossdock.storage import materialize
 

@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 from crossdock.functions.render import tab_line
 from crossdock.layouts import ColumnSpec, TableSpec, numeric_columns, text_columns
 from crossdock.plans.context import Source, open_job
-from crossdock.plans.loads.loader import HostLoader, LoadOptions, file_slot, year_slot
+from crossdock.plans.loads.loader import HostLoader, LoadOptions
 from crossdock.plans.loads.shapes import Recipe, Shape, entry_fiscal_year
 from crossdock.session import run_together
-from crossdock.sinks.warehouse import ORIGIN, WHOLE_TABLE, Warehouse, is_loaded
+from crossdock.sinks.warehouse import (
+    ORIGIN,
+    WHOLE_TABLE,
+    Warehouse,
+    file_slot,
+    is_loaded,
+    year_slot,
+)
 from crossdock.sources.manifest import DAILY_JOB, FISCAL_YEAR_JOB, PLAIN_JOB, is_job
 
 ARRIVALS_TYPE = "R03"
@@ -92,10 +99,9 @@ def layout_cutover_load(
     Cells that should have been numbers are stored as 0 and listed in ``sale_slip_bad_cells``.
     """
     inputs, outputs = open_job(spark, source, output)
-    loader = HostLoader(inputs, options)
     warehouse = Warehouse(spark, outputs.path("sale_slip_tables"))
-    deliveries = loader.deliveries(is_job(PLAIN_JOB, Shape.SALE_SLIPS.value))
-    loader.load_as(Recipe(Shape.SALE_SLIPS, SALE_SLIP), warehouse, deliveries)
+    loader = HostLoader(inputs, is_job(PLAIN_JOB, Shape.SALE_SLIPS.value), options)
+    loader.load_as(Recipe(Shape.SALE_SLIPS, SALE_SLIP), warehouse)
     outputs.tables.replace("sale_slip_bad_cells", warehouse.bad_cells())
     return _content(warehouse, SALE_SLIP, "seq_no", "file_name")
 
@@ -109,10 +115,9 @@ def file_date_insert_load(
 ) -> DataFrame:
     """Load buyer balances, adding the date that only the file's name carries."""
     inputs, outputs = open_job(spark, source, output)
-    loader = HostLoader(inputs, options)
     warehouse = Warehouse(spark, outputs.path("balance_tables"))
-    deliveries = loader.deliveries(is_job(PLAIN_JOB, Shape.BALANCES.value))
-    loader.load_as(Recipe(Shape.BALANCES, BALANCE), warehouse, deliveries)
+    loader = HostLoader(inputs, is_job(PLAIN_JOB, Shape.BALANCES.value), options)
+    loader.load_as(Recipe(Shape.BALANCES, BALANCE), warehouse)
     return _content(warehouse, BALANCE, "seq_no", "file_name")
 
 
@@ -128,10 +133,10 @@ def carry_forward_load(
     Weights and rates have implied decimals. The entries together replace what their tables held.
     """
     inputs, outputs = open_job(spark, source, output)
-    loader = HostLoader(inputs, replace(options, truncate=True))
     warehouse = Warehouse(spark, outputs.path("tariff_tables"))
-    deliveries = loader.deliveries(is_job(PLAIN_JOB, Shape.TARIFFS.value))
-    loader.load_as(Recipe(Shape.TARIFFS, TARIFF), warehouse, deliveries)
+    tariffs = is_job(PLAIN_JOB, Shape.TARIFFS.value)
+    loader = HostLoader(inputs, tariffs, replace(options, truncate=True))
+    loader.load_as(Recipe(Shape.TARIFFS, TARIFF), warehouse)
     return _content(warehouse, TARIFF, "seq_no")
 
 
@@ -144,10 +149,9 @@ def daily_folder_load(
 ) -> DataFrame:
     """Gather the same-named daily files at any depth of a branch's folder into one table."""
     inputs, outputs = open_job(spark, source, output)
-    loader = HostLoader(inputs, options)
     warehouse = Warehouse(spark, outputs.path("daily_total_tables"))
-    deliveries = loader.deliveries(is_job(DAILY_JOB), search=True)
-    loader.load_as(Recipe(Shape.PLAIN, DAILY_TOTAL), warehouse, deliveries)
+    loader = HostLoader(inputs, is_job(DAILY_JOB), options, search=True)
+    loader.load_as(Recipe(Shape.PLAIN, DAILY_TOTAL), warehouse)
     return _content(warehouse, DAILY_TOTAL, "source_path", "seq_no")
 
 
@@ -163,18 +167,17 @@ def fiscal_year_replace_load(
     Other years aren't touched. Entries whose file is missing or undated are reported instead.
     """
     inputs, outputs = open_job(spark, source, output)
-    loader = HostLoader(inputs, options)
     warehouse = Warehouse(spark, outputs.path("yearly_total_tables"))
     yearly, year = is_job(FISCAL_YEAR_JOB) & _names_a_table(), entry_fiscal_year()
-    deliveries = loader.deliveries(yearly & year.isNotNull())
+    loader = HostLoader(inputs, yearly & year.isNotNull(), options)
 
-    passed_over = loader.entries.where(yearly).join(deliveries, "entry_no", "left_anti")
+    passed_over = loader.entries.where(yearly).join(loader.deliveries, "entry_no", "left_anti")
     line = tab_line(F.col("entry_no").cast("string"), "folder", "file_name")
     reports = {"no_date": F.when(year.isNull(), line), "no_file": F.when(year.isNotNull(), line)}
     recipe = Recipe(Shape.FISCAL_YEAR, YEARLY_TOTAL)
     run_together(
         spark,
-        lambda: loader.load_as(recipe, warehouse, deliveries, year_slot(year)),
+        lambda: loader.load_as(recipe, warehouse, year_slot(year)),
         lambda: outputs.write_text("yearly_total_report", passed_over, **reports),
     )
     return _content(warehouse, YEARLY_TOTAL, "seq_no", "target_table", "fiscal_year")
@@ -189,10 +192,10 @@ def snapshot_replace_load(
 ) -> DataFrame:
     """Load shipper master snapshots, so that each table holds only its latest delivered run."""
     inputs, outputs = open_job(spark, source, output)
-    loader = HostLoader(inputs, options)
     warehouse = Warehouse(spark, outputs.path("shipper_tables"))
-    deliveries = loader.deliveries(is_job(PLAIN_JOB, Shape.SHIPPER_MASTER.value) & _names_a_table())
-    loader.load_as(Recipe(Shape.SHIPPER_MASTER, SHIPPER), warehouse, deliveries, F.lit(WHOLE_TABLE))
+    snapshots = is_job(PLAIN_JOB, Shape.SHIPPER_MASTER.value) & _names_a_table()
+    loader = HostLoader(inputs, snapshots, options)
+    loader.load_as(Recipe(Shape.SHIPPER_MASTER, SHIPPER), warehouse, F.lit(WHOLE_TABLE))
     return _content(warehouse, SHIPPER, "seq_no", "target_table")
 
 
@@ -208,8 +211,7 @@ def file_replace_reload(
     A line with a broken dash time is quarantined, which leaves a gap in ``seq_no``.
     """
     inputs, outputs = open_job(spark, source, output)
-    loader = HostLoader(inputs, options)
     warehouse = Warehouse(spark, outputs.path("arrival_tables"))
-    deliveries = loader.deliveries(is_job(PLAIN_JOB, ARRIVALS_TYPE) & _names_a_table())
-    loader.load_as(Recipe(Shape.PLAIN, ARRIVAL), warehouse, deliveries, file_slot())
+    loader = HostLoader(inputs, is_job(PLAIN_JOB, ARRIVALS_TYPE) & _names_a_table(), options)
+    loader.load_as(Recipe(Shape.PLAIN, ARRIVAL), warehouse, file_slot())
     return _content(warehouse, ARRIVAL, "seq_no", "target_table", "file_name")

@@ -18,15 +18,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossdock.errors import InvalidInput
-from crossdock.functions.text import has_end_mark, non_empty
+from crossdock.functions.text import non_empty
 from crossdock.functions.times import CUTOVER_TIME, checked_load_time
 from crossdock.layouts import TableSpec
 from crossdock.operators.sequence import block_index, number_by_index
 from crossdock.plans.loads.shapes import Recipe, Shape, entry_shape, sibling_name
-from crossdock.sinks.warehouse import ADDS_ONLY, Warehouse, storable
+from crossdock.sinks.warehouse import ADDS_ONLY, Load, Warehouse, slot_part, storable
 from crossdock.sources.catalog import read_catalog
 from crossdock.sources.inputs import Inputs
-from crossdock.sources.manifest import HOST_FILE, named_files, read_entries
+from crossdock.sources.manifest import (
+    HOST_FILE,
+    is_data_line,
+    named_files,
+    read_entries,
+    within_reach,
+)
 from crossdock.storage import materialize
 
 # Where the rows of an entry without a table name are stored.
@@ -35,25 +41,6 @@ UNNAMED_TABLE = "(unnamed)"
 # A recipe with few lines is written by few tasks, which keeps its tables from fragmenting.
 LINES_PER_TASK = 100_000
 
-_FILE_SLOT = "file-"
-
-
-def file_slot() -> Column:
-    """The slot of a delivery that replaces earlier ones of the same file."""
-    return F.concat(F.lit(_FILE_SLOT), "source_path")
-
-
-def year_slot(year: Column) -> Column:
-    """The slot of a delivery that restates a whole fiscal year; null without a year."""
-    return F.concat(F.lit("year-"), year.cast("string"))
-
-
-def slot_part() -> Column:
-    """Snapshots and years have a partition each. Files are too many; they share their run's."""
-    slot = F.col("slot")
-    by_run = (slot == ADDS_ONLY) | slot.startswith(_FILE_SLOT)
-    return F.when(by_run, F.concat(F.lit("run-"), F.col("run_no").cast("string"))).otherwise(slot)
-
 
 def schema_layouts(inputs: Inputs, schema: str) -> dict[str, TableSpec]:
     """The layouts of a catalog schema's tables, by table name."""
@@ -91,12 +78,18 @@ class LoadOptions:
 
 
 class HostLoader:
-    """Reads the host files that a source's manifest names, and stores their typed lines."""
+    """Reads the host files that some manifest entries name, and stores their typed lines.
 
-    def __init__(self, inputs: Inputs, options: LoadOptions) -> None:
+    ``entries`` are those of the chosen runs. ``deliveries`` are the ``taken`` ones among them
+    joined to their files: one row per block of lines, whose ``block_rows`` counts the lines
+    without an end mark. ``search`` is needed if daily entries are taken.
+    """
+
+    def __init__(
+        self, inputs: Inputs, taken: Column, options: LoadOptions, *, search: bool = False
+    ) -> None:
         self.options = options
         self.load_time = checked_load_time(options.load_time)
-        self.host_lines = inputs.table("host_lines")
         entries = read_entries(inputs.table("job_manifest"))
         if options.first_run is not None:
             entries = entries.where(F.col("run_no") >= options.first_run)
@@ -104,61 +97,42 @@ class HostLoader:
             entries = entries.where(F.col("run_no") <= options.last_run)
         self.entries = inputs.expect(entries, "the manifest")
 
-    def deliveries(self, taken: Column, *, search: bool = False) -> DataFrame:
-        """The ``taken`` entries joined to their files: one row per block of lines.
-
-        ``block_rows`` counts a block's lines without an end mark. ``search`` is needed if daily
-        entries are among those taken.
-        """
-        index = block_index(self.host_lines, HOST_FILE, "line_no", ~has_end_mark("line_bytes"))
-        entries = self.entries.where(taken).withColumns(
-            {
-                "shape": entry_shape(),
-                "target_table": F.coalesce(non_empty(F.col("target_table")), F.lit(UNNAMED_TABLE)),
-            }
-        )
-        return materialize(named_files(entries, index, search=search), "deliveries")
+        table = F.coalesce(non_empty(F.col("target_table")), F.lit(UNNAMED_TABLE))
+        entries = entries.where(taken).withColumns({"shape": entry_shape(), "target_table": table})
+        lines, is_data = within_reach(inputs.table("host_lines"), entries), is_data_line()
+        index = block_index(lines, HOST_FILE, "line_no", is_data)
+        self.deliveries = materialize(named_files(entries, index, search=search), "deliveries")
+        self._lines = lines.where(is_data)
 
     def numbered_lines(self, deliveries: DataFrame) -> DataFrame:
         """The deliveries' lines without an end mark, with ``seq_no`` counting each file's."""
-        lines = self.host_lines.where(~has_end_mark("line_bytes"))
-        return number_by_index(lines, deliveries, HOST_FILE, "line_no", per=["entry_no"])
+        return number_by_index(self._lines, deliveries, HOST_FILE, "line_no", per=["entry_no"])
 
     def _storable(self, recipe: Recipe, lines: DataFrame) -> DataFrame:
         typed = recipe.apply(lines, self.load_time, self.options.exact_decimals)
         return storable(typed.withColumn("part", slot_part()))
 
-    def _begin(self, warehouse: Warehouse, deliveries: DataFrame, slot: Column | None):
+    def _begin(self, warehouse: Warehouse, slot: Column | None) -> tuple[Load, DataFrame]:
         """The pending load, and the deliveries that it has to read."""
-        deliveries = deliveries.withColumn("slot", F.lit(ADDS_ONLY) if slot is None else slot)
+        deliveries = self.deliveries.withColumn("slot", F.lit(ADDS_ONLY) if slot is None else slot)
         load = warehouse.begin(deliveries, truncate=self.options.truncate)
         return load, deliveries if slot is None else load.surviving(deliveries)
 
-    def load_as(
-        self,
-        recipe: Recipe,
-        warehouse: Warehouse,
-        deliveries: DataFrame,
-        slot: Column | None = None,
-    ) -> None:
+    def load_as(self, recipe: Recipe, warehouse: Warehouse, slot: Column | None = None) -> None:
         """Load all deliveries by one recipe. ``slot`` says what each replaces, if anything."""
-        load, deliveries = self._begin(warehouse, deliveries, slot)
+        load, deliveries = self._begin(warehouse, slot)
         rows = partial(self._storable, recipe, self.numbered_lines(deliveries))
         load.commit({recipe.spec.digest: rows})
 
     def load_by_catalog(
-        self,
-        layouts: Mapping[str, TableSpec],
-        warehouse: Warehouse,
-        deliveries: DataFrame,
-        slot: Column | None = None,
+        self, layouts: Mapping[str, TableSpec], warehouse: Warehouse, slot: Column | None = None
     ) -> None:
         """Load each delivery by its own shape into the layout of its own table.
 
         The numbered lines are stored once, filed by recipe, so each recipe reads only its own.
         """
         # One row per catalog table and shape at most.
-        targets = deliveries.groupBy("shape", "target_table").agg(F.sum("block_rows")).collect()
+        targets = self.deliveries.groupBy("shape", "target_table").sum("block_rows").collect()
         numbers: dict[Recipe, int] = {}
         number_of_target, sizes = {}, Counter()
         for shape, table, line_count in sorted(targets):
@@ -167,10 +141,10 @@ class HostLoader:
             sizes[recipe] += line_count
         if len(numbers) <= 1:
             for recipe in numbers:
-                self.load_as(recipe, warehouse, deliveries, slot)
+                self.load_as(recipe, warehouse, slot)
             return
 
-        load, deliveries = self._begin(warehouse, deliveries, slot)
+        load, deliveries = self._begin(warehouse, slot)
         lookup = F.map_from_arrays(F.lit([*number_of_target]), F.lit([*number_of_target.values()]))
         number = lookup[F.concat_ws("/", "shape", "target_table")]
         lines = self.numbered_lines(deliveries.withColumn("recipe", number))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,9 +9,10 @@ from pyspark.sql import functions as F
 
 from crossdock.functions import numbers, times
 from crossdock.functions.cells import COMMA, cell, cell_count, split_cells, without_trailing
-from crossdock.functions.text import decoded, has_end_mark, trimmed
-from crossdock.layouts import FILE_NAME_COLUMN, ColumnSpec
+from crossdock.functions.text import decoded, trimmed
+from crossdock.layouts import FILE_NAME_COLUMN, ColumnSpec, TableSpec
 from crossdock.operators.joins import skew_join
+from crossdock.operators.partitions import measured
 from crossdock.plans.context import Source, open_inputs, open_job
 from crossdock.plans.loads.catalog_loads import is_plain_entry
 from crossdock.plans.loads.declared_loads import ARRIVALS_TYPE
@@ -20,7 +20,16 @@ from crossdock.plans.loads.loader import schema_layouts
 from crossdock.sources.catalog import describe_columns
 from crossdock.sources.inputs import Inputs
 from crossdock.sources.literals import small_table
-from crossdock.sources.manifest import HOST_FILE, PLAIN_JOB, is_job, read_entries
+from crossdock.sources.manifest import (
+    HOST_FILE,
+    JOB_TYPES,
+    PLAIN_JOB,
+    is_data_line,
+    is_job,
+    named_files,
+    read_entries,
+    within_reach,
+)
 from crossdock.storage import materialize
 
 
@@ -38,8 +47,8 @@ def host_file_intake_report(spark: SparkSession, source: Source) -> DataFrame:
     # Grouping by content first spreads a long file over all tasks and decodes each line once.
     different = lines.groupBy(*HOST_FILE, "line_bytes").agg(F.count("*").alias("copies"))
     text, filled, copies = F.col("text"), F.col("filled"), F.col("copies")
-    measured = (
-        different.withColumn("text", F.when(~has_end_mark("line_bytes"), decoded("line_bytes")))
+    described = (
+        different.withColumn("text", F.when(is_data_line(), decoded("line_bytes")))
         .withColumns({"cells": cell_count(text, COMMA), "filled": without_trailing(text, COMMA)})
         .withColumn("trailing", F.octet_length(text) - F.octet_length(filled))
     )
@@ -48,11 +57,11 @@ def host_file_intake_report(spark: SparkSession, source: Source) -> DataFrame:
         return F.sum(F.when(condition, lines).otherwise(0))
 
     filled_cells = F.when(filled == "", 0).otherwise(F.col("cells") - F.col("trailing"))
-    return measured.groupBy(*HOST_FILE).agg(
+    return described.groupBy(*HOST_FILE).agg(
         F.sum(copies).alias("line_count"),
         total(text.isNull()).alias("end_mark_lines"),
         total(text == "").alias("empty_lines"),
-        total(text.contains("�")).alias("damaged_lines"),
+        total(text.contains("\ufffd")).alias("damaged_lines"),
         total(text.isNotNull(), copies - 1).alias("repeated_lines"),
         F.min("cells").alias("min_cells"),
         F.max("cells").alias("max_cells"),
@@ -61,12 +70,25 @@ def host_file_intake_report(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def unlisted_file_report(spark: SparkSession, source: Source) -> DataFrame:
+    """List the delivered host files that no load entry names, with their numbers of data lines.
+
+    A load reports the files that are listed but never came. These came but would stay behind.
+    """
+    inputs = open_inputs(spark, source)
+    line_count = F.count_if(is_data_line()).alias("line_count")
+    files = materialize(inputs.table("host_lines").groupBy(*HOST_FILE).agg(line_count), "files")
+    loads = read_entries(inputs.table("job_manifest")).where(F.col("job_type").isin(*JOB_TYPES))
+    return files.join(named_files(loads, files), HOST_FILE, "left_anti")
+
+
 def _fault(text: Column, columns: Sequence[ColumnSpec]) -> Column:
     """Why the loader wouldn't store a cell as it is, given its column's ``kind`` and limits."""
     kind, filled = F.col("kind"), trimmed(text) != ""
     # A cast needs a literal type, so there is one branch for each decimal type in use.
     fits = F.when(text.try_cast("double") == 0, True)
-    for precision, scale in sorted({(c.precision, c.scale) for c in columns if c.kind == "numeric"}):
+    decimal_types = {(c.precision, c.scale) for c in columns if c.kind == "numeric"}
+    for precision, scale in sorted(decimal_types):
         value = numbers.parse_number(text, precision, scale)
         fits = fits.when(F.expr(f"precision = {precision} AND scale = {scale}"), value.isNotNull())
     number_fault = F.when(numbers.is_number(text), F.when(~fits, "too_large"))
@@ -78,6 +100,22 @@ def _fault(text: Column, columns: Sequence[ColumnSpec]) -> Column:
     )
 
 
+def _column_rules(spark: SparkSession, specs: Sequence[TableSpec]) -> DataFrame:
+    """For each layout, by its number, the column that each ``cell`` of a line has to suit."""
+    rules = [
+        (layout, index, c.position, c.name, c.kind, c.precision, c.scale, c.max_length)
+        for layout, spec in enumerate(specs)
+        for index, c in enumerate(spec.cell_columns)
+        if c.key != FILE_NAME_COLUMN
+    ]
+    return small_table(
+        spark,
+        rules,
+        "layout int, cell int, ordinal_position int, column_name string, kind string, "
+        "precision int, scale int, max_length int",
+    )
+
+
 def load_reject_report(
     spark: SparkSession, source: Source, output: str | None = None, *, schema: str = "stage"
 ) -> DataFrame:
@@ -87,45 +125,24 @@ def load_reject_report(
     findings are also stored in the table ``load_rejects``.
     """
     inputs, outputs = open_job(spark, source, output)
-    tables_of = defaultdict(list)
-    for table, spec in schema_layouts(inputs, schema).items():
-        tables_of[spec].append(table)
-    checked = [
-        (layout, index, column)
-        for layout, spec in enumerate(tables_of)
-        for index, column in enumerate(spec.cell_columns)
-        if column.key != FILE_NAME_COLUMN
-    ]
-    rules = small_table(
-        spark,
-        [
-            (layout, index, c.position, c.name, c.kind, c.precision, c.scale, c.max_length)
-            for layout, index, c in checked
-        ],
-        "layout int, cell int, ordinal_position int, column_name string, kind string, "
-        "precision int, scale int, max_length int",
-    )
-    layouts = small_table(
-        spark,
-        [(table, layout) for layout, tables in enumerate(tables_of.values()) for table in tables],
-        "target_table string, layout int",
-    )
+    layouts = schema_layouts(inputs, schema)
+    numbers_of = {spec: number for number, spec in enumerate(set(layouts.values()))}
+    # Both tables are bounded by the catalog's checked size.
+    rules = F.broadcast(_column_rules(spark, list(numbers_of)))
+    tables = [(table, numbers_of[spec]) for table, spec in layouts.items()]
+    tables = F.broadcast(small_table(spark, tables, "target_table string, layout int"))
 
     entries = read_entries(inputs.table("job_manifest")).where(is_plain_entry())
-    lines = inputs.table("host_lines").where(~has_end_mark("line_bytes"))
-    cells = (
-        skew_join(lines, entries.select("entry_no", "target_table", *HOST_FILE), HOST_FILE)
-        .join(layouts, "target_table")
-        .select(
-            "entry_no",
-            "line_no",
-            "layout",
-            F.posexplode_outer(split_cells(decoded("line_bytes"), COMMA)).alias("cell", "cell_text"),
-        )
-    )
-    reason = _fault(F.col("cell_text"), [column for _, _, column in checked])
-    findings = cells.join(rules, ["layout", "cell"]).select(
-        "entry_no", "line_no", "ordinal_position", "column_name", reason.alias("reason"), "cell_text"
+    lines = within_reach(inputs.table("host_lines"), entries).where(is_data_line())
+    loads = entries.join(tables, "target_table").select("entry_no", "layout", *HOST_FILE)
+    cells = F.posexplode_outer(split_cells(decoded("line_bytes"), COMMA))
+    reason = _fault(F.col("cell_text"), [column for spec in numbers_of for column in spec.columns])
+    findings = (
+        skew_join(lines, measured(loads), HOST_FILE)
+        .select("entry_no", "line_no", "layout", cells.alias("cell", "cell_text"))
+        .join(rules, ["layout", "cell"])
+        .withColumn("reason", reason)
+        .select("entry_no", "line_no", "ordinal_position", "column_name", "reason", "cell_text")
     )
     return outputs.write_table("load_rejects", findings.where(F.col("reason").isNotNull()))
 
@@ -133,7 +150,7 @@ def load_reject_report(
 def _cell_texts(inputs: Inputs, prefix: str, indexes: Sequence[int]) -> DataFrame:
     """The different texts of some cells of a file type, with how often each occurs."""
     lines = inputs.table("host_lines").where(
-        F.col("file_name").startswith(prefix) & ~has_end_mark("line_bytes")
+        F.col("file_name").startswith(prefix) & is_data_line()
     )
     return (
         lines.select(split_cells(decoded("line_bytes"), COMMA).alias("cells"))
@@ -218,7 +235,7 @@ def redelivered_file_compare(spark: SparkSession, source: Source) -> DataFrame:
         "file_name",
         "later",
     )
-    pair, counted = ["entry_no", "previous_entry_no", "file_name"], ~has_end_mark("line_bytes")
+    pair, counted = ["entry_no", "previous_entry_no", "file_name"], is_data_line()
     copies = (
         skew_join(lines, sides, HOST_FILE)
         .groupBy(*pair, "line_bytes")

@@ -82,6 +82,7 @@ class Outputs:
 
         Earlier tables are replaced: all of them, or with ``keep_others`` those that get rows.
         """
+        storage.require_own(self.spark, self.path(name), by[0])
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic" if keep_others else "static")

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crossdock import storage
 from crossdock.errors import InvalidInput
 from crossdock.functions.text import HOST_CHARSET
 
@@ -55,6 +56,7 @@ def write_lines(
     lines. A file's lines follow ``order`` if one is given, at the price of a range shuffle, which
     also spreads a long file over several tasks.
     """
+    storage.require_own(lines.sparkSession, folder, named_by[0])
     if order:
         lines = _in_order(lines, named_by, order)
     # The text writer takes strings only, but passes their bytes on without looking at them.

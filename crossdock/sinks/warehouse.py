@@ -14,7 +14,7 @@ slot. Applying a run again replaces what it loaded before, so a stopped load is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import partial, reduce
 from urllib.parse import unquote
 
@@ -24,14 +24,16 @@ from pyspark.sql.types import StructType
 
 from crossdock import storage
 from crossdock.errors import InvalidInput
+from crossdock.functions.render import bar_line
 from crossdock.layouts import TableSpec
-from crossdock.operators.joins import skew_join
+from crossdock.operators.joins import look_up
 from crossdock.operators.typed_rows import BAD_CELLS_TYPE, bad_cells
 from crossdock.session import run_together
 from crossdock.sources.literals import small_table
 
 WHOLE_TABLE = "snapshot"
 ADDS_ONLY = ""
+_FILE_SLOT = "file-"
 CLAIM = ["target_table", "run_no", "slot"]
 
 LOADED = "loaded"
@@ -59,6 +61,23 @@ _BOOKKEEPING = (
 RowsByLayout = Mapping[str, Callable[[], DataFrame]]
 
 
+def file_slot() -> Column:
+    """The slot of a delivery that replaces earlier ones of the same file."""
+    return F.concat(F.lit(_FILE_SLOT), "source_path")
+
+
+def year_slot(year: Column) -> Column:
+    """The slot of a delivery that restates a whole fiscal year; null without a year."""
+    return F.concat(F.lit("year-"), year.cast("string"))
+
+
+def slot_part() -> Column:
+    """Snapshots and years have a partition each. Files are too many; they share their run's."""
+    slot = F.col("slot")
+    by_run = (slot == ADDS_ONLY) | slot.startswith(_FILE_SLOT)
+    return F.when(by_run, F.concat(F.lit("run-"), F.col("run_no").cast("string"))).otherwise(slot)
+
+
 def storable(typed: DataFrame) -> DataFrame:
     """The result of ``typed_rows`` as it is stored.
 
@@ -101,10 +120,11 @@ class Warehouse:
     """The target tables below one root folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        storage.require_own(spark, root, "load_layout")
         self.spark = spark
         self.root = root
 
-    def _layout_path(self, digest: str) -> str:
+    def layout_path(self, digest: str) -> str:
         return f"{self.root}/load_layout={digest}"
 
     def _read(self, path: str, schema: StructType) -> DataFrame:
@@ -115,29 +135,48 @@ class Warehouse:
     def _origins(self) -> DataFrame:
         return self._read(self.root, StructType.fromDDL(f"{_BOOKKEEPING}, load_layout string"))
 
+    def _partition_values(self, path: str) -> list[str]:
+        names = storage.visible_names(self.spark, path)
+        return sorted(unquote(name.partition("=")[2]) for name in names)
+
     def layouts(self) -> list[str]:
         """The digests of the stored layouts."""
-        names = storage.child_names(self.spark, self.root)
-        return [name.partition("=")[2] for name in names if name.startswith("load_layout=")]
+        return self._partition_values(self.root)
+
+    def _tables_of(self, digest: str) -> list[str]:
+        return self._partition_values(f"{self.layout_path(digest)}/load_state={LOADED}")
 
     def rows(self, spec: TableSpec) -> DataFrame:
         """All rows of a layout, loaded or quarantined, with their bookkeeping columns."""
         schema = StructType([*spec.schema, *StructType.fromDDL(_BOOKKEEPING)])
-        return self._read(self._layout_path(spec.digest), schema)
+        return self._read(self.layout_path(spec.digest), schema)
+
+    def row_texts(self, specs: Iterable[TableSpec], *keep: str) -> DataFrame:
+        """The rows of many layouts as one table: ``row_text`` is null for quarantined lines."""
+        stored = set(self.layouts())
+        by_digest = {spec.digest: spec for spec in set(specs) if spec.digest in stored}
+        frames = (
+            self.rows(spec).select(
+                *keep, F.when(is_loaded(), bar_line(spec.schema)).alias("row_text")
+            )
+            for spec in by_digest.values() or [TableSpec(())]
+        )
+        return reduce(DataFrame.union, frames)
 
     def table_names(self) -> list[str]:
-        tables = self._origins().where(is_loaded()).select("load_table").distinct()
-        return sorted(row.load_table for row in tables.collect())
+        """The tables that have, or once had, loaded rows."""
+        return sorted({name for digest in self.layouts() for name in self._tables_of(digest)})
 
-    def table(self, name: str) -> DataFrame:
-        """The typed rows of one table. If its layout has changed, columns are matched by name."""
-        of_table = is_loaded() & (F.col("load_table") == name)
-        digests = self._origins().where(of_table).select("load_layout").distinct().collect()
+    def table(self, name: str, run_no: int | None = None) -> DataFrame:
+        """A table's typed rows, or one run's. If its layout has changed, columns match by name."""
+        digests = [digest for digest in self.layouts() if name in self._tables_of(digest)]
         if not digests:
-            raise InvalidInput(f"no rows of table {name!r} in {self.root}")
-        frames = (self.spark.read.parquet(self._layout_path(digest)) for (digest,) in digests)
-        merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
-        return merged.where(of_table).drop(ORIGIN, *_PARTITIONS)
+            raise InvalidInput(f"no table {name!r} in {self.root}")
+        frames = (self.spark.read.parquet(self.layout_path(digest)) for digest in digests)
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+        if run_no is not None:
+            rows = rows.where(F.col(f"{ORIGIN}.run_no") == run_no)
+        return rows.where(is_loaded() & (F.col("load_table") == name)).drop(ORIGIN, *_PARTITIONS)
 
     def quarantine(self) -> DataFrame:
         """The lines that couldn't be loaded, each with its text and its bad cells or refusal."""
@@ -237,7 +276,7 @@ class Load:
         run_together(self._warehouse.spark, *writes)
 
     def _commit_layout(self, digest: str, new_rows: Callable[[], DataFrame] | None) -> None:
-        spark, path = self._warehouse.spark, self._warehouse._layout_path(digest)
+        spark, path = self._warehouse.spark, self._warehouse.layout_path(digest)
         stale = {p.partition: unquote(p.folder) for p in self._stale if p.load_layout == digest}
         if not stale:
             _overwrite_partitions(new_rows(), path)
@@ -258,10 +297,9 @@ class Load:
             small_table(spark, [], columns).write.mode("overwrite").parquet(stale[name])
 
     def _kept_rows(self, stored: DataFrame, partitions: Collection[str]) -> DataFrame:
-        claim = F.struct(F.col("load_table").alias(CLAIM[0]), f"{ORIGIN}.run_no", f"{ORIGIN}.slot")
-        rows = stored.where(_partition_name().isin(*partitions)).withColumn("load_claim", claim)
-        kept = self._kept.select(F.struct(*CLAIM).alias("load_claim"))
-        return skew_join(rows, kept, ["load_claim"], "left_semi").drop("load_claim")
+        claim = ["load_table", f"{ORIGIN}.run_no", f"{ORIGIN}.slot"]
+        rows = stored.where(_partition_name().isin(*partitions))
+        return look_up(rows, claim, self._kept.distinct(), CLAIM, "left_semi")
 
 
 def _overwrite_partitions(rows: DataFrame, path: str) -> None:

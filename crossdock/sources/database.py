@@ -24,6 +24,10 @@ CONNECTIONS = 8
 REPLACE_ATTEMPTS = 3
 
 
+def is_jdbc_url(location: object) -> bool:
+    return str(location).startswith("jdbc:")
+
+
 class Database:
     """A database given by the caller's URL and options. The library stores no credentials.
 
@@ -33,7 +37,7 @@ class Database:
     def __init__(
         self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None
     ) -> None:
-        if not url.startswith("jdbc:"):
+        if not is_jdbc_url(url):
             raise InvalidInput("a database URL starts with 'jdbc:'")
         self.spark = spark
         self.location = url

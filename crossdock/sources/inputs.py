@@ -12,7 +12,7 @@ from crossdock.errors import InvalidInput
 from crossdock.functions.branches import tag_branch
 from crossdock.functions.text import END_MARK, decoded
 from crossdock.session import prepare_session, run_together
-from crossdock.sources.database import Database
+from crossdock.sources.database import Database, is_jdbc_url
 from crossdock.sources.parquet import ParquetFolder
 from crossdock.sources.schemas import LANDING_SCHEMAS
 
@@ -21,11 +21,11 @@ TableStore = ParquetFolder | Database
 
 def open_store(spark: SparkSession, location: str | TableStore) -> TableStore:
     """The tables at a JDBC URL or in a folder."""
-    if not isinstance(location, str):
+    if isinstance(location, TableStore):
         return location
     if not location:
         raise InvalidInput("a folder or a JDBC URL is needed")
-    if location.startswith("jdbc:"):
+    if is_jdbc_url(location):
         return Database(spark, location)
     return ParquetFolder(spark, location)
 
@@ -100,7 +100,7 @@ class Inputs:
         return self.host_folder(folder, F.col("file_name") == name)
 
     def code_map(self, *kinds: str) -> DataFrame:
-        """The lines of these kinds of map, or of all, that have both codes, with ``branch_code``."""
+        """The complete lines of these kinds of map, or of all kinds, with ``branch_code``."""
         pairs = self.table("code_maps").where("old_code != '' AND new_code != ''")
         for kind in kinds if self.require_rows else ():
             self.expect(pairs.where(F.col("map_kind") == kind), f"the {kind} map")

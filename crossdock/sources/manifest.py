@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossdock.functions.branches import HEAD_OFFICE, site_of_letter
-from crossdock.functions.text import non_empty, or_empty
+from crossdock.functions.text import has_end_mark, non_empty, or_empty
 
 # The job types that a manifest line can ask for.
 PLAIN_JOB = "ADD_SEQ"
@@ -17,6 +17,9 @@ JOB_TYPES = (PLAIN_JOB, FIXED_WIDTH_JOB, FISCAL_YEAR_JOB, DAILY_JOB)
 
 HOST_FILE = ["folder", "file_name"]
 
+# Sorts after the path of any sub-folder.
+_LAST_CHARACTER = "\U0010ffff"
+
 
 def read_entries(job_manifest: DataFrame) -> DataFrame:
     """The entries with nulls as empty text and with the case of codes and table names settled.
@@ -41,11 +44,33 @@ def is_job(job_type: str, type_code: str | None = None) -> Column:
     return of_job & (F.col("type_code") == type_code) if type_code else of_job
 
 
+def is_data_line() -> Column:
+    """Whether a host line is loaded: an end mark anywhere in it rules it out."""
+    return ~has_end_mark("line_bytes")
+
+
 def after_type_code(name: str, length: int, skip: int = 0) -> Column:
     """Part of a file or table name; such names start with their entry's type code."""
     return F.substring(name, F.length("type_code") + (1 + skip), length)
 
 
+def within_reach(host_lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """The lines whose folder and file name lie in the range of those that the entries name.
+
+    No line that an entry names is lost. The range reaches the scan, so loading one file type or
+    one late run skips most of a large landing table unread.
+    """
+    first_folder, last_folder, first_name, last_name, searches = entries.agg(
+        F.min("folder"),
+        F.max(F.concat("folder", F.lit(_LAST_CHARACTER))),
+        F.min("file_name"),
+        F.max("file_name"),
+        F.bool_or(is_job(DAILY_JOB)),
+    ).first()
+    lines = host_lines.where(F.col("folder").between(first_folder, last_folder))
+    return lines if searches else lines.where(F.col("file_name").between(first_name, last_name))
+
+
 def named_files(entries: DataFrame, files: DataFrame, *, search: bool = True) -> DataFrame:
     """Join entries to the host files that they name, adding each file's ``source_path``.
 

@@ -56,12 +56,8 @@ class ParquetFolder:
         relative = checked_table_name(name).removeprefix(f"{self.TOP_SCHEMA}.").replace(".", "/")
         return f"{self.location}/{relative}.parquet"
 
-    def _entries(self, name: str) -> list[str]:
-        names = storage.child_names(self.spark, self.path(name))
-        return [entry for entry in names if not entry.startswith(("_", "."))]
-
     def has(self, name: str) -> bool:
-        return storage.has_visible_files(self.spark, self.path(name))
+        return any(storage.visible_names(self.spark, self.path(name)))
 
     def _existing_path(self, name: str) -> str:
         if not storage.exists(self.spark, self.path(name)):
@@ -87,8 +83,9 @@ class ParquetFolder:
         return file_stream(self.spark, files_per_batch).schema(schema).parquet(path)
 
     def _part_path(self, name: str, part: str) -> str:
-        if any(not entry.startswith(f"{PART_COLUMN}=") for entry in self._entries(name)):
-            raise InvalidInput(f"{self.path(name)} was not written by this library")
+        if not re.fullmatch(r"[\w-]+", part):
+            raise InvalidInput(f"a part is named with letters, digits and '-': {part!r}")
+        storage.require_own(self.spark, self.path(name), PART_COLUMN)
         return f"{self.path(name)}/{PART_COLUMN}={part}"
 
     def append_once(self, name: str, rows: DataFrame, part: str) -> None:
@@ -105,7 +102,7 @@ class ParquetFolder:
     def replace(self, name: str, rows: DataFrame) -> None:
         """Swap the content for ``rows``, which may derive from it. If they fail, it stays."""
         whole = self._part_path(name, WHOLE)
-        parts = self._entries(name)
+        parts = list(storage.visible_names(self.spark, self.path(name)))
         if not parts:
             storage.write_once(rows, whole)
             return

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
+from itertools import islice
+from typing import Any
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,9 +18,14 @@ from pyspark.sql import functions as F
 
 from crossdock.errors import InvalidInput
 
+# An output can have millions of partitions; its first names are enough to tell whose it is.
+_NAMES_CHECKED = 100
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def _locate(context: SparkContext, path: str):
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    location = context._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
@@ -40,21 +50,22 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it doesn't exist."""
-    file_system, location = _locate(spark.sparkContext, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def visible_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder, or a file's own name, without those that Spark treats as hidden."""
+    file_system, location = _locate(spark.sparkContext, path)
+    if file_system.exists(location):
+        listing = file_system.listStatusIterator(location)
+        while listing.hasNext():
+            name = listing.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
 
 
-def has_visible_files(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a file, or a folder with more in it than a failed write leaves."""
-    file_system, location = _locate(spark.sparkContext, path)
-    if not file_system.exists(location):
-        return False
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return any(not name.startswith(("_", ".")) for name in names)
+def require_own(spark: SparkSession, path: str, partition_column: str) -> None:
+    """Refuse to write over anything but partitions of that column, as an earlier run leaves."""
+    for name in islice(visible_names(spark, path), _NAMES_CHECKED):
+        if not name.startswith(f"{partition_column}="):
+            raise InvalidInput(f"{path} was not written by this library: it holds {name}")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -83,11 +94,27 @@ def _application_folder(context: SparkContext, shared: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. It lives as long as the Spark application."""
-    root = _application_folder(spark.sparkContext, shared_folder(spark))
+    """An unused path in the shared folder.
+
+    It lives as long as the Spark application, or the enclosing :func:`scratch_scope`.
+    """
+    root = _scope_folder.get() or _application_folder(spark.sparkContext, shared_folder(spark))
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch paths of a step into one new folder, and remove it when the step ends."""
+    folder = scratch_path(spark, "step")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        file_system, location = _locate(spark.sparkContext, folder)
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and read that table.
 
@@ -99,11 +126,22 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, counting the rows that meet ``condition`` on the way."""
+def materialize_observing(
+    rows: DataFrame, label: str, partition_by: Sequence[str] = (), **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, working out the aggregates on the way at no extra cost.
+
+    Spark may report none of them if there are no rows.
+    """
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("rows")), label)
-    return stored, observation.get.get("rows", 0)
+    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    return materialize(observed, label, partition_by), observation.get
+
+
+def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tuple[DataFrame, int]:
+    """The stored rows, and how many of them meet ``condition``."""
+    stored, seen = materialize_observing(rows, label, count=F.count_if(condition))
+    return stored, seen.get("count", 0)
 
 
 def write_once(rows: DataFrame, path: str) -> None:

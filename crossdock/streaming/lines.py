@@ -11,7 +11,8 @@ from crossdock import storage
 from crossdock.errors import InvalidInput
 from crossdock.functions.cells import COMMA, TAB, cell, split_cells
 from crossdock.functions.text import chunks
-from crossdock.operators.joins import look_up
+from crossdock.operators.joins import skew_join
+from crossdock.operators.partitions import measured
 from crossdock.plans.context import Source, open_job, require_apart
 from crossdock.plans.files.landing import text_lines
 from crossdock.sinks.outputs import Outputs
@@ -103,11 +104,11 @@ def key_difference_stream(
     """
     inputs, outputs = open_job(spark, source, output)
     cells = split_cells("line_text", TAB)
-    key = [F.concat_ws(TAB, *(cell(cells, index) for index in key_cells))]
-    old = inputs.work_folder(old_folder)
+    key = F.concat_ws(TAB, *(cell(cells, index) for index in key_cells)).alias("key")
+    old_keys = measured(inputs.work_folder(old_folder).select(key).distinct())
     new = inputs.work_stream(new_folder, files_per_batch=options.files_per_batch).drop("folder")
 
     def without_old_keys(batch: DataFrame) -> DataFrame:
-        return look_up(batch, key, old, key, "left_anti")
+        return skew_join(batch.select("*", key), old_keys, ["key"], "left_anti").drop("key")
 
     return _stream_to_text(new, outputs, "key_difference", "line_text", options, without_old_keys)

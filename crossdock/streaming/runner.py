@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossdock.sinks.outputs import Outputs
+from crossdock.storage import scratch_scope
 
 BATCH = "batch_no"
 
@@ -38,7 +39,13 @@ def run_batches(
     output_mode: str = "append",
 ) -> None:
     """Hand each new batch and its number to ``write_batch``, keeping progress under ``name``."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+
+    def write(batch: DataFrame, number: int) -> None:
+        # A stream may run for months, so a batch's intermediate tables go with the batch.
+        with scratch_scope(outputs.spark):
+            write_batch(batch, number)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write)
     if options.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

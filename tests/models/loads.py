@@ -73,6 +73,12 @@ def manifest_load(rows):
         yield entry.entry_no, entry.table_name.lower(), status, len(files), lines
 
 
+def unlisted_file_report(rows):
+    loads = (entry for entry in rows.entries() if entry.job_type.upper() in JOB_TYPES)
+    named = {file[:2] for entry in loads for file in named_files(rows, entry)}
+    return ((*file, len(rows.data_lines(*file))) for file in rows.host_bytes.keys() - named)
+
+
 def plain_entries(rows):
     for entry in rows.entries("ADD_SEQ"):
         columns = rows.columns("stage", entry.table_name)
@@ -145,6 +151,13 @@ def carry_forward_load(rows):
             before = c
 
 
+def _width(column):
+    if column.character_maximum_length is not None:
+        return column.character_maximum_length
+    digits = column.numeric_precision, column.numeric_scale
+    return sum(digits) if column.data_type == "numeric" and None not in digits else 0
+
+
 def fixed_width_load(rows):
     for entry in rows.entries("ADD_SEQ_AND_GROUP"):
         columns = rows.columns("stage", entry.table_name)
@@ -152,11 +165,8 @@ def fixed_width_load(rows):
         for seq_no, _, line in own_lines(rows, entry) if columns else ():
             texts = [str(seq_no), site][: len(columns)]
             for column in columns[2:]:
-                width, digits = column.character_maximum_length, column[-2:]
-                if width is None:
-                    width = sum(digits) if column.data_type == "numeric" and None not in digits else 0
-                texts.append(line[:width])
-                line = line[width:]
+                texts.append(line[: _width(column)])
+                line = line[_width(column) :]
             yield entry.entry_no, seq_no, row_text(columns, texts)
 
 
@@ -209,8 +219,8 @@ def file_replace_reload(rows):
     for head, name, line in _after_all_runs(rows, arrivals, lambda entry: entry.file_names):
         c = [at(line.split(","), i) for i in range(8)]
         if not t.broken_dash(c[6]):
-            figures = t.decimal(c[4], 9, 2), t.decimal(c[5], 11)
-            yield *head, name, c[0], t.decimal(c[1], 8), *c[2:4], *figures, t.strict_time(c[6]), c[7]
+            typed = t.decimal(c[4], 9, 2), t.decimal(c[5], 11), t.strict_time(c[6])
+            yield *head, name, c[0], t.decimal(c[1], 8), *c[2:4], *typed, c[7]
 
 
 def sales_migration_end_to_end(rows):
@@ -218,8 +228,8 @@ def sales_migration_end_to_end(rows):
     for _, _, name, shipper, date, *rest in layout_cutover_load(rows):
         branch = t.LETTERS.get(name[3:4].upper(), "99")
         year = int(date[:4]) if re.fullmatch("[0-9]{8}", date) else None
-        code = t.plain(shipper)
-        offers = (new for old, new in rows.code_map("shipper", branch) if code and t.plain(old) == code)
+        code, code_map = t.plain(shipper), rows.code_map("shipper", branch)
+        offers = (new for old, new in code_map if code and t.plain(old) == code)
         totals[branch, year, min(offers, default=None)].append(rest[9])
     for key, amounts in totals.items():
         yield *key, len(amounts), sum(amounts)
@@ -257,7 +267,7 @@ def host_file_intake_report(rows):
             len(lines),
             len(lines) - len(texts),
             texts.count(""),
-            sum("�" in text for text in texts),
+            sum("\ufffd" in text for text in texts),
             len(texts) - len({raw for _, raw in lines if END.encode() not in raw}),
             min(cells, default=None),
             max(cells, default=None),

@@ -113,7 +113,7 @@ def variety_master_build(rows):
         cells = t.filled(line, ",")
         items.append((cells[-2] if len(cells) > 1 else line, line.split(",")[0]))
     for line_no, line in _master_file(rows, "M63F.csv"):
-        code, name = line.split(",")[0], at(line.split(","), 1).replace("　", "")
+        code, name = line.split(",")[0], at(line.split(","), 1).replace("\u3000", "")
         for item in [item for key, item in items if code and key == code] or ["0"]:
             yield line_no, code, name, item, f"{code}\t{name}\t\t{item}\t0\t\t\t0"
 
@@ -183,7 +183,7 @@ def split_column_rewrite(rows):
 
 def kana_text_insert(rows):
     def marks(char):
-        kana = "぀" <= char <= "ヿ" or "･" <= char <= "ﾟ"
+        kana = "\u3040" <= char <= "\u30ff" or "\uff65" <= char <= "\uff9f"
         return kana or char == "(" or char.isascii() and char.isalpha()
 
     for name, line_no, line in rows.host_folder("master", "M28"):

@@ -26,7 +26,7 @@ def trim(text):
 
 
 def strip(text):
-    return text.strip(_SPACE + "　")
+    return text.strip(_SPACE + "\u3000")
 
 
 def at(cells, index):
@@ -50,6 +50,7 @@ def letter_branch(name):
     return next((code for letter, code in LETTERS.items() if f"{letter}.csv" in name), None)
 
 
+@cache
 def plain(text):
     match = re.fullmatch(r"([0-9]+)(\.0)?", text or "")
     return match and (match[1].lstrip("0") or "0")

@@ -12,7 +12,7 @@ from decimal import Decimal
 from itertools import accumulate
 
 from tests.models.items import LETTERS
-from tests.support.tables import catalog_table
+from tests.support.tables import catalog_table, host_file
 from tests.support.workbooks import Raw, xlsx_bytes
 
 NUMBERS = [
@@ -20,7 +20,7 @@ NUMBERS = [
     *("12345", "-12345", "-45", "1175", "199.999999999999999999999999999999999999999", "0.005"),
     *("1e3", "1E+3", "12.5e-1", "1e", "1e40", "0e50", "1e-40", "1e99999999", "1e-99999999"),
     *("2147483647", "2147483648", "-2147483648", "99999999999", "99999999999.5", "9" * 41),
-    *("0" * 45 + "7", "１２", "　5", "5-", "x", "NaN", "Infinity", "5d", "0x1F", "1 2"),
+    *("0" * 45 + "7", "１２", "\u30005", "5-", "x", "NaN", "Infinity", "5d", "0x1F", "1 2"),
 ]
 TIMES = [
     *("", " ", "null", "未定", "2024-01-02", "2024-01-02 03:04", "2024-01-02 03:04:05"),
@@ -34,10 +34,10 @@ TIMES = [
 ]
 CODES = ["", "0", "0000", "1", "01", "1.0", "2", "002", "3", "12", "00000012", " 12", "x", "１"]
 NEW_CODES = ["", "10", "100", "20", "30", "9"]
-WORDS = ["", " ", "　", "表", "ソ ソ", "山 ﾔﾏ  x", "(株)  A", "青　果", "null", '"', "a|b"]
+WORDS = ["", " ", "\u3000", "表", "ソ ソ", "山 ﾔﾏ  x", "(株)  A", "青\u3000果", "null", '"', "a|b"]
 BRANCHES = ["21", "21", "34", "34", "35", "23", "22", "99", "21 ", ""]
 TAGGED = ["a_cho.txt", "b_FUN.txt", "suz_from_fun.txt", "ich.txt", "misc.txt"]
-ITEM_NAMES = ["白菜", " 白菜　", "白", "大根", "大大根", "青首大根", "青大根葉", "あいうえおか", "😀芋", " "]
+ITEM_NAMES = ["白菜", " 白菜\u3000", "白", "大根", "大大根", "青首大根", "青大根葉", "あいうえおか", "😀芋", " "]
 
 AUDIT = "insert_user_id:text:30 insert_sys_date:time upd_sys_date:text partition_flag:text:30"
 CATALOG = {
@@ -134,13 +134,15 @@ class _Builder:
         for (job, code), (tables, lines) in files.items():
             places = sorted({line[:2] for line in lines})
             if code == "R26":
-                places = [("d", "R26A.csv,r26b.csv,R26A.CSV"), ("d", "R26C.csv"), ("d/船橋", "R26B.csv")]
+                places = [("d", "R26A.csv,r26b.csv,R26A.CSV"), ("d", "R26C.csv")]
+                places += [("d/船橋", "R26B.csv")]
             for folder, name in [*places * 4, ("in", "never.csv")]:
                 fields = [code, self.pick(tables), name, folder, self.pick([job, job, job.lower()])]
                 if self.random.random() < 0.15:
                     fields[self.random.randrange(5)] = self.pick([None, "", code.lower()])
                 entries.append((self.pick([1, 1, 2, 3]), *fields))
-        routes = [("R052F", f"F{n}.csv") for n in "01210"] + [("r052z", f"Z{n}.csv") for n in "0110"]
+        routes = [("R052F", f"F{n}.csv") for n in "01210"]
+        routes += [("r052z", f"Z{n}.csv") for n in "0110"]
         entries += [(1, code, "", name, "route", None) for code, name in routes]
         self.random.shuffle(entries)
         return [(number * 5000, *entry) for number, entry in enumerate(entries)]
@@ -156,23 +158,25 @@ class _Builder:
             ("M63F.csv",): (CODES, WORDS),
             ("M05F.csv",): (CODES, CODES, WORDS),
         }
-        rows = [self.host(f"master/{name}", *cells) for names, cells in shapes.items() for name in names]
-        others = ("route/F0.csv", "route/F1.csv", "route/Z0.csv", "route/Z1.csv", "master/x/M28.csv")
-        notices = ("notice/a.csv", "notice/a.txt", "notice/csv_b.CSV")
-        rows += [self.host(path, CODES, WORDS) for path in (*others, *notices)]
-        return sum(rows, [("breaks", "a.csv", n, raw) for n, raw in enumerate((b"a\rb", b"c", b"\n"))])
+        rows = [self.host(f"master/{name}", *shapes[names]) for names in shapes for name in names]
+        routes = ("route/F0.csv", "route/F1.csv", "route/Z0.csv", "route/Z1.csv")
+        others = ("master/x/M28.csv", "notice/a.csv", "notice/a.txt", "notice/csv_b.CSV")
+        rows += [self.host(path, CODES, WORDS) for path in (*routes, *others)]
+        return sum(rows, host_file("breaks/a.csv", "a\rb", "c", "\n"))
 
     def work_lines(self) -> list[tuple]:
         gap, users = [""], ["m04_data", "xm27", "M04", "op1", ""]
-        shipper = [CODES, *[gap] * 4, NEW_CODES, *[gap] * 3, ["1", " 2 ", "3", "", "9"], *[gap] * 31]
-        shipper += [CODES, *[gap] * 8, ["9999999", "9999999 ", "5", ""], *[["", "", "z"]] * 21]
+        shipper = [CODES, *[gap] * 4, NEW_CODES, *[gap] * 3, ["1", " 2 ", "3", "", "9"]]
+        shipper += [*[gap] * 31, CODES, *[gap] * 8, ["9999999", "9999999 ", "5", ""]]
+        shipper += [["", "", "z"]] * 21
         documents = ["売買仕切書", "売立通知書", "御買上明細書", "御買上データ", "他"]
         mail = gap, documents, ["PDFファイル", "CSVファイル", ""], CODES, ["a@example.invalid"], WORDS
         staff = CODES, gap, ["D1", "D1", ""], BRANCHES, ["1", "01", ""], *[gap] * 19, NEW_CODES
         arrival = BRANCHES, ["999999", ""], CODES[:6], ["倉庫", "倉庫 ", ""], gap, CODES, ["", "2"]
         quoted = [*NUMBERS[:12], '"5"', '""', '"']
         keys = ['"D1"', "D1", "D2", ""], ["1", '"2"', "003", "4", "x", "1" * 13], ["0", "1", "1.0"]
-        change = ["1", '"2"', "+3", "9" * 19, " 4"], WORDS, *keys, *[WORDS] * 4, quoted, WORDS, TIMES
+        sequence = ["1", '"2"', "+3", "9" * 19, " 4"]
+        change = sequence, WORDS, *keys, *[WORDS] * 4, quoted, WORDS, TIMES
         dumps = ["MASTER_PRICE.tsv", "master_price_2.v1", "rendayall_stock.x_y", "master_bare"]
         dumps += ["price.tsv", "master_gone.tsv", "_.tsv"]
         dump = WORDS, NUMBERS, TIMES, NUMBERS, WORDS, WORDS, TIMES, WORDS, WORDS
@@ -215,7 +219,8 @@ class _Builder:
         # A stretch pasted one row off, which ties its codes into one long group.
         codes = [f"n{code}" for code in self.random.sample(range(100), 40)]
         rows += [("buyer", "nak", n, str(500 + n // 2), codes[(n + 1) // 2]) for n in range(78)]
-        steps = [(f"c{n}", f"c{n + 1}") for n in range(37)] + [(f"o{n}", f"o{(n + 1) % 4}") for n in range(4)]
+        steps = [(f"c{n}", f"c{n + 1}") for n in range(37)]
+        steps += [(f"o{n}", f"o{(n + 1) % 4}") for n in range(4)]
         steps += [("in", "o0"), ("self", "self"), ("to", "self"), ("", "c0"), ("gone", None)]
         steps += [(self.pick("abcdef"), self.pick(["a", "b", "c", "c5", "z"])) for _ in range(12)]
         return rows + [("renumber", self.pick("xy"), n, *step) for n, step in enumerate(steps)]
@@ -249,7 +254,7 @@ class _Builder:
         return sum(sheets, [("e", "unlinked", 9, "A", "only a remark")])
 
     def place_rules(self) -> list[tuple]:
-        patterns = [None, "", "　", "(東", "[", "x*", "東", "東村山?市", "(西)?東京[市区]", "市|東町"]
+        patterns = [None, "", "\u3000", "(東", "[", "x*", "東", "東村山?市", "(西)?東京[市区]", "市|東町"]
         patterns += ["^北.$", "北区", "(?i)BA", r"\w{2}B", "😀.", "東.{1,2}市", "村+山", r"南"]
         return [
             (number * 3, self.pick(["01", "2.0", "x", None]), self.pick(["007", "", None]), pattern)
@@ -257,7 +262,8 @@ class _Builder:
         ]
 
     def workbook_files(self) -> list[tuple]:
-        odd = [Raw("e", "<v>#N/A</v>"), Raw("n", "<f>A1</f>"), Raw("str", "<f>A1</f><v>式</v>"), True]
+        odd = [Raw("e", "<v>#N/A</v>"), Raw("n", "<f>A1</f>"), Raw("str", "<f>A1</f><v>式</v>")]
+        odd += [True]
         odd += [Raw("inlineStr", "<is><t> a&amp;b </t></is>"), Raw("n", "<f>1</f><v>3E-07</v>")]
         figures = [12.0, 0.1 + 0.2, 1e22, -0.0, -1e-20, 2.5, " 7 ", "x", *odd]
 
@@ -317,7 +323,10 @@ class _Builder:
             key = self.pick(["D1", "D1", "D2", None]), code(), code()
             return number, "HN", *key, *names, Decimal("1.50"), "op", datetime(2024, 1, 2), None
 
-        xref = [(self.pick([1, 7, 40]), code(), code(), "x", *(code() for _ in range(5))) for _ in range(9)]
+        xref = [
+            (self.pick([1, 7, 40]), code(), code(), "x", *(code() for _ in range(5)))
+            for _ in range(9)
+        ]
         return [[item(number) for number in range(40)], xref + xref[:2]]
 
 

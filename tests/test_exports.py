@@ -13,12 +13,19 @@ from crossdock.plans.exports import slices, transfers
 from crossdock.plans.exports.rules import ExportRule
 from crossdock.plans.files.landing import land_catalog
 from crossdock.plans.loads.declared_loads import snapshot_replace_load
+from crossdock.plans.loads.loader import LoadOptions
 from crossdock.plans.reconcile.comparisons import table_compare, table_compare_multiset
 from crossdock.plans.reconcile.sides import Sides
 from crossdock.sources.database import Database
 from crossdock.sources.inputs import Inputs
 from crossdock.sources.literals import small_table
-from tests.support.tables import assert_same_rows, work_file, written_bytes, written_lines
+from tests.support.tables import (
+    assert_same_rows,
+    host_file,
+    work_file,
+    written_bytes,
+    written_lines,
+)
 
 
 @pytest.fixture
@@ -31,7 +38,8 @@ def url(spark, tmp_path_factory) -> str:
 
 def test_an_export_holds_its_lines_and_nothing_of_the_one_before(spark, sample, make_source, out):
     slices.history_export_by_year(spark, sample, str(out))
-    source = make_source(trade_ledger=[(1, "21", 20230105), (2, "22", 20250105), (3, "9", 20230105)])
+    rows = [(1, "21", 20230105), (2, "22", 20250105), (3, "9", 20230105)]
+    source = make_source(trade_ledger=rows)
     lines = slices.history_export_by_year(spark, source, str(out), schema="live").collect()
     written = written_lines(out / "yearly_history")
     assert written == {line.file_name: [line.line_text] for line in lines}
@@ -44,8 +52,8 @@ def test_an_export_holds_its_lines_and_nothing_of_the_one_before(spark, sample,
 )
 def test_periods_in_a_single_text_column(spark, period, inside, outside, flag):
     rows = [("34", inside, "old"), ("34", outside, "old"), ("34", "?", "old")]
-    table = small_table(spark, rows, "b string, p string, PARTITION_FLAG string")
-    rule = ExportRule("s.t", branch_column="b", period=period, period_columns=["p"], flag_prefix="X")
+    table = small_table(spark, rows, "branch_code string, p string, PARTITION_FLAG string")
+    rule = ExportRule("s.t", period=period, period_columns=["p"], flag_prefix="X")
     assert_same_rows(rule.lines(table), [("WORFUN22_T.txt", None, f"34|{inside}|{flag}")])
 
 
@@ -140,6 +148,22 @@ def test_loaded_tables_are_published_to_a_database(spark, sample, url, out):
     assert_same_rows(Database(spark, url).read("s.m03_data"), expected)
 
 
+def test_a_run_can_be_appended_and_an_emptied_table_is_published(spark, make_source, url, out):
+    source = make_source(
+        host_lines=host_file("run0", "a", "b") + host_file("run1", "\x1a"),
+        job_manifest=[(n, n, "M03", "t", f"run{n}", "", "ADD_SEQ") for n in (0, 1)],
+    )
+
+    def published_rows(**options) -> int:
+        tables = str(out / "shipper_tables")
+        return transfers.warehouse_publish(spark, tables, target=url, **options).first().row_count
+
+    snapshot_replace_load(spark, source, str(out), options=LoadOptions(last_run=0))
+    assert [published_rows(append_run=run_no) for run_no in (0, 0, 7)] == [2, 4, 4]
+    snapshot_replace_load(spark, source, str(out))
+    assert published_rows() == 0
+
+
 def test_a_comparison_is_written_as_quoted_host_text(spark, make_source, out):
     source = make_source(item_xref=[(1, Decimal(5), None, '表"é')])
     table_compare(spark, source, str(out), sides=Sides(old_table="item_xref"))

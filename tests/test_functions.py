@@ -91,8 +91,8 @@ def test_padding_never_cuts(check):
 
 
 def test_only_stripping_removes_wide_spaces(check):
-    check(text.trimmed, {"\t　a　 \x00": "　a　"})
-    check(text.stripped, {"\t　a　b　 ": "a　b"})
+    check(text.trimmed, {"\t\u3000a\u3000 \x00": "\u3000a\u3000"})
+    check(text.stripped, {"\t\u3000a\u3000b\u3000 ": "a\u3000b"})
 
 
 def test_a_marker_is_inserted_literally(check):
@@ -102,7 +102,7 @@ def test_a_marker_is_inserted_literally(check):
 
 def test_a_cut_off_character_does_not_swallow_the_next(check):
     # Damaged on purpose. The second bytes of the last two characters are those of '\' and '|'.
-    expected = {b"\x82,a": "�,a", b"a\x82": "a�", b"\x95\x5c\x83\x7c": "表ポ"}
+    expected = {b"\x82,a": "\ufffd,a", b"a\x82": "a\ufffd", b"\x95\x5c\x83\x7c": "表ポ"}
     check(text.decoded, expected, "binary")
 
 

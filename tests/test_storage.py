@@ -5,17 +5,18 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from crossdock import storage
 from crossdock.errors import InvalidInput
 from crossdock.plans.context import open_job
+from crossdock.plans.files.searches import master_key_extract
+from crossdock.session import run_together
 from crossdock.sources.parquet import ParquetFolder
 from tests.support.tables import assert_same_rows
 
 
 def failing_rows(spark):
-    return spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("lost")))
+    return spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) AS id")
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -23,6 +24,17 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    def stored_file() -> str:
+        return storage.materialize(spark.range(3), "rows").inputFiles()[0]
+
+    before = stored_file()
+    with storage.scratch_scope(spark):
+        inside = run_together(spark, stored_file, stored_file)
+    files = [before, *inside, stored_file()]
+    assert [storage.exists(spark, name) for name in files] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InvalidInput, match="spark.checkpoint.dir"):
@@ -44,7 +56,7 @@ def test_a_failed_write_leaves_the_old_table_or_none(spark, out):
     for write in (tables.replace, tables.append):
         for name in ("old", "new"):
             with pytest.raises(Exception, match="lost"):
-                write(name, failing_rows(spark).toDF("id"))
+                write(name, failing_rows(spark))
     assert_same_rows(tables.read("old"), [(0,), (1,)])
     assert not tables.has("new")
 
@@ -55,6 +67,14 @@ def test_tables_of_other_tools_are_never_changed(spark, out):
         ParquetFolder(spark, str(out)).replace("theirs", spark.range(5))
 
 
+def test_a_folder_that_only_shares_an_output_name_is_not_replaced(spark, empty, out):
+    (out / "master_keys").mkdir(parents=True)
+    (out / "master_keys/notes.txt").write_text("kept")
+    with pytest.raises(InvalidInput, match="notes.txt"):
+        master_key_extract(spark, empty, out)
+    assert (out / "master_keys/notes.txt").read_text() == "kept"
+
+
 @pytest.mark.parametrize("name", ["../t", "a.b.c", "t; drop table t", ""])
 def test_a_table_name_cannot_leave_its_folder(spark, out, name):
     with pytest.raises(InvalidInput):
