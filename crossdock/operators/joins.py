@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossdock.functions.render import named
-from crossdock.operators.partitions import fits_broadcast, measured
+from crossdock.operators.partitions import fits_broadcast, measured, work_units
 from crossdock.storage import materialize_counting
 
 # A key is hot if it makes more joined rows than this.
@@ -28,9 +28,6 @@ WEIGHING_SHARE = 0.01
 # than a thousandth of the work, and is joined as usual.
 MAX_HOT_KEYS = 1000
 
-# Cells are hashed to tasks, so it takes a few per task to keep them all equally busy.
-CELLS_PER_TASK = 4
-
 # Columns that tell otherwise equal rows of a lookup table apart.
 _PLACE_COLUMNS = ("row_no", "seq_no", "line_no")
 
@@ -95,8 +92,7 @@ def _hot_key_grids(left: DataFrame, right: DataFrame | None, on: list[str]) -> D
     hot = sizes.where(work > ROWS_PER_SLICE).orderBy(work.desc()).limit(MAX_HOT_KEYS)
 
     # Of all grids with enough cells, the one shaped like the two sides copies the fewest rows.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = F.ceil(F.least(work / ROWS_PER_SLICE, F.lit(CELLS_PER_TASK * tasks)))
+    cells = F.ceil(F.least(work / ROWS_PER_SLICE, F.lit(work_units(left.sparkSession))))
     left_slices = F.least(cells, F.ceil(F.sqrt(cells * F.col("left_rows") / F.col("right_rows"))))
     slices = {"_left_slices": left_slices, "_right_slices": F.ceil(cells / left_slices)}
     grids = hot.withColumns(slices).select("_hot_key", *slices)

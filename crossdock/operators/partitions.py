@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from crossdock.storage import materialize
 
@@ -10,6 +10,11 @@ from crossdock.storage import materialize
 _SMALLEST_SPLIT = 4 * 2**20
 
 
+def work_units(spark: SparkSession) -> int:
+    """Into how many pieces to cut a step. Being hashed to tasks, it takes a few for each."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate. It goes by file sizes, and assumes that filters keep every row."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

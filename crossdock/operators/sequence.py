@@ -8,10 +8,13 @@ and the window only ever sees one block.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crossdock.operators.partitions import work_units
+from crossdock.sources.literals import small_table
 from crossdock.storage import materialize_observing
 
 # A block spans 2**BLOCK_BITS values of a unique order column, so it has at most that many rows.
@@ -20,9 +23,6 @@ BLOCK_BITS = 14
 # The most blocks of one group that a single task adds up. An index with more gets an index too.
 MAX_BLOCKS_PER_TASK = 1 << 18
 
-# Rows without an order are hashed into this many blocks.
-HASH_BLOCKS = 1 << 14
-
 
 def block_of(order: Column | str) -> Column:
     return F.shiftright(order, BLOCK_BITS)
@@ -119,19 +119,17 @@ def number_in_order(
 def number_in_any_order(rows: DataFrame, identity: Sequence[str], *, after: int = 0) -> DataFrame:
     """Add ``seq_no``, which runs from ``after + 1`` without gaps.
 
-    The numbers follow from the ``identity`` columns alone, not from how rows are partitioned, so
-    a task that runs again hands out the same numbers. Only the index, of at most
-    ``HASH_BLOCKS`` rows, is added up in one task.
+    The rows are hashed into a fixed number of blocks by their ``identity`` columns, and ordered by
+    them there. So a task that runs again hands out the same numbers.
     """
-    blocked = rows.withColumn("block", F.pmod(F.xxhash64(*identity), F.lit(HASH_BLOCKS)))
-    index = (
-        blocked.groupBy("block")
-        .agg(F.count("*").alias("block_rows"))
-        .select("block", _rows_before([]).alias("rows_before"))
-    )
-    within = Window.partitionBy("block").orderBy(*identity)
-    number = F.col("rows_before") + F.row_number().over(within) + after
-    return blocked.join(index, "block").select(*rows.columns, number.alias("seq_no"))
+    spark = rows.sparkSession
+    blocked = rows.withColumn("block", F.pmod(F.xxhash64(*identity), F.lit(work_units(spark))))
+    sizes = dict(sorted(blocked.groupBy("block").count().collect()))
+    starts = list(zip(sizes, accumulate(sizes.values(), initial=after)))
+    index = F.broadcast(small_table(spark, starts, "block bigint, rows_before bigint"))
+    place = F.row_number().over(Window.partitionBy("block").orderBy(*identity))
+    number = (F.col("rows_before") + place).alias("seq_no")
+    return blocked.join(index, "block").select(*rows.columns, number)
 
 
 def with_previous(

@@ -18,9 +18,11 @@ from crossdock import storage
 from crossdock.errors import InvalidInput
 from crossdock.functions.cells import COMMA, TAB, split_cells
 from crossdock.functions.text import decoded
+from crossdock.operators.sequence import highest_number
 from crossdock.operators.sheets import sheet_body, sheet_rows
 from crossdock.plans.context import Source, open_job, require_apart
 from crossdock.session import prepare_session
+from crossdock.sinks.outputs import Outputs
 from crossdock.sinks.text import HOST_TEXT, write_lines
 from crossdock.sources import workbooks
 from crossdock.sources.database import Database, is_jdbc_url
@@ -93,13 +95,18 @@ def land_manifests(
     source: str,
     output: str,
     *,
-    first_run: int = 1,
+    first_run: int | None = None,
     delivery: str | None = None,
 ) -> DataFrame:
     """Land job files as ``job_manifest``. Each file is one run; runs follow the files' names.
 
-    A line has five tab-separated cells: type code, table, file names, folder and job type.
+    A line has five tab-separated cells: type code, table, file names, folder and job type. Runs
+    are numbered on from those landed before, because loading a run's number again replaces what
+    it loaded. To get just that, give ``first_run``.
     """
+    if first_run is None:
+        landed = Outputs(spark, output).read_table("job_manifest", LANDING_SCHEMAS["job_manifest"])
+        first_run = highest_number(landed, "run_no") + 1
     lines = text_lines(read_lines(spark, source), "utf-8").where(F.col("line_text") != "")
     # One row per job file, and so per run.
     run_no = F.row_number().over(Window.orderBy(*HOST_FILE)) + (first_run - 1)

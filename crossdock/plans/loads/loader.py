@@ -1,17 +1,18 @@
 """The steps that all manifest loads share.
 
-However many entries, files, tables and runs there are, the host lines are scanned twice and
-shuffled once: first to count each file's lines, then to number and store those that are wanted.
-Which deliveries a later run replaces is settled in between, on the counts, so replaced files are
-never read. The tables end up as if the runs had been applied one after the other.
+The host lines are scanned twice and shuffled once, however many entries, files and tables there
+are: first to count each file's lines, then to number, type and store those that are wanted.
+
+Runs are applied to the stored tables in rising order. By default all of them go into one commit:
+which deliveries a later run replaces is settled on the counts, so these are never typed or
+written. Committing each run by itself gives the same tables, at one more scan per run.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ from crossdock.functions.times import CUTOVER_TIME, checked_load_time
 from crossdock.layouts import TableSpec
 from crossdock.operators.sequence import block_index, number_by_index
 from crossdock.plans.loads.shapes import Recipe, Shape, entry_shape, sibling_name
-from crossdock.sinks.warehouse import ADDS_ONLY, Load, Warehouse, slot_part, storable
+from crossdock.sinks.warehouse import ADDS_ONLY, Load, RowsByLayout, Warehouse, slot_part, storable
 from crossdock.sources.catalog import read_catalog
 from crossdock.sources.inputs import Inputs
 from crossdock.sources.manifest import (
@@ -39,7 +40,7 @@ from crossdock.storage import materialize
 UNNAMED_TABLE = "(unnamed)"
 
 # A recipe with few lines is written by few tasks, which keeps its tables from fragmenting.
-LINES_PER_TASK = 100_000
+LINES_PER_TASK = 20_000
 
 
 def schema_layouts(inputs: Inputs, schema: str) -> dict[str, TableSpec]:
@@ -61,15 +62,17 @@ def recipe_for(shape: Shape, table: str, layouts: Mapping[str, TableSpec]) -> Re
 class LoadOptions:
     """The options of every manifest load.
 
-    ``truncate`` empties the tables that get a delivery. ``load_time`` ('now' or a time) goes into
-    audit columns. Only the runs from ``first_run`` to ``last_run`` are applied. With
+    Only the runs from ``first_run`` to ``last_run`` are applied. With ``commit_each_run``, a run is
+    stored before the next one begins, so it stays if a later one fails. ``truncate`` empties the
+    tables that get a delivery. ``load_time`` ('now' or a time) goes into audit columns. With
     ``exact_decimals``, implied decimals keep their fraction.
     """
 
-    truncate: bool = False
-    load_time: str = CUTOVER_TIME
     first_run: int | None = None
     last_run: int | None = None
+    commit_each_run: bool = False
+    truncate: bool = False
+    load_time: str = CUTOVER_TIME
     exact_decimals: bool = False
 
     def __post_init__(self) -> None:
@@ -77,6 +80,33 @@ class LoadOptions:
             raise InvalidInput(f"truncate is true or false, not {self.truncate!r}")
 
 
+@dataclass
+class _RecipeGroup:
+    """The targets, each a shape and a table, that are loaded by one recipe."""
+
+    recipe: Recipe
+    number: int
+    targets: list[str] = field(default_factory=list)
+    line_count: int = 0
+
+
+def _target() -> Column:
+    return F.concat_ws("/", "shape", "target_table")
+
+
+def _recipe_groups(deliveries: DataFrame, layouts: Mapping[str, TableSpec]) -> list[_RecipeGroup]:
+    """The recipes in use, the one with the most lines first, as it should be started first."""
+    groups: dict[Recipe, _RecipeGroup] = {}
+    # One row per catalog table and shape at most.
+    for target, line_count in deliveries.groupBy(_target()).sum("block_rows").collect():
+        shape, _, table = target.partition("/")
+        recipe = recipe_for(Shape(shape), table, layouts)
+        group = groups.setdefault(recipe, _RecipeGroup(recipe, len(groups)))
+        group.targets.append(target)
+        group.line_count += line_count
+    return sorted(groups.values(), key=lambda group: -group.line_count)
+
+
 class HostLoader:
     """Reads the host files that some manifest entries name, and stores their typed lines.
 
@@ -108,57 +138,58 @@ class HostLoader:
         """The deliveries' lines without an end mark, with ``seq_no`` counting each file's."""
         return number_by_index(self._lines, deliveries, HOST_FILE, "line_no", per=["entry_no"])
 
-    def _storable(self, recipe: Recipe, lines: DataFrame) -> DataFrame:
-        typed = recipe.apply(lines, self.load_time, self.options.exact_decimals)
-        return storable(typed.withColumn("part", slot_part()))
-
-    def _begin(self, warehouse: Warehouse, slot: Column | None) -> tuple[Load, DataFrame]:
-        """The pending load, and the deliveries that it has to read."""
-        deliveries = self.deliveries.withColumn("slot", F.lit(ADDS_ONLY) if slot is None else slot)
-        load = warehouse.begin(deliveries, truncate=self.options.truncate)
-        return load, deliveries if slot is None else load.surviving(deliveries)
-
     def load_as(self, recipe: Recipe, warehouse: Warehouse, slot: Column | None = None) -> None:
         """Load all deliveries by one recipe. ``slot`` says what each replaces, if anything."""
-        load, deliveries = self._begin(warehouse, slot)
-        rows = partial(self._storable, recipe, self.numbered_lines(deliveries))
-        load.commit({recipe.spec.digest: rows})
+        for load, deliveries in self._pending_loads(warehouse, slot):
+            rows = partial(self._storable, recipe, self.numbered_lines(deliveries))
+            load.commit({recipe.spec.digest: rows})
 
     def load_by_catalog(
         self, layouts: Mapping[str, TableSpec], warehouse: Warehouse, slot: Column | None = None
     ) -> None:
-        """Load each delivery by its own shape into the layout of its own table.
-
-        The numbered lines are stored once, filed by recipe, so each recipe reads only its own.
-        """
-        # One row per catalog table and shape at most.
-        targets = self.deliveries.groupBy("shape", "target_table").sum("block_rows").collect()
-        numbers: dict[Recipe, int] = {}
-        number_of_target, sizes = {}, Counter()
-        for shape, table, line_count in sorted(targets):
-            recipe = recipe_for(Shape(shape), table, layouts)
-            number_of_target[f"{shape}/{table}"] = numbers.setdefault(recipe, len(numbers))
-            sizes[recipe] += line_count
-        if len(numbers) <= 1:
-            for recipe in numbers:
-                self.load_as(recipe, warehouse, slot)
-            return
-
-        load, deliveries = self._begin(warehouse, slot)
-        lookup = F.map_from_arrays(F.lit([*number_of_target]), F.lit([*number_of_target.values()]))
-        number = lookup[F.concat_ws("/", "shape", "target_table")]
+        """Load each delivery by its own shape into the layout of its own table."""
+        groups = _recipe_groups(self.deliveries, layouts)
+        if len(groups) == 1:
+            self.load_as(groups[0].recipe, warehouse, slot)
+        elif groups:
+            for load, deliveries in self._pending_loads(warehouse, slot):
+                load.commit(self._rows_by_layout(groups, deliveries))
+
+    def _pending_loads(
+        self, warehouse: Warehouse, slot: Column | None
+    ) -> Iterator[tuple[Load, DataFrame]]:
+        """Each load to commit, in the order of the runs, with the deliveries that it reads."""
+        claims = self.deliveries.withColumn("slot", F.lit(ADDS_ONLY) if slot is None else slot)
+        commits, truncate = [claims], self.options.truncate
+        if self.options.commit_each_run:
+            runs = sorted(claims.select("run_no").distinct().collect())
+            commits = [claims.where(F.col("run_no") == run_no) for (run_no,) in runs]
+            if truncate:
+                warehouse.begin(claims, truncate=True).commit({})
+                truncate = False
+        for deliveries in commits:
+            load = warehouse.begin(deliveries, truncate=truncate)
+            yield load, deliveries if slot is None else load.surviving(deliveries)
+
+    def _storable(self, recipe: Recipe, lines: DataFrame) -> DataFrame:
+        typed = recipe.apply(lines, self.load_time, self.options.exact_decimals)
+        return storable(typed.withColumn("part", slot_part()))
+
+    def _rows_by_layout(self, groups: list[_RecipeGroup], deliveries: DataFrame) -> RowsByLayout:
+        """Store the numbered lines once, filed by recipe, so each recipe reads only its own."""
+        numbers = {target: group.number for group in groups for target in group.targets}
+        number = F.map_from_arrays(F.lit([*numbers]), F.lit([*numbers.values()]))[_target()]
         lines = self.numbered_lines(deliveries.withColumn("recipe", number))
         filed = materialize(lines.drop("folder", "job_type", "shape"), "lines", ["recipe"])
 
-        def rows_of(recipes: list[Recipe]) -> DataFrame:
-            frames = []
-            for recipe in recipes:
-                tasks = max(1, math.ceil(sizes[recipe] / LINES_PER_TASK))
-                own = filed.where(F.col("recipe") == numbers[recipe]).coalesce(tasks)
-                frames.append(self._storable(recipe, own))
-            return reduce(DataFrame.union, frames)
-
-        by_layout = defaultdict(list)
-        for recipe in numbers:
-            by_layout[recipe.spec.digest].append(recipe)
-        load.commit({digest: partial(rows_of, recipes) for digest, recipes in by_layout.items()})
+        def group_rows(group: _RecipeGroup) -> DataFrame:
+            tasks = max(1, math.ceil(group.line_count / LINES_PER_TASK))
+            own_lines = filed.where(F.col("recipe") == group.number).coalesce(tasks)
+            return self._storable(group.recipe, own_lines)
+
+        def layout_rows(digest: str) -> DataFrame:
+            own_groups = (group for group in groups if group.recipe.spec.digest == digest)
+            return reduce(DataFrame.union, map(group_rows, own_groups))
+
+        digests = (group.recipe.spec.digest for group in groups)
+        return {digest: partial(layout_rows, digest) for digest in digests}

@@ -196,7 +196,7 @@ class Warehouse:
         return self._origins().agg(F.max(f"{ORIGIN}.run_no")).first()[0] or 0
 
     def _held_claims(self, tables: Collection[str]) -> DataFrame:
-        """The claims of these tables' stored rows, each with the partition that it lies in."""
+        """The claims of these tables' stored rows, each with its partition and file."""
         return (
             self._origins()
             .where(F.col("load_table").isin(*tables))
@@ -206,7 +206,7 @@ class Warehouse:
                 f"{ORIGIN}.slot",
                 "load_layout",
                 _partition_name().alias("partition"),
-                F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"),
+                "_metadata.file_path",
             )
             .distinct()
         )
@@ -243,7 +243,8 @@ def _partition_name() -> Column:
 
 def _partitions_of(held: DataFrame) -> list[Row]:
     """The partitions with such claims: at most two for each table and part."""
-    return held.select("load_layout", "partition", "folder").distinct().collect()
+    folder = F.regexp_replace("file_path", "/[^/]*$", "").alias("folder")
+    return held.select("load_layout", "partition", folder).distinct().collect()
 
 
 class Load:
@@ -271,7 +272,7 @@ class Load:
 
     def commit(self, rows: RowsByLayout) -> None:
         """Store the rows. A partition is swapped only after its successor has been written."""
-        digests = {*rows, *(partition.load_layout for partition in self._stale)}
+        digests = dict.fromkeys([*rows, *(partition.load_layout for partition in self._stale)])
         writes = (partial(self._commit_layout, digest, rows.get(digest)) for digest in digests)
         run_together(self._warehouse.spark, *writes)
 
