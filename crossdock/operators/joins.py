@@ -19,7 +19,7 @@ from crossdock.operators.partitions import fits_broadcast, measured, work_units
 from crossdock.storage import materialize_counting
 
 # A key is hot if it makes more joined rows than this.
-ROWS_PER_SLICE = 100_000
+ROWS_PER_SLICE = 20_000
 
 # Keys are weighed on this share of the rows. It steers only where rows go, never the result.
 WEIGHING_SHARE = 0.01

@@ -37,16 +37,17 @@ def _rows_before(group: Sequence[str]) -> Column:
 
 
 def block_index(
-    rows: DataFrame, group: Sequence[str], order: str, counted: Column | None = None
+    rows: DataFrame, group: Sequence[str], order: str, weight: Column | None = None
 ) -> DataFrame:
     """One row per group and ``block``, with ``block_rows``, ``rows_before`` and ``last_before``.
 
     ``order`` is an integer column, unique within a group; ``last_before`` is its highest value
-    in earlier blocks. Rows that aren't ``counted`` still make their block appear.
+    in earlier blocks. With ``weight``, each row counts so many times; a block appears even if all
+    of its rows weigh nothing.
     """
-    position = F.col(order) if counted is None else F.when(counted, F.col(order))
+    size = F.count("*") if weight is None else F.sum(weight)
     blocks = rows.groupBy(*group, block_of(order).alias("block")).agg(
-        F.count(position).alias("block_rows"), F.max(position).alias("last")
+        size.alias("block_rows"), F.max(order).alias("last")
     )
     return _with_totals_before(blocks, group).drop("last")
 

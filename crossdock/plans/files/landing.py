@@ -22,8 +22,9 @@ from crossdock.operators.sequence import highest_number
 from crossdock.operators.sheets import sheet_body, sheet_rows
 from crossdock.plans.context import Source, open_job, require_apart
 from crossdock.session import prepare_session
+from crossdock.sinks.file_tree import write_file_tree
 from crossdock.sinks.outputs import Outputs
-from crossdock.sinks.text import HOST_TEXT, write_lines
+from crossdock.sinks.text import HOST_TEXT
 from crossdock.sources import workbooks
 from crossdock.sources.database import Database, is_jdbc_url
 from crossdock.sources.manifest import HOST_FILE
@@ -190,12 +191,13 @@ def host_folder_read(spark: SparkSession, source: Source, output: str | None = N
     """Restore the landed host files to a folder tree, byte for byte, and read that tree back.
 
     This hands a delivery on to a system that needs the files, and proves that nothing was lost.
-    Returns every line found on disk, decoded, with its file and its position in it.
+    The tree, ``host_files``, must not exist yet. Returns every line found on disk, decoded, with
+    its file and its position in it.
     """
     inputs, outputs = open_job(spark, source, output)
     lines = inputs.table("host_lines").where(~_has_line_break("line_bytes"))
     tree = outputs.path("host_files")
-    write_lines(lines, tree, HOST_TEXT.line_end, HOST_FILE, order=["line_no"])
-    return read_lines(spark, tree).select(
+    write_file_tree(lines, tree, HOST_TEXT.line_end)
+    return read_lines(spark, tree, escaped=True).select(
         *HOST_FILE, F.col("line_no").alias("line_pos"), decoded("line_bytes").alias("line_text")
     )

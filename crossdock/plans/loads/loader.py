@@ -130,7 +130,7 @@ class HostLoader:
         table = F.coalesce(non_empty(F.col("target_table")), F.lit(UNNAMED_TABLE))
         entries = entries.where(taken).withColumns({"shape": entry_shape(), "target_table": table})
         lines, is_data = within_reach(inputs.table("host_lines"), entries), is_data_line()
-        index = block_index(lines, HOST_FILE, "line_no", is_data)
+        index = block_index(lines, HOST_FILE, "line_no", weight=is_data.cast("int"))
         self.deliveries = materialize(named_files(entries, index, search=search), "deliveries")
         self._lines = lines.where(is_data)
 

@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crossdock import storage
+from crossdock.operators.partitions import estimated_bytes, measured
+
+_BYTES_PER_TASK = 16 * 2**20
 
 # A file that Spark wrote is a folder of numbered parts: [folder=F/]file_name=N/part-00001...
 _PARTS_PATH = r"(?s)\A(?:(.*?)/)??(?:folder=([^/]*)/)?file_name=([^/]*)/part-(\d+)[^/]*\z"
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
+# In escaped names this stands for no text at all, and so does a dot just before it.
+NOTHING_ESCAPE = "%-"
+
 
-def read_lines(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, root: str, *, escaped: bool = False) -> DataFrame:
     """``folder``, ``file_name``, ``line_no`` and ``line_bytes`` of all files below ``root``.
 
-    ``pattern`` is a glob for the files' names. Lines end at CR, LF or CRLF, which are never part
-    of a Windows-31J or UTF-8 character, so large files are split over tasks before any decoding.
+    Lines end at CR, LF or CRLF, which are never part of a Windows-31J or UTF-8 character, so large
+    files are split over tasks before any decoding. A tree that ``write_file_tree`` made has
+    ``escaped`` names.
     """
     storage.require_folder(spark, root, "the input")
-    files = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return number_lines(with_split(files), storage.qualified(spark, root))
+    files = spark.read.text(os.fspath(root), recursiveFileLookup=True)
+    # Spark would give each task only a few dozen small files, and so store as many tiny tables.
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK)
+    scanned = with_split(files).coalesce(tasks)
+    return number_lines(scanned, storage.qualified(spark, root), escaped=escaped)
 
 
 def with_split(files: DataFrame) -> DataFrame:
@@ -32,7 +44,7 @@ def with_split(files: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(scanned: DataFrame, root: str) -> DataFrame:
+def number_lines(scanned: DataFrame, root: str, *, escaped: bool = False) -> DataFrame:
     """Number the lines of :func:`with_split` per file, from 1 and without gaps.
 
     A split's lines get consecutive ids as they are read, and are stored with them. Knowing each
@@ -43,7 +55,7 @@ def number_lines(scanned: DataFrame, root: str) -> DataFrame:
     splits = lines.groupBy(*split).agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
     in_file = Window.partitionBy("folder", "file_name").orderBy("part", *split)
     shift = F.sum("size").over(in_file) - F.col("size") - F.col("first_id") + 1
-    index = splits.withColumns(_names(root)).withColumn("shift", shift)
+    index = measured(splits.withColumns(_names(root, escaped)).withColumn("shift", shift))
     return lines.join(index, split).select(
         "folder", "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line_bytes"
     )
@@ -53,15 +65,19 @@ def _unescaped(text: Column | str) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _names(root: str) -> dict[str, Column]:
+def _names(root: str, escaped: bool) -> dict[str, Column]:
     """A file's folder below the root, its name, and its number among the parts of that name."""
     path = F.substr(_unescaped("file_path"), F.lit(len(root.rstrip("/")) + 2))
     in_parts = path.rlike(_PARTS_PATH)
     above, folder, name, part = (F.regexp_extract(path, _PARTS_PATH, i) for i in range(1, 5))
     folder, name = (_unescaped(F.replace(text, F.lit(_EMPTY_NAME))) for text in (folder, name))
-    parts_folder = F.array_join(F.array_remove(F.array(above, folder), ""), "/")
+    of_parts = F.array_join(F.array_remove(F.array(above, folder), ""), "/"), name
+    of_file = F.regexp_extract(path, "(?s)(.*)/", 1), F.substring_index(path, "/", -1)
+    if escaped:
+        filler = rf"\.?{NOTHING_ESCAPE}"
+        of_file = [_unescaped(F.regexp_replace(text, filler, "")) for text in of_file]
     return {
-        "folder": F.when(in_parts, parts_folder).otherwise(F.regexp_extract(path, "(?s)(.*)/", 1)),
-        "file_name": F.when(in_parts, name).otherwise(F.substring_index(path, "/", -1)),
+        "folder": F.when(in_parts, of_parts[0]).otherwise(of_file[0]),
+        "file_name": F.when(in_parts, of_parts[1]).otherwise(of_file[1]),
         "part": F.when(in_parts, part.try_cast("bigint")),
     }
