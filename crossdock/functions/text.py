@@ -78,6 +78,11 @@ def survives_charset(text: Column, charset: str = HOST_CHARSET) -> Column:
     return F.decode(F.encode(text, charset), charset) == text
 
 
+def is_end_mark(raw: str) -> Column:
+    """Whether a host line is nothing but the end-of-file mark."""
+    return F.col(raw) == F.lit(END_MARK.encode())
+
+
 def has_end_mark(raw: Column | str) -> Column:
     """Whether a host line holds the end-of-file mark anywhere.
 

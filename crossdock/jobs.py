@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from crossdock.plans.codes import maps, recoding, sales
 from crossdock.plans.exports import slices, transfers
-from crossdock.plans.files import landing, rerouting, rewrites, searches
+from crossdock.plans.files import handover, landing, rerouting, rewrites, searches
 from crossdock.plans.items import freight, master, xref
 from crossdock.plans.loads import catalog_loads, declared_loads, vetting
 from crossdock.plans.masters import arrivals, buyers, carriers, contacts, shippers, varieties
@@ -24,7 +24,8 @@ _ALL = (
     landing.land_sheet_cells,
     landing.land_place_rules,
     landing.land_catalog,
-    landing.host_folder_read,
+    handover.text_output_assemble,
+    handover.host_folder_read,
     rerouting.branch_file_reroute,
     rewrites.comma_to_space_rewrite,
     rewrites.blank_column_rewrite,

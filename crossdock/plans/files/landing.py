@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crossdock import storage
@@ -20,11 +20,9 @@ from crossdock.functions.cells import COMMA, TAB, split_cells
 from crossdock.functions.text import decoded
 from crossdock.operators.sequence import highest_number
 from crossdock.operators.sheets import sheet_body, sheet_rows
-from crossdock.plans.context import Source, open_job, require_apart
+from crossdock.plans.context import require_apart
 from crossdock.session import prepare_session
-from crossdock.sinks.file_tree import write_file_tree
 from crossdock.sinks.outputs import Outputs
-from crossdock.sinks.text import HOST_TEXT
 from crossdock.sources import workbooks
 from crossdock.sources.database import Database, is_jdbc_url
 from crossdock.sources.manifest import HOST_FILE
@@ -181,23 +179,3 @@ def land_catalog(
     """Land the column definitions of the database at the JDBC URL as ``catalog_columns``."""
     columns = Database(spark, source).read(view, LANDING_SCHEMAS["catalog_columns"])
     return _land(columns, "catalog_columns", source, output)
-
-
-def _has_line_break(raw: str) -> Column:
-    return F.contains(raw, F.lit(b"\r")) | F.contains(raw, F.lit(b"\n"))
-
-
-def host_folder_read(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Restore the landed host files to a folder tree, byte for byte, and read that tree back.
-
-    This hands a delivery on to a system that needs the files, and proves that nothing was lost.
-    The tree, ``host_files``, must not exist yet. Returns every line found on disk, decoded, with
-    its file and its position in it.
-    """
-    inputs, outputs = open_job(spark, source, output)
-    lines = inputs.table("host_lines").where(~_has_line_break("line_bytes"))
-    tree = outputs.path("host_files")
-    write_file_tree(lines, tree, HOST_TEXT.line_end)
-    return read_lines(spark, tree, escaped=True).select(
-        *HOST_FILE, F.col("line_no").alias("line_pos"), decoded("line_bytes").alias("line_text")
-    )

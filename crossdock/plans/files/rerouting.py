@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crossdock.functions.cells import COMMA, first_cell
 from crossdock.functions.numbers import plain_code
 from crossdock.functions.render import tab_line
-from crossdock.functions.text import END_MARK, decoded
+from crossdock.functions.text import decoded, is_end_mark
 from crossdock.operators.joins import look_up, skew_join
 from crossdock.operators.sequence import number_in_order
 from crossdock.plans.context import Source, open_job
@@ -54,6 +54,7 @@ def branch_file_reroute(
     from_type: str = "R052F",
     to_type: str = "R052Z",
     code_list: str = "route_codes",
+    keep_end_marks: bool = False,
 ) -> DataFrame:
     """Move the lines of the listed shippers from each giving file to the end of its partner.
 
@@ -67,11 +68,8 @@ def branch_file_reroute(
     files = host_lines.select(*HOST_FILE).distinct()
     paired = materialize(pair_entries(entries, files, from_type.upper()), "pairs")
 
-    lines = skew_join(
-        host_lines.where(F.col("line_bytes") != F.lit(END_MARK.encode())),
-        paired.where(F.isnull("problem")).drop("problem"),
-        HOST_FILE,
-    )
+    lines = host_lines if keep_end_marks else host_lines.where(~is_end_mark("line_bytes"))
+    lines = skew_join(lines, paired.where(F.isnull("problem")).drop("problem"), HOST_FILE)
     lines = lines.withColumn("line_text", decoded("line_bytes")).drop("folder", "line_bytes")
     codes = inputs.work_folder(code_list).select(plain_code("line_text").alias("code")).distinct()
     shipper = F.when(F.col("gives"), plain_code(first_cell("line_text", COMMA)))

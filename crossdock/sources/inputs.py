@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crossdock import storage
 from crossdock.errors import InvalidInput
 from crossdock.functions.branches import tag_branch
-from crossdock.functions.text import END_MARK, decoded
+from crossdock.functions.text import decoded, is_end_mark
 from crossdock.session import prepare_session, run_together
 from crossdock.sources.database import Database, is_jdbc_url
 from crossdock.sources.parquet import ParquetFolder
@@ -91,7 +91,7 @@ class Inputs:
             lines = lines.where(files)
         self.expect(lines, f"a file of host folder {folder!r}")
         if not keep_end_marks:
-            lines = lines.where(F.col("line_bytes") != F.lit(END_MARK.encode()))
+            lines = lines.where(~is_end_mark("line_bytes"))
         return lines.select("file_name", "line_no", decoded("line_bytes").alias("line_text"))
 
     def host_file(self, path: str) -> DataFrame:

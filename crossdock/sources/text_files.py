@@ -20,15 +20,17 @@ _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 NOTHING_ESCAPE = "%-"
 
 
-def read_lines(spark: SparkSession, root: str, *, escaped: bool = False) -> DataFrame:
+def read_lines(
+    spark: SparkSession, root: str, *, line_end: str | None = None, escaped: bool = False
+) -> DataFrame:
     """``folder``, ``file_name``, ``line_no`` and ``line_bytes`` of all files below ``root``.
 
-    Lines end at CR, LF or CRLF, which are never part of a Windows-31J or UTF-8 character, so large
-    files are split over tasks before any decoding. A tree that ``write_file_tree`` made has
-    ``escaped`` names.
+    Lines end at ``line_end``, or else at CR, LF or CRLF. These bytes are never part of a
+    Windows-31J or UTF-8 character, so large files are split over tasks before any decoding. A tree
+    that ``write_file_tree`` made has ``escaped`` names.
     """
     storage.require_folder(spark, root, "the input")
-    files = spark.read.text(os.fspath(root), recursiveFileLookup=True)
+    files = spark.read.text(os.fspath(root), lineSep=line_end, recursiveFileLookup=True)
     # Spark would give each task only a few dozen small files, and so store as many tiny tables.
     tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK)
     scanned = with_split(files).coalesce(tasks)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -20,6 +21,8 @@ def spark(tmp_path_factory):
     }
     session = build_session("crossdock-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    database_log = tmp_path_factory.getbasetemp() / "derby.log"
+    session._jvm.System.setProperty("derby.stream.error.file", str(database_log))
     return session
 
 
@@ -55,6 +58,12 @@ def out(tmp_path) -> Path:
     return tmp_path / "out"
 
 
+@pytest.fixture
+def url(spark) -> str:
+    """A new database inside the Spark process. It opens no port."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the end of the test."""

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-import uuid
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -28,14 +28,6 @@ from tests.support.tables import (
 )
 
 
-@pytest.fixture
-def url(spark, tmp_path_factory) -> str:
-    """A new database inside the Spark process. It opens no port."""
-    log = tmp_path_factory.getbasetemp() / "derby.log"
-    spark._jvm.System.setProperty("derby.stream.error.file", str(log))
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-
-
 def test_an_export_holds_its_lines_and_nothing_of_the_one_before(spark, sample, make_source, out):
     slices.history_export_by_year(spark, sample, str(out))
     rows = [(1, "21", 20230105), (2, "22", 20250105), (3, "9", 20230105)]
@@ -68,6 +60,21 @@ def test_rules_can_come_from_a_file(spark, make_source, out, tmp_path):
             slices.rule_file_export(spark, source, str(out), rule_file=str(rules))
 
 
+def test_the_example_rules_give_every_branch_and_year_a_file(spark):
+    example = Path(__file__).parents[1] / "examples/host_history_rules.json"
+    periods = {"date": "20{}0615", "short_date": "{}0615", "calendar": "20{}", "business": "20{}06"}
+    names = set()
+    for rule in (ExportRule(**fields) for fields in json.loads(example.read_text())):
+        rows = [
+            (branch, int(periods[rule.period].format(year)), 6)
+            for branch in (21, 22, 23, 34, 35)
+            for year in range(21, 27)
+        ]
+        schema = ", ".join(f"{name} int" for name in (rule.branch_column, *rule.period_columns))
+        names |= {row.file_name for row in rule.lines(small_table(spark, rows, schema)).collect()}
+    assert len(names) == 7 * 5 * 4
+
+
 def test_only_differing_slices_are_exported_again(spark, make_source, out):
     rows = [(n, branch, 20230105) for n, branch in enumerate(("21", "22", "23"))]
     slices.changed_slice_reexport(spark, make_source(trade_ledger_new=rows), str(out))
