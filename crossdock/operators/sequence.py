@@ -13,15 +13,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossdock.operators.partitions import work_units
+from crossdock.operators.joins import skew_join
+from crossdock.operators.partitions import fits_broadcast, work_units
 from crossdock.sources.literals import small_table
 from crossdock.storage import materialize_observing
 
 # A block spans 2**BLOCK_BITS values of a unique order column, so it has at most that many rows.
 BLOCK_BITS = 14
 
-# The most blocks of one group that a single task adds up. An index with more gets an index too.
-MAX_BLOCKS_PER_TASK = 1 << 18
+# The most rows of one key that a single task gets. An index with more gets an index of its own.
+MAX_ROWS_PER_TASK = 1 << 18
 
 
 def block_of(order: Column | str) -> Column:
@@ -57,7 +58,7 @@ def _with_totals_before(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
     blocks, seen = materialize_observing(
         blocks, "blocks", most=F.least(F.count("*"), F.max("block") - F.min("block") + 1)
     )
-    if seen.get("most", 0) <= MAX_BLOCKS_PER_TASK:
+    if seen.get("most", 0) <= MAX_ROWS_PER_TASK:
         last_before = F.max("last").over(_earlier_blocks(group))
         return blocks.withColumns({"rows_before": _rows_before(group), "last_before": last_before})
 
@@ -96,12 +97,18 @@ def number_by_index(
     added = {name: F.col("rows_before") + F.row_number().over(within)}
     if previous:
         added[previous] = F.coalesce(F.lag(order).over(within), "last_before")
-    return (
-        rows.withColumn("block", block_of(order))
-        .join(index, [*group, "block"])
-        .withColumns(added)
-        .drop("block", "block_rows", "rows_before", "last_before")
-    )
+    # Blocks are bounded, so a plain join is balanced and the window can reuse its shuffle.
+    key = [*group, "block"]
+    join = skew_join if per and _lists_a_block_very_often(index, key) else DataFrame.join
+    numbered = join(rows.withColumn("block", block_of(order)), index, key).withColumns(added)
+    return numbered.drop("block", "block_rows", "rows_before", "last_before")
+
+
+def _lists_a_block_very_often(index: DataFrame, key: Sequence[str]) -> bool:
+    if fits_broadcast(index):
+        return False
+    copies = index.groupBy(*key).agg(F.sum("block_rows").alias("rows"))
+    return not copies.where(F.col("rows") > MAX_ROWS_PER_TASK).isEmpty()
 
 
 def number_in_order(

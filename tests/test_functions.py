@@ -51,6 +51,18 @@ def test_plain_codes(check):
     check(numbers.plain_code, expected | dict.fromkeys(["", " 12", "12.00", "-1", "12\n", None]))
 
 
+def test_very_long_cells_are_read_whole(spark):
+    zeros = F.concat(F.repeat(F.col("id").cast("string"), 2_000_000), F.lit("7"))
+    values = spark.range(1).select(
+        numbers.plain_code(zeros),
+        numbers.number_or_zero(zeros, 5),
+        numbers.number_or_zero(F.concat(zeros, F.lit("x")), 5),
+        times.lenient_time(zeros),
+        F.size(text.chunks(zeros, 14)),
+    )
+    assert values.first() == ("7", 7, 0, datetime(1900, 1, 6), 142_858)
+
+
 def test_strict_times(check):
     check(
         times.strict_time,
