@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, TimestampNTZType, TimestampType
+from pyspark.sql import types as T
 
 from crossdock.functions.cells import BAR, COMMA, TAB
 
@@ -18,16 +18,16 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def value_text(field: StructField, *, zero_fraction: bool = True) -> Column:
-    """A column's values as text; null stays null.
+def as_text(value: Column, data_type: T.DataType, *, zero_fraction: bool = True) -> Column:
+    """A value of that type as text; null stays null.
 
     Decimals print in plain digits at their scale, which only ``try_cast`` does whatever the
     session's ANSI mode. Whole-second times end in '.0' unless ``zero_fraction`` is off.
     """
-    if isinstance(field.dataType, StringType):
-        return named(field.name)
-    text = named(field.name).try_cast("string")
-    if zero_fraction and isinstance(field.dataType, TimestampNTZType | TimestampType):
+    if isinstance(data_type, T.StringType):
+        return value
+    text = value.try_cast("string")
+    if zero_fraction and isinstance(data_type, T.TimestampNTZType | T.TimestampType):
         return F.substring_index(F.concat(text, F.lit(".0")), ".", 2)
     return text
 
@@ -38,7 +38,7 @@ def _joined(separator: str, texts: Iterable[Column | str]) -> Column:
 
 
 def bar_line(
-    fields: Iterable[StructField],
+    fields: Iterable[T.StructField],
     replacing: Mapping[str, Column] | None = None,
     *,
     zero_fraction: bool = True,
@@ -47,12 +47,11 @@ def bar_line(
 
     ``replacing`` gives the text to print instead of a column's stored value.
     """
-    replacing = replacing or {}
-    texts = (
-        replacing[f.name] if f.name in replacing else value_text(f, zero_fraction=zero_fraction)
-        for f in fields
-    )
-    return _joined(BAR, texts)
+    texts = {
+        field.name: as_text(named(field.name), field.dataType, zero_fraction=zero_fraction)
+        for field in fields
+    }
+    return _joined(BAR, {**texts, **(replacing or {})}.values())
 
 
 def tab_line(*texts: Column | str) -> Column:
@@ -65,12 +64,12 @@ def located_line(*texts: Column | str) -> Column:
     return tab_line("file_name", F.col("line_no").cast("string"), *texts)
 
 
-def quoted_csv_line(fields: Iterable[StructField]) -> Column:
+def quoted_csv_line(fields: Iterable[T.StructField]) -> Column:
     """The values joined by commas, with text in double quotes and null as an empty cell."""
 
-    def csv_cell(field: StructField) -> Column:
-        text = value_text(field)
-        if isinstance(field.dataType, StringType):
+    def csv_cell(field: T.StructField) -> Column:
+        text = as_text(named(field.name), field.dataType)
+        if isinstance(field.dataType, T.StringType):
             text = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.coalesce(text, F.lit(""))
 

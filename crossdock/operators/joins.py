@@ -141,7 +141,8 @@ def look_up(
     offered = by_name({**dict(zip(on, table_key, strict=True)), **found, **place})
     left = rows.withColumns(by_name(dict(zip(on, key))))
     right = table.select(*(value.alias(name) for name, value in offered.items()))
-    return skew_join(left, measured(right), on, how).drop(*on, *place)
+    # Keys are given from coarse to fine, but a sort is fastest if its first column decides.
+    return skew_join(left, measured(right), on[::-1], how).drop(*on, *place)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crossdock.operators.joins import skew_join
@@ -29,7 +29,7 @@ def block_of(order: Column | str) -> Column:
     return F.shiftright(order, BLOCK_BITS)
 
 
-def _earlier_blocks(group: Sequence[str]):
+def _earlier_blocks(group: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossdock.functions.branches import letter_branch
 from crossdock.functions.cells import COMMA, cell, first_cell, split_cells, without_trailing
 from crossdock.functions.render import tab_line
-from crossdock.functions.text import non_empty, zeros_left
+from crossdock.functions.text import non_empty, or_empty, zeros_left
 from crossdock.operators.joins import look_up
 from crossdock.operators.sheets import sheet_body, sheet_rows
 from crossdock.plans.context import Source, open_job
@@ -38,6 +40,14 @@ def master_key_extract(
     return rows
 
 
+def _listed(
+    lines: DataFrame, key: Sequence[str], wanted: DataFrame, wanted_key: Sequence[Column]
+) -> DataFrame:
+    """Each line once for every wanted row with its key. An empty code is never wanted."""
+    # With a key that could be null, Spark would decode every line once more just to check that.
+    return look_up(lines, [*map(or_empty, key)], wanted, [*map(non_empty, wanted_key)], "inner")
+
+
 def master_code_search(
     spark: SparkSession,
     source: Source,
@@ -54,8 +64,7 @@ def master_code_search(
         "line_no",
         without_trailing("line_text", COMMA).alias("line_text"),
     )
-    codes = inputs.work_folder(code_list).where(F.col("line_text") != "")
-    rows = look_up(lines, ["code"], codes, ["line_text"], "inner")
+    rows = _listed(lines, ["code"], inputs.work_folder(code_list), [F.col("line_text")])
     found = F.concat_ws(COMMA, "file_name", "line_text")
     outputs.write_text("master_code_search", rows, HOST_TEXT, found=found)
     return rows
@@ -85,6 +94,6 @@ def branch_code_search(
         "line_text",
     )
     key = ["branch_code", "shipper_code"]
-    rows = look_up(lines, key, wanted, ["branch", _padded_code("code")], "inner")
+    rows = _listed(lines, key, wanted, [F.col("branch"), _padded_code("code")])
     outputs.write_text("branch_code_search", rows, found=tab_line("file_name", *key, "line_text"))
     return rows

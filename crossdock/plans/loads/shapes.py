@@ -99,9 +99,9 @@ def carry_items_forward(lines: DataFrame) -> DataFrame:
     """
     sub_no, shipper, item = (cell("cells", i) for i in (TARIFF_SUB_NO, TARIFF_SHIPPER, TARIFF_ITEM))
     offered = F.when(sub_no == FIRST_LINE, F.struct(shipper.alias("shipper"), item.alias("item")))
-    lines = with_previous(lines, ["entry_no"], "seq_no", offered, "before").withColumn(
-        "cells", split_cells("line_text", COMMA)
-    )
+    lines = with_previous(lines, ["entry_no"], "seq_no", offered, "before")
+    # Splitting again is cheaper than shuffling the cells along with the line.
+    lines = lines.withColumn("cells", split_cells("line_text", COMMA))
     continues = (sub_no == CONTINUATION) & (item == NO_ITEM) & (shipper == F.col("before.shipper"))
     filled = splice("cells", TARIFF_ITEM, F.col("before.item"))
     return lines.withColumn("cells", F.when(continues, filled).otherwise(F.col("cells")))

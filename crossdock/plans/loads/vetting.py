@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import starmap
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,13 +88,17 @@ def unlisted_file_report(spark: SparkSession, source: Source) -> DataFrame:
 def _fault(text: Column, columns: Sequence[ColumnSpec]) -> Column:
     """Why the loader wouldn't store a cell as it is, given its column's ``kind`` and limits."""
     kind, filled = F.col("kind"), trimmed(text) != ""
-    # A cast needs a literal type, so there is one branch for each decimal type in use.
-    fits = F.when(text.try_cast("double") == 0, True)
-    decimal_types = {(c.precision, c.scale) for c in columns if c.kind == "numeric"}
-    for precision, scale in sorted(decimal_types):
-        value = numbers.parse_number(text, precision, scale)
-        fits = fits.when(F.expr(f"precision = {precision} AND scale = {scale}"), value.isNotNull())
-    number_fault = F.when(numbers.is_number(text), F.when(~fits, "too_large"))
+
+    def unreadable_as(precision: int, scale: int) -> Column:
+        of_type = F.expr(f"precision = {precision} AND scale = {scale}")
+        return of_type & numbers.parse_number(text, precision, scale).isNull()
+
+    # A cast needs a literal type, so there is one test for each decimal type in use.
+    decimal_types = sorted({(c.precision, c.scale) for c in columns if c.kind == "numeric"})
+    unreadable = reduce(or_, starmap(unreadable_as, decimal_types), F.lit(False))
+    # An extreme exponent can also leave a zero, which fits any column.
+    too_large = unreadable & (text.try_cast("double") != 0)
+    number_fault = F.when(numbers.is_number(text), F.when(too_large, "too_large"))
     return (
         F.when(kind == "text", F.when(F.length(text) > F.col("max_length"), "too_long"))
         .when(kind == "numeric", number_fault.when(filled, "bad_number"))
@@ -126,17 +133,17 @@ def load_reject_report(
     """
     inputs, outputs = open_job(spark, source, output)
     layouts = schema_layouts(inputs, schema)
-    numbers_of = {spec: number for number, spec in enumerate(set(layouts.values()))}
+    specs = list(dict.fromkeys(layouts.values()))
+    layout_numbers = [(table, specs.index(spec)) for table, spec in layouts.items()]
     # Both tables are bounded by the catalog's checked size.
-    rules = F.broadcast(_column_rules(spark, list(numbers_of)))
-    tables = [(table, numbers_of[spec]) for table, spec in layouts.items()]
-    tables = F.broadcast(small_table(spark, tables, "target_table string, layout int"))
+    tables = F.broadcast(small_table(spark, layout_numbers, "target_table string, layout int"))
+    rules = F.broadcast(_column_rules(spark, specs))
 
     entries = read_entries(inputs.table("job_manifest")).where(is_plain_entry())
     lines = within_reach(inputs.table("host_lines"), entries).where(is_data_line())
     loads = entries.join(tables, "target_table").select("entry_no", "layout", *HOST_FILE)
     cells = F.posexplode_outer(split_cells(decoded("line_bytes"), COMMA))
-    reason = _fault(F.col("cell_text"), [column for spec in numbers_of for column in spec.columns])
+    reason = _fault(F.col("cell_text"), [column for spec in specs for column in spec.columns])
     findings = (
         skew_join(lines, measured(loads), HOST_FILE)
         .select("entry_no", "line_no", "layout", cells.alias("cell", "cell_text"))
@@ -149,9 +156,7 @@ def load_reject_report(
 
 def _cell_texts(inputs: Inputs, prefix: str, indexes: Sequence[int]) -> DataFrame:
     """The different texts of some cells of a file type, with how often each occurs."""
-    lines = inputs.table("host_lines").where(
-        F.col("file_name").startswith(prefix) & is_data_line()
-    )
+    lines = inputs.table("host_lines").where(F.col("file_name").startswith(prefix) & is_data_line())
     return (
         lines.select(split_cells(decoded("line_bytes"), COMMA).alias("cells"))
         .select(F.explode(F.array(*(cell("cells", index) for index in indexes))).alias("cell_text"))

@@ -9,8 +9,6 @@ import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
-SIGNATURE = b"PK"
-
 # Row number from 1, column index from 0, value, and whether a formula produced it.
 Cell = tuple[int, int, str | float | bool, bool]
 
