@@ -19,40 +19,39 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     A chain ends at a node that has no row or is its own successor. Returns ``node``, its ``last``
     node and the ``hops`` to it; both are null if the node lies on a loop or leads into one.
     """
-    stays = F.col("node") == F.col("successor")
-    paths, unfinished = materialize_counting(
-        steps.select(
-            "node",
-            F.col("successor").alias("last"),
-            (~stays).cast("bigint").alias("hops"),
-            stays.alias("ended"),
-        ),
-        "chains",
-        ~F.col("ended"),
+    stays, ended = F.col("node") == F.col("successor"), F.col("ended")
+    first_steps = steps.select(
+        "node",
+        F.col("successor").alias("last"),
+        (~stays).cast("bigint").alias("hops"),
+        stays.alias("ended"),
     )
-    while unfinished:
-        before = unfinished
-        paths, unfinished = materialize_counting(_doubled(paths), "chains", ~F.col("ended"))
+    # A path that has ended stays where it was written, so each pass stores fewer rows.
+    latest, still_open = materialize_counting(first_steps, "chains", ~ended)
+    earlier = latest.limit(0)
+    while still_open:
+        before = still_open
+        extended = _doubled(latest.where(~ended), earlier.union(latest))
+        earlier = earlier.union(latest.where(ended))
+        latest, still_open = materialize_counting(extended, "chains", ~ended)
         # Every pass ends at least one more path of each open chain, so the rest are loops.
-        if unfinished == before:
+        if still_open == before:
             break
-    return paths.select(
-        "node", *(F.when(F.col("ended"), F.col(name)).alias(name) for name in ("last", "hops"))
-    )
+    outcome = (F.when(ended, F.col(name)).alias(name) for name in ("last", "hops"))
+    return earlier.union(latest).select("node", *outcome)
 
 
-def _doubled(paths: DataFrame) -> DataFrame:
+def _doubled(open_paths: DataFrame, all_paths: DataFrame) -> DataFrame:
     """Extend each open path by the path that starts where it stops."""
-    onward = paths.select(
+    onward = all_paths.select(
         F.col("node").alias("last"), F.struct("last", "hops", "ended").alias("onward")
     )
-    extended = skew_join(paths.where(~F.col("ended")), onward, ["last"], "left").select(
+    return skew_join(open_paths, onward, ["last"], "left").selectExpr(
         "node",
-        F.coalesce("onward.last", "last").alias("last"),
-        (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
-        F.coalesce("onward.ended", F.lit(True)).alias("ended"),
+        "coalesce(onward.last, last) AS last",
+        "hops + coalesce(onward.hops, 0) AS hops",
+        "coalesce(onward.ended, true) AS ended",
     )
-    return paths.where("ended").union(extended).hint("rebalance")
 
 
 def connected_groups(links: DataFrame) -> DataFrame:

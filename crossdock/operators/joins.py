@@ -47,7 +47,9 @@ def skew_join(
     on = list(on)
     filtering = how in ("left_semi", "left_anti")
     if filtering:
-        right = _keys_worth_checking(left, right, on)
+        right = right.select(*on).distinct()
+    if how != "full":
+        right = _worth_joining(left, right, on)
     if fits_broadcast(right) and (how != "full" or fits_broadcast(left)):
         return left.join(right, on, how)
     grids = _hot_key_grids(left, None if filtering else right, on)
@@ -64,11 +66,11 @@ def skew_join(
     return joined.drop("_left_slice", "_right_slice", "_left_copy", "_right_copy")
 
 
-def _keys_worth_checking(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    """The right side's keys. To check a small batch, a long history is scanned but not shuffled."""
-    if fits_broadcast(left) and not fits_broadcast(right):
-        return measured(right.select(*on).join(left.select(*on), on, "left_semi").distinct())
-    return right.select(*on).distinct()
+def _worth_joining(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """The right side; for a small batch just its partners, found by a scan without a shuffle."""
+    if fits_broadcast(right) or not fits_broadcast(left):
+        return right
+    return measured(right.join(left.select(*on), on, "left_semi"))
 
 
 def _hot_key_grids(left: DataFrame, right: DataFrame | None, on: list[str]) -> DataFrame | None:
@@ -141,8 +143,9 @@ def look_up(
     offered = by_name({**dict(zip(on, table_key, strict=True)), **found, **place})
     left = rows.withColumns(by_name(dict(zip(on, key))))
     right = table.select(*(value.alias(name) for name, value in offered.items()))
+    right = measured(_worth_joining(left, right, on))
     # Keys are given from coarse to fine, but a sort is fastest if its first column decides.
-    return skew_join(left, measured(right), on[::-1], how).drop(*on, *place)
+    return skew_join(left, right, on[::-1], how).drop(*on, *place)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -91,7 +91,7 @@ class _RecipeGroup:
 
 
 def _target() -> Column:
-    return F.concat_ws("/", "shape", "target_table")
+    return F.concat_ws("/", "shape", F.lower("listed_table"))
 
 
 def _recipe_groups(deliveries: DataFrame, layouts: Mapping[str, TableSpec]) -> list[_RecipeGroup]:

@@ -219,6 +219,7 @@ class Warehouse:
         claims = claims.select(*CLAIM)
         if not self.layouts():
             return Load(self, claims)
+        # Only the names of the tables are fetched, so that the others' folders aren't read.
         tables = [name for (name,) in claims.select("target_table").distinct().collect()]
         held = storage.materialize(self._held_claims(tables), "claims")
         others = held.limit(0) if truncate else held.join(claims, CLAIM[:2], "left_anti")
