@@ -65,12 +65,12 @@ def located_line(*texts: Column | str) -> Column:
 
 
 def quoted_csv_line(fields: Iterable[T.StructField]) -> Column:
-    """The values joined by commas, with text in double quotes and null as an empty cell."""
+    """The values joined by commas, with text in double quotes, which tells it from 'null'."""
 
     def csv_cell(field: T.StructField) -> Column:
         text = as_text(named(field.name), field.dataType)
         if isinstance(field.dataType, T.StringType):
-            text = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.coalesce(text, F.lit(""))
+            return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return text
 
-    return F.concat_ws(COMMA, *map(csv_cell, fields))
+    return _joined(COMMA, map(csv_cell, fields))

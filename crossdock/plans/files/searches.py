@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossdock.functions.branches import letter_branch
-from crossdock.functions.cells import COMMA, cell, first_cell, split_cells, without_trailing
+from crossdock.functions.cells import COMMA, TAB, cell, first_cell, split_cells, without_trailing
 from crossdock.functions.render import tab_line
 from crossdock.functions.text import non_empty, or_empty, zeros_left
 from crossdock.operators.joins import look_up
@@ -36,7 +36,8 @@ def master_key_extract(
     """List the old code on every line of the master files, with the branch of its file."""
     inputs, outputs = open_job(spark, source, output)
     rows = with_master_key(inputs.host_folder(folder)).drop("line_text")
-    outputs.write_text("master_keys", rows, keys=tab_line("file_name", "branch_code", "old_code"))
+    line = F.concat_ws(TAB, "branch_code", "old_code", "file_name")
+    outputs.write_text("master_keys", rows, keys=line)
     return rows
 
 

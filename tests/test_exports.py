@@ -27,6 +27,8 @@ from tests.support.tables import (
     written_lines,
 )
 
+EXAMPLES = Path(__file__).parents[1] / "examples"
+
 
 def test_an_export_holds_its_lines_and_nothing_of_the_one_before(spark, sample, make_source, out):
     slices.history_export_by_year(spark, sample, str(out))
@@ -60,19 +62,21 @@ def test_rules_can_come_from_a_file(spark, make_source, out, tmp_path):
             slices.rule_file_export(spark, source, str(out), rule_file=str(rules))
 
 
-def test_the_example_rules_give_every_branch_and_year_a_file(spark):
-    example = Path(__file__).parents[1] / "examples/host_history_rules.json"
+@pytest.mark.parametrize(("example", "files"), [("history", 7 * 5 * 4), ("branch", 10 * 5 + 4)])
+def test_the_example_rules_give_every_slice_a_file(spark, example, files):
+    rules = json.loads(Path(EXAMPLES, f"host_{example}_rules.json").read_text())
     periods = {"date": "20{}0615", "short_date": "{}0615", "calendar": "20{}", "business": "20{}06"}
     names = set()
-    for rule in (ExportRule(**fields) for fields in json.loads(example.read_text())):
+    for rule in (ExportRule(**fields) for fields in rules):
         rows = [
-            (branch, int(periods[rule.period].format(year)), 6)
+            (branch, int(periods.get(rule.period, "0").format(year)), 6)
             for branch in (21, 22, 23, 34, 35)
             for year in range(21, 27)
         ]
-        schema = ", ".join(f"{name} int" for name in (rule.branch_column, *rule.period_columns))
-        names |= {row.file_name for row in rule.lines(small_table(spark, rows, schema)).collect()}
-    assert len(names) == 7 * 5 * 4
+        columns = (rule.branch_column or "branch", *rule.period_columns)
+        table = small_table(spark, rows, ", ".join(f"{name} int" for name in columns))
+        names |= {row.file_name for row in rule.lines(table).collect()}
+    assert len(names) == files
 
 
 def test_only_differing_slices_are_exported_again(spark, make_source, out):
@@ -174,5 +178,5 @@ def test_a_run_can_be_appended_and_an_emptied_table_is_published(spark, make_sou
 def test_a_comparison_is_written_as_quoted_host_text(spark, make_source, out):
     source = make_source(item_xref=[(1, Decimal(5), None, '表"é')])
     table_compare(spark, source, str(out), sides=Sides(old_table="item_xref"))
-    expected = 'same,5,,"表""?",,,,,\r\n'.encode("cp932")
+    expected = 'same,5,null,"表""?",null,null,null,null,null\r\n'.encode("cp932")
     assert written_bytes(out / "table_compare") == {"rows": expected}

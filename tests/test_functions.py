@@ -146,6 +146,6 @@ def test_rendering_does_not_depend_on_the_ansi_mode(spark, configure, ansi):
     table = small_table(
         spark, [row], "`a.b` string, n int, d decimal(12,8), t timestamp_ntz, u timestamp_ntz"
     )
-    tail = "0.00000000", "2024-01-02 00:00:00.0", "2024-01-02 03:04:05.00006"
+    tail = "null", "0.00000000", "2024-01-02 00:00:00.0", "2024-01-02 03:04:05.00006"
     lines = table.select(render.bar_line(table.schema), render.quoted_csv_line(table.schema))
-    assert lines.first() == ("|".join(['a"b', "null", *tail]), ",".join(['"a""b"', "", *tail]))
+    assert lines.first() == ("|".join(['a"b', *tail]), ",".join(['"a""b"', *tail]))
