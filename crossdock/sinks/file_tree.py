@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from pathlib import Path
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -53,13 +53,15 @@ def write_file_tree(lines: DataFrame, root: str, line_end: str) -> None:
     spark = lines.sparkSession
     if any(storage.visible_names(spark, root)):
         raise InvalidInput(f"{root} is not empty")
-    scheme, _, mounted = storage.qualified(spark, root).partition(":")
-    if scheme != "file":
+    mounted = storage.mounted_path(spark, root)
+    if mounted is None:
         write_lines(lines, root, line_end, HOST_FILE, order=["line_no"])
         return
+    # A JVM that was started without a UTF-8 locale can only open names in ASCII.
+    ascii_only = spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
 
     def write_block(block: Row) -> None:
-        path = Path(mounted, block.path)
+        path = mounted / (quote(block.path, safe="/%") if ascii_only else block.path)
         path.parent.mkdir(parents=True, exist_ok=True)
         with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
             file.seek(block.offset)
@@ -72,7 +74,7 @@ def write_file_tree(lines: DataFrame, root: str, line_end: str) -> None:
     blocks = ended.groupBy(*HOST_FILE, block_of("line_no").alias("block")).agg(
         F.expr("listagg(line) WITHIN GROUP (ORDER BY line_no)").alias("content")
     )
-    Path(mounted).mkdir(parents=True, exist_ok=True)
+    mounted.mkdir(parents=True, exist_ok=True)
     blocks.join(offsets, [*HOST_FILE, "block"]).select(
         _relative_path().alias("path"), F.col("rows_before").alias("offset"), "content"
     ).foreach(write_block)

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from itertools import islice
+from pathlib import Path
 from typing import Any
 
 from pyspark import SparkContext
@@ -50,6 +51,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> Path | None:
+    """The path as the operating system knows it; None if only Hadoop can reach it."""
+    scheme, _, rest = qualified(spark, path).partition(":")
+    return Path(rest) if scheme == "file" else None
+
+
 def visible_names(spark: SparkSession, path: str) -> Iterator[str]:
     """The names in a folder, or a file's own name, without those that Spark treats as hidden."""
     file_system, location = _locate(spark.sparkContext, path)
