@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossdock.functions.render import named
-from crossdock.operators.partitions import fits_broadcast, measured, work_units
+from crossdock.operators.partitions import UNITS_PER_TASK, fits_broadcast, measured, work_units
 from crossdock.storage import materialize_counting
 
 # A key is hot if it makes more joined rows than this.
-ROWS_PER_SLICE = 20_000
+HOT_KEY_ROWS = 20_000
 
 # Keys are weighed on this share of the rows. It steers only where rows go, never the result.
 WEIGHING_SHARE = 0.01
@@ -91,10 +91,11 @@ def _hot_key_grids(left: DataFrame, right: DataFrame | None, on: list[str]) -> D
         *(F.greatest(F.sum(side), F.lit(1.0)).alias(side) for side in ("left_rows", "right_rows"))
     )
     work = F.col("left_rows") * F.col("right_rows")
-    hot = sizes.where(work > ROWS_PER_SLICE).orderBy(work.desc()).limit(MAX_HOT_KEYS)
+    hot = sizes.where(work > HOT_KEY_ROWS).orderBy(work.desc()).limit(MAX_HOT_KEYS)
 
     # Of all grids with enough cells, the one shaped like the two sides copies the fewest rows.
-    cells = F.ceil(F.least(work / ROWS_PER_SLICE, F.lit(work_units(left.sparkSession))))
+    wanted = UNITS_PER_TASK * work / HOT_KEY_ROWS
+    cells = F.ceil(F.least(wanted, work, F.lit(work_units(left.sparkSession))))
     left_slices = F.least(cells, F.ceil(F.sqrt(cells * F.col("left_rows") / F.col("right_rows"))))
     slices = {"_left_slices": left_slices, "_right_slices": F.ceil(cells / left_slices)}
     grids = hot.withColumns(slices).select("_hot_key", *slices)
@@ -110,12 +111,13 @@ def _into_cells(
     A row with a null in its key can't have a partner, so it is spread but never copied.
     """
     can_match = reduce(and_, map(F.isnotnull, on))
-    own_slices = F.coalesce(f"{own}_slices", F.lit(1))
     copies = F.coalesce(F.when(can_match, F.col(f"{other}_slices")), F.lit(1))
     columns = [named(name) for name in rows.columns]
+    own_slices = F.col(f"{own}_slices")
+    own_slice = F.when(own_slices > 1, F.pmod(F.xxhash64(*columns), own_slices)).otherwise(0)
     return rows.join(F.broadcast(grids), F.struct(*on) == F.col("_hot_key"), "left").select(
         *columns,
-        F.pmod(F.xxhash64(*columns), own_slices).alias(f"{own}_slice"),
+        own_slice.alias(f"{own}_slice"),
         F.explode(F.sequence(F.lit(0), copies - 1)).alias(f"{other}_slice"),
         (copies > 1).alias(f"{own}_copy"),
     )

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crossdock.storage import materialize
 
+# Pieces of work are hashed to tasks, so it takes a few for each to even them out.
+UNITS_PER_TASK = 4
+
 # Spark reads at least about this much per task, however much work each byte is.
 _SMALLEST_SPLIT = 4 * 2**20
 
 
 def work_units(spark: SparkSession) -> int:
-    """Into how many pieces to cut a step. Being hashed to tasks, it takes a few for each."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many pieces to cut a step that should keep all tasks busy."""
+    return UNITS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
