@@ -13,9 +13,13 @@ UNITS_PER_TASK = 4
 _SMALLEST_SPLIT = 4 * 2**20
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def work_units(spark: SparkSession) -> int:
     """Into how many pieces to cut a step that should keep all tasks busy."""
-    return UNITS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return UNITS_PER_TASK * shuffle_tasks(spark)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

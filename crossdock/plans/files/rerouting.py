@@ -9,7 +9,7 @@ from crossdock.functions.cells import COMMA, first_cell
 from crossdock.functions.numbers import plain_code
 from crossdock.functions.render import tab_line
 from crossdock.functions.text import decoded, is_end_mark
-from crossdock.operators.joins import look_up, skew_join
+from crossdock.operators.joins import look_up
 from crossdock.operators.sequence import number_in_order
 from crossdock.plans.context import Source, open_job
 from crossdock.session import run_together
@@ -69,7 +69,9 @@ def branch_file_reroute(
     paired = materialize(pair_entries(entries, files, from_type.upper()), "pairs")
 
     lines = host_lines if keep_end_marks else host_lines.where(~is_end_mark("line_bytes"))
-    lines = skew_join(lines, paired.where(F.isnull("problem")).drop("problem"), HOST_FILE)
+    complete = paired.where(F.isnull("problem"))
+    found = {name: name for name in ("entry_no", "gives", "taker_file")}
+    lines = look_up(lines, HOST_FILE, complete, HOST_FILE, "inner", **found)
     lines = lines.withColumn("line_text", decoded("line_bytes")).drop("folder", "line_bytes")
     codes = inputs.work_folder(code_list).select(plain_code("line_text").alias("code")).distinct()
     shipper = F.when(F.col("gives"), plain_code(first_cell("line_text", COMMA)))

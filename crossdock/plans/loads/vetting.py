@@ -14,8 +14,7 @@ from crossdock.functions import numbers, times
 from crossdock.functions.cells import COMMA, cell, cell_count, split_cells, without_trailing
 from crossdock.functions.text import decoded, trimmed
 from crossdock.layouts import FILE_NAME_COLUMN, ColumnSpec, TableSpec
-from crossdock.operators.joins import skew_join
-from crossdock.operators.partitions import measured
+from crossdock.operators.joins import look_up
 from crossdock.plans.context import Source, open_inputs, open_job
 from crossdock.plans.loads.catalog_loads import is_plain_entry
 from crossdock.plans.loads.declared_loads import ARRIVALS_TYPE
@@ -141,11 +140,11 @@ def load_reject_report(
 
     entries = read_entries(inputs.table("job_manifest")).where(is_plain_entry())
     lines = within_reach(inputs.table("host_lines"), entries).where(is_data_line())
-    loads = entries.join(tables, "target_table").select("entry_no", "layout", *HOST_FILE)
+    loads = entries.join(tables, "target_table")
     cells = F.posexplode_outer(split_cells(decoded("line_bytes"), COMMA))
     reason = _fault(F.col("cell_text"), [column for spec in specs for column in spec.columns])
     findings = (
-        skew_join(lines, measured(loads), HOST_FILE)
+        look_up(lines, HOST_FILE, loads, HOST_FILE, "inner", entry_no="entry_no", layout="layout")
         .select("entry_no", "line_no", "layout", cells.alias("cell", "cell_text"))
         .join(rules, ["layout", "cell"])
         .withColumn("reason", reason)
@@ -233,16 +232,12 @@ def redelivered_file_compare(spark: SparkSession, source: Source) -> DataFrame:
     pairs = materialize(_redeliveries(entries, lines), "redeliveries")
 
     later = F.col("later")
-    sides = pairs.withColumn("later", F.explode(F.lit([False, True]))).select(
-        "entry_no",
-        F.col("previous.entry_no").alias("previous_entry_no"),
-        F.when(later, F.col("folder")).otherwise(F.col("previous.folder")).alias("folder"),
-        "file_name",
-        "later",
-    )
+    sides = pairs.withColumn("later", F.explode(F.lit([False, True])))
+    folder = F.when(later, F.col("folder")).otherwise(F.col("previous.folder"))
+    found = {"entry_no": "entry_no", "previous_entry_no": "previous.entry_no", "later": later}
     pair, counted = ["entry_no", "previous_entry_no", "file_name"], is_data_line()
     copies = (
-        skew_join(lines, sides, HOST_FILE)
+        look_up(lines, HOST_FILE, sides, [folder, "file_name"], "inner", **found)
         .groupBy(*pair, "line_bytes")
         .agg(F.count_if(counted & ~later).alias("old"), F.count_if(counted & later).alias("new"))
     )
