@@ -118,8 +118,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
-        file_system, location = _locate(spark.sparkContext, folder)
-        file_system.delete(location, True)
+        remove_made(spark, folder)
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run, under a random name of its own."""
+    file_system, location = _locate(spark.sparkContext, path)
+    file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
