@@ -236,10 +236,7 @@ def _first_label(block: Block, rules: BlockRules) -> str:
 
 def first_pass(blocks: list[Block], rules: BlockRules = BlockRules()) -> list[str]:
     """Each block's label from the block alone: good, bad, or in doubt as likely or short."""
-    labels = [_first_label(block, rules) for block in blocks]
-    if _has_marked_article(blocks, labels):
-        return [BAD if block.zone == PAGE else label for block, label in zip(blocks, labels)]
-    return labels
+    return [_first_label(block, rules) for block in blocks]
 
 
 def _has_marked_article(blocks: list[Block], labels: list[str]) -> bool:
@@ -264,15 +261,10 @@ def second_pass(blocks: list[Block], labels: list[str]) -> list[Block]:
     """The good blocks, and those in doubt that inherit that label from their neighbours.
 
     A block in doubt needs good neighbours on both sides. One is enough if it is likely prose, lies
-    in the marked article, is that neighbour's sibling, or is a heading above it. What is set into
-    an article doesn't part its blocks. Where no block is good, the longest in doubt counts as good.
+    in the marked article, is that neighbour's sibling, or is a heading above it. Marked furniture
+    doesn't part the blocks around it. Where no block is good, the longest in doubt counts as good.
     """
-    marked = any(block.zone != PAGE and label != BAD for block, label in zip(blocks, labels))
-    places = [
-        place
-        for place, label in enumerate(labels)
-        if label != BAD or blocks[place].zone == PAGE and not marked
-    ]
+    places = [at for at, label in enumerate(labels) if label != BAD or blocks[at].zone == PAGE]
     if GOOD not in labels and (doubtful := [place for place in places if labels[place] != BAD]):
         best = max(doubtful, key=lambda place: len(blocks[place].text))
         labels = [*labels[:best], GOOD, *labels[best + 1 :]]
@@ -287,11 +279,21 @@ def second_pass(blocks: list[Block], labels: list[str]) -> list[Block]:
             return bool(good)
         heads_it = block.tag in _HEADINGS and after[place] is not None
         is_sibling = block.parent == good[0].parent and block.tag != "div"
-        return label == LIKELY or marked or heads_it or is_sibling
+        return label == LIKELY or block.zone != PAGE or heads_it or is_sibling
 
     return [blocks[place] for place in places if is_kept(place)]
 
 
+def main_blocks(blocks: list[Block], rules: BlockRules = BlockRules()) -> list[Block]:
+    """Both passes: within the article if the page marks one credibly, else over the whole page."""
+    labels = first_pass(blocks, rules)
+    if _has_marked_article(blocks, labels):
+        inside = [at for at, block in enumerate(blocks) if block.zone != PAGE]
+        return second_pass([blocks[at] for at in inside], [labels[at] for at in inside])
+    unmarked = [b._replace(zone=PAGE) if b.zone in (ARTICLE, TITLE) else b for b in blocks]
+    return second_pass(unmarked, labels if unmarked == blocks else first_pass(unmarked, rules))
+
+
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """``page_id``, ``url``, the main ``text``, ``n_blocks`` and ``n_kept_blocks`` of every page.
 
@@ -303,7 +305,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     def extracted(html: bytes) -> tuple[str, int, int]:
         blocks = blocks_of(html.decode(errors="replace"))
-        kept = second_pass(blocks, first_pass(blocks, rules))
+        kept = main_blocks(blocks, rules)
         return "\n".join(block.text for block in kept), len(blocks), len(kept)
 
     def extract(batches: Batches) -> Iterator[list]:

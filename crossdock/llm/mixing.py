@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crossdock.llm.frames import require
 from crossdock.operators.joins import skew_join
 from crossdock.operators.partitions import spread_if_small, work_units
-from crossdock.operators.sequence import number_in_order
+from crossdock.operators.sequence import number_sorted
 from crossdock.storage import materialize, materialize_counting
 
 # Weights by source (None for a null source; others get 0), or a pattern that repeats over the
@@ -117,9 +117,7 @@ def _weighted_sources(sized: DataFrame, weights: Weights) -> DataFrame:
         choices = (F.when(name.eqNullSafe(key), float(value)) for key, value in weights.items())
         weight = F.coalesce(*choices, F.lit(0.0))
     else:
-        in_order = sources.orderBy(name.asc_nulls_last())
-        placed = materialize(in_order.withColumn("place", F.monotonically_increasing_id()), "order")
-        sources = number_in_order(placed, [], "place", "rank")
+        sources = number_sorted(sources, [name.asc_nulls_last()], "rank")
         turn = ((F.col("rank") - 1) % len(weights)).cast("int")
         weight = F.get(F.lit([float(value) for value in weights]), turn)
     return materialize(sources.withColumn("weight", weight), "sources")

@@ -124,14 +124,15 @@ def nearest_neighbours(
     candidates gets them all. A vector with the query's id or another length is no candidate.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or that hold a null
-    or a non-finite value. An id that is repeated counts once, with its least distance. Further
-    columns are ignored, and an empty side gives no rows.
+    or a non-finite value. A repeated id counts once: as a candidate with its least distance, and as
+    a query with its smallest vector. Further columns are ignored, and an empty side gives no rows.
     """
     require(count > 0, "count must be positive")
     require(0 < options.lines <= 1000, "lines is from 1 to 1000")
     require(0 < options.certainty < 1, "certainty lies between 0 and 1")
     vectors, n_vectors = materialize_counting(_usable(vectors), "vectors", F.lit(True))
-    queries, n_queries = materialize_counting(_usable(queries), "queries", F.lit(True))
+    queries = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    queries, n_queries = materialize_counting(queries, "queries", F.lit(True))
     shards = max(ceil(n_vectors / options.shard_rows), 1)
     blocks = max(ceil(n_queries / options.block_rows), 1)
 

@@ -6,9 +6,11 @@ import base64
 import hashlib
 import json
 import os
+import re
 from array import array
 from dataclasses import dataclass
 from importlib.metadata import version
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +30,10 @@ _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece", ".tiktoken": "ti
 # How byte-level vocabularies split a text before merging. A file of ranks doesn't say so itself.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The matcher of tiktoken overflows on about a million spaces in a row, so such a run is cut.
+_MOST_SPACES = 1 << 16
+_LONG_SPACE = re.compile(rf"\s{{64,{_MOST_SPACES}}}")
+
 # A worker remembers the ids of so many words, of up to so many bytes each.
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 600_000, 48
 
@@ -103,7 +109,11 @@ class _RankEncoder(Encoder):
         self.size = self.end_id + 1
 
     def _ids(self, text: str) -> list[int]:
-        return self._encoding.encode_ordinary(text)
+        encode = self._encoding.encode_ordinary
+        if len(text) <= _MOST_SPACES:
+            return encode(text)
+        cuts = [run.end() for run in _LONG_SPACE.finditer(text) if len(run[0]) == _MOST_SPACES]
+        return [id_ for start, end in pairwise([0, *cuts, None]) for id_ in encode(text[start:end])]
 
 
 class _JsonEncoder(Encoder):

@@ -21,6 +21,7 @@ from crossdock.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoi
 _GRAM_LENGTHS = (4, 5)
 _TABLES = ("words", "grams")
 _PUNCTUATION_TO_SPACE = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
+_FEWEST_TEXTS = 3
 _WINDOWS_AT_ONCE = 1024
 _TRAINING_SLICE_BYTES = 1 << 20
 
@@ -30,7 +31,8 @@ class ModelOptions:
     """The model's size, and how it is trained.
 
     ``vocabulary`` words and as many character grams get an embedding: those that the labels depend
-    on most. Each of the ``passes`` finds the worst windows anew and takes ``steps`` on them.
+    on most. A tenth as many of the commonest ones give them context. Each of the ``passes`` finds
+    the worst windows anew and takes ``steps`` on them.
     """
 
     window_words: int = 32
@@ -209,7 +211,7 @@ def _initial_model(
 def _telling_features(
     parts: list[tuple[_Reading, np.ndarray]], table: str, most: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features most tied to the label by a likelihood ratio test, and their evidence.
+    """The features to embed, chosen by a likelihood ratio test, and their evidence.
 
     Evidence is from 0 to 1. It is 0 up to what chance gives among so many features, and 1 for a
     feature far beyond that which only toxic texts have.
@@ -223,7 +225,10 @@ def _telling_features(
     usual = (in_toxic.sum() + 1) / (in_all.sum() + 2)
     sides = (in_toxic, in_all * usual), (in_all - in_toxic, in_all * (1 - usual))
     surprise = sum(seen * np.log(np.maximum(seen, 1) / expected) for seen, expected in sides)
-    chosen = np.sort(np.argsort(-surprise, kind="stable")[:most])
+    telling, common = (np.argsort(-values, kind="stable") for values in (surprise, in_all))
+    chosen = np.union1d(telling[:most], common[: most // 10])
+    # The network would use rarer features to learn their texts by heart.
+    chosen = chosen[in_all[chosen] >= _FEWEST_TEXTS]
     certainty = np.clip(2 * surprise[chosen] / np.log(len(hashes) + 2) - 1.2, 0, 1)
     purity = np.clip((in_toxic[chosen] / in_all[chosen] - usual) / (1 - usual), 0, 1)
     return hashes[chosen], certainty * purity**4

@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from crossdock.llm import queries
-from crossdock.llm.html_text import blocks_of, extract_main_text, first_pass, second_pass
+from crossdock.llm.html_text import blocks_of, extract_main_text, first_pass, main_blocks
 from crossdock.sources.literals import small_table
 
 LONG = "The market opens at five, and the first of the lorries is there by then. " * 3 + "It is cold."
@@ -21,8 +21,7 @@ LINKS = '<div><a href="/">Home</a> <a href="/news">News</a></div>'
 
 
 def main_text(html: str) -> list[str]:
-    blocks = blocks_of(html)
-    return [block.text for block in second_pass(blocks, first_pass(blocks))]
+    return [block.text for block in main_blocks(blocks_of(html))]
 
 
 def test_the_first_pass_goes_by_length_stop_words_and_links():

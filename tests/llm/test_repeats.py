@@ -6,13 +6,14 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crossdock.errors import InvalidInput
-from crossdock.llm import frames, queries, repeats, suffix_arrays
+from crossdock.llm import frames, queries, repeats, sql, suffix_arrays
 from crossdock.llm.batches import Bytes, Words
 from crossdock.llm.repeats import Grain
 from crossdock.llm.suffix_arrays import SuffixArrayFamily, remove_matches, remove_repeated_bytes
@@ -95,10 +96,11 @@ def test_no_documents(documents):
     assert remove_repeated_bytes(documents([]), batches=2).collect() == []
 
 
-def test_the_word_query_on_the_sample(spark, sample, sample_rows):
-    rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents")]
-    expected = {(*e[:3], sha256(e[-1].encode()).hexdigest()) for e in expected_by_words(rows, 35)}
-    assert set(queries.repeated_word_removal(spark, sample).collect()) == expected
+def test_the_word_query_on_the_sample(spark, sample):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample}/documents.parquet").create_view("documents")
+        expected = connection.execute(sql.REPEATED_WORD_REMOVAL).fetchall()
+    assert sorted(queries.repeated_word_removal(spark, sample).collect()) == sorted(expected)
 
 
 def test_the_byte_query_on_the_sample(spark, sample, sample_rows):

@@ -83,7 +83,10 @@ def test_without_toxic_examples_nothing_is_rejected(documents, labels, odd_rows,
 
 
 def test_the_sample_is_bounded_and_has_whole_texts(documents, labels, prose, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic, _: Counter(zip(map(len, texts), toxic)))
+    def lengths(texts, toxic, options):
+        return Counter(zip((len(text.decode()) for text in texts), toxic))
+
+    monkeypatch.setattr(toxicity, "fit", lengths)
     given = documents([(number, prose(10 if number % 2 else 30)) for number in range(40)])
     known = labels([(number, number % 2) for number in range(40)])
     sample = train_toxicity(given, known, texts_per_label=6, bytes_per_label=500)
