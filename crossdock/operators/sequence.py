@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crossdock.operators.joins import skew_join
 from crossdock.operators.partitions import fits_broadcast, work_units
 from crossdock.sources.literals import small_table
-from crossdock.storage import materialize_observing
+from crossdock.storage import materialize, materialize_observing
 
 # A block spans 2**BLOCK_BITS values of a unique order column, so it has at most that many rows.
 BLOCK_BITS = 14
@@ -124,6 +124,12 @@ def number_in_order(
     return number_by_index(rows, index, group, order, name, previous=previous)
 
 
+def number_sorted(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in any kind of order, by a range sort that no single task does."""
+    placed = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
+    return number_in_order(materialize(placed, "sorted"), [], "_place", name).drop("_place")
+
+
 def number_in_any_order(rows: DataFrame, identity: Sequence[str], *, after: int = 0) -> DataFrame:
     """Add ``seq_no``, which runs from ``after + 1`` without gaps.
 
