@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from crossdock.functions.render import named
 from crossdock.operators.partitions import (
     UNITS_PER_TASK,
-    estimated_bytes,
     fits_broadcast,
     measured,
     shuffle_tasks,
@@ -35,10 +34,8 @@ WEIGHING_SHARE = 0.01
 # than a thousandth of the work, and is joined as usual.
 MAX_HOT_KEYS = 1000
 
-# Rows that may get more partners than this from a broadcast table are spread out first. A table
-# below HARMLESS_BYTES is too short for that to be worth finding out.
+# Rows that may get more partners than this from a broadcast table are spread out first.
 MANY_PARTNERS = 1000
-HARMLESS_BYTES = 128 * 2**10
 
 # Columns that tell otherwise equal rows of a lookup table apart.
 _PLACE_COLUMNS = ("entry_no", "row_no", "seq_no", "line_no")
@@ -158,7 +155,7 @@ def look_up(
     left = rows.withColumns(by_name(dict(zip(on, key))))
     right = table.select(*(value.alias(name) for name, value in offered.items()))
     right = measured(_worth_joining(left, right, on))
-    if place and how in ("inner", "left") and _is_small_but_multiplies(right, on):
+    if how in ("inner", "left") and _is_small_but_multiplies(right, on):
         # A broadcast leaves rows where they were read, and those of one file are read together.
         left = left.repartition(shuffle_tasks(rows.sparkSession))
     # Keys are given from coarse to fine, but a sort is fastest if its first column decides.
@@ -167,7 +164,7 @@ def look_up(
 
 def _is_small_but_multiplies(table: DataFrame, on: list[str]) -> bool:
     """Whether a table that will be broadcast has a key with very many rows."""
-    if not fits_broadcast(table) or estimated_bytes(table) < HARMLESS_BYTES:
+    if not fits_broadcast(table):
         return False
     sizes = table.dropna(subset=on).groupBy(*on).count()
     return not sizes.where(F.col("count") > MANY_PARTNERS).isEmpty()

@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
-from itertools import islice
 from pathlib import Path
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crossdock.errors import InvalidInput
 
-# An output can have millions of partitions; its first names are enough to tell whose it is.
-_NAMES_CHECKED = 100
+# What writers leave beside a table's partitions: markers, checksums and unfinished attempts.
+_WRITERS_OWN = re.compile(r"_SUCCESS|_temporary|(_writing|\.spark-staging)-.*|\..*\.crc")
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -57,21 +58,51 @@ def mounted_path(spark: SparkSession, path: str) -> Path | None:
     return Path(rest) if scheme == "file" else None
 
 
-def visible_names(spark: SparkSession, path: str) -> Iterator[str]:
-    """The names in a folder, or a file's own name, without those that Spark treats as hidden."""
+def _entries(spark: SparkSession, path: str) -> Iterator[tuple[str, JavaObject]]:
     file_system, location = _locate(spark.sparkContext, path)
     if file_system.exists(location):
         listing = file_system.listStatusIterator(location)
         while listing.hasNext():
-            name = listing.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                yield name
+            status = listing.next()
+            yield status.getPath().getName(), status
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or a folder of this name."""
+    return name[:1] == "." or name[:1] == "_" and "=" not in name or name.endswith("._COPYING_")
+
+
+def visible_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder, or a file's own name, without the hidden ones."""
+    return (name for name, _ in _entries(spark, path) if not is_hidden(name))
 
 
-def require_own(spark: SparkSession, path: str, partition_column: str) -> None:
+def all_files(spark: SparkSession, root: str, below: str = "") -> Iterator[tuple[str, int]]:
+    """The relative path and the size of every file in a tree, hidden or not."""
+    for name, status in _entries(spark, f"{root}/{below}"):
+        if status.isDirectory():
+            yield from all_files(spark, root, f"{below}{name}/")
+        else:
+            yield f"{below}{name}", status.getLen()
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    context = spark.sparkContext
+    places = *_locate(context, source), *_locate(context, target)
+    settings = context._jsc.hadoopConfiguration()
+    context._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, settings)
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark.sparkContext, path)
+    file_system.createNewFile(location)
+
+
+def require_own(spark: SparkSession, path: str, partition_column: str, *own_names: str) -> None:
     """Refuse to write over anything but partitions of that column, as an earlier run leaves."""
-    for name in islice(visible_names(spark, path), _NAMES_CHECKED):
-        if not name.startswith(f"{partition_column}="):
+    for name, _ in _entries(spark, path):
+        is_own = name.startswith(f"{partition_column}=") or name in own_names
+        if not is_own and not _WRITERS_OWN.fullmatch(name):
             raise InvalidInput(f"{path} was not written by this library: it holds {name}")
 
 
@@ -156,16 +187,25 @@ def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tupl
     return stored, seen.get("count", 0)
 
 
+@contextmanager
+def staged_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden folder to write, which then becomes the new folder ``path`` all at once."""
+    file_system, location = _locate(spark.sparkContext, path)
+    parent = file_system.makeQualified(location).getParent().toString()
+    hidden = f"{parent}/_writing-{uuid.uuid4().hex}"
+    try:
+        yield hidden
+        if not file_system.rename(_locate(spark.sparkContext, hidden)[1], location):
+            raise OSError(f"could not publish {path}")
+    finally:
+        remove_made(spark, hidden)
+
+
 def write_once(rows: DataFrame, path: str) -> None:
     """Make ``rows`` appear as a Parquet folder all at once, unless that folder is already there.
 
     A stream that follows the parent folder thus never sees the files of a repeated attempt.
     """
-    spark = rows.sparkSession
-    file_system, location = _locate(spark.sparkContext, path)
-    if file_system.exists(location):
-        return
-    hidden = f"{location.getParent().toString()}/_writing-{uuid.uuid4().hex}"
-    rows.write.parquet(hidden)
-    if not file_system.rename(_locate(spark.sparkContext, hidden)[1], location):
-        raise OSError(f"could not publish {path}")
+    if not exists(rows.sparkSession, path):
+        with staged_folder(rows.sparkSession, path) as hidden:
+            rows.write.parquet(hidden)

@@ -75,6 +75,17 @@ def test_a_folder_that_only_shares_an_output_name_is_not_replaced(spark, empty,
     assert (out / "master_keys/notes.txt").read_text() == "kept"
 
 
+@pytest.mark.parametrize("foreign", ["a.txt", "m.txt", "z.txt", ".notes", "_notes"])
+def test_one_foreign_file_among_many_partitions_stops_an_overwrite(spark, out, foreign):
+    for number in range(400):
+        (out / f"k={number}").mkdir(parents=True)
+    (out / "_SUCCESS").touch()
+    storage.require_own(spark, str(out), "k")
+    (out / foreign).touch()
+    with pytest.raises(InvalidInput, match=foreign):
+        storage.require_own(spark, str(out), "k")
+
+
 @pytest.mark.parametrize("name", ["../t", "a.b.c", "t; drop table t", ""])
 def test_a_table_name_cannot_leave_its_folder(spark, out, name):
     with pytest.raises(InvalidInput):
