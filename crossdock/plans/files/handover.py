@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossdock.errors import InvalidInput
 from crossdock.functions.text import decoded
+from crossdock.operators.compare import compare_bags
+from crossdock.operators.sequence import number_in_order
 from crossdock.plans.context import Source, open_job, require_apart
 from crossdock.sinks.file_tree import write_file_tree
 from crossdock.sinks.text import HOST_TEXT
 from crossdock.sources.manifest import HOST_FILE
 from crossdock.sources.text_files import read_lines
-from crossdock.storage import qualified
+from crossdock.storage import exists, qualified
 
 
 def text_output_assemble(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -35,13 +38,19 @@ def host_folder_read(spark: SparkSession, source: Source, output: str | None = N
     """Restore the landed host files to a folder tree, byte for byte, and read that tree back.
 
     This hands a delivery on to a system that needs the files, and proves that nothing was lost.
-    The tree, ``host_files``, must not exist yet. Returns every line found on disk, decoded, with
-    its file and its position in it.
+    The job can be run again: a tree ``host_files`` that is there already is kept if it holds just
+    these lines, and refused otherwise. Returns every line found on disk, decoded, with its file and
+    its position in it.
     """
     inputs, outputs = open_job(spark, source, output)
     lines = inputs.table("host_lines").where(~_has_line_break("line_bytes"))
     tree = outputs.path("host_files")
-    write_file_tree(lines, tree, HOST_TEXT.line_end)
-    return read_lines(spark, tree, escaped=True).select(
-        *HOST_FILE, F.col("line_no").alias("line_pos"), decoded("line_bytes").alias("line_text")
-    )
+    is_restored = exists(spark, tree)
+    if not is_restored:
+        write_file_tree(lines, tree, HOST_TEXT.line_end)
+    found = read_lines(spark, tree, escaped=True).withColumnRenamed("line_no", "line_pos")
+    if is_restored:
+        expected = number_in_order(lines, HOST_FILE, "line_no", "line_pos").select(*found.columns)
+        if not compare_bags(expected, found).isEmpty():
+            raise InvalidInput(f"{tree} holds other files than the landed ones")
+    return found.select(*HOST_FILE, "line_pos", decoded("line_bytes").alias("line_text"))

@@ -4,47 +4,61 @@ Landing opens each file once. From then on, its lines are columnar, can be filte
 name without being read, and carry their position, so no job depends on the order of reading.
 
 For the ``land_`` jobs, ``source`` is the folder of raw files and ``output`` the folder of tables.
-Each replaces its table, or adds to it as a named ``delivery``, which is landed only once.
+Each replaces its table, or adds to it as a named ``delivery``, which is landed only once. Files
+are landed whatever their names. Those without any bytes are listed in ``landing_report``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossdock import storage
 from crossdock.errors import InvalidInput
 from crossdock.functions.cells import COMMA, TAB, split_cells
 from crossdock.functions.text import decoded
-from crossdock.operators.sequence import highest_number
+from crossdock.operators.sequence import highest_number, number_sorted
 from crossdock.operators.sheets import sheet_body, sheet_rows
 from crossdock.plans.context import require_apart
 from crossdock.session import prepare_session
 from crossdock.sinks.outputs import Outputs
 from crossdock.sources import workbooks
-from crossdock.sources.database import Database, is_jdbc_url
+from crossdock.sources.database import Database
+from crossdock.sources.literals import small_table
 from crossdock.sources.manifest import HOST_FILE
 from crossdock.sources.parquet import ParquetFolder
 from crossdock.sources.schemas import LANDING_SCHEMAS
-from crossdock.sources.text_files import read_lines
+from crossdock.sources.text_files import Delivery, unescaped
 
 # An entry's number is its run's number times this, plus its line's.
 ENTRIES_PER_RUN = 10**9
 
 
+def report_passed_over(outputs: Outputs, label: str, **paths: Sequence[str]) -> None:
+    """List files that weren't landed in ``landing_report/LABEL``, in one file for each reason."""
+    rows = [(reason, path) for reason, listed in paths.items() for path in listed]
+    name = f"landing_report/{label}"
+    if rows or storage.exists(outputs.spark, outputs.path(name)):
+        lines = small_table(outputs.spark, rows, "file_name string, line_text string")
+        outputs.write_files(name, lines)
+
+
 def _land(
-    rows: DataFrame, name: str, source: str, output: str, delivery: str | None = None
+    rows: DataFrame, name: str, files: Delivery | None, output: str, delivery: str | None = None
 ) -> DataFrame:
     spark = rows.sparkSession
     tables = ParquetFolder(spark, output)
-    if not is_jdbc_url(source):
-        require_apart(storage.qualified(spark, source), tables.location)
+    if files:
+        require_apart(storage.qualified(spark, files.root), tables.location)
     if delivery is None:
         tables.replace(name, rows)
     else:
         tables.append_once(name, rows, delivery)
+    if files:
+        label = f"{name}-{delivery}" if delivery else name
+        report_passed_over(Outputs(spark, output), label, empty=files.empty)
     return tables.read(name, LANDING_SCHEMAS[name])
 
 
@@ -58,7 +72,8 @@ def land_host_files(
     spark: SparkSession, source: str, output: str, *, delivery: str | None = None
 ) -> DataFrame:
     """Land a folder tree of the host's files as ``host_lines``, keeping their bytes."""
-    return _land(read_lines(spark, source), "host_lines", source, output, delivery)
+    files = Delivery(spark, source)
+    return _land(files.lines(), "host_lines", files, output, delivery)
 
 
 def land_work_files(
@@ -70,23 +85,23 @@ def land_work_files(
     delivery: str | None = None,
 ) -> DataFrame:
     """Land the team's text files as ``work_lines``. Each sub-folder becomes a work folder."""
-    lines = text_lines(read_lines(spark, source), charset)
-    return _land(lines, "work_lines", source, output, delivery)
+    files = Delivery(spark, source)
+    return _land(text_lines(files.lines(), charset), "work_lines", files, output, delivery)
 
 
 def land_code_maps(
     spark: SparkSession, source: str, output: str, *, delivery: str | None = None
 ) -> DataFrame:
     """Land files of 'old,new' lines as ``code_maps``. A file's sub-folder is its kind of map."""
-    cells = split_cells("line_text", COMMA)
-    pairs = text_lines(read_lines(spark, source), "utf-8").select(
+    files, cells = Delivery(spark, source), split_cells("line_text", COMMA)
+    pairs = text_lines(files.lines(), "utf-8").select(
         F.col("folder").alias("map_kind"),
         "file_name",
         "line_no",
         F.get(cells, 0).alias("old_code"),
         F.get(cells, 1).alias("new_code"),
     )
-    return _land(pairs, "code_maps", source, output, delivery)
+    return _land(pairs, "code_maps", files, output, delivery)
 
 
 def land_manifests(
@@ -106,10 +121,11 @@ def land_manifests(
     if first_run is None:
         landed = Outputs(spark, output).read_table("job_manifest", LANDING_SCHEMAS["job_manifest"])
         first_run = highest_number(landed, "run_no") + 1
-    lines = text_lines(read_lines(spark, source), "utf-8").where(F.col("line_text") != "")
-    # One row per job file, and so per run.
-    run_no = F.row_number().over(Window.orderBy(*HOST_FILE)) + (first_run - 1)
-    runs = lines.select(*HOST_FILE).distinct().withColumn("run_no", run_no)
+    files = Delivery(spark, source)
+    lines = text_lines(files.lines(), "utf-8").where(F.col("line_text") != "")
+    run_no = (F.col("place") + (first_run - 1)).cast("int")
+    runs = number_sorted(lines.select(*HOST_FILE).distinct(), HOST_FILE, "place")
+    runs = runs.withColumn("run_no", run_no)
     cells = split_cells("line_text", TAB)
     names = ("type_code", "table_name", "file_names", "folder", "job_type")
     entries = lines.join(runs, HOST_FILE).select(
@@ -117,18 +133,21 @@ def land_manifests(
         "run_no",
         *(F.get(cells, index).alias(name) for index, name in enumerate(names)),
     )
-    return _land(entries, "job_manifest", source, output, delivery)
+    return _land(entries, "job_manifest", files, output, delivery)
 
 
-def _workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    storage.require_folder(spark, folder, "the input")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xls*").load(folder)
-    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS file_bytes")
+def _workbook_files(files: Delivery) -> DataFrame:
+    reader = files.spark.read.format("binaryFile").option("pathGlobFilter", "*.xls*")
+    name = F.substring_index("path", "/", -1)
+    found = reader.load(files.root).select(name, "content")
+    if files.hidden:
+        found = found.union(reader.load(files.revealed()).select(unescaped(name), "content"))
+    return found.toDF("file_name", "file_bytes")
 
 
-def _readable_cells(spark: SparkSession, folder: str) -> DataFrame:
+def _readable_cells(files: Delivery) -> DataFrame:
     """The cells of a folder's workbooks. A master can't do without one, so all must be readable."""
-    scanned = workbooks.scan_workbooks(_workbook_files(spark, folder), binary=True)
+    scanned = workbooks.scan_workbooks(_workbook_files(files), binary=True)
     scanned = storage.materialize(scanned, "workbooks")
     lock_file = F.col("file_name").startswith("~$")
     if unreadable := workbooks.problems_of(scanned).where(~lock_file).first():
@@ -140,7 +159,8 @@ def land_workbook_files(
     spark: SparkSession, source: str, output: str, *, delivery: str | None = None
 ) -> DataFrame:
     """Land a folder of freight workbooks, unopened, as ``workbook_files``."""
-    return _land(_workbook_files(spark, source), "workbook_files", source, output, delivery)
+    files = Delivery(spark, source)
+    return _land(_workbook_files(files), "workbook_files", files, output, delivery)
 
 
 def land_sheet_cells(
@@ -157,20 +177,21 @@ def land_sheet_cells(
     """
     if not all("=" in pair for pair in rename):
         raise InvalidInput("a sheet is renamed by OLD=NEW")
-    names = dict(pair.rsplit("=", 1) for pair in rename)
-    cells = _readable_cells(spark, source).replace(names, subset="sheet")
-    return _land(cells, "sheet_cells", source, output, delivery)
+    files, names = Delivery(spark, source), dict(pair.rsplit("=", 1) for pair in rename)
+    cells = _readable_cells(files).replace(names, subset="sheet")
+    return _land(cells, "sheet_cells", files, output, delivery)
 
 
 def land_place_rules(
     spark: SparkSession, source: str, output: str, *, workbook: str, sheet: str
 ) -> DataFrame:
     """Land a sheet of municipality rules as ``place_rules``: B prefecture, C town, J pattern."""
-    cells = _readable_cells(spark, source).where(F.col("workbook") == workbook)
+    files = Delivery(spark, source)
+    cells = _readable_cells(files).where(F.col("workbook") == workbook)
     columns = {"prefecture_code": "B", "town_code": "C", "name_regex": "J"}
     rules = sheet_rows(sheet_body(cells, [sheet], first_row=2), columns)
     numbered = rules.select((F.col("row_no") - 1).cast("bigint").alias("rule_no"), *columns)
-    return _land(numbered, "place_rules", source, output)
+    return _land(numbered, "place_rules", files, output)
 
 
 def land_catalog(
@@ -178,4 +199,4 @@ def land_catalog(
 ) -> DataFrame:
     """Land the column definitions of the database at the JDBC URL as ``catalog_columns``."""
     columns = Database(spark, source).read(view, LANDING_SCHEMAS["catalog_columns"])
-    return _land(columns, "catalog_columns", source, output)
+    return _land(columns, "catalog_columns", None, output)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Row
@@ -46,21 +47,29 @@ def _relative_path() -> Column:
 def write_file_tree(lines: DataFrame, root: str, line_end: str) -> None:
     """Write each file's ``line_bytes``, in the order of ``line_no``, to ``root/folder/file_name``.
 
-    ``root`` must be new. If it is a folder that all machines have mounted, each file is one real
-    file: its blocks of lines are written side by side, each at its own offset, so a task that runs
-    again just writes the same bytes. Other file systems can't do that and get folders of parts.
+    ``root`` must not exist, and appears only once the whole tree is written, so a stopped attempt
+    is simply repeated. On a folder that all machines have mounted, each file is one real file: its
+    blocks of lines are written side by side, each at its own offset, so a task that runs again just
+    writes the same bytes. Other file systems can't do that and get folders of parts.
     """
     spark = lines.sparkSession
-    if any(storage.visible_names(spark, root)):
-        raise InvalidInput(f"{root} is not empty")
-    mounted = storage.mounted_path(spark, root)
-    if mounted is None:
-        write_lines(lines, root, line_end, HOST_FILE, order=["line_no"])
-        return
+    if storage.exists(spark, root):
+        raise InvalidInput(f"{root} exists already")
+    with storage.staged_folder(spark, root) as staging:
+        if mounted := storage.mounted_path(spark, staging):
+            mounted.mkdir(parents=True)
+            _write_real_files(lines, mounted, line_end)
+        else:
+            write_lines(lines, staging, line_end, HOST_FILE, order=["line_no"])
+
+
+def _write_real_files(lines: DataFrame, mounted: Path, line_end: str) -> None:
     # A JVM that was started without a UTF-8 locale can only open names in ASCII.
-    ascii_only = spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
+    ascii_only = lines.sparkSession._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
 
     def write_block(block: Row) -> None:
+        if not mounted.is_dir():
+            raise OSError(f"{mounted.parent} is not shared by all machines")
         path = mounted / (quote(block.path, safe="/%") if ascii_only else block.path)
         path.parent.mkdir(parents=True, exist_ok=True)
         with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
@@ -74,7 +83,6 @@ def write_file_tree(lines: DataFrame, root: str, line_end: str) -> None:
     blocks = ended.groupBy(*HOST_FILE, block_of("line_no").alias("block")).agg(
         F.expr("listagg(line) WITHIN GROUP (ORDER BY line_no)").alias("content")
     )
-    mounted.mkdir(parents=True, exist_ok=True)
     blocks.join(offsets, [*HOST_FILE, "block"]).select(
         _relative_path().alias("path"), F.col("rows_before").alias("offset"), "content"
     ).foreach(write_block)

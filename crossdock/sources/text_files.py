@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +39,40 @@ def read_lines(
     return number_lines(scanned, storage.qualified(spark, root), escaped=escaped)
 
 
+class Delivery:
+    """A tree of delivered files, with those that Spark's readers would pass over in silence.
+
+    ``empty`` and ``hidden`` are their relative paths. The latter have a name, or lie in a folder,
+    that starts with '_' or '.'.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        storage.require_folder(spark, root, "the input")
+        self.spark, self.root = spark, os.fspath(root)
+        self.empty: list[str] = []
+        self.hidden: list[str] = []
+        for path, size in storage.all_files(spark, self.root):
+            if not size:
+                self.empty.append(path)
+            elif any(map(storage.is_hidden, path.split("/"))):
+                self.hidden.append(path)
+
+    def revealed(self) -> str:
+        """A scratch tree with copies of the hidden files, whose names are escaped as in a URL."""
+        folder = storage.scratch_path(self.spark, "revealed")
+        for path in self.hidden:
+            visible = re.sub(r"(?<![^/])\.", "%2E", quote(path).replace("_", "%5F"))
+            storage.copy_file(self.spark, f"{self.root}/{path}", f"{folder}/{visible}")
+        return folder
+
+    def lines(self) -> DataFrame:
+        """Like :func:`read_lines`, for all files whatever their names."""
+        lines = read_lines(self.spark, self.root)
+        if not self.hidden:
+            return lines
+        return lines.union(read_lines(self.spark, self.revealed(), escaped=True))
+
+
 def with_split(files: DataFrame) -> DataFrame:
     """The raw lines of a text scan, batch or stream, with the file split that each came from."""
     return files.select(
@@ -63,21 +99,21 @@ def number_lines(scanned: DataFrame, root: str, *, escaped: bool = False) -> Dat
     )
 
 
-def _unescaped(text: Column | str) -> Column:
+def unescaped(text: Column | str) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def _names(root: str, escaped: bool) -> dict[str, Column]:
     """A file's folder below the root, its name, and its number among the parts of that name."""
-    path = F.substr(_unescaped("file_path"), F.lit(len(root.rstrip("/")) + 2))
+    path = F.substr(unescaped("file_path"), F.lit(len(root.rstrip("/")) + 2))
     in_parts = path.rlike(_PARTS_PATH)
     above, folder, name, part = (F.regexp_extract(path, _PARTS_PATH, i) for i in range(1, 5))
-    folder, name = (_unescaped(F.replace(text, F.lit(_EMPTY_NAME))) for text in (folder, name))
+    folder, name = (unescaped(F.replace(text, F.lit(_EMPTY_NAME))) for text in (folder, name))
     of_parts = F.array_join(F.array_remove(F.array(above, folder), ""), "/"), name
     of_file = F.regexp_extract(path, "(?s)(.*)/", 1), F.substring_index(path, "/", -1)
     if escaped:
         filler = rf"\.?{NOTHING_ESCAPE}"
-        of_file = [_unescaped(F.regexp_replace(text, filler, "")) for text in of_file]
+        of_file = [unescaped(F.regexp_replace(text, filler, "")) for text in of_file]
     return {
         "folder": F.when(in_parts, of_parts[0]).otherwise(of_file[0]),
         "file_name": F.when(in_parts, of_parts[1]).otherwise(of_file[1]),

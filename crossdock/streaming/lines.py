@@ -14,11 +14,11 @@ from crossdock.functions.text import chunks
 from crossdock.operators.joins import skew_join
 from crossdock.operators.partitions import measured
 from crossdock.plans.context import Source, open_job, require_apart
-from crossdock.plans.files.landing import text_lines
+from crossdock.plans.files.landing import report_passed_over, text_lines
 from crossdock.sinks.outputs import Outputs
 from crossdock.sources.parquet import file_stream
 from crossdock.sources.schemas import LANDING_SCHEMAS
-from crossdock.sources.text_files import number_lines, with_split
+from crossdock.sources.text_files import Delivery, number_lines, with_split
 from crossdock.streaming.runner import BATCH, StreamOptions, run_batches, store_batch
 
 
@@ -32,7 +32,9 @@ def land_work_stream(
 ) -> DataFrame:
     """Follow a folder tree of text files, adding each new file to ``work_lines`` in ``output``.
 
-    Files have to appear whole, for example by being renamed into the folder.
+    Files have to appear whole, for example by being renamed into the folder. Until then, their name
+    may start with '_' or '.'. Files that still have such a name when the job ends, or no bytes, are
+    listed in ``landing_report``.
     """
     storage.require_folder(spark, source, "the input")
     root, outputs = storage.qualified(spark, source), Outputs(spark, output)
@@ -44,6 +46,8 @@ def land_work_stream(
         outputs.tables.append_once("work_lines", lines, f"batch-{number}")
 
     run_batches(with_split(files), outputs, "work_lines", land, options)
+    left = Delivery(spark, source)
+    report_passed_over(outputs, "work_lines", empty=left.empty, hidden=left.hidden)
     return outputs.read_table("work_lines", LANDING_SCHEMAS["work_lines"])
 
 
