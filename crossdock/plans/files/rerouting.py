@@ -13,16 +13,20 @@ from crossdock.operators.joins import look_up
 from crossdock.operators.sequence import number_in_order
 from crossdock.plans.context import Source, open_job
 from crossdock.session import run_together
-from crossdock.sinks.text import HOST_TEXT
+from crossdock.sinks.text import HOST_TEXT, add_empty_files, write_lines
 from crossdock.sources.manifest import HOST_FILE, read_entries, within_reach
 from crossdock.storage import materialize
 
 
+def _entry() -> Column:
+    return F.struct("entry_no", "file_name")
+
+
 def pair_entries(entries: DataFrame, files: DataFrame, giver: str) -> DataFrame:
     """Entries of two types, the n-th of type ``giver`` paired with the n-th of the other.
 
-    ``gives`` tells the types apart and ``taker_file`` is the pair's receiving file. ``problem``
-    is null if the entry has a partner and both files exist.
+    ``gives`` tells the types apart, and ``taker`` has the receiving entry's number and file name.
+    ``problem`` is null if the entry has a partner and both files exist.
     """
     gives = F.col("type_code") == giver
     ranked = number_in_order(entries, ["type_code"], "entry_no", "pair_no").join(
@@ -41,7 +45,7 @@ def pair_entries(entries: DataFrame, files: DataFrame, giver: str) -> DataFrame:
         "entry_no",
         *HOST_FILE,
         gives.alias("gives"),
-        of_pair(F.max(F.when(~gives, F.col("file_name")))).alias("taker_file"),
+        of_pair(F.max(F.when(~gives, _entry()))).alias("taker"),
         problem.alias("problem"),
     )
 
@@ -58,8 +62,9 @@ def branch_file_reroute(
 ) -> DataFrame:
     """Move the lines of the listed shippers from each giving file to the end of its partner.
 
-    Both files of each pair are written again in the host's format. Entries without a partner or
-    a file are reported. Returns every line with the file that it ends up in.
+    Both files of each pair are written again in the host's format, even if no line is left. Each is
+    in the folder of its entry's number, since names can repeat. Entries without a partner or a file
+    are reported. Returns every line with the file that it ends up in.
     """
     inputs, outputs = open_job(spark, source, output)
     of_both_types = F.col("type_code").isin(from_type.upper(), to_type.upper())
@@ -70,7 +75,7 @@ def branch_file_reroute(
 
     lines = host_lines if keep_end_marks else host_lines.where(~is_end_mark("line_bytes"))
     complete = paired.where(F.isnull("problem"))
-    found = {name: name for name in ("entry_no", "gives", "taker_file")}
+    found = {name: name for name in ("entry_no", "gives", "taker")}
     lines = look_up(lines, HOST_FILE, complete, HOST_FILE, "inner", **found)
     lines = lines.withColumn("line_text", decoded("line_bytes")).drop("folder", "line_bytes")
     codes = inputs.work_folder(code_list).select(plain_code("line_text").alias("code")).distinct()
@@ -79,7 +84,7 @@ def branch_file_reroute(
     rows = look_up(lines, [shipper], codes, ["code"], listed="code").select(
         "entry_no",
         "line_no",
-        F.when(moved, F.col("taker_file")).otherwise(F.col("file_name")).alias("out_file"),
+        F.when(moved, F.col("taker")).otherwise(_entry()).alias("out"),
         moved.alias("moved"),
         "line_text",
     )
@@ -87,12 +92,19 @@ def branch_file_reroute(
     rows = materialize(rows, "rerouted")
 
     def write_files() -> None:
-        order = ["moved", "entry_no", "line_no"]
-        outputs.write_files("rerouted_files", rows, HOST_TEXT, file_name="out_file", order=order)
+        def named(entry: Column) -> dict[str, Column]:
+            return {"folder": entry["entry_no"], "file_name": entry["file_name"]}
+
+        folder, content = outputs.path("rerouted_files"), HOST_TEXT.encoded(F.col("line_text"))
+        placed = rows.withColumns({**named(F.col("out")), "line_bytes": content})
+        write_lines(placed, folder, HOST_TEXT.line_end, HOST_FILE, ["moved", "line_no"])
+        expected = complete.withColumns(named(_entry()))
+        emptied = expected.join(placed.select("folder").distinct(), "folder", "left_anti")
+        add_empty_files(emptied.select(*HOST_FILE), folder)
 
     def report() -> None:
         line = tab_line(F.col("entry_no").cast("string"), *HOST_FILE, "problem")
         outputs.write_text("reroute_report", paired.dropna(subset="problem"), skipped=line)
 
     run_together(spark, write_files, report)
-    return rows
+    return rows.withColumn("out", F.col("out.file_name")).withColumnRenamed("out", "out_file")

@@ -67,3 +67,12 @@ def write_lines(
         .partitionBy(*named_by)
         .text(folder, compression="none", lineSep=line_end)
     )
+
+
+def add_empty_files(names: DataFrame, folder: str) -> None:
+    """Add a file without lines, which Spark never writes, for each row of ``named_by`` values."""
+    spark = names.sparkSession
+    paths = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    for row in names.toLocalIterator():
+        levels = map(paths.getPartitionPathString, names.columns, map(str, row))
+        storage.create_empty_file(spark, "/".join([folder, *levels, "part-00000.txt"]))
