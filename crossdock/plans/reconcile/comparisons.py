@@ -14,6 +14,7 @@ from crossdock.operators.compare import NEW, OLD
 from crossdock.plans.context import Source, open_inputs, open_job
 from crossdock.plans.reconcile.sides import Sides
 from crossdock.sinks.text import HOST_TEXT
+from crossdock.storage import materialize
 
 # The figures that control totals add up, with their scales.
 TOTALLED = {"quantity": 2, "amount": 0}
@@ -63,10 +64,10 @@ def table_compare(
     inputs, outputs = open_job(spark, source, output)
     rows = compare.compare_rows(*sides.read(inputs))
     # By position, because a compared table may have a status column of its own.
-    by_position = rows.toDF(*(f"c{i}" for i in range(len(rows.columns))))
+    by_position = materialize(rows.toDF(*(f"c{i}" for i in range(len(rows.columns)))), "compared")
     line = F.concat_ws(",", "c0", quoted_csv_line(by_position.schema[3:]))
     outputs.write_text("table_compare", by_position, HOST_TEXT, rows=line)
-    return rows
+    return by_position.toDF(*rows.columns)
 
 
 def table_compare_multiset(

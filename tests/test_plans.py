@@ -7,7 +7,9 @@ import re
 import pytest
 
 from crossdock.jobs import JOBS
+from crossdock.operators.compare import compare_rows
 from crossdock.plans.loads.loader import HostLoader, LoadOptions
+from crossdock.plans.reconcile.sides import Sides
 from crossdock.sources.inputs import Inputs
 from crossdock.sources.manifest import PLAIN_JOB, is_job
 
@@ -49,11 +51,20 @@ def test_control_totals_read_five_columns_and_join_nothing(spark, sample, plan_o
     assert steps(plan, "Exchange") == 1
 
 
+def assert_equi_joins_only(plan: str) -> None:
+    assert steps(plan, "SortMergeJoin")
+    assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
+
+
 @pytest.mark.parametrize(
-    "name",
-    ["agent_code_pairing", "freight_item_name_suggest", "mail_master_build", "table_compare"],
+    "name", ["agent_code_pairing", "freight_item_name_suggest", "mail_master_build"]
 )
 def test_large_tables_meet_in_equi_joins_without_broadcasts(spark, sample, plan_of, name):
-    plan = plan_of(JOBS[name](spark, sample))
-    assert steps(plan, "SortMergeJoin")
-    assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
+    assert_equi_joins_only(plan_of(JOBS[name](spark, sample)))
+
+
+def test_ledgers_are_compared_in_one_equi_join_that_the_result_does_not_repeat(
+    spark, sample, plan_of
+):
+    assert_equi_joins_only(plan_of(compare_rows(*Sides().read(Inputs(spark, sample)))))
+    assert not re.search("Join|Exchange", plan_of(JOBS["table_compare"](spark, sample)))
