@@ -9,5 +9,9 @@ class InvalidInput(CrossdockError, ValueError):
     """An argument, a setting or an input can't be used. Raised before anything is written."""
 
 
+class LoadFailed(CrossdockError):
+    """Some deliveries could not be loaded. All others were, and the old rows of these are kept."""
+
+
 class CheckFailed(CrossdockError):
     """What a job wrote doesn't agree with what it read."""

@@ -10,9 +10,9 @@ from crossdock.plans.codes import maps, recoding, sales
 from crossdock.plans.exports import slices, transfers
 from crossdock.plans.files import handover, landing, rerouting, rewrites, searches
 from crossdock.plans.items import freight, master, xref
-from crossdock.plans.loads import catalog_loads, declared_loads, vetting
+from crossdock.plans.loads import catalog_loads, database_loads, declared_loads, vetting
 from crossdock.plans.masters import arrivals, buyers, carriers, contacts, shippers, varieties
-from crossdock.plans.reconcile import comparisons, estimates, text_trips
+from crossdock.plans.reconcile import comparisons, estimates, repair, text_trips
 from crossdock.streaming import dumps, ledger, lines
 
 _ALL = (
@@ -35,6 +35,7 @@ _ALL = (
     searches.master_code_search,
     searches.branch_code_search,
     catalog_loads.manifest_load,
+    catalog_loads.manifest_table_contents,
     catalog_loads.catalog_typed_load,
     catalog_loads.fixed_width_load,
     catalog_loads.sibling_layout_load,
@@ -45,6 +46,8 @@ _ALL = (
     declared_loads.fiscal_year_replace_load,
     declared_loads.snapshot_replace_load,
     declared_loads.file_replace_reload,
+    database_loads.database_redelivery_replace,
+    database_loads.database_master_migration,
     vetting.catalog_table_specs,
     vetting.host_file_intake_report,
     vetting.unlisted_file_report,
@@ -78,6 +81,7 @@ _ALL = (
     shippers.shipper_payment_code_derive,
     varieties.variety_master_build,
     freight.workbook_cell_extract,
+    freight.binary_xls_cell_extract,
     freight.freight_workbook_load,
     freight.freight_item_name_suggest,
     master.item_master_workbook_load,
@@ -103,6 +107,7 @@ _ALL = (
     comparisons.table_compare_multiset,
     comparisons.column_drift_report,
     comparisons.control_total_reconcile,
+    repair.table_delta_repair,
     estimates.approx_code_cardinality,
     estimates.approx_amount_quantiles,
     estimates.approx_table_overlap,
@@ -110,6 +115,7 @@ _ALL = (
     text_trips.export_reload_reconcile,
     dumps.tsv_folder_stream_load,
     dumps.bar_folder_stream_load,
+    dumps.database_dump_reload,
     dumps.resumable_dump_stream,
     ledger.ledger_recode_stream,
     ledger.slice_totals_stream,

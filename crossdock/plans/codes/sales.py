@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from crossdock.errors import CheckFailed
 from crossdock.functions.branches import code_of_letter
 from crossdock.functions.numbers import exact_sum
-from crossdock.functions.render import bar_line
-from crossdock.plans.codes.recoding import SHIPPER, with_new_code
+from crossdock.functions.render import bar_line, tab_line
+from crossdock.plans.codes.recoding import SHIPPER, new_codes, with_new_code
 from crossdock.plans.context import Source, open_job
 from crossdock.plans.loads.declared_loads import SALE_SLIP
 from crossdock.plans.loads.loader import HostLoader, LoadOptions
@@ -23,9 +23,10 @@ def sales_migration_end_to_end(
 ) -> DataFrame:
     """Type the host's sale slips, convert their shippers, and export them by branch and year.
 
-    The rows are stored in ``sales``, those with an unmapped shipper apart from the others. The
-    job fails unless the export has exactly the lines that were read. Returns control totals per
-    branch, year and new shipper code.
+    The rows are stored in ``sales``, those with an unmapped shipper apart from the others. A line
+    break within a cell is exported as a space, and its row is reported. The job fails unless the
+    export has exactly the lines that were read. Returns control totals per branch, year and new
+    shipper code.
     """
     inputs, outputs = open_job(spark, source, output)
     loader = HostLoader(inputs, is_job(PLAIN_JOB, Shape.SALE_SLIPS.value), LoadOptions())
@@ -40,21 +41,26 @@ def sales_migration_end_to_end(
             F.when(date.rlike(r"\A\d{8}\z"), date.substr(1, 4).try_cast("int")).alias("sale_year"),
         )
     )
-    recoded = with_new_code(slips, inputs.code_map(SHIPPER), SHIPPER)
+    recoded = with_new_code(slips, new_codes(inputs.code_map(SHIPPER), SHIPPER), SHIPPER)
     shipper = F.when(F.isnull("new_shipper_code"), "unmapped").otherwise("mapped")
     sales = outputs.write_tables("sales", recoded.withColumn("shipper", shipper), "shipper")
+    line, line_break = bar_line(recoded.schema), r"[\r\n]"
+
+    def report() -> None:
+        place = tab_line(*(F.col(name).cast("string") for name in ("entry_no", "seq_no")))
+        outputs.write_text("sales_report", sales.where(line.rlike(line_break)), line_breaks=place)
 
     def export() -> int:
         year = F.coalesce(F.col("sale_year").cast("string"), F.lit("UNDATED"))
         exported = sales.select(
             F.concat(F.concat_ws("_", F.lit("SALES"), "branch_code", year), F.lit(".txt")),
-            F.regexp_replace(bar_line(recoded.schema), r"[\r\n]", " "),
+            F.regexp_replace(line, line_break, " "),
         )
         outputs.write_files("sales_export", exported.toDF("file_name", "line_text"))
         return spark.read.text(outputs.path("sales_export")).count()
 
-    written, read = run_together(
-        spark, export, lambda: loader.deliveries.agg(F.sum("block_rows")).first()[0] or 0
+    _, written, read = run_together(
+        spark, report, export, lambda: loader.deliveries.agg(F.sum("block_rows")).first()[0] or 0
     )
     if written != read:
         raise CheckFailed(f"{read} sale lines were read, but {written} were exported")

@@ -33,6 +33,8 @@ COMPANY_TABLES = ("item_master", "item_xref")
 _BY_TRADE_DATE = {"period": "date", "period_columns": ("trade_date",), "flag_prefix": TRADE_FLAG}
 _BY_PAYMENT = {"period_columns": ("pay_year", "pay_month")}
 
+_YEARLY_HISTORY, _LEDGER_BY_YEAR = "yearly_history", ExportRule(OLD_LEDGER, **_BY_TRADE_DATE)
+
 
 def _tables(inputs: Inputs, schema: str | None, names: Sequence[str]) -> list[DataFrame]:
     return inputs.tables(*(f"{schema}.{name}" if schema is not None else name for name in names))
@@ -80,10 +82,10 @@ def history_export_by_year(
     The old ledger goes by trade date and the new one by payment month.
     """
     rules = [
-        ExportRule(OLD_LEDGER, **_BY_TRADE_DATE),
+        _LEDGER_BY_YEAR,
         ExportRule(NEW_LEDGER, period="calendar", flag_prefix=PAYMENT_FLAG, **_BY_PAYMENT),
     ]
-    return export_by_rules(spark, source, output, "yearly_history", rules, schema)
+    return export_by_rules(spark, source, output, _YEARLY_HISTORY, rules, schema)
 
 
 def history_export_business_year(
@@ -160,10 +162,12 @@ def changed_slice_reexport(
 ) -> DataFrame:
     """Export again only the branch-and-year slices in which the new history differs from the old.
 
-    The files of all other slices aren't touched. Returns each slice's row counts.
+    This brings the ledger's files of ``history_export_by_year`` up to date: in the same output they
+    become what a whole export of the new rows would give. The files of all other slices aren't
+    touched. Returns each slice's row counts.
     """
     inputs, outputs = open_job(spark, source, output)
-    rule = ExportRule(NEW_LEDGER, **_BY_TRADE_DATE)
+    rule = _LEDGER_BY_YEAR
     old, new = (table.where(rule.covers()) for table in inputs.tables(OLD_LEDGER, NEW_LEDGER))
     common = F.least("old_count", "new_count")
     slices = materialize(
@@ -183,7 +187,7 @@ def changed_slice_reexport(
     differing = slices.where("exported").select(rule.file_name(F.col("trade_year")), "new_rows")
     sizes = dict(differing.collect())
     lines = rule.lines(new).where(F.col("file_name").isin(list(sizes)))
-    outputs.write_files("history_slices", lines, keep_others=True)
+    outputs.write_files(_YEARLY_HISTORY, lines, keep_others=True)
     for file_name in (name for name, size in sizes.items() if not size):
-        outputs.write_empty_file("history_slices", file_name)
+        outputs.write_empty_file(_YEARLY_HISTORY, file_name)
     return slices

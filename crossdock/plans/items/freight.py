@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,9 @@ from crossdock.operators.typed_rows import typed_rows
 from crossdock.plans.context import Source, open_inputs, open_job
 from crossdock.session import run_together
 from crossdock.sinks.outputs import Outputs
-from crossdock.sinks.warehouse import Warehouse, file_slot, slot_part, storable
+from crossdock.sinks.warehouse import Load, Warehouse, claiming, file_slot
 from crossdock.sources import workbooks
-from crossdock.storage import materialize
+from crossdock.storage import materialize, materialize_counting
 
 # The two sheets of a freight workbook, their columns, and the running number that ends a report.
 REPORT_SHEET, ITEM_SHEET = "運賃日報", "品目マスタ"
@@ -65,11 +65,24 @@ def workbook_cell_extract(
     return extract_cells(inputs.table("workbook_files"), outputs, binary=binary)
 
 
+def binary_xls_cell_extract(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Turn the old binary workbooks of the table ``xls_files`` into the same table of cell texts.
+
+    A file's content decides how it is read, so an .xlsx workbook under an .xls name is read too.
+    """
+    inputs, outputs = open_job(spark, source, output)
+    return extract_cells(inputs.table("xls_files"), outputs, binary=True)
+
+
 class FreightBooks:
     """The freight workbooks among some files, each unpacked once."""
 
     def __init__(self, files: DataFrame, binary: bool) -> None:
-        self._scanned = materialize(workbooks.scan_workbooks(files, binary=binary), "workbooks")
+        scanned = workbooks.scan_workbooks(files, binary=binary)
+        in_first_column = F.col("column") == 0
+        self._scanned, self.n_rows = materialize_counting(scanned, "workbooks", in_first_column)
         self._cells = workbooks.sheet_cells_of(self._scanned)
 
     def _lacking(self) -> DataFrame:
@@ -122,11 +135,11 @@ def _freight_rows(books: FreightBooks) -> DataFrame:
     return typed_rows(rows, FREIGHT, [F.col(name).cast("string") for name in FREIGHT.names])
 
 
-def _claiming(rows: DataFrame, run_no: int) -> DataFrame:
+def _claiming(rows: DataFrame, run_no: int, n_rows: int) -> DataFrame:
     """Rows of workbooks, marked as replacing whatever their workbook loaded before."""
-    run = {"target_table": F.lit(FREIGHT_TABLE), "run_no": F.lit(run_no)}
-    rows = rows.withColumns({**run, "source_path": F.col("workbook")})
-    return rows.withColumn("slot", file_slot()).withColumn("part", slot_part())
+    run = {"target_table": FREIGHT_TABLE, "run_no": run_no, "load_layout": FREIGHT.digest}
+    rows = rows.withColumns({name: F.lit(value) for name, value in run.items()})
+    return claiming(rows.withColumn("source_path", F.col("workbook")), [file_slot()], n_rows)
 
 
 def freight_workbook_load(
@@ -145,11 +158,12 @@ def freight_workbook_load(
     inputs, outputs = open_job(spark, source, output)
     books = FreightBooks(inputs.expect(inputs.table("workbook_files"), "a workbook"), binary)
     warehouse = Warehouse(spark, outputs.path("freight_tables"))
-    claiming = partial(_claiming, run_no=warehouse.last_run() + 1)
+    run = warehouse.last_run() + 1, books.n_rows
 
     def load() -> DataFrame:
-        pending = warehouse.begin(claiming(books.complete()), truncate=truncate)
-        pending.commit({FREIGHT.digest: lambda: storable(claiming(_freight_rows(books)))})
+        change = Load(warehouse, run[0], uuid.uuid4().hex, truncate)
+        change.store(FREIGHT.digest, _claiming(_freight_rows(books), *run))
+        change.finish(_claiming(books.complete(), *run))
         rows = warehouse.rows(FREIGHT).select(*FREIGHT.names)
         place = tab_line("file_name", F.col("row_no").cast("string"), "item_name")
         outputs.write_text("freight_item_report", rows.where("item_code = ''"), no_code=place)

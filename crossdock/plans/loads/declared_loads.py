@@ -77,7 +77,8 @@ ARRIVAL = TableSpec.of(
 def _content(warehouse: Warehouse, spec: TableSpec, *leading: str) -> DataFrame:
     """The loaded rows: ``entry_no``, the ``leading`` columns, then the rest of the layout."""
     path = F.col(f"{ORIGIN}.source_path")
-    origin = {"target_table": F.col("load_table"), "source_path": path, "file_name": path}
+    table = F.col(f"{ORIGIN}.target_table")
+    origin = {"target_table": table, "source_path": path, "file_name": path}
     rest = (name for name in spec.names if name not in leading)
     rows = warehouse.rows(spec).where(is_loaded()).withColumns(origin)
     return rows.select(f"{ORIGIN}.entry_no", *leading, *rest)

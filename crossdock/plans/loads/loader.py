@@ -3,28 +3,31 @@
 The host lines are scanned twice and shuffled once, however many entries, files and tables there
 are: first to count each file's lines, then to number, type and store those that are wanted.
 
-Runs are applied to the stored tables in rising order. By default all of them go into one commit:
-which deliveries a later run replaces is settled on the counts, so these are never typed or
-written. Committing each run by itself gives the same tables, at one more scan per run.
+Runs are applied in rising order, and each is stored before the next one begins. If there are
+several runs or recipes, the numbered lines are filed by both, so that each reads only its own.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+import uuid
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from crossdock.errors import InvalidInput
+from crossdock.errors import InvalidInput, LoadFailed
 from crossdock.functions.text import non_empty
 from crossdock.functions.times import CUTOVER_TIME, checked_load_time
 from crossdock.layouts import TableSpec
 from crossdock.operators.sequence import block_index, number_by_index
+from crossdock.plans.loads.failures import Failure, reason_of, store_isolating
 from crossdock.plans.loads.shapes import Recipe, Shape, entry_shape, sibling_name
-from crossdock.sinks.warehouse import ADDS_ONLY, Load, RowsByLayout, Warehouse, slot_part, storable
+from crossdock.session import run_together
+from crossdock.sinks.warehouse import Load, Warehouse, claiming
 from crossdock.sources.catalog import read_catalog
 from crossdock.sources.inputs import Inputs
 from crossdock.sources.manifest import (
@@ -42,6 +45,12 @@ UNNAMED_TABLE = "(unnamed)"
 # A recipe with few lines is written by few tasks, which keeps its tables from fragmenting.
 LINES_PER_TASK = 20_000
 
+# The pairs of a run and a table steer the job, so they are fetched. More are refused.
+MAX_RUN_TABLES = 1_000_000
+
+# Is given each run's number and its stored deliveries, before the next run begins.
+AfterRun = Callable[[int, DataFrame], None]
+
 
 def schema_layouts(inputs: Inputs, schema: str) -> dict[str, TableSpec]:
     """The layouts of a catalog schema's tables, by table name."""
@@ -62,15 +71,13 @@ def recipe_for(shape: Shape, table: str, layouts: Mapping[str, TableSpec]) -> Re
 class LoadOptions:
     """The options of every manifest load.
 
-    Only the runs from ``first_run`` to ``last_run`` are applied. With ``commit_each_run``, a run is
-    stored before the next one begins, so it stays if a later one fails. ``truncate`` empties the
-    tables that get a delivery. ``load_time`` ('now' or a time) goes into audit columns. With
-    ``exact_decimals``, implied decimals keep their fraction.
+    Only the runs from ``first_run`` to ``last_run`` are applied. ``truncate`` empties a table of
+    what earlier jobs loaded, when it first gets a delivery. ``load_time`` ('now' or a time) goes
+    into audit columns. With ``exact_decimals``, implied decimals keep their fraction.
     """
 
     first_run: int | None = None
     last_run: int | None = None
-    commit_each_run: bool = False
     truncate: bool = False
     load_time: str = CUTOVER_TIME
     exact_decimals: bool = False
@@ -80,33 +87,6 @@ class LoadOptions:
             raise InvalidInput(f"truncate is true or false, not {self.truncate!r}")
 
 
-@dataclass
-class _RecipeGroup:
-    """The targets, each a shape and a table, that are loaded by one recipe."""
-
-    recipe: Recipe
-    number: int
-    targets: list[str] = field(default_factory=list)
-    line_count: int = 0
-
-
-def _target() -> Column:
-    return F.concat_ws("/", "shape", F.lower("listed_table"))
-
-
-def _recipe_groups(deliveries: DataFrame, layouts: Mapping[str, TableSpec]) -> list[_RecipeGroup]:
-    """The recipes in use, the one with the most lines first, as it should be started first."""
-    groups: dict[Recipe, _RecipeGroup] = {}
-    # One row per catalog table and shape at most.
-    for target, line_count in deliveries.groupBy(_target()).sum("block_rows").collect():
-        shape, _, table = target.partition("/")
-        recipe = recipe_for(Shape(shape), table, layouts)
-        group = groups.setdefault(recipe, _RecipeGroup(recipe, len(groups)))
-        group.targets.append(target)
-        group.line_count += line_count
-    return sorted(groups.values(), key=lambda group: -group.line_count)
-
-
 class HostLoader:
     """Reads the host files that some manifest entries name, and stores their typed lines.
 
@@ -138,58 +118,93 @@ class HostLoader:
         """The deliveries' lines without an end mark, with ``seq_no`` counting each file's."""
         return number_by_index(self._lines, deliveries, HOST_FILE, "line_no", per=["entry_no"])
 
-    def load_as(self, recipe: Recipe, warehouse: Warehouse, slot: Column | None = None) -> None:
-        """Load all deliveries by one recipe. ``slot`` says what each replaces, if anything."""
-        for load, deliveries in self._pending_loads(warehouse, slot):
-            rows = partial(self._storable, recipe, self.numbered_lines(deliveries))
-            load.commit({recipe.spec.digest: rows})
+    def load_as(self, recipe: Recipe, warehouse: Warehouse, *slots: Column) -> None:
+        """Load all deliveries by one recipe. ``slots`` say what each replaces, if anything."""
+        sizes = {run_no: {0: lines} for run_no, _, lines in self._line_counts(F.lit(""))}
+        numbered = self.deliveries.withColumn("recipe", F.lit(0))
+        require_none(self._load([recipe], numbered, sizes, warehouse, slots))
 
     def load_by_catalog(
-        self, layouts: Mapping[str, TableSpec], warehouse: Warehouse, slot: Column | None = None
-    ) -> None:
-        """Load each delivery by its own shape into the layout of its own table."""
-        groups = _recipe_groups(self.deliveries, layouts)
-        if len(groups) == 1:
-            self.load_as(groups[0].recipe, warehouse, slot)
-        elif groups:
-            for load, deliveries in self._pending_loads(warehouse, slot):
-                load.commit(self._rows_by_layout(groups, deliveries))
-
-    def _pending_loads(
-        self, warehouse: Warehouse, slot: Column | None
-    ) -> Iterator[tuple[Load, DataFrame]]:
-        """Each load to commit, in the order of the runs, with the deliveries that it reads."""
-        claims = self.deliveries.withColumn("slot", F.lit(ADDS_ONLY) if slot is None else slot)
-        commits, truncate = [claims], self.options.truncate
-        if self.options.commit_each_run:
-            runs = sorted(claims.select("run_no").distinct().collect())
-            commits = [claims.where(F.col("run_no") == run_no) for (run_no,) in runs]
-            if truncate:
-                warehouse.begin(claims, truncate=True).commit({})
-                truncate = False
-        for deliveries in commits:
-            load = warehouse.begin(deliveries, truncate=truncate)
-            yield load, deliveries if slot is None else load.surviving(deliveries)
-
-    def _storable(self, recipe: Recipe, lines: DataFrame) -> DataFrame:
-        typed = recipe.apply(lines, self.load_time, self.options.exact_decimals)
-        return storable(typed.withColumn("part", slot_part()))
-
-    def _rows_by_layout(self, groups: list[_RecipeGroup], deliveries: DataFrame) -> RowsByLayout:
-        """Store the numbered lines once, filed by recipe, so each recipe reads only its own."""
-        numbers = {target: group.number for group in groups for target in group.targets}
-        number = F.map_from_arrays(F.lit([*numbers]), F.lit([*numbers.values()]))[_target()]
-        lines = self.numbered_lines(deliveries.withColumn("recipe", number))
-        filed = materialize(lines.drop("folder", "job_type", "shape"), "lines", ["recipe"])
-
-        def group_rows(group: _RecipeGroup) -> DataFrame:
-            tasks = max(1, math.ceil(group.line_count / LINES_PER_TASK))
-            own_lines = filed.where(F.col("recipe") == group.number).coalesce(tasks)
-            return self._storable(group.recipe, own_lines)
-
-        def layout_rows(digest: str) -> DataFrame:
-            own_groups = (group for group in groups if group.recipe.spec.digest == digest)
-            return reduce(DataFrame.union, map(group_rows, own_groups))
-
-        digests = (group.recipe.spec.digest for group in groups)
-        return {digest: partial(layout_rows, digest) for digest in digests}
+        self,
+        layouts: Mapping[str, TableSpec],
+        warehouse: Warehouse,
+        *slots: Column,
+        after_run: AfterRun | None = None,
+    ) -> DataFrame:
+        """Load each delivery by its own shape into the layout of its own table.
+
+        Returns the ``entry_no`` and ``error`` of the deliveries that failed.
+        """
+        target = F.concat_ws("/", "shape", F.lower("listed_table"))
+        recipes: dict[Recipe, int] = {}
+        numbers, sizes = {}, defaultdict(Counter)
+        for run_no, name, lines in self._line_counts(target):
+            shape, _, table = name.partition("/")
+            recipe = recipe_for(Shape(shape), table, layouts)
+            numbers[name] = recipes.setdefault(recipe, len(recipes))
+            sizes[run_no][numbers[name]] += lines
+        by_target = F.map_from_arrays(F.lit([*numbers]), F.lit([*numbers.values()]))
+        numbered = self.deliveries.withColumn("recipe", by_target.cast("map<string,int>")[target])
+        return self._load([*recipes], numbered, sizes, warehouse, slots, after_run)
+
+    def _line_counts(self, target: Column) -> list[Row]:
+        counts = self.deliveries.groupBy("run_no", target).sum("block_rows")
+        if len(rows := counts.limit(MAX_RUN_TABLES + 1).collect()) > MAX_RUN_TABLES:
+            raise InvalidInput("too many runs for one job; choose some by first_run and last_run")
+        return rows
+
+    def _load(
+        self,
+        recipes: Sequence[Recipe],
+        deliveries: DataFrame,
+        sizes: Mapping[int, Mapping[int, int]],
+        warehouse: Warehouse,
+        slots: Sequence[Column],
+        after_run: AfterRun | None = None,
+    ) -> DataFrame:
+        """Apply the runs. ``sizes`` has their lines by ``recipe``, a place in ``recipes``."""
+        digests = [recipe.spec.digest for recipe in recipes]
+        longest = max((sum(run.values()) for run in sizes.values()), default=0)
+        deliveries = claiming(deliveries, slots, longest)
+        lines = self.numbered_lines(deliveries).drop("job_type", "shape")
+        is_filed = sum(map(len, sizes.values())) > 1
+        if is_filed:
+            lines = materialize(lines, "lines", ["run_no", "recipe"])
+        layout = F.get(F.lit(digests).cast("array<string>"), "recipe")
+        deliveries = deliveries.withColumn("load_layout", layout)
+
+        def typed(run_no: int, number: int, chosen: Column) -> DataFrame:
+            own = lines.where(f"run_no = {run_no} AND recipe = {number}").where(chosen)
+            if is_filed:
+                own = own.coalesce(max(math.ceil(sizes[run_no][number] / LINES_PER_TASK), 1))
+            return recipes[number].apply(own, self.load_time, self.options.exact_decimals)
+
+        def store_layout(load: Load, run_no: int, digest: str) -> list[Failure]:
+            of_run = F.col("run_no") == run_no
+            numbers = [number for number in sizes[run_no] if digests[number] == digest]
+            found = store_isolating(
+                lambda chosen: reduce(DataFrame.union, (typed(run_no, n, chosen) for n in numbers)),
+                partial(load.store, digest),
+                deliveries.where(of_run & (F.col("load_layout") == digest)),
+            )
+            return [Failure(of_run & concerns, reason) for concerns, reason in found]
+
+        load_id, failures = uuid.uuid4().hex, []
+        for run_no, run in sorted(sizes.items()):
+            load = Load(warehouse, run_no, load_id, self.options.truncate)
+            # The layout with the most lines is started first.
+            layouts = dict.fromkeys(digests[n] for n in sorted(run, key=run.get, reverse=True))
+            stores = (partial(store_layout, load, run_no, digest) for digest in layouts)
+            failures += sum(run_together(warehouse.spark, *stores), [])
+            stored = deliveries.where((F.col("run_no") == run_no) & reason_of(failures).isNull())
+            load.finish(stored)
+            if after_run:
+                after_run(run_no, stored)
+        errors = deliveries.select("entry_no", reason_of(failures).alias("error"))
+        return errors.where(F.isnotnull("error"))
+
+
+def require_none(failed: DataFrame) -> None:
+    """Raise the error of the first failed delivery, if there is one."""
+    if first := failed.orderBy("entry_no").first():
+        raise LoadFailed(f"entry {first.entry_no} was not loaded: {first.error}")

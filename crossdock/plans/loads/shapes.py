@@ -55,6 +55,8 @@ FIRST_LINE, CONTINUATION, NO_ITEM = "00", "01", "00000"
 # Buyer snapshots come in the cell order of a sibling table, whose names have the second prefix.
 SNAPSHOT_PREFIX, SIBLING_PREFIX = "m041", "m04"
 
+NO_DATE = "the file name has no date"
+
 
 def entry_shape() -> Column:
     """The value of an entry's :class:`Shape`. Type codes only matter in plain jobs."""
@@ -133,17 +135,16 @@ class Recipe:
         if self.shape in (Shape.TARIFFS, Shape.SHIPPER_MASTER):
             policy = Policy(implied="exact" if exact_decimals else "cut")
         typed = typed_rows(self._with_cells(lines), self.spec, self._texts(load_time), policy)
-        if (refusal := self._refusal()) is None:
-            return typed
+        refusal = self._refusal()
         rejected = F.col("rejected") | refusal.isNotNull()
         return typed.withColumns({"refusal": refusal, "rejected": rejected})
 
-    def _refusal(self) -> Column | None:
+    def _refusal(self) -> Column:
         if missing := self.missing_sibling_columns():
             return F.lit(f"the sibling table lacks {', '.join(missing)}")
         if self.shape is Shape.FISCAL_YEAR:
-            return F.when(entry_fiscal_year().isNull(), "the file name has no date")
-        return None
+            return F.when(entry_fiscal_year().isNull(), NO_DATE)
+        return F.lit(None).cast("string")
 
     def _with_cells(self, lines: DataFrame) -> DataFrame:
         lines = lines.withColumn("cells", split_cells("line_text", COMMA))

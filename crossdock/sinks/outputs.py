@@ -75,20 +75,11 @@ class Outputs:
             return small_table(self.spark, [], schema)
         return self.tables.read(name, schema)
 
-    def write_tables(
-        self, name: str, rows: DataFrame, *by: str, keep_others: bool = False
-    ) -> DataFrame:
-        """Write one table ``name/by=VALUE`` per value in one pass, and return all their rows.
-
-        Earlier tables are replaced: all of them, or with ``keep_others`` those that get rows.
-        """
+    def write_tables(self, name: str, rows: DataFrame, *by: str) -> DataFrame:
+        """Replace the tables ``name/by=VALUE``, all in one pass, and return all their rows."""
         storage.require_own(self.spark, self.path(name), by[0])
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-            .partitionBy(*by)
-            .parquet(self.path(name))
-        )
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*by).parquet(self.path(name))
         return self.read_tables(name, rows.schema)
 
     def read_tables(self, name: str, schema: StructType | str) -> DataFrame:

@@ -2,23 +2,27 @@
 
 The rows are plain partitioned Parquet::
 
-    load_layout=DIGEST/load_state=loaded|quarantine/load_table=NAME/load_part=PART/
+    load_layout=DIGEST/load_state=loaded|quarantine/load_table=KEY/load_part=PART/
 
 Tables of the same layout are written by one Spark job, together with their quarantine. Every
 row records where it came from in the struct column ``load_origin``.
 
-Each delivery of rows makes a *claim*: a table, a run, and a *slot* that says what it replaces.
-A later run's claim replaces all rows of the same slot; one on ``WHOLE_TABLE`` replaces every
-slot. Applying a run again replaces what it loaded before, so a stopped load is just restarted.
+Each delivery of rows makes a *claim*: a table, a run, and *slots* such as a file or a fiscal year.
+It replaces the loaded rows of earlier runs that share any of its slots, and with ``WHOLE_TABLE``
+all of them. The small table ``_claims`` knows each claim's partition, so a run touches only the
+partitions that lose rows. Applying a run again replaces what it stored before, so a stopped load
+is just restarted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+import hashlib
+import re
+from collections.abc import Iterable
 from functools import partial, reduce
-from urllib.parse import unquote
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,23 +31,29 @@ from crossdock.errors import InvalidInput
 from crossdock.functions.render import bar_line
 from crossdock.layouts import TableSpec
 from crossdock.operators.joins import look_up
+from crossdock.operators.sequence import highest_number
 from crossdock.operators.typed_rows import BAD_CELLS_TYPE, bad_cells
-from crossdock.session import run_together
+from crossdock.sinks.outputs import Outputs
+from crossdock.sinks.partitioned import overwrite_partitions, partition_folder, thin_out
 from crossdock.sources.literals import small_table
 
-WHOLE_TABLE = "snapshot"
-ADDS_ONLY = ""
-_FILE_SLOT = "file-"
-CLAIM = ["target_table", "run_no", "slot"]
+WHOLE_TABLE, YEAR_SLOT, FILE_SLOT = "snapshot", "year-", "file-"
+CLAIM = ["target_table", "run_no", "slots"]
 
 LOADED = "loaded"
 QUARANTINE = "quarantine"
 
+# A run's files are hashed into parts of about so many lines, which is what replacing one rewrites.
+LINES_PER_PART, FEWEST_PARTS = 1_000_000, 4
+
 ORIGIN = "load_origin"
 _ORIGIN_FIELDS = {
+    "target_table": "string",
     "entry_no": "bigint",
     "run_no": "int",
-    "slot": "string",
+    "slots": "array<string>",
+    "folder": "string",
+    "file_name": "string",
     "source_path": "string",
     "line_no": "bigint",
     "seq_no": "bigint",
@@ -56,73 +66,70 @@ _BOOKKEEPING = (
     f"{ORIGIN} struct<{', '.join(f'{name}: {kind}' for name, kind in _ORIGIN_FIELDS.items())}>, "
     + ", ".join(f"{name} string" for name in _PARTITIONS)
 )
+_CLAIMS = """target_table string, run_no int, slots array<string>,
+    load_id string, load_layout string, load_state string, partition string"""
+
+_PLAIN_NAME = r"[a-z_][a-z0-9_.]{0,79}"
+
 
-# The rows to store for each layout, by its digest. They are built on the thread that writes them.
-RowsByLayout = Mapping[str, Callable[[], DataFrame]]
+def table_key(name: str) -> str:
+    """What a table's folder is named by: its name if that is short and plain, else a digest."""
+    if re.fullmatch(_PLAIN_NAME, name):
+        return name
+    return f"sha-{hashlib.sha256(name.encode()).hexdigest()}"
+
+
+def _table_key() -> Column:
+    name = F.col("target_table")
+    digest = F.concat(F.lit("sha-"), F.sha2(name, 256))
+    return F.when(name.rlike(rf"\A{_PLAIN_NAME}\z"), name).otherwise(digest)
 
 
 def file_slot() -> Column:
     """The slot of a delivery that replaces earlier ones of the same file."""
-    return F.concat(F.lit(_FILE_SLOT), "source_path")
+    return F.concat(F.lit(FILE_SLOT), "source_path")
 
 
 def year_slot(year: Column) -> Column:
     """The slot of a delivery that restates a whole fiscal year; null without a year."""
-    return F.concat(F.lit("year-"), year.cast("string"))
+    return F.concat(F.lit(YEAR_SLOT), year.cast("string"))
 
 
-def slot_part() -> Column:
-    """Snapshots and years have a partition each. Files are too many; they share their run's."""
-    slot = F.col("slot")
-    by_run = (slot == ADDS_ONLY) | slot.startswith(_FILE_SLOT)
-    return F.when(by_run, F.concat(F.lit("run-"), F.col("run_no").cast("string"))).otherwise(slot)
+def _run_part() -> Column:
+    return F.concat(F.lit("run-"), F.col("run_no").cast("string"))
 
 
-def storable(typed: DataFrame) -> DataFrame:
-    """The result of ``typed_rows`` as it is stored.
+def claiming(deliveries: DataFrame, slots: Iterable[Column], lines_per_run: int) -> DataFrame:
+    """Add the ``slots`` that aren't null, given widest first, and the ``part`` for the rows.
 
-    The lines need ``target_table`` and ``part``. Origin fields that they lack are null, and a
-    line's text is kept only if it is rejected.
+    A snapshot or a year has a part to itself. Files are too many, and share those of their run.
     """
-    present = set(typed.columns)
-    rejected = F.col("rejected")
-    origin = {
-        name: (F.col(name) if name in present else F.lit(None)).cast(kind)
-        for name, kind in _ORIGIN_FIELDS.items()
-    }
-    origin["line_text"] = F.when(rejected, origin["line_text"])
-    return typed.select(
-        "row.*",
-        F.struct(*(value.alias(name) for name, value in origin.items())).alias(ORIGIN),
-        F.when(rejected, QUARANTINE).otherwise(LOADED).alias("load_state"),
-        F.col("target_table").alias("load_table"),
-        F.col("part").alias("load_part"),
-    )
+    widest = F.get("slots", 0)
+    bucket = F.pmod(F.hash(widest), F.lit(max(lines_per_run // LINES_PER_PART, FEWEST_PARTS)))
+    of_files = F.when(widest.startswith(FILE_SLOT), F.concat_ws("-", _run_part(), bucket))
+    listed = F.array_compact(F.array(*slots).cast("array<string>"))
+    with_slots = deliveries.withColumn("slots", listed)
+    return with_slots.withColumn("part", F.coalesce(of_files, widest, _run_part()))
 
 
-def is_loaded() -> Column:
-    return F.col("load_state") == LOADED
+def _partition_values(rejected: Column) -> dict[str, Column]:
+    state = F.when(rejected, QUARANTINE).otherwise(LOADED)
+    part = F.when(rejected, _run_part()).otherwise(F.col("part"))
+    return dict(zip(_PARTITIONS, (state, _table_key(), part)))
 
 
-def _drop_replaced(rows: DataFrame, claims: DataFrame) -> DataFrame:
-    """The rows whose claim no later run among ``claims`` replaces."""
-    latest = claims.groupBy(
-        F.col("target_table").alias("later_table"), F.col("slot").alias("later_slot")
-    ).agg(F.max("run_no").alias("later_run"))
-    slot = F.col("later_slot")
-    later = F.expr("target_table = later_table AND run_no < later_run")
-    return rows.join(
-        latest.where(slot != ADDS_ONLY), later & (slot == F.col("slot")), "left_anti"
-    ).join(latest.where(slot == WHOLE_TABLE), later, "left_anti")
+def is_loaded() -> Column:
+    return F.col("load_state") == LOADED
 
 
 class Warehouse:
     """The target tables below one root folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        storage.require_own(spark, root, "load_layout")
+        storage.require_own(spark, root, "load_layout", "_claims")
         self.spark = spark
         self.root = root
+        self._notes = Outputs(spark, f"{root}/_claims")
 
     def layout_path(self, digest: str) -> str:
         return f"{self.root}/load_layout={digest}"
@@ -135,23 +142,23 @@ class Warehouse:
     def _origins(self) -> DataFrame:
         return self._read(self.root, StructType.fromDDL(f"{_BOOKKEEPING}, load_layout string"))
 
-    def _partition_values(self, path: str) -> list[str]:
-        names = storage.visible_names(self.spark, path)
-        return sorted(unquote(name.partition("=")[2]) for name in names)
-
     def layouts(self) -> list[str]:
         """The digests of the stored layouts."""
-        return self._partition_values(self.root)
+        names = storage.visible_names(self.spark, self.root)
+        return sorted(name.partition("=")[2] for name in names)
 
-    def _tables_of(self, digest: str) -> list[str]:
-        return self._partition_values(f"{self.layout_path(digest)}/load_state={LOADED}")
+    def table_folders(self, name: str) -> list[str]:
+        """The folders of a table's loaded rows: one for each layout that it has had."""
+        below = f"load_state={LOADED}/load_table={table_key(name)}"
+        folders = (f"{self.layout_path(digest)}/{below}" for digest in self.layouts())
+        return [folder for folder in folders if storage.exists(self.spark, folder)]
 
     def rows(self, spec: TableSpec) -> DataFrame:
         """All rows of a layout, loaded or quarantined, with their bookkeeping columns."""
         schema = StructType([*spec.schema, *StructType.fromDDL(_BOOKKEEPING)])
         return self._read(self.layout_path(spec.digest), schema)
 
-    def row_texts(self, specs: Iterable[TableSpec], *keep: str) -> DataFrame:
+    def row_texts(self, specs: Iterable[TableSpec], *keep: Column | str) -> DataFrame:
         """The rows of many layouts as one table: ``row_text`` is null for quarantined lines."""
         stored = set(self.layouts())
         by_digest = {spec.digest: spec for spec in set(specs) if spec.digest in stored}
@@ -165,147 +172,154 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """The tables that have, or once had, loaded rows."""
-        return sorted({name for digest in self.layouts() for name in self._tables_of(digest)})
+        states = (f"{self.layout_path(digest)}/load_state={LOADED}" for digest in self.layouts())
+        folders = (name for state in states for name in storage.visible_names(self.spark, state))
+        keys = {folder.partition("=")[2] for folder in folders}
+        names = {key for key in keys if key == table_key(key)}
+        if names != keys:
+            claimed = self.claims().select("target_table").distinct().toLocalIterator()
+            names |= {name for (name,) in claimed if table_key(name) in keys}
+        return sorted(names)
 
     def table(self, name: str, run_no: int | None = None) -> DataFrame:
         """A table's typed rows, or one run's. If its layout has changed, columns match by name."""
-        digests = [digest for digest in self.layouts() if name in self._tables_of(digest)]
-        if not digests:
+        if not (folders := self.table_folders(name)):
             raise InvalidInput(f"no table {name!r} in {self.root}")
-        frames = (self.spark.read.parquet(self.layout_path(digest)) for digest in digests)
+        frames = map(self.spark.read.parquet, folders)
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
         if run_no is not None:
             rows = rows.where(F.col(f"{ORIGIN}.run_no") == run_no)
-        return rows.where(is_loaded() & (F.col("load_table") == name)).drop(ORIGIN, *_PARTITIONS)
+        return rows.drop(ORIGIN, "load_part")
+
+    def run_rows(self, name: str, spec: TableSpec, run_no: int, part: str = "") -> DataFrame:
+        """What a run loaded into a table of a known layout, or into one ``part`` of it."""
+        path = f"{self.layout_path(spec.digest)}/load_state={LOADED}/load_table={table_key(name)}"
+        schema = StructType([*spec.schema, StructType.fromDDL(_BOOKKEEPING)[0]])
+        rows = self._read(f"{path}/load_part={part}" if part else path, schema)
+        return rows.where(F.col(f"{ORIGIN}.run_no") == run_no).drop(ORIGIN, "load_part")
 
     def quarantine(self) -> DataFrame:
         """The lines that couldn't be loaded, each with its text and its bad cells or refusal."""
-        rejected = self._origins().where(~is_loaded())
-        return rejected.select(F.col("load_table").alias("target_table"), f"{ORIGIN}.*")
+        return self._origins().where(~is_loaded()).select(f"{ORIGIN}.*")
 
     def bad_cells(self) -> DataFrame:
         """Every cell that was stored as 0, null or a stand-in, or that got its line rejected."""
-        place = (f"{ORIGIN}.{name}" for name in ("entry_no", "source_path", "line_no"))
-        table = F.col("load_table").alias("target_table")
-        return bad_cells(self._origins(), table, *place, cells=f"{ORIGIN}.bad_cells")
-
-    def last_run(self) -> int:
-        """The highest run that has rows here, or 0."""
-        if not self.layouts():
-            return 0
-        return self._origins().agg(F.max(f"{ORIGIN}.run_no")).first()[0] or 0
-
-    def _held_claims(self, tables: Collection[str]) -> DataFrame:
-        """The claims of these tables' stored rows, each with its partition and file."""
-        return (
-            self._origins()
-            .where(F.col("load_table").isin(*tables))
-            .select(
-                F.col("load_table").alias("target_table"),
-                f"{ORIGIN}.run_no",
-                f"{ORIGIN}.slot",
-                "load_layout",
-                _partition_name().alias("partition"),
-                "_metadata.file_path",
-            )
-            .distinct()
-        )
-
-    def begin(self, claims: DataFrame, *, truncate: bool = False) -> Load:
-        """Work out what these claims replace. Nothing changes until the load is committed.
-
-        With ``truncate``, all stored rows of the claimed tables go.
-        """
-        claims = claims.select(*CLAIM)
-        if not self.layouts():
-            return Load(self, claims)
-        # Only the names of the tables are fetched, so that the others' folders aren't read.
-        tables = [name for (name,) in claims.select("target_table").distinct().collect()]
-        held = storage.materialize(self._held_claims(tables), "claims")
-        others = held.limit(0) if truncate else held.join(claims, CLAIM[:2], "left_anti")
-        claims = claims.union(others.select(*CLAIM))
-        kept = _drop_replaced(others, claims)
-        return Load(self, claims, _partitions_of(held.subtract(kept)), kept.select(*CLAIM))
+        place = ("target_table", "entry_no", "source_path", "line_no")
+        kept = (f"{ORIGIN}.{name}" for name in place)
+        return bad_cells(self._origins(), *kept, cells=f"{ORIGIN}.bad_cells")
 
-    def add(self, rows: RowsByLayout) -> None:
-        """Write parts that replace nothing, unless they are written a second time."""
-        Load(self).commit(rows)
+    def has_claims(self) -> bool:
+        return self._notes.tables.has("claims")
 
-    def keep_only_run(self, tables: Collection[str], run_no: int) -> None:
-        """Empty the tables of all parts that were added by other runs."""
-        if self.layouts():
-            others = self._held_claims(tables).where(F.col("run_no") != run_no)
-            Load(self, stale=_partitions_of(others)).commit({})
+    def claims(self) -> DataFrame:
+        """The claims that nothing has replaced, each with the partition of its rows."""
+        return self._notes.read_table("claims", _CLAIMS)
 
+    def replace_claims(self, claims: DataFrame) -> None:
+        self._notes.tables.replace("claims", claims)
 
-def _partition_name() -> Column:
-    return F.concat_ws("/", *_PARTITIONS)
+    def last_run(self) -> int:
+        """The highest run that was applied here, or 0."""
+        return highest_number(self.claims(), "run_no") if self.has_claims() else 0
 
+    def write(self, digest: str, typed: DataFrame) -> set[str]:
+        """Store the result of ``typed_rows``, replacing and returning the partitions it goes to.
 
-def _partitions_of(held: DataFrame) -> list[Row]:
-    """The partitions with such claims: at most two for each table and part."""
-    folder = F.regexp_replace("file_path", "/[^/]*$", "").alias("folder")
-    return held.select("load_layout", "partition", folder).distinct().collect()
+        The lines need ``target_table``, ``run_no`` and ``part``. Origin fields that they lack are
+        null, and a line's text is kept only if it is rejected.
+        """
+        present, rejected = set(typed.columns), F.col("rejected")
+        origin = {
+            name: f"CAST({name if name in present else 'NULL'} AS {kind})"
+            for name, kind in _ORIGIN_FIELDS.items()
+        }
+        origin["line_text"] = f"IF(rejected, {origin['line_text']}, NULL)"
+        fields = ", ".join(f"{value} AS {name}" for name, value in origin.items())
+        partitions = (value.alias(name) for name, value in _partition_values(rejected).items())
+        rows = typed.select("row.*", F.expr(f"struct({fields})").alias(ORIGIN), *partitions)
+        return overwrite_partitions(rows, self.layout_path(digest), _PARTITIONS)
 
 
 class Load:
-    """A pending change to a warehouse.
+    """One run's change to a warehouse: its rows are stored first, then what they replace goes.
 
-    ``stale`` are the stored partitions that lose rows, and ``kept`` the stored claims that stay.
-    All other partitions are neither read nor written.
+    ``load_id`` names the job that the run belongs to. With ``truncate``, a table that the run
+    delivers to loses all that other jobs stored in it. Deliveries have the columns of ``CLAIM``,
+    ``part`` and ``load_layout``.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        claims: DataFrame | None = None,
-        stale: Collection[Row] = (),
-        kept: DataFrame | None = None,
-    ) -> None:
-        self._warehouse = warehouse
-        self._claims = claims
-        self._stale = stale
-        self._kept = kept
-
-    def surviving(self, deliveries: DataFrame) -> DataFrame:
-        """The deliveries that no later run replaces; the others need not be read at all."""
-        return _drop_replaced(deliveries, self._claims)
-
-    def commit(self, rows: RowsByLayout) -> None:
-        """Store the rows. A partition is swapped only after its successor has been written."""
-        digests = dict.fromkeys([*rows, *(partition.load_layout for partition in self._stale)])
-        writes = (partial(self._commit_layout, digest, rows.get(digest)) for digest in digests)
-        run_together(self._warehouse.spark, *writes)
-
-    def _commit_layout(self, digest: str, new_rows: Callable[[], DataFrame] | None) -> None:
-        spark, path = self._warehouse.spark, self._warehouse.layout_path(digest)
-        stale = {p.partition: unquote(p.folder) for p in self._stale if p.load_layout == digest}
-        if not stale:
-            _overwrite_partitions(new_rows(), path)
+    def __init__(self, warehouse: Warehouse, run_no: int, load_id: str, truncate: bool) -> None:
+        self._warehouse, self._run_no = warehouse, run_no
+        self._load_id, self._truncate = load_id, truncate
+        self._written: dict[str, set[str]] = {}
+        self._is_late = not truncate and warehouse.last_run() > run_no
+
+    def store(self, digest: str, typed: DataFrame) -> None:
+        """Write typed lines of one layout. If that fails, nothing has changed."""
+        if self._is_late:
+            typed = self._without_replaced(typed)
+        self._written.setdefault(digest, set()).update(self._warehouse.write(digest, typed))
+
+    def _without_replaced(self, typed: DataFrame) -> DataFrame:
+        """A run that is applied again must not bring back what stored later runs have replaced."""
+        replaced = _replaced(typed.select(*CLAIM).distinct(), self._warehouse.claims())
+        marked = look_up(typed, CLAIM, replaced, CLAIM, replaced=F.lit(True))
+        return marked.where(F.col("rejected") | F.isnull("replaced"))
+
+    def finish(self, deliveries: DataFrame) -> None:
+        """Remove what these stored deliveries replace, and record their claims."""
+        warehouse, own = self._warehouse, self._claims_of(deliveries)
+        if not warehouse.has_claims():
+            warehouse.replace_claims(own)
             return
-
-        columns = spark.read.parquet(next(iter(stale.values()))).schema
-        schema = StructType([*columns, *StructType.fromDDL(_BOOKKEEPING)[1:]])
-        stored = spark.read.schema(schema).parquet(path)
-        content = stored.limit(0) if self._kept is None else self._kept_rows(stored, stale)
-        if new_rows:
-            content = content.union(new_rows())
-        written = Observation()
-        _overwrite_partitions(
-            content.observe(written, F.collect_set(_partition_name()).alias("partitions")), path
+        redone = F.col("run_no") == self._run_no
+        if self._truncate:
+            redone |= F.col("load_id") != self._load_id
+        tables = own.select("target_table", F.lit(True).alias("delivered")).distinct()
+        held = warehouse.claims().join(tables, "target_table", "left")
+        held = held.withColumn("gone", redone & F.isnotnull("delivered")).drop("delivered")
+        claims = held.unionByName(own.withColumn("gone", F.lit(False)))
+
+        replaced = _replaced(claims, claims.where("NOT gone")).withColumn("replaced", F.lit(True))
+        gone = F.col("gone") | is_loaded() & F.isnotnull("replaced")
+        judged = claims.join(replaced, CLAIM, "left").withColumn("gone", gone).drop("replaced")
+        judged, n_gone = storage.materialize_counting(judged, "claims", F.col("gone"))
+        kept = judged.where("NOT gone").drop("gone")
+        if n_gone:
+            self._remove(judged.where("gone"), kept)
+        warehouse.replace_claims(kept)
+
+    def _claims_of(self, deliveries: DataFrame) -> DataFrame:
+        """A claim for each delivery's loaded rows, and one without slots for its quarantine."""
+        rejected = F.col("rejected")
+        both = deliveries.withColumn("rejected", F.explode(F.lit([False, True])))
+        claims = both.withColumns(_partition_values(rejected)).select(
+            "target_table",
+            "run_no",
+            F.when(rejected, F.array()).otherwise(F.col("slots")).alias("slots"),
+            F.lit(self._load_id).alias("load_id"),
+            "load_layout",
+            "load_state",
+            partition_folder(_PARTITIONS).alias("partition"),
         )
-        # A partition that gets no rows isn't overwritten, so it has to be emptied by itself.
-        for name in stale.keys() - set(written.get.get("partitions", ())):
-            small_table(spark, [], columns).write.mode("overwrite").parquet(stale[name])
-
-    def _kept_rows(self, stored: DataFrame, partitions: Collection[str]) -> DataFrame:
-        claim = ["load_table", f"{ORIGIN}.run_no", f"{ORIGIN}.slot"]
-        rows = stored.where(_partition_name().isin(*partitions))
-        return look_up(rows, claim, self._kept.distinct(), CLAIM, "left_semi")
-
-
-def _overwrite_partitions(rows: DataFrame, path: str) -> None:
-    """Replace the partitions that get rows. A new folder needs no swap and is written in place."""
-    mode = "dynamic" if storage.exists(rows.sparkSession, path) else "static"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    writer.partitionBy(*_PARTITIONS).parquet(path)
+        return claims.distinct()
+
+    def _remove(self, gone: DataFrame, kept: DataFrame) -> None:
+        def kept_rows(stored: DataFrame) -> DataFrame:
+            claim = ["load_state", *(f"{ORIGIN}.{name}" for name in CLAIM)]
+            return look_up(stored, claim, kept, ["load_state", *CLAIM], "left_semi")
+
+        stale = gone.select("load_layout", "partition").distinct().orderBy("load_layout")
+        for digest, rows in groupby(stale.toLocalIterator(), lambda row: row.load_layout):
+            fresh, path = self._written.get(digest, ()), self._warehouse.layout_path(digest)
+            folders = (row.partition for row in rows if row.partition not in fresh)
+            thin_out(self._warehouse.spark, path, _PARTITIONS, folders, kept_rows)
+
+
+def _replaced(claims: DataFrame, others: DataFrame) -> DataFrame:
+    """The different claims that a later run among the ``others`` replaces."""
+    taken = others.select("target_table", "run_no", F.explode("slots").alias("slot"))
+    latest = taken.groupBy("target_table", "slot").agg(F.max("run_no").alias("latest_run"))
+    exposed = claims.select(*CLAIM, F.explode(F.array_append("slots", WHOLE_TABLE)).alias("slot"))
+    met = exposed.join(latest, ["target_table", "slot"])
+    return met.where("run_no < latest_run").select(*CLAIM).distinct()

@@ -1,37 +1,97 @@
-"""Tables of a relational database, read and written over JDBC."""
+"""Tables of a relational database, read and written over JDBC.
+
+Tasks never write to a target. They fill a staging table beside it, whose rows are counted and then
+moved over by the database, in the same transaction as any deletions. So a failure or a repeated
+task can neither lose the old rows nor double the new ones.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import hashlib
+import json
+import re
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from decimal import Decimal
+from itertools import pairwise
+from math import ceil
+from threading import Lock
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import DecimalType, IntegralType, StructType
 
 from crossdock.errors import CheckFailed, InvalidInput
 from crossdock.functions.render import named
 from crossdock.layouts import sequence_column
+from crossdock.sources.connection import Transaction, quoted, sql_state, transaction
+from crossdock.sources.literals import small_table
 from crossdock.sources.parquet import checked_table_name
 from crossdock.sources.schemas import as_struct
+from crossdock.storage import mounted_path, scratch_path
+
+# The session setting that names the database if the caller doesn't.
+DATABASE_SETTING = "spark.crossdock.database"
 
 # Session settings with this prefix become JDBC options, such as ``user`` and ``password``.
 OPTION_PREFIX = "spark.crossdock.jdbc."
 
 BATCH_ROWS = 1000
 CONNECTIONS = 8
-REPLACE_ATTEMPTS = 3
+STAGING_ATTEMPTS = 3
+
+# The table in which changes that must happen only once are recorded.
+JOURNAL = "crossdock_journal"
+
+# The SQL states of an unknown table or schema: in the standard's call interface, PostgreSQL, Db2
+# and Derby.
+_NO_SUCH_TABLE = {"42S02", "42P01", "3F000", "42704", "42X05", "42Y07"}
+
+
+class Deletion(NamedTuple):
+    """The rows whose ``column`` has one of a few hundred ``values``; all rows without a column."""
+
+    column: str | None = None
+    values: Sequence[str] = ()
+
+
+EVERY_ROW = Deletion()
+
+
+class Change(NamedTuple):
+    """What a change did, and the values of its aggregates ``before`` and ``after`` it, as text."""
+
+    deleted: int
+    inserted: int
+    before: list[str | None] | None
+    after: list[str | None] | None
 
 
 def is_jdbc_url(location: object) -> bool:
     return str(location).startswith("jdbc:")
 
 
+def open_database(spark: SparkSession, url: str | None) -> Database:
+    """The database at ``url`` or in the session's settings, or else a new embedded one for a trial.
+
+    Only a session in a single process can use an embedded one.
+    """
+    if url := url or spark.conf.get(DATABASE_SETTING, None):
+        return Database(spark, url)
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise InvalidInput(f"give a JDBC URL that all executors reach, or set {DATABASE_SETTING}")
+    folder = scratch_path(spark, "database")
+    place = mounted_path(spark, folder) or f"memory:{folder.rpartition('/')[2]}"
+    return Database(spark, f"jdbc:derby:{place};create=true")
+
+
 class Database:
     """A database given by the caller's URL and options. The library stores no credentials.
 
-    The option ``numPartitions`` bounds the connections that are open at a time.
+    The option ``numPartitions`` bounds the connections that a table is read or written over.
     """
 
     def __init__(
@@ -51,82 +111,197 @@ class Database:
             "fetchsize": str(10 * BATCH_ROWS),
             "numPartitions": str(CONNECTIONS),
             "preferTimestampNTZ": "true",
+            # Derby can't compare the type that Spark stores text in.
+            "pushDownPredicate": str(not url.startswith("jdbc:derby:")).lower(),
             **from_session,
             **(options or {}),
         }
+        # Tables are made and dropped one at a time, as some databases deadlock otherwise.
+        self._defining = Lock()
 
     def _reader(self, **options: str | int) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options, url=self.location, **options)
 
+    def transaction(self) -> AbstractContextManager[Transaction]:
+        return transaction(self.spark, self.location, self._options)
+
+    def _first(self, query: str, *parameters: str) -> list[str | None] | None:
+        with self.transaction() as sql:
+            return sql.first(query, *parameters)
+
     def has(self, name: str) -> bool:
-        """Whether the table can be queried. Other errors, such as a refused login, are raised."""
-        try:
-            return bool(self._reader(dbtable=checked_table_name(name)).load().columns)
-        except (Py4JJavaError, PySparkException) as error:
-            if "does not exist" in str(error) or "doesn't exist" in str(error):
-                return False
-            raise
+        """Whether the table exists. Other errors, such as a missing database or role, are raised."""
+        with self.transaction() as sql:
+            try:
+                sql.first(f"SELECT 1 FROM {checked_table_name(name)} WHERE 1 = 0")
+            except Py4JJavaError as error:
+                if sql_state(self.spark, error) in _NO_SUCH_TABLE:
+                    return False
+                raise
+        return True
 
     def row_count(self, name: str) -> DataFrame:
         """One row with the table's ``row_count``, which the database works out itself."""
         counted = self._reader(query=f"select count(*) as n from {checked_table_name(name)}").load()
         return counted.select(F.col("n").cast("bigint").alias("row_count"))
 
-    def _count(self, name: str) -> int:
-        return self.row_count(name).first()[0]
-
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """The table, in parallel ranges of its sequence column if it has one."""
-        table = checked_table_name(name)
-        rows = self._reader(dbtable=table).load()
-        sequence = sequence_column(rows.columns)
-        if sequence and isinstance(rows.schema[sequence].dataType, NumericType):
-            column = _quoted(sequence)
-            bounds = f"select min({column}) as low, max({column}) as high from {table}"
-            low, high = self._reader(query=bounds).load().first()
-            if low is not None:
-                ranges = {"lowerBound": int(low), "upperBound": int(high)}
-                rows = self._reader(dbtable=table, partitionColumn=sequence, **ranges).load()
+        """The table, in parallel ranges of its sequence column or else of its widest number."""
+        rows = self._read_where(checked_table_name(name), ["1 = 1"])
         if schema is None:
             return rows
         fields = as_struct(schema)
         return rows.select(*(named(f.name).cast(f.dataType).alias(f.name) for f in fields))
 
     def read_by_code(self, name: str, column: str, codes: Sequence[str]) -> DataFrame:
-        """The rows whose text ``column`` is exactly one of the codes, one connection per code."""
+        """The rows whose text ``column`` is exactly one of the codes, each code in its own ranges."""
         if not all(code.isalnum() for code in codes):
             raise InvalidInput(f"codes are letters and digits: {list(codes)}")
         # LIKE, because '=' ignores trailing spaces in some databases and fails on their long text.
-        predicates = [f"{_quoted(column)} LIKE '{code}'" for code in dict.fromkeys(codes)]
-        return self.spark.read.jdbc(
-            self.location, checked_table_name(name), predicates=predicates, properties=self._options
-        )
+        conditions = [f"{quoted(column)} LIKE '{code}'" for code in dict.fromkeys(codes)]
+        return self._read_where(checked_table_name(name), conditions)
 
-    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.option("truncate", True)
-        writer.jdbc(self.location, checked_table_name(name), mode, self._options)
+    def _read_where(self, table: str, conditions: Sequence[str]) -> DataFrame:
+        """Give each condition its share of the connections, by its share of the rows."""
+        fields = self._reader(dbtable=table).load().schema
+        numbers = [f.name for f in fields if isinstance(f.dataType, IntegralType | DecimalType)]
+        if sequence_column(fields.names) in numbers:
+            numbers = numbers[:1]
+        columns = [quoted(name) for name in numbers]
+        wanted = ", ".join(["count(*)", *(f"min({column}), max({column})" for column in columns)])
+        extents = {c: self._first(f"SELECT {wanted} FROM {table} WHERE {c}") for c in conditions}
+        connections = int(self._options["numPartitions"])
+        rows_each = max(sum(int(extent[0]) for extent in extents.values()), 1) / connections
+        predicates = [
+            f"{condition} AND {piece}"
+            for condition, (count, *bounds) in extents.items()
+            for piece in _ranges(columns, bounds, ceil(int(count) / rows_each))
+        ]
+        reader = self.spark.read
+        rows = reader.jdbc(self.location, table, predicates=predicates, properties=self._options)
+        return rows.coalesce(connections)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Insert the rows by column name, and fail if the table didn't grow by their number."""
-        expected = rows.count() + (self._count(name) if self.has(name) else 0)
-        self._write(name, rows, "append")
-        if self._count(name) != expected:
-            raise CheckFailed(f"{name} should have {expected} rows after the append")
+        """Insert the rows by column name: all of them, or none."""
+        self.change(name, rows)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Empty the table, keeping its definition, and insert the rows.
+        """Swap the content for ``rows``, which may derive from it. The definition stays."""
+        self.change(name, rows, [EVERY_ROW])
+
+    def change(
+        self,
+        name: str,
+        rows: DataFrame,
+        deletions: Iterable[Deletion] = (),
+        *,
+        step: str | None = None,
+        aggregates: str | None = None,
+    ) -> Change:
+        """Delete and then insert rows in one transaction. A missing table is made from the rows.
+
+        A change that names its ``step`` is recorded in that transaction too. Asked for again, it
+        does nothing and returns what it did the first time. ``aggregates`` is a list in SQL.
+        """
+        table = checked_table_name(name)
+        key = step and hashlib.sha256(f"{table} {step}".encode()).hexdigest()
+        if key and (recorded := self._recorded(key)):
+            return recorded
+        if not self.has(table):
+            deletions = ()
+            with self._defining:
+                self._write(table, small_table(self.spark, [], rows.schema))
+
+        with self.transaction() as sql:
+            types = sql.columns(table)
+        spellings = {column.lower(): column for column in types} | {c: c for c in types}
+
+        def spelt(column: str) -> str:
+            return spellings.get(column) or spellings.get(column.lower(), column)
+
+        columns = ", ".join(quoted(spelt(column)) for column in rows.columns)
+        with self._staged(table, columns, rows) as staging, self.transaction() as sql:
+            before = aggregates and sql.first(f"SELECT {aggregates} FROM {table}")
+            deleted = inserted = 0
+            for column, values in deletions:
+                condition, values = _matching(column and spelt(column), values, types)
+                deleted += sql.execute(f"DELETE FROM {table} WHERE {condition}", *values)
+            if staging:
+                moving = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+                inserted = sql.execute(moving)
+            after = aggregates and sql.first(f"SELECT {aggregates} FROM {table}")
+            change = Change(deleted, inserted, before, after)
+            if key:
+                sql.execute(f"INSERT INTO {JOURNAL} VALUES (?, ?)", key, json.dumps(change))
+        return change
+
+    def _recorded(self, key: str) -> Change | None:
+        with self._defining:
+            if not self.has(JOURNAL):
+                with self.transaction() as sql:
+                    layout = "step CHAR(64) NOT NULL PRIMARY KEY, outcome VARCHAR(2000)"
+                    sql.execute(f"CREATE TABLE {JOURNAL} ({layout})")
+        found = self._first(f"SELECT outcome FROM {JOURNAL} WHERE step = ?", key)
+        return found and Change(*json.loads(found[0]))
+
+    def _write(self, table: str, rows: DataFrame) -> None:
+        rows.write.jdbc(self.location, table, "append", self._options)
+
+    @contextmanager
+    def _staged(self, table: str, columns: str, rows: DataFrame) -> Iterator[str | None]:
+        """A new table that holds exactly the rows, until the block ends; None if there are none.
 
         An executor that is lost just after committing has its rows inserted a second time. The
-        count shows that, and the table is then loaded again. As the table is emptied first,
-        ``rows`` must not read it.
+        count shows that, and the table is then filled again.
         """
-        expected = rows.count()
-        for _ in range(REPLACE_ATTEMPTS):
-            self._write(name, rows, "overwrite")
-            if self._count(name) == expected:
-                return
-        raise CheckFailed(f"{name} should have {expected} rows after the load")
+        if not (expected := rows.count()):
+            yield None
+            return
+        schema, dot, _ = table.rpartition(".")
+        staging = f"{schema}{dot}crossdock_staging_{uuid.uuid4().hex[:12]}"
+        with self._defining, self.transaction() as sql:
+            sql.execute(f"CREATE TABLE {staging} AS SELECT {columns} FROM {table} WITH NO DATA")
+        try:
+            for _ in range(STAGING_ATTEMPTS):
+                self._write(staging, rows)
+                with self.transaction() as sql:
+                    if sql.first(f"SELECT count(*) FROM {staging}") == [str(expected)]:
+                        break
+                    sql.execute(f"DELETE FROM {staging}")
+            else:
+                raise CheckFailed(f"{expected} rows for {table} could not be staged exactly")
+            yield staging
+        finally:
+            with self._defining, self.transaction() as sql:
+                sql.execute(f"DROP TABLE {staging}")
+
+
+def _matching(
+    column: str | None, values: Sequence[str], types: Mapping[str, str]
+) -> tuple[str, Sequence[str]]:
+    """The condition of a deletion, and its parameters."""
+    if column is None:
+        return "1 = 1", ()
+    if column not in types:
+        raise InvalidInput(f"rows can't be replaced by {column}: the table has no such column")
+    listed = ", ".join("?" * len(values))
+    if types[column] != "CLOB":
+        return f"{quoted(column)} IN ({listed})", values
+    # Such text can't be compared as it is. The bar keeps trailing spaces significant.
+    text = f"CAST({quoted(column)} AS VARCHAR(3000)) || '|'"
+    return f"{text} IN ({listed})", [f"{value}|" for value in values]
 
 
-def _quoted(column: str) -> str:
-    return '"' + column.replace('"', '""') + '"'
+def _ranges(columns: Sequence[str], bounds: Sequence[str | None], pieces: int) -> list[str]:
+    """Conditions that split all rows, given each column's least and greatest value."""
+    extents = [
+        (int(Decimal(high)) - int(Decimal(low)), int(Decimal(low)), column)
+        for column, low, high in zip(columns, bounds[::2], bounds[1::2])
+        if low is not None
+    ]
+    if not extents or pieces < 2:
+        return ["1 = 1"]
+    width, low, column = max(extents)
+    cuts = sorted({low + (width + 1) * piece // pieces for piece in range(1, pieces)})
+    inner = (f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts))
+    return [f"({column} < {cuts[0]} OR {column} IS NULL)", *inner, f"{column} >= {cuts[-1]}"]

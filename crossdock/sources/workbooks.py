@@ -96,7 +96,8 @@ def scan_workbooks(files: DataFrame, *, binary: bool = False) -> DataFrame:
     """Open each file (``file_name``, ``file_bytes``) whose name contains '.xls'.
 
     The result mixes three kinds of row, which :func:`cells_of`, :func:`sheets_of` and
-    :func:`problems_of` pick out. The old binary format is only read with ``binary``.
+    :func:`problems_of` pick out. The old binary format is only read with ``binary``, which also
+    takes the upper-case names of its time.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +105,8 @@ def scan_workbooks(files: DataFrame, *, binary: bool = False) -> DataFrame:
             for name, content in zip(*batch.columns):
                 yield from _scan_file(name.as_py(), content.as_py(), binary)
 
-    workbooks = files.where(F.col("file_name").contains(".xls")).select("file_name", "file_bytes")
+    name = F.lower("file_name") if binary else F.col("file_name")
+    workbooks = files.where(name.contains(".xls")).select("file_name", "file_bytes")
     return spread_if_small(workbooks).mapInArrow(scan, from_arrow_schema(_SCANNED))
 
 

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossdock.functions.branches import BRANCH_CODES
 from crossdock.functions.numbers import exact_sum
 from crossdock.operators.compare import NEW, OLD, both_sides
 from crossdock.operators.joins import skew_join
-from crossdock.plans.codes.recoding import BUYER, SHIPPER, recode_partners
+from crossdock.plans.codes.recoding import BUYER, SHIPPER, new_codes, recode_partners
 from crossdock.plans.context import Source, open_job
 from crossdock.plans.exports.slices import TRADE_FLAG
+from crossdock.sinks.partitioned import overwrite_partitions, partition_folder, thin_out
+from crossdock.sources.parquet import PART_COLUMN
 from crossdock.sources.schemas import LEDGER_SCHEMA, NEW_LEDGER, OLD_LEDGER
-from crossdock.streaming.runner import BATCH, StreamOptions, run_batches, store_batch
+from crossdock.storage import materialize, require_own
+from crossdock.streaming.runner import StreamOptions, run_batches, store_batch
 
 SLIP_LINE_KEY = ["branch_code", "slip_no", "slip_line"]
 
+# The rows that a batch finds missing are hashed into so many parts, which are rewritten singly.
+MISSING_PARTS = 16
+
 
 def ledger_recode_stream(
     spark: SparkSession,
@@ -26,14 +35,16 @@ def ledger_recode_stream(
 ) -> DataFrame:
     """Convert the shipper and buyer codes of arriving ledger rows.
 
-    Rows go to ``recoded_ledger/status=success``, or to ``status=error`` if a code has no map.
+    Rows go to ``recoded_ledger/status=success``, or to ``status=error`` if a code has no map. The
+    maps are those of the moment when the job starts.
     """
     inputs, outputs = open_job(spark, source, output)
     ledger = inputs.stream(OLD_LEDGER, LEDGER_SCHEMA, options.files_per_batch)
-    code_map = inputs.code_map(SHIPPER, BUYER)
+    code_map = inputs.code_map(SHIPPER, BUYER).where(F.col("branch_code").isin(BRANCH_CODES))
+    maps = [materialize(new_codes(code_map, kind), kind) for kind in (SHIPPER, BUYER)]
 
     def write(batch: DataFrame, number: int) -> None:
-        store_batch(outputs, "recoded_ledger", recode_partners(batch, code_map), number, "status")
+        store_batch(outputs, "recoded_ledger", recode_partners(batch, *maps), number, "status")
 
     run_batches(ledger, outputs, "recoded_ledger", write, options)
     result = "seq_no bigint, new_shipper_code string, new_buyer_code string, status string"
@@ -71,6 +82,13 @@ def slice_totals_stream(
     return outputs.read_table("slice_totals", totals.schema)
 
 
+def _within_slips_of(rows: DataFrame) -> Column:
+    """A range that holds these rows' slips. Slip numbers rise, so a scan skips most old files."""
+    slip = F.col("key.slip_no")
+    low, high, nulls = rows.agg(F.min(slip), F.max(slip), F.count_if(slip.isNull())).first()
+    return slip.between(low, high) | slip.isNull() if nulls else slip.between(low, high)
+
+
 def two_stream_difference(
     spark: SparkSession,
     source: Source,
@@ -82,7 +100,8 @@ def two_stream_difference(
 
     A row leaves the table when its branch, slip and line appear on the new side, however late.
     Both the keys seen and the missing rows are tables rather than per-key state, so a key with
-    any number of rows is spread over tasks as in any other join.
+    any number of rows is spread over tasks as in any other join. A batch adds parts of its own to
+    both, and rewrites only those parts that hold a row whose key it brings.
     """
     inputs, outputs = open_job(spark, source, output)
     key, side = F.struct(*SLIP_LINE_KEY), F.col("side")
@@ -91,18 +110,26 @@ def two_stream_difference(
         for name in (OLD_LEDGER, NEW_LEDGER)
     )
     rows = both_sides(old, new, ["key", "seq_no", "amount"])
-    missing_schema = rows.drop("side").withColumn(BATCH, F.lit(0)).schema
+    layout, parts = rows.drop("side").schema, [PART_COLUMN]
+    path = outputs.tables.path("missing_rows")
+    require_own(spark, path, PART_COLUMN)
 
     def write(batch: DataFrame, number: int) -> None:
-        keys = batch.where(side == NEW).select("key").distinct()
+        keys = batch.where(side == NEW).select("key").distinct().sortWithinPartitions("key.slip_no")
         arrived = store_batch(outputs, "arrived_keys", keys, number)
-        seen = outputs.read_tables("arrived_keys", keys.schema)
-        # What an earlier attempt at this batch added is left out, as it is worked out again.
-        listed = outputs.read_table("missing_rows", missing_schema).where(F.col(BATCH) < number)
-        fresh = batch.where(side == OLD).drop("side").withColumn(BATCH, F.lit(number))
-        still_missing = skew_join(listed, arrived, ["key"], "left_anti")
-        newly_missing = skew_join(fresh, seen, ["key"], "left_anti")
-        outputs.tables.replace("missing_rows", still_missing.unionByName(newly_missing))
+        if outputs.tables.has("missing_rows"):
+            listed = spark.read.schema(layout).parquet(path).where(_within_slips_of(arrived))
+            found = skew_join(listed, arrived, ["key"], "left_semi")
+            folders = found.select(partition_folder(parts)).distinct().toLocalIterator()
+            still_missing = partial(skew_join, right=arrived, on=["key"], how="left_anti")
+            thin_out(spark, path, parts, (folder for (folder,) in folders), still_missing)
+
+        fresh = materialize(batch.where(side == OLD).drop("side"), "fresh")
+        seen = outputs.read_tables("arrived_keys", keys.schema).where(_within_slips_of(fresh))
+        bucket = F.pmod(F.hash("key"), F.lit(MISSING_PARTS))
+        part = F.concat_ws("-", F.lit(f"batch-{number}"), bucket)
+        missing = skew_join(fresh, seen, ["key"], "left_anti").withColumn(PART_COLUMN, part)
+        overwrite_partitions(missing.hint("rebalance", PART_COLUMN), path, parts)
 
     run_batches(rows, outputs, "missing_rows", write, options)
-    return outputs.read_table("missing_rows", missing_schema).select("seq_no", "key.*", "amount")
+    return outputs.read_table("missing_rows", layout).select("seq_no", "key.*", "amount")

@@ -9,11 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossdock.sinks.outputs import Outputs
-from crossdock.storage import scratch_scope
+from crossdock.sinks.partitioned import overwrite_partitions
+from crossdock.sources.literals import small_table
+from crossdock.storage import require_own, scratch_scope
 
 BATCH = "batch_no"
 
@@ -57,8 +59,18 @@ def run_batches(
         query.stop()
 
 
+def stream_id(spark: SparkSession) -> str:
+    """Within a batch: an id of its stream, which stays the same across restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def store_batch(outputs: Outputs, name: str, rows: DataFrame, number: int, *by: str) -> DataFrame:
-    """Add a batch to the tables ``name`` (see ``Outputs.write_tables``), and read it back."""
-    numbered = rows.withColumn(BATCH, F.lit(number))
-    stored = outputs.write_tables(name, numbered, *by, BATCH, keep_others=True)
-    return stored.where(F.col(BATCH) == number).drop(BATCH)
+    """Add a batch to the tables ``name/by=VALUE``, and read back its own folders alone."""
+    spark, path = outputs.spark, outputs.path(name)
+    if number == 0:
+        require_own(spark, path, (*by, BATCH)[0])
+    folders = overwrite_partitions(rows.withColumn(BATCH, F.lit(str(number))), path, [*by, BATCH])
+    if not folders:
+        return small_table(spark, [], rows.schema)
+    reader = spark.read.schema(rows.schema).option("basePath", path)
+    return reader.parquet(*(f"{path}/{folder}" for folder in folders)).select(*rows.columns)

@@ -14,7 +14,7 @@ JOB_TYPES = ("ADD_SEQ", "ADD_SEQ_AND_GROUP", "ADD_SEQ_AND_DATE", "ADD_SEQ_AND_JO
 SPECIAL_TYPES = ("R05", "R27", "M041", "I34", "M03")
 
 
-def _size(column):
+def size(column):
     return column.numeric_precision or 38, column.numeric_scale or 0
 
 
@@ -23,7 +23,7 @@ def row_text(columns, texts):
     for column, text in zip(columns, texts, strict=True):
         value = text
         if column.data_type == "numeric":
-            value = t.decimal(text, *_size(column))
+            value = t.decimal(text, *size(column))
         elif column.data_type == "integer" and (value := t.integer(text)) is None:
             return None
         elif column.data_type == TIMESTAMP:
@@ -86,36 +86,48 @@ def plain_entries(rows):
             yield entry, columns
 
 
+def positional_texts(entry, columns, path, seq_no, cells):
+    defaults = dict.fromkeys(("insert_user_id", "partition_flag"), entry.table_name)
+    defaults |= dict.fromkeys(("insert_sys_date", "upd_sys_date"), LOAD_TIME)
+    cells = [str(seq_no), *cells] if has_sequence(columns) else [*cells, ""]
+    texts = []
+    for index, column in enumerate(columns):
+        name = column.column_name.lower()
+        text = cells[index] if index < len(cells) else defaults.get(name, "")
+        texts.append(path if name == "file_name" else text)
+    return texts
+
+
 def catalog_typed_load(rows):
     for entry, columns in plain_entries(rows):
-        defaults = dict.fromkeys(("insert_user_id", "partition_flag"), entry.table_name)
-        defaults |= dict.fromkeys(("insert_sys_date", "upd_sys_date"), LOAD_TIME)
         for seq_no, _, line in own_lines(rows, entry):
-            cells = line.split(",")
-            cells = [str(seq_no), *cells] if has_sequence(columns) else [*cells, ""]
-            texts = []
-            for index, column in enumerate(columns):
-                name = column.column_name.lower()
-                text = cells[index] if index < len(cells) else defaults.get(name, "")
-                texts.append(entry.file_names if name == "file_name" else text)
+            texts = positional_texts(entry, columns, entry.file_names, seq_no, line.split(","))
             yield entry.entry_no, seq_no, row_text(columns, texts)
 
 
+def sale_slip_cells(entry, c):
+    month = entry.file_names[4:8]
+    if re.fullmatch("[0-9]{4}", month) and int(month) >= 2310 and len(c) >= 30:
+        return [*c[:9], "0", c[18], c[19], "0", c[20], c[21], c[25], c[29]]
+    return c
+
+
 def layout_cutover_load(rows):
     for entry in rows.entries("ADD_SEQ", "R05"):
-        month = entry.file_names[4:8]
         for seq_no, _, line in own_lines(rows, entry):
-            c = line.split(",")
-            if re.fullmatch("[0-9]{4}", month) and int(month) >= 2310 and len(c) >= 30:
-                c = [*c[:9], "0", c[18], c[19], "0", c[20], c[21], c[25], c[29]]
+            c = sale_slip_cells(entry, line.split(","))
             values = (t.decimal(at(c, i), 11) if 8 <= i < 15 else at(c, i) for i in range(17))
             yield entry.entry_no, seq_no, entry.file_names, *values
 
 
+def file_date(entry):
+    date = entry.file_names[4:10]
+    return date[:4] + "01" if date.endswith(".c") else date
+
+
 def file_date_insert_load(rows):
     for entry in rows.entries("ADD_SEQ", "R27"):
-        date = entry.file_names[4:10]
-        date = date[:4] + "01" if date.endswith(".c") else date
+        date = file_date(entry)
         for seq_no, _, line in own_lines(rows, entry):
             c = line.split(",")
             head = at(c, 0), at(c, 1), at(c, 2), date if len(c) >= 4 else ""
@@ -123,13 +135,23 @@ def file_date_insert_load(rows):
             yield entry.entry_no, seq_no, entry.file_names, *head, *figures
 
 
+def _sibling_names(rows, entry):
+    columns = rows.columns("stage", entry.table_name)
+    return [column.column_name.lower().replace("m041", "m04") for column in columns[1:]]
+
+
+def sibling_order(rows, entry):
+    """The sibling's column names; None if it lacks one that the entry's table needs."""
+    sibling = rows.columns("stage", entry.table_name.lower().replace("m041", "m04"))
+    order = [column.column_name.lower() for column in sibling]
+    return order if set(_sibling_names(rows, entry)) <= {*order, "file_name"} else None
+
+
 def sibling_layout_load(rows):
     for entry in rows.entries("ADD_SEQ", "M041"):
         columns = rows.columns("stage", entry.table_name)
-        sibling = rows.columns("stage", entry.table_name.lower().replace("m041", "m04"))
-        order = [column.column_name.lower() for column in sibling]
-        names = [column.column_name.lower().replace("m041", "m04") for column in columns[1:]]
-        if not columns or any(name not in (*order, "file_name") for name in names):
+        order, names = sibling_order(rows, entry), _sibling_names(rows, entry)
+        if not columns or order is None:
             continue
         for _, line_no, line in own_lines(rows, entry):
             picked = (
@@ -154,8 +176,10 @@ def carry_forward_load(rows):
 def _width(column):
     if column.character_maximum_length is not None:
         return column.character_maximum_length
+    if column.data_type in ("date", "timestamp", "datetime"):
+        return 10
     digits = column.numeric_precision, column.numeric_scale
-    return sum(digits) if column.data_type == "numeric" and None not in digits else 0
+    return sum(digits) if column.data_type in ("numeric", "decimal") and None not in digits else 0
 
 
 def fixed_width_load(rows):
@@ -242,7 +266,7 @@ def _fault(column, text):
         value = t.number(t.trim(text))
         if value is None:
             return t.trim(text) and "bad_number"
-        return t.fitted(value, *_size(column)) is None and "too_large"
+        return t.fitted(value, *size(column)) is None and "too_large"
     if column.data_type == TIMESTAMP:
         return t.trim(text) and not t.strict_time(text) and "bad_time"
     limit = column.character_maximum_length
@@ -339,7 +363,7 @@ def _dump_load(rows, folder, separator, defaults, fills_blank_flag):
             if key == "partition_flag" and (missing or fills_blank_flag and not t.strip(value)):
                 value = route[2].upper()
             if column.data_type == "numeric":
-                value = t.decimal(value, *_size(column), trimmed=False)
+                value = t.decimal(value, *size(column), trimmed=False)
             elif column.data_type == TIMESTAMP:
                 value = t.lenient_time(value)
             values.append(value)

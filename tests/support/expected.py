@@ -9,14 +9,14 @@ import duckdb
 
 import crossdock
 from crossdock.jobs import JOBS
-from tests.models import items, loads, masters
+from tests.models import items, loads, masters, stored
 from tests.models.terms import Rows
 from tests.support.tables import SCHEMAS
 
 SQL_FILES = {path.stem: path for path in Path(crossdock.__file__).parent.rglob("*.sql")}
 MODELS = {
     name: model
-    for module in (items, loads, masters)
+    for module in (items, loads, masters, stored)
     for name, model in vars(module).items()
     if name in JOBS
 }

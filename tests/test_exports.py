@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from crossdock.errors import CheckFailed, InvalidInput
+from crossdock.errors import InvalidInput
 from crossdock.plans.exports import slices, transfers
 from crossdock.plans.exports.rules import ExportRule
 from crossdock.plans.files.landing import land_catalog
@@ -79,16 +79,18 @@ def test_the_example_rules_give_every_slice_a_file(spark, example, files):
     assert len(names) == files
 
 
-def test_only_differing_slices_are_exported_again(spark, make_source, out):
+def test_exporting_only_differing_slices_again_equals_a_fresh_export(spark, make_source, tmp_path):
     rows = [(n, branch, 20230105) for n, branch in enumerate(("21", "22", "23"))]
-    slices.changed_slice_reexport(spark, make_source(trade_ledger_new=rows), str(out))
-    untouched = list(out.glob("history_slices/*CHO*/part-*"))
+    changed, out = [*rows[:2], (8, "22", 20230105), (9, "34", 20250105)], tmp_path / "out"
+    slices.history_export_by_year(spark, make_source(trade_ledger=rows), out)
+    untouched = list(out.glob("yearly_history/*CHO*/part-*"))
 
-    source = make_source(trade_ledger=rows, trade_ledger_new=[*rows[:2], (9, "22", 20230105)])
-    slices.changed_slice_reexport(spark, source, str(out))
-    sizes = {name[3:6]: len(lines) for name, lines in written_lines(out / "history_slices").items()}
-    assert sizes == {"CHO": 1, "SUZ": 2, "NAK": 0}
-    assert list(out.glob("history_slices/*CHO*/part-*")) == untouched
+    source = make_source(trade_ledger=rows, trade_ledger_new=changed)
+    slices.changed_slice_reexport(spark, source, out)
+    slices.history_export_by_year(spark, make_source(trade_ledger=changed), tmp_path / "fresh")
+    fresh = written_lines(tmp_path / "fresh/yearly_history") | {"WORNAK23_TRADE_LEDGER.txt": []}
+    assert written_lines(out / "yearly_history") == fresh
+    assert list(out.glob("yearly_history/*CHO*/part-*")) == untouched != []
 
 
 def test_the_listing_reads_in_sequence_order(spark, make_source, out, configure):
@@ -128,23 +130,6 @@ def test_transferring_twice_leaves_each_row_once_and_reads_in_ranges(spark, awkw
     assert_same_rows(stored, Inputs(spark, awkward).table("trade_ledger").select(*stored.columns))
 
 
-def test_rows_inserted_twice_by_a_repeated_task_are_noticed(spark, url, monkeypatch):
-    database, rows = Database(spark, url), spark.range(5)
-    write, repeats = database._write, iter([True, False, True])
-
-    def write_and_repeat(name, rows, mode):
-        write(name, rows, mode)
-        if next(repeats):
-            write(name, rows.limit(1), "append")
-
-    monkeypatch.setattr(database, "_write", write_and_repeat)
-    assert not database.has("t")
-    database.replace("t", rows)
-    assert_same_rows(database.read("t"), rows)
-    with pytest.raises(CheckFailed):
-        database.append("t", rows)
-
-
 def test_a_catalog_is_landed_from_a_database(spark, awkward, url, out):
     columns = Inputs(spark, awkward).table("catalog_columns")
     Database(spark, url).replace("information_schema.columns", columns.selectExpr("1 AS x", "*"))
@@ -159,7 +144,7 @@ def test_loaded_tables_are_published_to_a_database(spark, sample, url, out):
     assert_same_rows(Database(spark, url).read("s.m03_data"), expected)
 
 
-def test_a_run_can_be_appended_and_an_emptied_table_is_published(spark, make_source, url, out):
+def test_a_run_is_published_once_and_so_is_an_emptied_table(spark, make_source, url, out):
     source = make_source(
         host_lines=host_file("run0", "a", "b") + host_file("run1", "\x1a"),
         job_manifest=[(n, n, "M03", "t", f"run{n}", "", "ADD_SEQ") for n in (0, 1)],
@@ -170,7 +155,7 @@ def test_a_run_can_be_appended_and_an_emptied_table_is_published(spark, make_sou
         return transfers.warehouse_publish(spark, tables, target=url, **options).first().row_count
 
     snapshot_replace_load(spark, source, str(out), options=LoadOptions(last_run=0))
-    assert [published_rows(append_run=run_no) for run_no in (0, 0, 7)] == [2, 4, 4]
+    assert [published_rows(run_no=run_no) for run_no in (0, 0, 7)] == [2, 2, 2]
     snapshot_replace_load(spark, source, str(out))
     assert published_rows() == 0
 

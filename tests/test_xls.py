@@ -1,4 +1,4 @@
-"""The binary workbook reader, on records and a compound file that are put together by hand."""
+"""The binary workbook reader, on records put together by hand and on the sample files."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ import struct
 
 import pytest
 
-from crossdock.plans.items.freight import workbook_cell_extract
+from crossdock.plans.items.freight import binary_xls_cell_extract, workbook_cell_extract
 from crossdock.sources import xls
+from tests.support.expected import rows_of
 from tests.support.tables import assert_same_rows, written_lines
 
 
@@ -89,3 +90,22 @@ def test_a_binary_workbook_becomes_the_same_table_of_cells(spark, make_source, o
     assert_same_rows(cells, [("a.xls", "表", 4, "AG", "number", False, "12")])
     (unreadable,) = written_lines(out / "workbook_report")["unreadable"]
     assert unreadable.startswith("cut.xls\t")
+
+
+def test_each_sample_workbook_is_a_consistent_report_or_is_reported(spark, data_root, out):
+    source = str(data_root / "sf0.1")
+    cells = binary_xls_cell_extract(spark, source, str(out)).collect()
+    report = written_lines(out / "workbook_report")["unreadable"]
+    unreadable, read = {line.split("\t")[0] for line in report}, {cell.file_name for cell in cells}
+    files = {name: raw for name, raw in rows_of(source).table("xls_files") if ".xls" in name.lower()}
+    whole = {name for name, raw in files.items() if len(raw) % 512 == 0 or raw.startswith(b"PK")}
+    assert read | unreadable == files.keys() and not read & unreadable
+    assert len(whole - read) <= 1 and read <= whole
+    assert not any("\ufffd" in cell.cell_text for cell in cells)
+
+    # The tax of a report's row is a tenth of its freight, however either number is stored.
+    texts = {(c.file_name, c.row_no, c.col_letters): c for c in cells if c.sheet == "運賃日報"}
+    pairs = [(texts.get((*place, "H")), tax) for (*place, at), tax in texts.items() if at == "I"]
+    numbers = [p for p in pairs if p[0] and p[0].value_kind == p[1].value_kind == "number"]
+    assert len(numbers) > 5000
+    assert all(abs(float(h.cell_text) / 10 - float(i.cell_text)) < 1 for h, i in numbers)
