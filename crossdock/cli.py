@@ -6,7 +6,7 @@ import argparse
 import dataclasses
 import inspect
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from types import NoneType
 from typing import Any, get_args, get_origin
 
@@ -65,10 +65,10 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("crossdock", description="Run one migration job.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("crossdock", description="Run one job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = _description(job)
         command = commands.add_parser(
             name,
@@ -100,10 +100,10 @@ def _argument(parameter: inspect.Parameter, given: dict[str, Any]) -> Any:
     return given[parameter.name]
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run the job that the arguments name. Returns 0, or 1 if the job refused or failed a check."""
-    args = build_parser().parse_args(argv)
-    job = JOBS[args.job]
+    args = build_parser(jobs).parse_args(argv)
+    job = jobs[args.job]
     parameters = _parameters(job)
     spark = build_session(f"crossdock {args.job}", args.master, dict(args.conf))
     try:
