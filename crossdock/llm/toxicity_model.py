@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
+from math import ceil
 from string import punctuation
 
 import numpy as np
@@ -32,7 +33,7 @@ class ModelOptions:
 
     ``vocabulary`` words and as many character grams get an embedding: those that the labels depend
     on most. A tenth as many of the commonest ones give them context. Each of the ``passes`` finds
-    the worst windows anew and takes ``steps`` on them.
+    the worst windows anew and takes ``steps`` on them, or fewer if those are more than ``epochs``.
     """
 
     window_words: int = 32
@@ -42,6 +43,7 @@ class ModelOptions:
     hidden_size: int = 8
     passes: int = 3
     steps: int = 50
+    epochs: int = 8
     batch_windows: int = 128
     learning_rate: float = 0.02
     embedding_rate: float = 0.002
@@ -263,7 +265,8 @@ class _WorstWindows:
         self._lookups, self._n_words, self._windows = narrowed
 
     def batches(self, options: ModelOptions, random: np.random.Generator) -> Iterator[tuple]:
-        for _ in range(options.steps if len(self._labels) else 0):
+        enough = ceil(options.epochs * len(self._labels) / options.batch_windows)
+        for _ in range(min(options.steps, enough)):
             chosen = random.integers(len(self._labels), size=options.batch_windows)
             batch = _narrowed(self._lookups, self._n_words, self._windows[:, chosen])
             yield *batch, self._labels[chosen]

@@ -5,7 +5,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from crossdock.cli import main
 from crossdock.llm import queries
+from crossdock.llm.__main__ import JOBS
 from crossdock.llm.decontamination import find_leaks
 from crossdock.llm.mixing import plan_mix
 from crossdock.storage import materialize
@@ -62,3 +64,8 @@ def test_odd_rows_pass_through_all_stages(spark, documents, odd_rows, source):
 
 def test_no_documents(spark, documents, source):
     assert all(result.isEmpty() for result in stage_results(spark, documents([]), source))
+
+
+def test_a_query_runs_from_the_command_line(spark, source, out):
+    assert main(["page_texts", "--source", source, "--save", str(out)], JOBS) == 0
+    assert spark.read.parquet(str(out)).count() == queries.table(spark, source, "pages").count()
