@@ -83,7 +83,7 @@ def _code_points(text: str) -> np.ndarray:
 
 
 class _FoldedTexts:
-    """Texts in the form that is compared, in one array. A ``gap`` that matches nothing ends each."""
+    """Texts as they are compared, in one array. A ``gap`` that matches nothing ends each."""
 
     def __init__(self, texts: list[bytes], folding: np.ndarray, gap: int) -> None:
         decoded = [text.decode(errors="replace") + "\0" * gap for text in texts]

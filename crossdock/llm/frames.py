@@ -45,7 +45,9 @@ def wrapped(documents: DataFrame) -> DataFrame:
 
 
 def map_batches(
-    rows: DataFrame, function: Callable[[Batches], Iterator[list]], schema: Mapping[str, pa.DataType]
+    rows: DataFrame,
+    function: Callable[[Batches], Iterator[list]],
+    schema: Mapping[str, pa.DataType],
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields each batch as a list of columns."""
     fields = pa.schema(schema)

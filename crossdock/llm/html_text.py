@@ -76,7 +76,7 @@ _DESCRIBING_NAME = re.compile(r"\S*(?<![a-z])(?:has|with|no|tag|category)[-_]\S*
 
 _WORD = re.compile(r"\w+")
 # Scripts that are written without spaces: Thai, kana and Han.
-_UNSPACED = re.compile("[฀-๿぀-ヿ一-鿿]")
+_UNSPACED = re.compile(r"[฀-๿぀-ヿ一-鿿]")
 
 PAGE, ARTICLE, TITLE, FORM, FURNITURE, UNSEEN = range(6)
 GOOD, BAD, LIKELY, SHORT = "good", "bad", "likely", "short"

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ _WINDOWS_AT_ONCE = 1 << 16
 _SUFFIXES_AT_ONCE = 1 << 14
 _REMEMBERED_VALUES = 1 << 16
 
+# A longer word is compared by its digest, which bounds the bytes of a suffix.
+_LONGEST_WORD = 400
+
 _SUFFIXES = {"identity": IDENTITY, "position": pa.int64(), "back": pa.int64(), "ahead": pa.int64()}
 _SUFFIXES |= {"before": pa.binary(), "suffix": pa.binary()}
 _SPAN = {"start": pa.int64(), "end": pa.int64()}
@@ -60,6 +64,12 @@ def document_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("bigint"), "text").alias("document_key")
 
 
+def keyed_texts(documents: DataFrame) -> DataFrame:
+    """``document_key`` and ``text``, sorted so that a repeated task finds the same surplus."""
+    texts = spread_if_small(documents.select(document_key(), text_bytes()))
+    return texts.sortWithinPartitions("document_key")
+
+
 def anchors(symbols: np.ndarray, offsets: np.ndarray, grain: Grain) -> Iterator[np.ndarray]:
     """The anchors of all windows that lie within a text, in rising order and bounded portions."""
     last = -1
@@ -104,6 +114,17 @@ class Surplus:
         return np.array(copies) > 2
 
 
+def _compared_units(texts: list[bytes], grain: Grain) -> Bytes | Words:
+    units = grain.units(texts)
+    if grain.units is Bytes or np.diff(units.starts).max(initial=0) <= _LONGEST_WORD:
+        return units
+
+    def bounded(word: bytes) -> bytes:
+        return word if len(word) < _LONGEST_WORD else b"\xff" + sha256(word).hexdigest().encode()
+
+    return Words([b" ".join(map(bounded, text.split())) for text in texts])
+
+
 def suffixes_at(
     documents: DataFrame, places: DataFrame, grain: Grain, group_suffixes: int
 ) -> tuple[DataFrame, DataFrame, int]:
@@ -117,11 +138,12 @@ def suffixes_at(
     def fetch(batches: Batches) -> Iterator[list]:
         surplus = Surplus()
         for batch in text_slices(batches):
-            units = grain.units(batch["text"].to_pylist())
+            units = _compared_units(batch["text"].to_pylist(), grain)
             all_rows = np.repeat(np.arange(len(batch)), batch["positions"].value_lengths())
             all_positions = batch["positions"].flatten().to_numpy()
             for at in range(0, len(all_rows), _SUFFIXES_AT_ONCE):
-                rows, positions = (a[at : at + _SUFFIXES_AT_ONCE] for a in (all_rows, all_positions))
+                some = slice(at, at + _SUFFIXES_AT_ONCE)
+                rows, positions = all_rows[some], all_positions[some]
                 first, end = units.offsets[rows], units.offsets[rows + 1]
                 anchor = np.minimum(first + positions, end)
                 back = np.minimum(anchor - first, grain.slack)
@@ -138,7 +160,8 @@ def suffixes_at(
     is_open = F.isnotnull("suffix")
     suffixes, n_open = materialize_counting(fetched.where(long_enough), "suffixes", is_open)
     fair_share = max(n_open // shuffle_tasks(documents.sparkSession), _SMALLEST_GROUP_LIMIT)
-    return suffixes.where(is_open), _spans(suffixes.where(~is_open)), min(fair_share, group_suffixes)
+    limit = min(fair_share, group_suffixes)
+    return suffixes.where(is_open), _spans(suffixes.where(~is_open)), limit
 
 
 def _spans(suffixes: DataFrame) -> DataFrame:

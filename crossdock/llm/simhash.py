@@ -185,7 +185,8 @@ def _near_pairs(host: np.ndarray, guests: np.ndarray, radius: int) -> Iterator[n
         others = np.concatenate([guest_tiles[index] for index in near])
         step = max(_PAIRS_AT_ONCE // len(others), 1)
         for start in range(0, len(tile), step):
-            distances = np.bitwise_count((tile[start : start + step, None] ^ others).view(np.uint64))
+            differing = tile[start : start + step, None] ^ others
+            distances = np.bitwise_count(differing.view(np.uint64))
             rows, columns = np.divmod(np.flatnonzero(distances <= radius), len(others))
             yield np.stack([tile[start + rows], others[columns]])
 

@@ -14,8 +14,9 @@ WITH texts AS (
 ), starts AS (
     SELECT doc_id, place, word, count(run) OVER (PARTITION BY run) > 1 AS repeats FROM runs
 ), covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+    SELECT *, bool_or(repeats) OVER behind AS removed
     FROM starts
+    WINDOW behind AS (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING)
 )
 SELECT
     doc_id,

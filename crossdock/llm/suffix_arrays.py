@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from crossdock import storage
 from crossdock.llm import repeats
 from crossdock.llm.batches import Bytes, owner_of, text_slices
-from crossdock.llm.frames import Batches, computed, map_batches, require, settings, text_bytes
+from crossdock.llm.frames import Batches, computed, map_batches, require, settings
 from crossdock.llm.repeats import Grain, SortedRuns, Surplus, anchors
-from crossdock.operators.partitions import shuffle_tasks, spread_if_small
+from crossdock.operators.partitions import shuffle_tasks
 from crossdock.sources.literals import small_table
 
 # The salt is 0, except for surplus copies of a head, which it scatters over the buckets.
@@ -118,7 +118,7 @@ class SuffixArrayFamily:
                     salts = np.where(surplus.among(heads), (keys + places) | 1, 0)
                     yield [heads, salts, keys, places - texts.offsets[rows]]
 
-        texts = spread_if_small(documents.select(repeats.document_key(), text_bytes()))
+        texts = repeats.keyed_texts(documents)
         schema = {"head": pa.binary()} | dict.fromkeys(("salt", *_PLACE), pa.int64())
         dealt = map_batches(texts, entries, schema).repartition(self.buckets, *_KEY)
         equals = Window.partitionBy(*_KEY).orderBy(*_PLACE)

@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from crossdock.llm import repeats
 from crossdock.llm.batches import Words, gram_hashes, hashes_of, owner_of, text_slices
-from crossdock.llm.frames import Batches, computed, map_batches, require, text_bytes
+from crossdock.llm.frames import Batches, computed, map_batches, require
 from crossdock.llm.repeats import Grain, SortedRuns, Surplus, anchors
-from crossdock.operators.partitions import spread_if_small
 
 
 def remove_repeated_words(
@@ -73,7 +72,7 @@ def _unpruned_places(documents: DataFrame, grain: Grain) -> DataFrame:
                 salts = np.where(surplus.among(hashes.tolist()), (keys + places) | 1, 0)
                 yield [hashes, salts, keys, places - words.offsets[rows]]
 
-    texts = spread_if_small(documents.select(repeats.document_key(), text_bytes()))
+    texts = repeats.keyed_texts(documents)
     schema = dict.fromkeys(("head", "salt", "document_key", "position"), pa.int64())
     copies = F.count("*").over(Window.partitionBy("head", "salt"))
     counted = map_batches(texts, heads, schema).withColumn("copies", copies)
@@ -107,7 +106,7 @@ def deep_nodes(tree: SortedRuns, least_depth: int) -> Iterator[tuple[int, np.nda
     """The internal nodes by depth: the depth, the leaves below such nodes, and each leaf's node.
 
     A tree is kept as its leaves from left to right, and the depth at which neighbours branch. A
-    node is then a widest stretch of leaves that branch no higher than it, and somewhere right at it.
+    node is a widest stretch of leaves that branch no higher than it, and somewhere right at it.
     """
     for depth in np.unique(tree.shared[tree.shared >= least_depth]).tolist():
         stretch = np.append(0, np.cumsum(tree.shared < depth))

@@ -16,7 +16,7 @@ CLASHING = (
 
 @pytest.fixture
 def documents(spark):
-    """Makes documents of ``(doc_id, text)`` or ``(doc_id, text, source)``, with clashing columns."""
+    """Makes documents of an id, a text and perhaps a source, with columns of clashing names."""
 
     def make(rows):
         extra = ", ".join(f"{name} string" for name in CLASHING)
@@ -52,7 +52,7 @@ def odd_rows(prose):
         (None, prose(40)),
         (None, None),
         (-5, "One"),
-        (6, "ÄÖ no break 日本語 \U0001f600 nul\x00 <|endoftext|>  it's done\n\n"),
+        (6, "ÄÖ no\xa0break 日本語 \U0001f600 nul\x00 <|endoftext|>  it's done\n\n"),
         (7, prose(40_000)),
         (2**62, "x" * 5000),
     ]

@@ -76,7 +76,8 @@ def test_odd_rows_and_items_in_several_blocks(documents, benchmark_of, odd_rows,
 
 def test_empty_tables(documents, benchmark_of, prose):
     assert find_leaks(documents([]), benchmark_of([(1, prose(20))])).collect() == []
-    assert find_leaks(documents([(1, prose(9))]), benchmark_of([])).collect() == [(1, False, [], [])]
+    one = documents([(1, prose(9))])
+    assert find_leaks(one, benchmark_of([])).collect() == [(1, False, [], [])]
 
 
 def test_the_query_on_the_sample(spark, sample, sample_rows):

@@ -14,7 +14,7 @@ from crossdock.llm import queries
 from crossdock.llm.html_text import blocks_of, extract_main_text, first_pass, main_blocks
 from crossdock.sources.literals import small_table
 
-LONG = "The market opens at five, and the first of the lorries is there by then. " * 3 + "It is cold."
+LONG = "The market opens at five, and the first of the lorries is there by then. " * 3 + "It rains."
 MEDIUM = "Prices were a little higher than in the week before, as all of the buyers had feared."
 KEYWORDS = "apples pears plums cherries " * 10 + "leeks"
 LINKS = '<div><a href="/">Home</a> <a href="/news">News</a></div>'
@@ -61,7 +61,8 @@ def test_marked_furniture_goes_even_if_it_reads_like_prose():
 
 
 def test_references_white_space_breaks_and_unclosed_tags():
-    html = "<article><p> a&amp;amp;b\n &#x41;&nbsp;<b>bo<i>ld<br>same<br> <br>next<ul><li>1<li>2 < 3"
+    html = "<article><p> a&amp;amp;b\n &#x41;&nbsp;<b>bo<i>ld<br>same"
+    html += "<br> <br>next<ul><li>1<li>2 < 3"
     assert main_text(html) == ["a&amp;b A bold same", "next", "1", "2 < 3"]
 
 
@@ -87,7 +88,8 @@ def article_of(html: str) -> list[str]:
 
 
 def test_the_query_on_the_sample(spark, sample, sample_rows):
-    texts = {(p["page_id"], p["url"]): "\n".join(article_of(p["html"])) for p in sample_rows("pages")}
+    pages = sample_rows("pages")
+    texts = {(page["page_id"], page["url"]): "\n".join(article_of(page["html"])) for page in pages}
     expected = {(*page, text, len(text)) for page, text in texts.items()}
     assert set(queries.page_texts(spark, sample).collect()) == expected
 

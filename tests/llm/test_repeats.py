@@ -91,6 +91,12 @@ def test_a_run_must_be_a_whole_window_within_one_document(documents, prose):
     assert dict(result.collect()) == {1: 35, 2: 35, 3: 0, 4: 0, 5: 0, 6: 0}
 
 
+def test_very_long_words_are_compared_to_their_last_byte(documents):
+    long = "x" * 100_000
+    rows = [(1, f"a {long}1 b c"), (2, f"a {long}1 b d"), (3, f"a {long}2 b e")]
+    assert found(remove_repeated_words(documents(rows), 3)) == expected_by_words(rows, 3)
+
+
 def test_no_documents(documents):
     assert remove_repeated_words(documents([])).collect() == []
     assert remove_repeated_bytes(documents([]), batches=2).collect() == []
@@ -105,7 +111,8 @@ def test_the_word_query_on_the_sample(spark, sample):
 
 def test_the_byte_query_on_the_sample(spark, sample, sample_rows):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents")]
-    expected = {(*e[:3], len(e) - 4, sha256(e[-1]).hexdigest()) for e in expected_by_bytes(rows, 200)}
+    cleaned = expected_by_bytes(rows, 200)
+    expected = {(*row[:3], len(row) - 4, sha256(row[-1]).hexdigest()) for row in cleaned}
     assert set(queries.repeated_byte_removal(spark, sample).collect()) == expected
 
 

@@ -20,7 +20,7 @@ from tests.llm import plain
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aAÄä \n\x0b ", max_size=30), min_size=1, max_size=5))
+@given(st.lists(st.text("aAÄä \n\x0b\x1c\xa0", max_size=30), min_size=1, max_size=5))
 def test_fingerprints_are_the_majority_of_the_shingles_bits(texts):
     found = fingerprints_of([text.encode() for text in texts], 4).view(np.uint64)
     assert found.tolist() == [plain.fingerprint(text) for text in texts]

@@ -50,7 +50,7 @@ def encoded(name: str, texts: list[str]) -> list[list[int]]:
     return [ids[start:end].tolist() for start, end in pairwise(offsets)]
 
 
-FRAGMENTS = [" ", " ", "\n", " ", " ", "\x1c", "the", "'s", "ä", "7", ".", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\xa0 　\x1cä7.", "the", "'s", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", [BYTE_BPE, RANKS, WORD_BPE, PIECES])
