@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from crossdock.errors import CheckFailed, InvalidInput
 from crossdock.functions.render import bar_line, named
 from crossdock.layouts import sequence_column
-from crossdock.operators.compare import NEW, OLD, compare_bags, compared_columns, count_side, on_side
+from crossdock.operators import compare
+from crossdock.operators.compare import NEW, OLD, count_side, on_side
 from crossdock.operators.joins import skew_join
 from crossdock.operators.sequence import highest_number, number_in_order
 from crossdock.plans.context import Source, open_job
@@ -24,7 +25,7 @@ def pair_copies(old: DataFrame, new: DataFrame) -> DataFrame:
     Only digests and numbers are shuffled. Contents that occur once on a side, as nearly all do, are
     paired by counting them; the others are numbered block by block, however many copies they have.
     """
-    columns = [*map(named, compared_columns(old, new))]
+    columns = [*map(named, compare.compared_columns(old, new))]
     common = old.select(*columns).union(new.select(*columns)).schema
     texts = (named(field.name).cast(field.dataType).cast("string") for field in common)
     digest = F.unhex(F.sha2(F.to_json(F.array(*texts)), 256)).alias("digest")
@@ -37,7 +38,8 @@ def pair_copies(old: DataFrame, new: DataFrame) -> DataFrame:
 
     repeats = (F.greatest(count_side(OLD), count_side(NEW)) > 1).alias("repeats")
     contents = materialize(rows.groupBy("digest").agg(repeats, *numbers), "contents")
-    copies = skew_join(rows, materialize(contents.where("repeats"), "repeats"), ["digest"], "left_semi")
+    repeated = materialize(contents.where("repeats").select("digest"), "repeated")
+    copies = skew_join(rows, repeated, ["digest"], "left_semi")
     ranked = number_in_order(copies, ["digest", "side"], "number", "rank")
     paired = ranked.groupBy("digest", "rank").agg(*numbers).drop("digest", "rank")
     return contents.where("NOT repeats").select(*paired.columns).union(paired)
@@ -59,8 +61,8 @@ def plan_repair(old: DataFrame, new: DataFrame) -> DataFrame:
 
     def row(number: Column, available: list[str]) -> Column:
         known = {name.lower() for name in available}
-        values = [number, *(named(f.name) if f.name.lower() in known else F.lit(None) for f in others)]
-        typed = (value.cast(f.dataType).alias(f.name) for value, f in zip(values, new.schema))
+        values = (named(f.name) if f.name.lower() in known else F.lit(None) for f in others)
+        typed = (v.cast(f.dataType).alias(f.name) for v, f in zip([number, *values], new.schema))
         return F.struct(*typed).alias("row")
 
     held = new.select(_number(new).alias("new_seq_no"), row(_number(new), new.columns))
@@ -99,7 +101,7 @@ def table_delta_repair(
     if not has_copy or not changes.isEmpty():
         outputs.tables.append(f"{name}_changes", changes)
         new = outputs.write_table(name, plan.where(action != DELETED).select("row.*"))
-    if not compare_bags(old, new).isEmpty():
+    if not compare.compare_bags(old, new).isEmpty():
         raise CheckFailed(f"{name} still differs after its repair")
     text = plan.select("new_seq_no", "action", "old_seq_no", "row.*")
     line = bar_line(new.schema[1:]).alias("row_text")

@@ -130,7 +130,7 @@ class Database:
             return sql.first(query, *parameters)
 
     def has(self, name: str) -> bool:
-        """Whether the table exists. Other errors, such as a missing database or role, are raised."""
+        """Whether the table exists. Other errors, as for a missing database, are raised."""
         with self.transaction() as sql:
             try:
                 sql.first(f"SELECT 1 FROM {checked_table_name(name)} WHERE 1 = 0")
@@ -154,7 +154,7 @@ class Database:
         return rows.select(*(named(f.name).cast(f.dataType).alias(f.name) for f in fields))
 
     def read_by_code(self, name: str, column: str, codes: Sequence[str]) -> DataFrame:
-        """The rows whose text ``column`` is exactly one of the codes, each code in its own ranges."""
+        """The rows whose text ``column`` is exactly one of the codes, each in ranges of its own."""
         if not all(code.isalnum() for code in codes):
             raise InvalidInput(f"codes are letters and digits: {list(codes)}")
         # LIKE, because '=' ignores trailing spaces in some databases and fails on their long text.

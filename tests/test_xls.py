@@ -97,7 +97,7 @@ def test_each_sample_workbook_is_a_consistent_report_or_is_reported(spark, data_
     cells = binary_xls_cell_extract(spark, source, str(out)).collect()
     report = written_lines(out / "workbook_report")["unreadable"]
     unreadable, read = {line.split("\t")[0] for line in report}, {cell.file_name for cell in cells}
-    files = {name: raw for name, raw in rows_of(source).table("xls_files") if ".xls" in name.lower()}
+    files = dict(row for row in rows_of(source).table("xls_files") if ".xls" in row[0].lower())
     whole = {name for name, raw in files.items() if len(raw) % 512 == 0 or raw.startswith(b"PK")}
     assert read | unreadable == files.keys() and not read & unreadable
     assert len(whole - read) <= 1 and read <= whole
