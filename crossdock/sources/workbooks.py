@@ -66,15 +66,20 @@ def _scanned_rows(name: str, content: bytes, binary: bool) -> Iterator[tuple]:
                 yield name, sheet, row_no, column, *_kind_and_text(value), from_formula, None
 
 
-def _as_batches(rows: Iterator[tuple]) -> list[pa.RecordBatch]:
+def _as_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
     chunks = iter(lambda: list(islice(rows, _BATCH_ROWS)), [])
-    return [pa.record_batch(list(zip(*chunk)), schema=_SCANNED) for chunk in chunks]
+    return (pa.record_batch(list(zip(*chunk)), schema=_SCANNED) for chunk in chunks)
 
 
-def _scan_file(name: str, content: bytes, binary: bool) -> list[pa.RecordBatch]:
-    """All of a workbook's rows, or only the reason why it can't be read to its end."""
+def _scan_file(name: str, content: bytes, binary: bool) -> Iterator[pa.RecordBatch]:
+    """All of a workbook's rows, or only the reason why it can't be read to its end.
+
+    A workbook of more than one batch is read twice rather than held in memory.
+    """
     try:
-        return _as_batches(_scanned_rows(name, content, binary))
+        batches = _as_batches(_scanned_rows(name, content, binary))
+        first, further = list(islice(batches, 1)), sum(1 for _ in batches)
+        return _as_batches(_scanned_rows(name, content, binary)) if further else iter(first)
     except MemoryError:
         raise
     except Exception as error:
