@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,12 +156,12 @@ def freight_workbook_load(
     inputs, outputs = open_job(spark, source, output)
     books = FreightBooks(inputs.expect(inputs.table("workbook_files"), "a workbook"), binary)
     warehouse = Warehouse(spark, outputs.path("freight_tables"))
-    run = warehouse.last_run() + 1, books.n_rows
+    change = Load(warehouse, truncate=truncate)
+    run_no = change.run_before + 1
 
     def load() -> DataFrame:
-        change = Load(warehouse, run[0], uuid.uuid4().hex, truncate)
-        change.store(FREIGHT.digest, _claiming(_freight_rows(books), *run))
-        change.finish(_claiming(books.complete(), *run))
+        change.store(run_no, FREIGHT.digest, _claiming(_freight_rows(books), run_no, books.n_rows))
+        change.finish(run_no, _claiming(books.complete(), run_no, books.n_rows))
         rows = warehouse.rows(FREIGHT).select(*FREIGHT.names)
         place = tab_line("file_name", F.col("row_no").cast("string"), "item_name")
         outputs.write_text("freight_item_report", rows.where("item_code = ''"), no_code=place)

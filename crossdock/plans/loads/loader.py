@@ -10,7 +10,6 @@ several runs or recipes, the numbered lines are filed by both, so that each read
 from __future__ import annotations
 
 import math
-import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -179,25 +178,24 @@ class HostLoader:
                 own = own.coalesce(max(math.ceil(sizes[run_no][number] / LINES_PER_TASK), 1))
             return recipes[number].apply(own, self.load_time, self.options.exact_decimals)
 
-        def store_layout(load: Load, run_no: int, digest: str) -> list[Failure]:
+        def store_layout(run_no: int, digest: str) -> list[Failure]:
             of_run = F.col("run_no") == run_no
             numbers = [number for number in sizes[run_no] if digests[number] == digest]
             found = store_isolating(
                 lambda chosen: reduce(DataFrame.union, (typed(run_no, n, chosen) for n in numbers)),
-                partial(load.store, digest),
+                partial(load.store, run_no, digest),
                 deliveries.where(of_run & (F.col("load_layout") == digest)),
             )
             return [Failure(of_run & concerns, reason) for concerns, reason in found]
 
-        load_id, failures = uuid.uuid4().hex, []
+        load, failures = Load(warehouse, truncate=self.options.truncate), []
         for run_no, run in sorted(sizes.items()):
-            load = Load(warehouse, run_no, load_id, self.options.truncate)
             # The layout with the most lines is started first.
             layouts = dict.fromkeys(digests[n] for n in sorted(run, key=run.get, reverse=True))
-            stores = (partial(store_layout, load, run_no, digest) for digest in layouts)
+            stores = (partial(store_layout, run_no, digest) for digest in layouts)
             failures += sum(run_together(warehouse.spark, *stores), [])
             stored = deliveries.where((F.col("run_no") == run_no) & reason_of(failures).isNull())
-            load.finish(stored)
+            load.finish(run_no, stored)
             if after_run:
                 after_run(run_no, stored)
         errors = deliveries.select("entry_no", reason_of(failures).alias("error"))

@@ -18,9 +18,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Iterable
 from functools import partial, reduce
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +33,14 @@ from crossdock.layouts import TableSpec
 from crossdock.operators.joins import look_up
 from crossdock.operators.sequence import highest_number
 from crossdock.operators.typed_rows import BAD_CELLS_TYPE, bad_cells
+from crossdock.session import run_together
 from crossdock.sinks.outputs import Outputs
 from crossdock.sinks.partitioned import overwrite_partitions, partition_folder, thin_out
 from crossdock.sources.literals import small_table
 
 WHOLE_TABLE, YEAR_SLOT, FILE_SLOT = "snapshot", "year-", "file-"
+# A slot that every delivery takes. Only claims that are being redone or truncated have it.
+_ANY_DELIVERY = "delivery"
 CLAIM = ["target_table", "run_no", "slots"]
 
 LOADED = "loaded"
@@ -241,53 +244,50 @@ class Warehouse:
 
 
 class Load:
-    """One run's change to a warehouse: its rows are stored first, then what they replace goes.
+    """One job's runs. Each run's rows are stored first, and then what they replace goes.
 
-    ``load_id`` names the job that the run belongs to. With ``truncate``, a table that the run
-    delivers to loses all that other jobs stored in it. Deliveries have the columns of ``CLAIM``,
-    ``part`` and ``load_layout``.
+    With ``truncate``, a table that gets a delivery loses all that other jobs stored in it.
+    Deliveries have the columns of ``CLAIM``, ``part`` and ``load_layout``.
     """
 
-    def __init__(self, warehouse: Warehouse, run_no: int, load_id: str, truncate: bool) -> None:
-        self._warehouse, self._run_no = warehouse, run_no
-        self._load_id, self._truncate = load_id, truncate
+    def __init__(self, warehouse: Warehouse, *, truncate: bool = False) -> None:
+        self._warehouse, self._truncate, self._load_id = warehouse, truncate, uuid.uuid4().hex
         self._written: dict[str, set[str]] = {}
-        self._is_late = not truncate and warehouse.last_run() > run_no
+        self.run_before = warehouse.last_run()
 
-    def store(self, digest: str, typed: DataFrame) -> None:
-        """Write typed lines of one layout. If that fails, nothing has changed."""
-        if self._is_late:
-            typed = self._without_replaced(typed)
-        self._written.setdefault(digest, set()).update(self._warehouse.write(digest, typed))
+    def store(self, run_no: int, digest: str, typed: DataFrame) -> None:
+        """Write a run's typed lines of one layout. If that fails, nothing has changed."""
+        current = self._without_replaced(typed, run_no, F.col("rejected"))
+        self._written.setdefault(digest, set()).update(self._warehouse.write(digest, current))
 
-    def _without_replaced(self, typed: DataFrame) -> DataFrame:
+    def _without_replaced(self, rows: DataFrame, run_no: int, quarantined: Column) -> DataFrame:
         """A run that is applied again must not bring back what stored later runs have replaced."""
-        replaced = _replaced(typed.select(*CLAIM).distinct(), self._warehouse.claims())
-        marked = look_up(typed, CLAIM, replaced, CLAIM, replaced=F.lit(True))
-        return marked.where(F.col("rejected") | F.isnull("replaced"))
-
-    def finish(self, deliveries: DataFrame) -> None:
-        """Remove what these stored deliveries replace, and record their claims."""
-        warehouse, own = self._warehouse, self._claims_of(deliveries)
-        if not warehouse.has_claims():
-            warehouse.replace_claims(own)
-            return
-        redone = F.col("run_no") == self._run_no
-        if self._truncate:
-            redone |= F.col("load_id") != self._load_id
-        tables = own.select("target_table", F.lit(True).alias("delivered")).distinct()
-        held = warehouse.claims().join(tables, "target_table", "left")
-        held = held.withColumn("gone", redone & F.isnotnull("delivered")).drop("delivered")
-        claims = held.unionByName(own.withColumn("gone", F.lit(False)))
-
-        replaced = _replaced(claims, claims.where("NOT gone")).withColumn("replaced", F.lit(True))
-        gone = F.col("gone") | is_loaded() & F.isnotnull("replaced")
-        judged = claims.join(replaced, CLAIM, "left").withColumn("gone", gone).drop("replaced")
-        judged, n_gone = storage.materialize_counting(judged, "claims", F.col("gone"))
-        kept = judged.where("NOT gone").drop("gone")
-        if n_gone:
-            self._remove(judged.where("gone"), kept)
-        warehouse.replace_claims(kept)
+        if self._truncate or run_no >= self.run_before:
+            return rows
+        later = self._warehouse.claims().where(F.col("run_no") > run_no)
+        judged = _judged(rows.select(*CLAIM).distinct(), _replaceable_by(), later, F.col("slots"))
+        marked = look_up(rows, CLAIM, judged.where("gone"), CLAIM, gone="gone")
+        return marked.where(quarantined | F.isnull("gone")).drop("gone")
+
+    def finish(self, run_no: int, deliveries: DataFrame) -> None:
+        """Remove what a run's stored deliveries replace, and record their claims."""
+        warehouse = self._warehouse
+        claims = self._without_replaced(self._claims_of(deliveries), run_no, ~is_loaded())
+        if warehouse.has_claims():
+            run, is_foreign = F.col("run_no"), F.col("load_id") != self._load_id
+            slots = F.when((run == run_no) | is_foreign & self._truncate, F.lit([_ANY_DELIVERY]))
+            slots = slots.when((run < run_no) & is_loaded(), _replaceable_by())
+            taken = F.array_append("slots", _ANY_DELIVERY)
+            judged, seen = storage.materialize_observing(
+                _judged(warehouse.claims(), slots, deliveries, taken),
+                "claims",
+                layouts=F.collect_set(F.when(F.col("gone"), F.col("load_layout"))),
+            )
+            removals = (partial(self._remove, judged, digest) for digest in seen.get("layouts", ()))
+            run_together(warehouse.spark, *removals)
+            claims = claims.unionByName(judged.where("NOT gone").drop("gone"))
+        warehouse.replace_claims(claims)
+        self._written = {}
 
     def _claims_of(self, deliveries: DataFrame) -> DataFrame:
         """A claim for each delivery's loaded rows, and one without slots for its quarantine."""
@@ -304,22 +304,27 @@ class Load:
         )
         return claims.distinct()
 
-    def _remove(self, gone: DataFrame, kept: DataFrame) -> None:
+    def _remove(self, judged: DataFrame, digest: str) -> None:
+        claims = judged.where(F.col("load_layout") == digest)
+
         def kept_rows(stored: DataFrame) -> DataFrame:
             claim = ["load_state", *(f"{ORIGIN}.{name}" for name in CLAIM)]
+            kept = claims.where("NOT gone")
             return look_up(stored, claim, kept, ["load_state", *CLAIM], "left_semi")
 
-        stale = gone.select("load_layout", "partition").distinct().orderBy("load_layout")
-        for digest, rows in groupby(stale.toLocalIterator(), lambda row: row.load_layout):
-            fresh, path = self._written.get(digest, ()), self._warehouse.layout_path(digest)
-            folders = (row.partition for row in rows if row.partition not in fresh)
-            thin_out(self._warehouse.spark, path, _PARTITIONS, folders, kept_rows)
+        stale = claims.where("gone").select("partition").distinct().toLocalIterator()
+        fresh, path = self._written.get(digest, ()), self._warehouse.layout_path(digest)
+        folders = (folder for (folder,) in stale if folder not in fresh)
+        thin_out(self._warehouse.spark, path, _PARTITIONS, folders, kept_rows)
+
+
+def _replaceable_by() -> Column:
+    return F.array_append("slots", WHOLE_TABLE)
 
 
-def _replaced(claims: DataFrame, others: DataFrame) -> DataFrame:
-    """The different claims that a later run among the ``others`` replaces."""
-    taken = others.select("target_table", "run_no", F.explode("slots").alias("slot"))
-    latest = taken.groupBy("target_table", "slot").agg(F.max("run_no").alias("latest_run"))
-    exposed = claims.select(*CLAIM, F.explode(F.array_append("slots", WHOLE_TABLE)).alias("slot"))
-    met = exposed.join(latest, ["target_table", "slot"])
-    return met.where("run_no < latest_run").select(*CLAIM).distinct()
+def _judged(claims: DataFrame, exposed: Column, others: DataFrame, taken: Column) -> DataFrame:
+    """Add ``gone``: is one of a claim's ``exposed`` slots ``taken`` by others in its table?"""
+    key = ["target_table", "slot"]
+    slots = others.select("target_table", F.explode(taken).alias("slot"), F.lit(1).alias("taken"))
+    met = claims.withColumn("slot", F.explode_outer(exposed)).join(slots.distinct(), key, "left")
+    return met.groupBy(*claims.columns).agg((F.count("taken") > 0).alias("gone"))

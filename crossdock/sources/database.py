@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
@@ -31,7 +30,7 @@ from crossdock.sources.connection import Transaction, quoted, sql_state, transac
 from crossdock.sources.literals import small_table
 from crossdock.sources.parquet import checked_table_name
 from crossdock.sources.schemas import as_struct
-from crossdock.storage import mounted_path, scratch_path
+from crossdock.storage import is_single_process, mounted_path, scratch_path
 
 # The session setting that names the database if the caller doesn't.
 DATABASE_SETTING = "spark.crossdock.database"
@@ -81,7 +80,7 @@ def open_database(spark: SparkSession, url: str | None) -> Database:
     """
     if url := url or spark.conf.get(DATABASE_SETTING, None):
         return Database(spark, url)
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not is_single_process(spark):
         raise InvalidInput(f"give a JDBC URL that all executors reach, or set {DATABASE_SETTING}")
     folder = scratch_path(spark, "database")
     place = mounted_path(spark, folder) or f"memory:{folder.rpartition('/')[2]}"

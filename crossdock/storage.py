@@ -106,16 +106,20 @@ def require_own(spark: SparkSession, path: str, partition_column: str, *own_name
             raise InvalidInput(f"{path} was not written by this library: it holds {name}")
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster see, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session in a single process may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_single_process(spark):
         raise InvalidInput("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="crossdock-"))
     return context.getCheckpointDir()
