@@ -11,8 +11,10 @@ Every block of queries searches every shard, so the work is their product, in ta
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, comb, erf, sqrt
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,10 @@ from crossdock.storage import materialize_counting
 # A window reaches this many radii to each side of the query.
 _HALF_WIDTH = 1.5
 
-# The radius grows fast while all vectors are far from the threshold, and slowly near it.
-_FAST_GROWTH, _SLOW_GROWTH = 2.0, 1.2
+# The least and the most that the radius grows by at a time.
+_GROWTH = 1.1, 8.0
+
+_QUERIES_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -53,62 +57,87 @@ class SearchOptions:
         return 1
 
 
+class _Search:
+    """One query's progress in one shard. ``rows`` are verified, and lie at ``distances``."""
+
+    def __init__(self, query: np.ndarray, excluded: np.ndarray, count: int, radius: float) -> None:
+        self._query, self._unverified, self._count = query, ~excluded, count
+        self._collisions = np.zeros(len(excluded), np.int16)
+        self.rows, self.distances = np.empty(0, np.int64), np.empty(0)
+        self.radius = radius
+
+    def collide(self, entered: np.ndarray, index: CollisionIndex) -> bool:
+        """Count the rows that entered a window, and verify those that have entered enough.
+
+        Returns whether the search goes on, with a wider radius.
+        """
+        self._collisions += np.bincount(entered, minlength=len(self._collisions))
+        needed = index.threshold if np.isfinite(self.radius) else 0
+        fresh = np.flatnonzero(self._unverified & (self._collisions >= needed))
+        self._unverified[fresh] = False
+        gaps = index.vectors.take(fresh, axis=0)
+        gaps -= self._query
+        self.rows = np.append(self.rows, fresh)
+        self.distances = np.append(self.distances, np.sqrt(np.square(gaps, out=gaps).sum(axis=1)))
+        if not self._unverified.any():
+            return False
+        if len(self.rows) >= self._count:
+            enough = np.partition(self.distances, self._count - 1)[self._count - 1]
+            is_open, self.radius = enough > self.radius, min(enough, self.radius * _GROWTH[0])
+            return is_open
+        # The share of lines on which the best rows collide tells roughly how far away they are.
+        last = max(len(self._collisions) - self._count - 1, 0)
+        share = (np.partition(self._collisions, last)[last] + 1) / (len(index.lines) + 2)
+        self.radius *= np.clip(_HALF_WIDTH / NormalDist().inv_cdf(0.5 + share / 2), *_GROWTH)
+        return True
+
+
 class CollisionIndex:
     """One shard's vectors, as a sorted array of projections for each line."""
 
     def __init__(self, vectors: np.ndarray, options: SearchOptions) -> None:
         random = np.random.default_rng(options.seed)
-        self._vectors = vectors
-        self._lines = random.standard_normal((options.lines, vectors.shape[1]))
-        self._threshold = options.threshold()
-        projections = self._lines @ vectors.T
+        self.vectors, self.threshold = vectors, options.threshold()
+        self.lines = random.standard_normal((options.lines, vectors.shape[1]))
+        projections = self.lines @ vectors.T
         order = np.argsort(projections, axis=1)
-        self._members = order.ravel()
-        self._keys = self._keyed(np.take_along_axis(projections, order, axis=1)).ravel()
+        self._sorted = np.take_along_axis(projections, order, axis=1)
+        self._members = order.ravel().astype(np.min_scalar_type(len(vectors)))
 
-    def _keyed(self, projections: np.ndarray) -> np.ndarray:
-        """Complex numbers sort by their real part first, so one search serves all lines."""
-        keys = np.empty(projections.shape, complex)
-        keys.real, keys.imag = np.arange(len(self._lines))[:, None], projections
-        return keys
+    def _places(self, values: np.ndarray) -> np.ndarray:
+        """Where values, given by query and line, belong in the lines' arrays."""
+        by_line = map(np.searchsorted, self._sorted, values.swapaxes(0, 1))
+        return np.stack(list(by_line), axis=1)
 
     def search(
-        self, query: np.ndarray, count: int, excluded: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The verified rows and their distances, once ``count`` of them lie within the radius."""
-        centres = (self._lines @ query)[:, None]
-        reached = np.searchsorted(self._keys, self._keyed(centres.repeat(2, axis=1)))
-        radius = self._first_radius(centres, reached[:, 0], count)
-        collisions, unverified = np.zeros(len(excluded), np.int64), ~excluded
-        rows, distances = np.empty(0, np.int64), np.empty(0)
-        while unverified.any():
-            edges = centres + np.array([-_HALF_WIDTH, _HALF_WIDTH]) * radius
-            windows = np.searchsorted(self._keys, self._keyed(edges))
-            strips = np.column_stack([windows[:, 0], reached, windows[:, 1]]).reshape(-1, 2)
-            entered = np.concatenate([self._members[start:end] for start, end in strips.tolist()])
-            collisions += np.bincount(entered, minlength=len(collisions))
-            reached = windows
-
-            needed = self._threshold if np.isfinite(radius) else 0
-            fresh = np.flatnonzero(unverified & (collisions >= needed))
-            unverified[fresh] = False
-            measured = np.sqrt(np.square(self._vectors[fresh] - query).sum(axis=1))
-            rows, distances = np.append(rows, fresh), np.append(distances, measured)
-            enough = np.partition(distances, count - 1)[count - 1] if len(rows) >= count else np.inf
-            if enough <= radius:
-                break
-            is_close = np.count_nonzero(collisions > 0.7 * self._threshold) > count
-            radius = min(radius * (_SLOW_GROWTH if is_close else _FAST_GROWTH), enough)
-        return rows, distances
-
-    def _first_radius(self, centres: np.ndarray, places: np.ndarray, count: int) -> float:
-        """A radius at which a typical window holds a small share of the shard."""
-        size = len(self._vectors)
-        firsts = np.arange(len(self._lines)) * size
-        ahead = np.minimum(places + max(count, size // 32), firsts + size - 1)
-        gap = np.median(np.abs(self._keys.imag[ahead] - centres[:, 0]))
+        self, queries: np.ndarray, count: int, excluded: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each query's verified rows and distances, once ``count`` lie within its radius."""
+        centres = queries @ self.lines.T
+        reached = self._places(np.stack([centres, centres], axis=2))
+        radii = self._first_radii(centres, reached[..., 0], count)
+        searches = [_Search(*own, count, radius) for *own, radius in zip(queries, excluded, radii)]
+        firsts = np.arange(len(self.lines))[:, None] * len(self.vectors)
+        active = np.arange(len(queries))
+        while len(active):
+            reach = np.outer([searches[at].radius for at in active], [-_HALF_WIDTH, _HALF_WIDTH])
+            windows = self._places(centres[active, :, None] + reach[:, None])
+            # Only the strips that a window has gained on either side are read.
+            strips = np.dstack([windows[..., 0], reached[active], windows[..., 1]]) + firsts
+            reached[active], go_on = windows, []
+            for at, bounds in zip(active, strips.reshape(len(active), -1, 2).tolist()):
+                entered = np.concatenate([self._members[start:end] for start, end in bounds])
+                go_on.append(searches[at].collide(entered, self))
+            active = active[go_on]
+        return ((search.rows, search.distances) for search in searches)
+
+    def _first_radii(self, centres: np.ndarray, places: np.ndarray, count: int) -> np.ndarray:
+        """For each query, a radius at which a typical window holds a small share of the shard."""
+        ahead = np.minimum(places + max(count, len(self.vectors) // 32), len(self.vectors) - 1)
+        gaps = np.abs(self._sorted[np.arange(len(self.lines)), ahead] - centres)
         # The floor keeps the window wider than the rounding error of a projection.
-        return max(gap / _HALF_WIDTH, 1e-9 * np.abs(centres).max(), np.finfo(float).tiny)
+        floor = 1e-9 * np.abs(centres).max(axis=1) + np.finfo(float).tiny
+        return np.maximum(np.median(gaps, axis=1) / _HALF_WIDTH, floor)
 
 
 def nearest_neighbours(
@@ -146,13 +175,16 @@ def nearest_neighbours(
         )
 
     def search(table: pa.Table) -> pa.Table:
-        return _search_shard(table, count, options)
+        return _search_shard(table.sort_by("vec_id"), count, options)
 
-    key = ["dimension", "shard", "block"]
     both = dealt(vectors, "shard", shards, "block", blocks).unionByName(
         dealt(queries, "block", blocks, "shard", shards)
     )
-    grouped = both.repartition(shuffle_tasks(vectors.sparkSession), *key).groupBy(*key)
+    # The pairs of a shard and a block are equal in size, so they are dealt in turn, not by hash.
+    tasks = min(shards * blocks, shuffle_tasks(vectors.sparkSession))
+    task = ((F.col("shard").cast("bigint") * blocks + F.col("block")) % tasks).cast("int")
+    placed = both.withColumn("task", task).repartitionById(tasks, "task")
+    grouped = placed.groupBy("task", "shard", "block", "dimension")
     found = grouped.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
@@ -173,11 +205,19 @@ def _search_shard(table: pa.Table, count: int, options: SearchOptions) -> pa.Tab
     found = [(ids[:0], ids[:0], np.empty(0))]
     if len(ids) and is_query.any():
         index = CollisionIndex(matrix[~is_query], options)
-        repeated_ids = len(ids) - len(np.unique(ids))
-        for query_id, query in zip(all_ids[is_query], matrix[is_query]):
-            rows, distances = index.search(query, count + repeated_ids, ids == query_id)
-            order = np.lexsort((ids[rows], distances))[: count + repeated_ids]
-            best = order[np.sort(np.unique(ids[rows[order]], return_index=True)[1])[:count]]
-            found.append((np.full(len(best), query_id), ids[rows[best]], distances[best]))
+        wanted = count + len(ids) - len(np.unique(ids))
+        asking = np.flatnonzero(is_query)
+        for some in np.array_split(asking, ceil(len(asking) / _QUERIES_AT_ONCE)):
+            answers = index.search(matrix[some], wanted, ids == all_ids[some, None])
+            for query_id, (rows, distances) in zip(all_ids[some], answers):
+                best = _nearest(ids[rows], distances, wanted)[:count]
+                found.append((np.full(len(best), query_id), ids[rows[best]], distances[best]))
     columns = [np.concatenate(column) for column in zip(*found)]
     return pa.table(columns, names=["query_id", "vec_id", "score"])
+
+
+def _nearest(ids: np.ndarray, distances: np.ndarray, wanted: int) -> np.ndarray:
+    """The places of the ``wanted`` nearest rows, by distance and id, without repeats of an id."""
+    close = np.flatnonzero(distances <= np.sort(distances)[:wanted].max(initial=0))
+    order = close[np.lexsort((ids[close], distances[close]))[:wanted]]
+    return order[np.sort(np.unique(ids[order], return_index=True)[1])]

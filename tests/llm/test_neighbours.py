@@ -52,7 +52,8 @@ def test_recall_over_many_shards_and_blocks_at_very_different_scales(vectors):
 
 def test_most_vectors_are_never_verified():
     matrix = np.random.default_rng(2).normal(size=(5000, 16))
-    rows, _ = CollisionIndex(matrix, SearchOptions()).search(matrix[0], 10, np.arange(5000) == 0)
+    itself = np.arange(5000)[None] == 0
+    [(rows, _)] = CollisionIndex(matrix, SearchOptions()).search(matrix[:1], 10, itself)
     assert 10 <= len(rows) < 500
 
 
