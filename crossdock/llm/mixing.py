@@ -21,6 +21,8 @@ from crossdock.storage import materialize, materialize_counting
 # sources in code point order, with the null source last.
 Weights = Mapping[str | None, float] | Sequence[float]
 
+_BAND_BITS = 6
+
 _SPACE, _NO_SPACE = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 
 
@@ -144,13 +146,19 @@ def _with_words_before(rows: DataFrame) -> DataFrame:
     high_bits = F.shiftright("key", 32) + 2**31
     ranged = rows.withColumn("range", F.shiftright(high_bits * F.col("ranges"), 32))
 
-    def sum_before(group: Sequence[str], order: Sequence[str]) -> Column:
+    def sum_before(group: Sequence[str], *order: str) -> Column:
         window = Window.partitionBy(*group).orderBy(*order)
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
-    key = ["range", "origin"]
-    totals = ranged.groupBy(*key).agg(F.sum("size").alias("size"))
-    starts = totals.select(*key, sum_before(["origin"], ["range"]).alias("range_start"))
-    within = sum_before(key, ["key", "text_hash"])
-    joined = ranged.join(materialize(starts, "range-starts"), key)
-    return joined.withColumn("words_before", F.col("range_start") + within)
+    def totals(sizes: DataFrame, group: Sequence[str]) -> DataFrame:
+        return sizes.groupBy(*group).agg(F.sum("size").alias("size"))
+
+    # The totals of a large source's ranges are in turn summed in bands.
+    in_range, in_band = ["range", "origin"], ["band", "origin"]
+    ranges = totals(ranged, in_range).withColumn("band", F.shiftright("range", _BAND_BITS))
+    band_start = sum_before(["origin"], "band").alias("start")
+    bands = totals(ranges, in_band).select(*in_band, band_start)
+    range_start = (F.col("start") + sum_before(in_band, "range")).alias("start")
+    starts = materialize(ranges.join(bands, in_band).select(*in_range, range_start), "starts")
+    words_before = F.col("start") + sum_before(in_range, "key", "text_hash")
+    return ranged.join(starts, in_range).withColumn("words_before", words_before)
