@@ -10,10 +10,12 @@ sides, symbol by symbol, gives the repeat's exact extent.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
+from heapq import nlargest
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from crossdock.llm.batches import Bytes, Words, gram_hashes, owner_of, text_slic
 from crossdock.llm.frames import IDENTITY, Batches, identity, map_batches, text_bytes
 from crossdock.operators.joins import skew_join
 from crossdock.operators.partitions import shuffle_tasks, spread_if_small
-from crossdock.storage import materialize_counting
+from crossdock.storage import materialize, materialize_counting, materialize_observing
 
 # The most suffixes of one group that a task holds in memory.
 GROUP_SUFFIXES = 20_000
@@ -36,6 +38,7 @@ _ANCHOR_GRAM = 8
 _WINDOWS_AT_ONCE = 1 << 16
 _SUFFIXES_AT_ONCE = 1 << 14
 _REMEMBERED_VALUES = 1 << 16
+_LOW_HALF = 2**32 - 1
 
 # A longer word is compared by its digest, which bounds the bytes of a suffix.
 _LONGEST_WORD = 400
@@ -59,6 +62,13 @@ class Grain:
         return self.window - self.head
 
 
+class Crowded(NamedTuple):
+    """The prefixes with more suffixes than a task holds, and the heads among them; None if none."""
+
+    prefixes: DataFrame | None
+    heads: DataFrame | None
+
+
 def document_key() -> Column:
     """A short key for the many rows per document. A clash only causes needless comparisons."""
     return F.xxhash64(F.col("doc_id").cast("bigint"), "text").alias("document_key")
@@ -75,7 +85,7 @@ def anchors(symbols: np.ndarray, offsets: np.ndarray, grain: Grain) -> Iterator[
     last = -1
     for first in range(0, len(symbols) - grain.window + 1, _WINDOWS_AT_ONCE):
         part = symbols[first : first + _WINDOWS_AT_ONCE + grain.window - 1]
-        least = gram_hashes(part, min(_ANCHOR_GRAM, grain.head)) & np.uint64(0xFFFFFFFF << 32)
+        least = gram_hashes(part, min(_ANCHOR_GRAM, grain.head)) & np.uint64(_LOW_HALF << 32)
         least |= np.arange(len(least), dtype=np.uint64)
         covered = 1
         while covered <= grain.slack:
@@ -85,7 +95,7 @@ def anchors(symbols: np.ndarray, offsets: np.ndarray, grain: Grain) -> Iterator[
 
         # Windows with the same anchor are consecutive; it counts if one of them is within its text.
         starts = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
-        places = first + (least[starts] & np.uint64(0xFFFFFFFF)).view(np.int64)
+        places = first + (least[starts] & np.uint64(_LOW_HALF)).view(np.int64)
         texts = owner_of(places, offsets)
         earliest = np.maximum(first + starts, offsets[texts])
         latest = first + np.append(starts[1:], len(least)) - 1
@@ -96,18 +106,20 @@ def anchors(symbols: np.ndarray, offsets: np.ndarray, grain: Grain) -> Iterator[
 
 
 class Surplus:
-    """Spots values that a task has recently passed on twice, which is enough to show a repeat.
+    """Spots values that a task has passed on twice, which is enough to show a repeat.
 
     Further copies need not go where the others go, so no text is frequent enough to flood a task.
+    Rare values are forgotten to bound the memory, which only lets a few more copies through.
     """
 
     def __init__(self) -> None:
-        self._seen: Counter[Hashable] = Counter()
+        self._seen: dict[Hashable, int] = {}
 
     def among(self, values: Iterable[Hashable]) -> np.ndarray:
+        if len(self._seen) > _REMEMBERED_VALUES:
+            frequent = (item for item in self._seen.items() if item[1] > 2)
+            self._seen = dict(nlargest(_REMEMBERED_VALUES // 4, frequent, key=itemgetter(1)))
         seen, copies = self._seen, []
-        if len(seen) > _REMEMBERED_VALUES:
-            seen.clear()
         for value in values:
             seen[value] = count = seen.get(value, 0) + 1
             copies.append(count)
@@ -139,43 +151,67 @@ def suffixes_at(
         surplus = Surplus()
         for batch in text_slices(batches):
             units = _compared_units(batch["text"].to_pylist(), grain)
-            all_rows = np.repeat(np.arange(len(batch)), batch["positions"].value_lengths())
-            all_positions = batch["positions"].flatten().to_numpy()
-            for at in range(0, len(all_rows), _SUFFIXES_AT_ONCE):
+            rows = np.repeat(np.arange(len(batch)), batch["positions"].value_lengths())
+            positions = batch["positions"].flatten().to_numpy()
+            for at in range(0, len(rows), _SUFFIXES_AT_ONCE):
                 some = slice(at, at + _SUFFIXES_AT_ONCE)
-                rows, positions = all_rows[some], all_positions[some]
-                first, end = units.offsets[rows], units.offsets[rows + 1]
-                anchor = np.minimum(first + positions, end)
-                back = np.minimum(anchor - first, grain.slack)
-                ahead = np.minimum(end - anchor, grain.window)
-                sides = units.runs(anchor - back, anchor), units.runs(anchor, anchor + ahead)
-                known = surplus.among(zip(*sides))
-                texts = (pa.array(side, pa.binary(), mask=known) for side in sides)
-                yield [batch["identity"].take(rows), positions, back, ahead, *texts]
-
-    wanted = places.groupBy("document_key").agg(F.collect_set("position").alias("positions"))
+                for owners, *rest in _fetched(units, rows[some], positions[some], grain, surplus):
+                    yield [batch["identity"].take(owners), *rest]
+
+    positions = F.sort_array(F.collect_set("position")).alias("positions")
+    wanted = places.groupBy("document_key").agg(positions)
     texts = spread_if_small(documents.select(document_key(), identity(), text_bytes()))
     fetched = map_batches(texts.join(wanted, "document_key"), fetch, _SUFFIXES)
-    long_enough = F.col("back") + F.col("ahead") >= grain.window
     is_open = F.isnotnull("suffix")
-    suffixes, n_open = materialize_counting(fetched.where(long_enough), "suffixes", is_open)
+    suffixes, n_open = materialize_counting(fetched, "suffixes", is_open)
     fair_share = max(n_open // shuffle_tasks(documents.sparkSession), _SMALLEST_GROUP_LIMIT)
     limit = min(fair_share, group_suffixes)
     return suffixes.where(is_open), _spans(suffixes.where(~is_open)), limit
 
 
+def _fetched(
+    units: Bytes | Words, rows: np.ndarray, positions: np.ndarray, grain: Grain, surplus: Surplus
+) -> Iterator[list]:
+    """The suffixes to compare, and then one row without text for each stretch of surplus ones."""
+    back = np.minimum(positions, grain.slack)
+    ahead = np.minimum(np.diff(units.offsets)[rows] - positions, grain.window)
+    extents = np.stack([rows, positions, back, ahead])[:, back + ahead >= grain.window]
+    rows, positions, back, ahead = extents
+    anchor = units.offsets[rows] + positions
+    sides = units.runs(anchor - back, anchor), units.runs(anchor, anchor + ahead)
+    known = surplus.among(zip(*sides))
+    yield [*extents[:, ~known], *(pa.array(side, pa.binary()).filter(~known) for side in sides)]
+    if known.any():
+        place = (rows << 32 | positions)[known]
+        starts, ends = _merged(place - back[known], place + ahead[known])
+        no_text = pa.nulls(len(starts), pa.binary())
+        yield [starts >> 32, starts & _LOW_HALF, 0 * starts, ends - starts, no_text, no_text]
+
+
 def _spans(suffixes: DataFrame) -> DataFrame:
     return suffixes.selectExpr("identity", "position - back AS start", "position + ahead AS end")
 
 
-def mark_crowded(suffixes: DataFrame, limit: int) -> DataFrame | None:
-    """Add ``crowded``: has the suffix's ``group`` more than ``limit``? None if no group has."""
-    sizes = suffixes.groupBy("group").count().where(F.col("count") > limit)
-    crowded, count = materialize_counting(sizes, "crowded", F.lit(True))
-    if not count:
-        return None
-    marked = skew_join(suffixes, crowded, ["group"], "left")
-    return marked.withColumn("crowded", F.isnotnull("count")).drop("count")
+def crowded_prefixes(suffixes: DataFrame, prefixes: Sequence[Column], limit: int) -> Crowded:
+    """Count the suffixes under each of their hashed ``prefixes``, of which the head is the last."""
+    every = suffixes.select(F.posexplode(F.array(*prefixes)).alias("level", "group"))
+    sizes = every.groupBy("level", "group").count().where(F.col("count") > limit).drop("count")
+    stored, seen = materialize_observing(sizes, "crowded", deepest=F.max("level"))
+    deepest, last = seen.get("deepest"), len(prefixes) - 1
+    heads = stored.where(F.col("level") == last)
+    return Crowded(None if deepest is None else stored, heads if deepest == last else None)
+
+
+def set_aside_crowded(
+    suffixes: DataFrame, head: Column, crowded: Crowded, grain: Grain
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The suffixes whose head's group fits a task, and the repeated spans of any others."""
+    if crowded.heads is None:
+        return suffixes, []
+    keyed = suffixes.withColumn("group", head)
+    too_many = materialize(skew_join(keyed, crowded.heads, ["group"], "left_semi"), "too-many")
+    others = skew_join(keyed, crowded.heads, ["group"], "left_anti")
+    return others, [_spans_by_counting(too_many, grain)]
 
 
 class SortedRuns:
@@ -224,7 +260,7 @@ def spans_by_group(suffixes: DataFrame, grain: Grain, extend: Extender) -> DataF
     return map_batches(dealt.sortWithinPartitions("group"), compare, {"identity": IDENTITY} | _SPAN)
 
 
-def spans_by_counting(suffixes: DataFrame, grain: Grain) -> DataFrame:
+def _spans_by_counting(suffixes: DataFrame, grain: Grain) -> DataFrame:
     """The repeated spans of suffixes that share their head with too many others for one task.
 
     Their prefix is lengthened to each whole window that they anchor, so that the size of a group
@@ -254,7 +290,8 @@ def spans_by_counting(suffixes: DataFrame, grain: Grain) -> DataFrame:
     single = single.where("copies = 1").withColumn("identity", F.struct("doc_id", "text_hash"))
     unique = single.groupBy(*place).agg(F.collect_list("shift").alias("unique"))
     repeated = F.array_except("shifts", F.coalesce("unique", F.array()))
-    judged = anchored.select(*place, "shifts").join(unique, place, "left")
+    # Spark doesn't reckon with the windows' number, and would take their summary for a small table.
+    judged = anchored.select(*place, "shifts").join(unique.hint("merge"), place, "left")
     reach = {"back": F.array_max(repeated), "ahead": grain.window - F.array_min(repeated)}
     return _spans(judged.withColumns(reach).where(F.isnotnull("back")))
 
@@ -265,7 +302,8 @@ def cut_spans(documents: DataFrame, spans: DataFrame, grain: Grain) -> DataFrame
 
     def cut(text: bytes, bounds: np.ndarray) -> tuple:
         symbols = text.split() if by_words else text
-        merged = _merged(bounds.reshape(-1, 2)) if len(bounds) else []
+        starts, ends = _merged(*np.divmod(np.sort(bounds), 2**32)) if len(bounds) else (bounds,) * 2
+        merged = list(zip(starts.tolist(), ends.tolist()))
         edges = [0, *(edge for span in merged for edge in span), len(symbols)]
         runs = [symbols[start:end] for start, end in zip(edges[::2], edges[1::2]) if start < end]
         kept = b" ".join(map(b" ".join, runs)) if by_words else b"".join(runs)
@@ -276,7 +314,7 @@ def cut_spans(documents: DataFrame, spans: DataFrame, grain: Grain) -> DataFrame
             results = map(cut, batch["text"].to_pylist(), batch["bounds"].to_numpy(False))
             yield [batch["doc_id"], *map(list, zip(*results))]
 
-    bounds = F.flatten(F.sort_array(F.collect_set(F.array("start", "end"))))
+    bounds = F.collect_list(F.shiftleft("start", 32) + F.col("end"))
     texts = spread_if_small(documents.select(identity(), text_bytes()))
     joined = texts.join(spans.groupBy("identity").agg(bounds.alias("bounds")), "identity", "left")
     rows = joined.select("identity.doc_id", "text", F.coalesce("bounds", F.array()).alias("bounds"))
@@ -285,8 +323,8 @@ def cut_spans(documents: DataFrame, spans: DataFrame, grain: Grain) -> DataFrame
     return map_batches(rows, cut_all, schema)
 
 
-def _merged(spans: np.ndarray) -> list[tuple[int, int]]:
-    """Sorted spans, with those that overlap or touch made one."""
-    starts, ends = spans[:, 0], np.maximum.accumulate(spans[:, 1])
+def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans in the order of their starts, with those that overlap or touch made one."""
+    ends = np.maximum.accumulate(ends)
     gaps = starts[1:] > ends[:-1]
-    return list(zip(starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist()))
+    return starts[np.append(True, gaps)], ends[np.append(gaps, True)]

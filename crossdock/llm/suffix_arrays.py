@@ -206,12 +206,12 @@ def remove_matches(
     grain = _grain(window)
 
     def repeated_spans() -> DataFrame:
-        suffixes, spans, limit = repeats.suffixes_at(documents, matches, grain, group_suffixes)
-        suffixes = suffixes.withColumn("group", F.xxhash64(F.substring("suffix", 1, grain.head)))
-        if (marked := repeats.mark_crowded(suffixes, limit)) is not None:
-            spans = spans.union(repeats.spans_by_counting(marked.where("crowded"), grain))
-            suffixes = marked.where("NOT crowded")
-        return spans.union(repeats.spans_by_group(suffixes, grain, extend_matches))
+        suffixes, known, limit = repeats.suffixes_at(documents, matches, grain, group_suffixes)
+        head = F.xxhash64(F.substring("suffix", 1, grain.head))
+        crowded = repeats.crowded_prefixes(suffixes, [head], limit)
+        suffixes, counted = repeats.set_aside_crowded(suffixes, head, crowded, grain)
+        found = repeats.spans_by_group(suffixes.withColumn("group", head), grain, extend_matches)
+        return reduce(DataFrame.union, [found, known, *counted])
 
     spans = computed(documents.sparkSession, "byte-spans", repeated_spans)
     return repeats.cut_spans(documents, spans, grain).withColumnRenamed("n_symbols", "n_bytes")

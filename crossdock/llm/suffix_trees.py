@@ -14,16 +14,18 @@ their head can't lie below a deep node, and are pruned before any text is moved.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossdock.llm import repeats
 from crossdock.llm.batches import Words, gram_hashes, hashes_of, owner_of, text_slices
 from crossdock.llm.frames import Batches, computed, map_batches, require
 from crossdock.llm.repeats import Grain, SortedRuns, Surplus, anchors
+from crossdock.operators.joins import skew_join
 
 
 def remove_repeated_words(
@@ -44,11 +46,10 @@ def remove_repeated_words(
 
     def repeated_spans() -> DataFrame:
         places = _unpruned_places(documents, grain)
-        leaves, spans, limit = repeats.suffixes_at(documents, places, grain, group_suffixes)
-        subtrees, too_large = split_by_prefix(leaves, grain, limit)
-        if too_large is not None:
-            spans = spans.union(repeats.spans_by_counting(too_large, grain))
-        return spans.union(repeats.spans_by_group(subtrees, grain, maximal_repeats))
+        leaves, known, limit = repeats.suffixes_at(documents, places, grain, group_suffixes)
+        subtrees, counted = split_by_prefix(leaves, grain, limit)
+        found = repeats.spans_by_group(subtrees, grain, maximal_repeats)
+        return reduce(DataFrame.union, [found, known, *counted])
 
     spans = computed(documents.sparkSession, "word-spans", repeated_spans)
     return repeats.cut_spans(documents, spans, grain).selectExpr(
@@ -81,25 +82,23 @@ def _unpruned_places(documents: DataFrame, grain: Grain) -> DataFrame:
 
 def split_by_prefix(
     leaves: DataFrame, grain: Grain, limit: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """Give each leaf the ``group`` of a prefix that at most ``limit`` leaves share.
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Give each leaf the ``group`` of its shortest prefix that at most ``limit`` leaves share.
 
-    Prefixes double in length up to the head. Returns the leaves that got such a group, and any
-    that didn't.
+    Prefixes double in length up to the head, and all are counted in one pass. Returns the leaves
+    that got such a group, and the repeated spans of any that didn't.
     """
-
-    def prefix(words: int) -> Column:
-        return F.xxhash64(F.substring_index(F.col("suffix").cast("string"), " ", words))
-
-    words, crowded = 1, F.col("crowded")
-    leaves = leaves.withColumn("group", prefix(words))
-    while (marked := repeats.mark_crowded(leaves, limit)) is not None:
-        if words == grain.head:
-            return marked.where(~crowded), marked.where(crowded)
-        words = min(2 * words, grain.head)
-        group = F.when(crowded, prefix(words)).otherwise(F.col("group"))
-        leaves = marked.withColumn("group", group).drop("crowded")
-    return leaves, None
+    lengths = [*(1 << power for power in range((grain.head - 1).bit_length())), grain.head]
+    suffix = F.col("suffix").cast("string")
+    prefixes = [F.xxhash64(F.substring_index(suffix, " ", words)) for words in lengths]
+    crowded = repeats.crowded_prefixes(leaves, prefixes, limit)
+    leaves, counted = repeats.set_aside_crowded(leaves, prefixes[-1], crowded, grain)
+    leaves = leaves.withColumn("group", prefixes[0])
+    for longer in prefixes[1:] if crowded.prefixes else ():
+        marked = skew_join(leaves, crowded.prefixes, ["group"], "left")
+        group = F.when(F.isnull("level"), F.col("group")).otherwise(longer)
+        leaves = marked.withColumn("group", group).drop("level")
+    return leaves, counted
 
 
 def deep_nodes(tree: SortedRuns, least_depth: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -138,8 +138,8 @@ def test_the_anchors_of_texts_are_those_of_their_windows_alone(texts, head, slac
 def test_only_prefixes_of_large_groups_are_lengthened(spark):
     suffixes = [f"of the {n} end" for n in range(9)] + ["of a b c", "of a d e", "to b", "to c"]
     leaves = small_table(spark, [(text.encode(),) for text in suffixes], "suffix binary")
-    groups, too_large = split_by_prefix(leaves, Grain(Words, 10, 4), limit=3)
-    assert too_large is None
+    groups, counted = split_by_prefix(leaves, Grain(Words, 10, 4), limit=3)
+    assert counted == []
     assert sorted(Counter(row.group for row in groups.collect()).values()) == [1] * 9 + [2, 2]
 
 
