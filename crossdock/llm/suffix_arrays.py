@@ -37,6 +37,14 @@ _ARRAY = """head binary, salt bigint, document_key bigint, position bigint,
     stands_in boolean, repeated boolean"""
 _MATCHES = "head_hash bigint, document_key bigint, position bigint"
 
+# Nearly all heads differ, so a dictionary never pays, and a level is soon written again.
+_STORAGE = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
+
 # Lets Spark rely on the order within buckets, instead of sorting them again.
 _READ_IN_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
@@ -130,7 +138,7 @@ class SuffixArrayFamily:
         name = f"suffixes_{uuid.uuid4().hex}"
         self._written.add(name)
         writer = array.write.bucketBy(self.buckets, *_KEY).sortBy(*_KEY).format("parquet")
-        writer.saveAsTable(name, path=f"{self._root}/levels/{name}", compression="zstd")
+        writer.saveAsTable(name, path=f"{self._root}/levels/{name}", **_STORAGE)
         self.spark.sql(f"DROP TABLE {name}")
         return name
 
