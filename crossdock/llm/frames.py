@@ -22,6 +22,9 @@ IDENTITY = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
 # Once a step's table is written, nothing reads the step's shuffle files again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Spark's own limit lets a batch of texts take tens of megabytes, in Python and beside the heap.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 
 def require(condition: bool, message: str) -> None:
     if not condition:
@@ -35,8 +38,9 @@ def text_bytes(column: str = "text") -> Column:
 
 def identity() -> Column:
     """A join key for documents. Nulls match in it, and it tells apart texts that share an id."""
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("identity")
+    # With the type that it has when read back, a join's shuffle also serves the steps after it.
+    both = F.struct("doc_id", F.xxhash64("text"))
+    return both.cast("struct<doc_id: bigint, text_hash: bigint>").alias("identity")
 
 
 def wrapped(documents: DataFrame) -> DataFrame:
@@ -44,6 +48,12 @@ def wrapped(documents: DataFrame) -> DataFrame:
     return documents.select(identity(), F.struct("*").alias("row"))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the batches that are sent to Python small, unless the session has a limit of its own."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+
+
 def map_batches(
     rows: DataFrame,
     function: Callable[[Batches], Iterator[list]],
@@ -51,6 +61,7 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields each batch as a list of columns."""
     fields = pa.schema(schema)
+    limit_batches(rows.sparkSession)
 
     def as_batches(batches: Batches) -> Batches:
         return (pa.record_batch(columns, schema=fields) for columns in function(batches))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossdock.llm.batches import text_portions
-from crossdock.llm.frames import identity, require, text_bytes
+from crossdock.llm.frames import identity, limit_batches, require, text_bytes
 from crossdock.llm.toxicity_model import ModelOptions, ToxicityModel, fit
 from crossdock.operators.partitions import spread_if_small
 from crossdock.sources.literals import small_table
@@ -77,10 +77,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     A text that is null or has no words scores 0. Null ids are passed on, repeated rows each get
     their score, and further columns are ignored.
     """
+    limit_batches(documents.sparkSession)
     texts = spread_if_small(documents.select("doc_id", "text"))
     return texts.select("doc_id", toxicity_of(model).alias("score"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, below: float = THRESHOLD) -> DataFrame:
     """The rows, with all their columns, whose :func:`score_toxicity` is ``below`` the limit."""
+    limit_batches(documents.sparkSession)
     return spread_if_small(documents).where(toxicity_of(model) < below)
