@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,22 +17,50 @@ from crossdock.operators.partitions import spread_if_small
 # Rule lists are kept by hand. A longer one is refused, because the list is broadcast.
 MAX_RULES = 100_000
 
-# Flags, look-around, quoting, numbered escapes and nested classes can change what plain
-# characters mean, so nothing is assumed of an expression that has them.
-_OPAQUE = re.compile(r"\(\?[^:]|\\[^dDsSwWbB.()]|\[[^\]]*\[|\[\^?\]")
+# Flags, look-around, quoting, numbered escapes, nested classes and counts that follow nothing can
+# change what plain characters mean, so nothing is assumed of an expression that has them.
+_OPAQUE = re.compile(r"\(\?[^:]|\\[^dDsSwWbB.()]|\[[^\]]*\[|\[\^?\]|(?:^|[|(:])\{")
+_LISTED_CLASS = re.compile(r"\[(\w+)\]")
 _ESCAPE_OR_CLASS = re.compile(r"\\.|\[[^\]]*\]")
-_INNERMOST_GROUP = re.compile(r"\([^()]*\)")
+_MAY_BE_LEFT_OUT = re.compile(r"\+*[?*{]")
 _NOT_LITERAL = re.compile(r"(?s).(?:[?*+]|\{[^}]*\})+|[.^$]")
 
 
-def required_texts(expression: str) -> list[str]:
-    """Literal texts that every match of a valid expression contains. It may find none."""
-    if _OPAQUE.search(expression) or expression.startswith("{"):
-        return []
-    outline, groups = _ESCAPE_OR_CLASS.sub(".", expression), 1
-    while groups:
-        outline, groups = _INNERMOST_GROUP.subn(".", outline)
-    return [] if "|" in outline else [text for text in _NOT_LITERAL.split(outline) if text]
+def required_choices(expression: str) -> list[list[str]]:
+    """Lists of literal texts: every match of a valid expression contains all of some one list.
+
+    A list is empty where nothing is known about one way to match.
+    """
+    if _OPAQUE.search(expression):
+        return [[]]
+    spelt_out = _LISTED_CLASS.sub(lambda listed: f"({'|'.join(listed[1])})", expression)
+    return _choices(_ESCAPE_OR_CLASS.sub(".", spelt_out))
+
+
+def _choices(outline: str) -> list[list[str]]:
+    found = []
+    for flat, groups in _alternatives(outline):
+        texts = [text for text in _NOT_LITERAL.split(flat) if text]
+        found += [texts] if texts else next(filter(all, map(_choices, groups)), [[]])
+    return found
+
+
+def _alternatives(outline: str) -> Iterator[tuple[str, list[str]]]:
+    """Each outermost alternative with dots for its groups, and the groups that it can't omit."""
+    flat, groups, opened = "", [], []
+    for at, character in enumerate(f"{outline}|"):
+        if character == "(":
+            opened.append(at)
+        elif character == ")":
+            inside = outline[opened.pop() + 1 : at].removeprefix("?:")
+            if not opened:
+                flat += "."
+                groups += [] if _MAY_BE_LEFT_OUT.match(outline, at + 1) else [inside]
+        elif character == "|" and not opened:
+            yield flat, groups
+            flat, groups = "", []
+        elif not opened:
+            flat += character
 
 
 def _grams(texts: list[str]) -> list[str]:
@@ -40,14 +70,16 @@ def _grams(texts: list[str]) -> list[str]:
 
 
 def _anchored(rules: DataFrame, pattern: str) -> DataFrame:
-    """The usable rules, each with its rarest required gram and its longest required text."""
+    """The usable rules, once per choice, with its rarest gram and its longest text."""
     compiles = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col(pattern))
     usable = rules.where((stripped(pattern) != "") & compiles.isNotNull())
     listed = usable.limit(MAX_RULES + 1).toArrow()
     if listed.num_rows > MAX_RULES:
         raise InvalidInput(f"more than {MAX_RULES} rules")
 
-    required = [required_texts(expression) for expression in listed[pattern].to_pylist()]
+    choices = [required_choices(expression) for expression in listed[pattern].to_pylist()]
+    listed = listed.take(pa.array([at for at, own in enumerate(choices) for _ in own], pa.int64()))
+    required = [texts for own in choices for texts in own]
     usage = Counter(gram for texts in required for gram in _grams(texts))
     anchors = [min(_grams(texts), key=usage.get, default="") for texts in required]
     longest = [max(texts, key=len, default="") for texts in required]
@@ -66,7 +98,8 @@ def longest_match(
     wins; ties go to the lowest ``rank``. Null, blank and invalid expressions are skipped.
 
     A rule is only tried on texts that hold one or two characters it requires, which makes this an
-    equi-join. Rules that require none are filed under the empty anchor, which every text has.
+    equi-join. A rule with alternatives is filed under each of them. One that requires nothing, such
+    as ``.+``, is filed under the empty anchor, which every text has.
     """
     candidates = (
         spread_if_small(texts.select(text).distinct())
