@@ -3,15 +3,17 @@
 Two fingerprints differ in at least as many bits as their population counts do, and that holds for
 each part of them too. So fingerprints are filed into tiles by the counts of their two halves, and
 tiles meet only if those counts differ by no more than the radius in all. Within a meeting the same
-test is made on the four quarters. That skips over nine tenths of all pairs and loses no link; the
-rest, which still grows with the square of the different fingerprints, is compared in numpy.
+test is made on the four quarters, and in full tiles on the eight bytes. So the more fingerprints
+there are, the larger the share of pairs that is skipped, and no link is lost. The rest, which still
+grows with the square of the different fingerprints, is compared in numpy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import repeat
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,9 @@ TILE_ROWS = 1 << 16
 # So many pairs are compared at once, and so many links wait to be merged.
 _PAIRS_AT_ONCE = 1 << 18
 
+# The ever shorter parts by whose counts a tile is cut, each with the fewest rows that repay it.
+_CUTS = ((np.uint16, 32), (np.uint8, 512))
+
 _BITS_OF_BYTE = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.float64)
 
 
@@ -168,26 +173,49 @@ def fingerprint_links(distinct: DataFrame, radius: int, tile_rows: int = TILE_RO
     return dealt.applyInArrow(meet, "a bigint, b bigint")
 
 
-def _by_quarters(prints: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Small tiles of fingerprints whose quarters have the same population counts, with those."""
-    counts = np.bitwise_count(prints.view(np.uint16)).view(np.uint32)
-    order = np.argsort(counts)
-    kinds, starts = np.unique(counts[order], return_index=True)
-    return kinds.view(np.int8).reshape(-1, 4), np.split(prints[order], starts[1:])
-
-
-def _near_pairs(host: np.ndarray, guests: np.ndarray, radius: int) -> Iterator[np.ndarray]:
-    guest_counts, guest_tiles = _by_quarters(guests)
-    for counts, tile in zip(*_by_quarters(host)):
-        near = np.flatnonzero(np.abs(guest_counts - counts).sum(axis=1) <= radius)
-        if not len(near):
-            continue
-        others = np.concatenate([guest_tiles[index] for index in near])
-        step = max(_PAIRS_AT_ONCE // len(others), 1)
-        for start in range(0, len(tile), step):
-            differing = tile[start : start + step, None] ^ others
-            distances = np.bitwise_count(differing.view(np.uint64))
-            rows, columns = np.divmod(np.flatnonzero(distances <= radius), len(others))
+class _Tiles(NamedTuple):
+    """Fingerprints sorted into tiles, in each of which all parts have equal population counts.
+
+    A tile's tally has as many low bits set in each part as that part's count. So two tallies differ
+    in as many bits as their counts do in all, and tiles are compared just as fingerprints are.
+    """
+
+    prints: np.ndarray
+    tallies: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+
+def _tiled(prints: np.ndarray, part: type) -> _Tiles:
+    counts = np.bitwise_count(prints.view(part))
+    tallies = ((np.uint32(1) << counts) - 1).astype(part).view(np.int64)
+    order = np.argsort(tallies)
+    return _Tiles(prints[order], *np.unique(tallies[order], return_index=True, return_counts=True))
+
+
+def _within(differing: np.ndarray, radius: int) -> np.ndarray:
+    return np.flatnonzero(np.bitwise_count(differing.view(np.uint64)) <= radius)
+
+
+def _near_pairs(
+    host: np.ndarray, guests: np.ndarray, radius: int, cuts: Sequence[tuple[type, int]] = _CUTS
+) -> Iterator[np.ndarray]:
+    """Every pair of a host and a guest within the radius. The ``cuts`` only change the work."""
+    if not cuts or len(host) < cuts[0][1]:
+        yield from _compared(host, guests, radius)
+        return
+    own, other = (_tiled(side, cuts[0][0]) for side in (host, guests))
+    for tally, tile in zip(own.tallies, np.split(own.prints, own.starts[1:])):
+        if len(near := _within(other.tallies ^ tally, radius)):
+            reachable = other.prints.take(ranges(other.starts[near], other.sizes[near]))
+            yield from _near_pairs(tile, reachable, radius, cuts[1:])
+
+
+def _compared(tile: np.ndarray, others: np.ndarray, radius: int) -> Iterator[np.ndarray]:
+    step = ceil(_PAIRS_AT_ONCE / max(len(others), 1))
+    for start in range(0, len(tile), step):
+        if len(near := _within(tile[start : start + step, None] ^ others, radius)):
+            rows, columns = np.divmod(near, len(others))
             yield np.stack([tile[start + rows], others[columns]])
 
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crossdock.llm import queries
+from crossdock.llm import queries, simhash
 from crossdock.llm.simhash import (
     drop_near_duplicates,
     fingerprint_links,
@@ -49,6 +49,35 @@ def test_tiles_lose_no_link_and_invent_none(spark, radius, tile_rows):
     assert linked_groups(prints, links) == plain.components({v: v for v in prints}, radius)
 
 
+@pytest.mark.parametrize("radius", [0, 1, 4, 9, 64])
+@pytest.mark.parametrize("parts", [(), (np.uint16,), (np.uint16, np.uint8)])
+def test_cutting_tiles_by_shorter_parts_finds_each_near_pair_once(radius, parts):
+    chance, prints = random.Random(radius), set()
+    for value in (0, 2**64 - 1, 0xFFFF << 48, *(chance.getrandbits(64) for _ in range(8))):
+        for _ in range(20):
+            prints.add(value)
+            value ^= 1 << chance.randrange(64)
+    signed = np.array([*prints], np.uint64).view(np.int64)
+    pairs = simhash._near_pairs(signed, signed, radius, [(part, 1) for part in parts])
+    found = np.hstack([*pairs]).view(np.uint64).T.tolist()
+    expected = [[a, b] for a in prints for b in prints if (a ^ b).bit_count() <= radius]
+    assert sorted(found) == sorted(expected)
+
+
+def test_a_full_tile_compares_few_of_its_pairs(monkeypatch):
+    prints = np.random.default_rng(1).integers(0, 2**64, 3_000_000, np.uint64)
+    halves = np.bitwise_count(prints.view(np.uint32)).reshape(-1, 2)
+    tile, compared = prints[(halves == 16).all(axis=1)].view(np.int64), []
+
+    def count_pairs(own, others, radius):
+        compared.append(len(own) * len(others))
+        return ()
+
+    monkeypatch.setattr(simhash, "_compared", count_pairs)
+    assert [*simhash._near_pairs(tile, tile, 4)] == []
+    assert sum(compared) < len(tile) ** 2 / 5
+
+
 def test_a_dense_group_gives_far_fewer_links_than_pairs(spark):
     prints = {1 << a | 1 << b for a in range(60) for b in range(60)}
     distinct = small_table(spark, [(value,) for value in prints], "fingerprint bigint")
