@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -93,11 +93,17 @@ def typed_rows(
     Adds three columns to ``lines``: ``row``, a struct of the typed values; ``rejected``; and
     ``bad_cells``, which is null unless a cell had content but no value (see :func:`bad_cells`).
     """
+    return row_typing(spec, texts, policy)(lines)
+
+
+def row_typing(
+    spec: TableSpec, texts: Sequence[Column], policy: Policy = STRICT
+) -> Callable[[DataFrame], DataFrame]:
+    """:func:`typed_rows` as a step whose many expressions are built once, for any lines."""
     typed = [(i, column) for i, column in enumerate(spec.columns) if column.kind != "text"]
     raw = {i: F.col(f"_text_{i}") for i, _ in typed}
-    parsing = lines.withColumns({f"_text_{i}": texts[i] for i, _ in typed}).withColumns(
-        {f"_value_{i}": policy.parse(raw[i], column) for i, column in typed}
-    )
+    reading = {f"_text_{i}": texts[i] for i, _ in typed}
+    parsing = {f"_value_{i}": policy.parse(raw[i], column) for i, column in typed}
 
     values = list(texts)
     flaws, notes, rejections = [], [], []
@@ -114,13 +120,17 @@ def typed_rows(
 
     never = F.lit(False)
     noted = F.when(reduce(or_, flaws), F.array(*notes)) if flaws else F.lit(None)
-    return parsing.select(
-        *lines.columns,
+    added = (
         F.struct(*(value.alias(name) for value, name in zip(values, spec.names))).alias("row"),
         F.coalesce(reduce(or_, rejections, never), never).alias("rejected"),
         noted.cast(BAD_CELLS_TYPE).alias("bad_cells"),
     )
 
+    def step(lines: DataFrame) -> DataFrame:
+        return lines.withColumns(reading).withColumns(parsing).select(*lines.columns, *added)
+
+    return step
+
 
 def bad_cells(rows: DataFrame, *keep: Column | str, cells: str = "bad_cells") -> DataFrame:
     """One row per bad cell, with ``column_name`` and ``cell_text`` after the ``keep`` columns."""

@@ -13,7 +13,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -172,11 +172,15 @@ class HostLoader:
         layout = F.get(F.lit(digests).cast("array<string>"), "recipe")
         deliveries = deliveries.withColumn("load_layout", layout)
 
+        @cache
+        def prepared(number: int) -> Callable[[DataFrame], DataFrame]:
+            return recipes[number].prepared(self.load_time, self.options.exact_decimals)
+
         def typed(run_no: int, number: int, chosen: Column) -> DataFrame:
             own = lines.where(f"run_no = {run_no} AND recipe = {number}").where(chosen)
             if is_filed:
                 own = own.coalesce(max(math.ceil(sizes[run_no][number] / LINES_PER_TASK), 1))
-            return recipes[number].apply(own, self.load_time, self.options.exact_decimals)
+            return prepared(number)(own)
 
         def store_layout(run_no: int, digest: str) -> list[Failure]:
             of_run = F.col("run_no") == run_no

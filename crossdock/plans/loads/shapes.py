@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
 from itertools import accumulate
@@ -20,7 +21,7 @@ from crossdock.operators.typed_rows import (
     Policy,
     audit_defaults,
     ragged_texts,
-    typed_rows,
+    row_typing,
 )
 from crossdock.sources import manifest
 from crossdock.sources.manifest import after_type_code
@@ -130,14 +131,21 @@ class Recipe:
 
         Lines of a file that can't be loaded at all are rejected, with the reason in ``refusal``.
         """
-        lines = lines.withColumn("line_text", decoded("line_bytes"))
+        return self.prepared(load_time, exact_decimals)(lines)
+
+    def prepared(self, load_time: str, exact_decimals: bool) -> Callable[[DataFrame], DataFrame]:
+        """:meth:`apply` as a step that is built once and then serves every run of a load."""
         policy = STRICT
         if self.shape in (Shape.TARIFFS, Shape.SHIPPER_MASTER):
             policy = Policy(implied="exact" if exact_decimals else "cut")
-        typed = typed_rows(self._with_cells(lines), self.spec, self._texts(load_time), policy)
-        refusal = self._refusal()
-        rejected = F.col("rejected") | refusal.isNotNull()
-        return typed.withColumns({"refusal": refusal, "rejected": rejected})
+        with_row, refusal = row_typing(self.spec, self._texts(load_time), policy), self._refusal()
+        outcome = {"refusal": refusal, "rejected": F.col("rejected") | refusal.isNotNull()}
+
+        def step(lines: DataFrame) -> DataFrame:
+            lines = lines.withColumn("line_text", decoded("line_bytes"))
+            return with_row(self._with_cells(lines)).withColumns(outcome)
+
+        return step
 
     def _refusal(self) -> Column:
         if missing := self.missing_sibling_columns():
