@@ -26,6 +26,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of each column expression doubles the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Runs, batches and passes repeat their plans, and Spark keeps only 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A job has the application to itself, so its sessions can share one class loader and its code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
