@@ -2,9 +2,10 @@
 
 By the q-gram lemma, a text within ``k`` edits of a passage of ``n`` characters shares at least
 ``n + 1 - q * (k + 1)`` of its q-grams, all on ``k + 1`` neighbouring diagonals. So shared q-grams
-are counted in overlapping bands of diagonals, and only bands that reach this bound are aligned
-(Rasmussen et al., "Efficient q-Gram Filters for Finding All Epsilon-Matches over a Given Length",
-2006). The filter loses no match, and the alignment admits no false one.
+are counted in overlapping bands of diagonals, in a window that slides over every offset of an item,
+and only windows that reach this bound are aligned (Rasmussen et al., "Efficient q-Gram Filters for
+Finding All Epsilon-Matches over a Given Length", 2006). The filter loses no match, and the
+alignment admits no false one.
 """
 
 from __future__ import annotations
@@ -32,15 +33,18 @@ from crossdock.llm.frames import (
     wrapped,
 )
 from crossdock.operators.partitions import spread_if_small
-from crossdock.storage import materialize, materialize_counting
+from crossdock.storage import materialize, materialize_observing
 
 _SLICE_BYTES = 1 << 18
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 1 << 12
 
+# A long item travels in overlapping pieces. Each answers for the passages at so many offsets.
+_PIECE_OFFSETS = 1 << 10
+
 _SPACE, _NO_CHARACTER = ord(" "), 0
 
-_PASSAGES = {"item_id": pa.int64(), "passage_no": pa.int32(), "passage": pa.string()}
+_PIECES = {"item_id": pa.int64(), "offset": pa.int32(), "piece": pa.string()}
 _LEAKS = {"identity": IDENTITY, "item_id": pa.int64(), "passage_no": pa.int32()}
 _LEAKS |= {"start": pa.int64(), "end": pa.int64(), "edits": pa.int64()}
 
@@ -49,12 +53,17 @@ _LEAKS |= {"start": pa.int64(), "end": pa.int64(), "edits": pa.int64()}
 class LeakRules:
     """What counts as a leak: a passage of a benchmark item, within an edit budget.
 
-    Texts are compared in lower case, with one space for whatever lies between words. An item is cut
-    into passages of ``passage_chars`` that overlap by half. A shorter item is one passage, and one
-    below ``least_chars`` is none, since it would match by chance. The budget is ``edit_share`` of a
-    passage's length, but no more than is sure to leave one gram of ``gram_chars`` intact.
+    Texts are compared in lower case, with one space for whatever lies between words. Every stretch
+    of ``passage_chars`` in an item is a passage, wherever it starts. A shorter item is one passage,
+    and one below ``least_chars`` is none, since it would match by chance. The budget is
+    ``edit_share`` of a passage's length, but no more than is sure to leave one gram of
+    ``gram_chars`` intact.
+
+    Any ``quote_words`` words in a row that are shorter than ``passage_chars``, but not than
+    ``least_chars``, are a passage too, which must match without edits.
 
-    The documents are read once for each block of about ``block_passages``.
+    The documents are read once for each block of items, about as long as ``block_passages``
+    passages put end to end.
     """
 
     passage_chars: int = 100
@@ -62,6 +71,7 @@ class LeakRules:
     edit_share: float = 0.1
     gram_chars: int = 8
     block_passages: int = 20_000
+    quote_words: int = 13
 
     def edit_budget(self, length: np.ndarray | int) -> np.ndarray:
         wanted = np.floor(self.edit_share * length + 1e-9).astype(np.int64)
@@ -97,24 +107,48 @@ class _FoldedTexts:
         self.codes = codes.take(self.origins)
 
 
+def _passages(text: str, rules: LeakRules) -> np.ndarray:
+    """The rows start, length and edit budget of all passages of a folded text, by their start."""
+    size = min(len(text), rules.passage_chars)
+    stretches = np.broadcast_arrays(np.arange(len(text) - size + 1), size, rules.edit_budget(size))
+    words = np.flatnonzero(_code_points(f" {text} ") == _SPACE)
+    starts = words[: -rules.quote_words]
+    lengths = words[rules.quote_words :] - 1 - starts
+    quotes = np.stack([starts, lengths, np.zeros_like(starts)])
+    quotes = quotes[:, (lengths >= rules.least_chars) & (lengths < size)]
+    passages = np.hstack([np.stack(stretches), quotes])
+    return passages[:, np.argsort(passages[0], kind="stable")]
+
+
 class PassageIndex:
-    """One block of passages, with the places of their q-grams listed by hash."""
+    """One block of folded items or their pieces, with the places of their q-grams listed by hash.
 
-    def __init__(self, passages: list[str], rules: LeakRules) -> None:
-        self._gram = rules.gram_chars
-        self._lengths = np.array([len(passage) for passage in passages], np.int64)
-        self._longest = rules.passage_chars
-        self._budgets = rules.edit_budget(self._lengths)
-        self._bounds = self._lengths + 1 - self._gram * (self._budgets + 1)
+    Passage ``i`` starts at character ``offsets[i]`` of the piece ``pieces[i]``.
+    """
+
+    def __init__(self, pieces: list[str], rules: LeakRules) -> None:
+        self._gram, self._longest = rules.gram_chars, rules.passage_chars
         self.most_edits = int(rules.edit_budget(self._longest))
-        padded = _code_points("".join(passage.ljust(self._longest) for passage in passages))
-        self._passages = padded.reshape(-1, self._longest)
+        sizes = np.array([len(piece) for piece in pieces], np.int64)
+        self._piece_starts = offsets_of(sizes)[:-1]
+        self._place_bits = int(sizes.max(initial=0)).bit_length()
+        self._codes = _code_points("".join(pieces) + " " * self._longest)
+
+        passages = [_passages(piece, rules).astype(np.int32) for piece in pieces]
+        self.offsets, self._lengths, self._budgets = np.hstack([np.empty((3, 0), "i"), *passages])
+        self.pieces = np.repeat(np.arange(len(pieces)), [own.shape[1] for own in passages])
+        self._starts = self._piece_starts[self.pieces] + self.offsets
+        self._bounds = self._lengths + 1 - self._gram * (self._budgets + 1)
+        firsts = np.searchsorted(self._starts, self._piece_starts)
+        self._least_bounds = np.minimum.reduceat(self._bounds, firsts)
 
-        places = ranges(np.arange(len(passages)) * self._longest, self._lengths - self._gram + 1)
+        places = ranges(self._piece_starts, sizes - self._gram + 1)
         # Grams that merely share a slot only add to the counts, so they can't hide a match.
         self._slot_bits = min(len(places).bit_length() + 4, 24)
-        slots = self._slots(padded)[places]
-        self._owners, self._places = np.divmod(places[np.argsort(slots)], self._longest)
+        slots = self._slots(self._codes)[places]
+        places = places[np.argsort(slots)]
+        self._owners = owner_of(places, self._piece_starts)
+        self._places = places - self._piece_starts[self._owners]
         self._is_used = np.zeros(1 << self._slot_bits, bool)
         self._is_used[slots] = True
         self._slot_starts = np.zeros(len(self._is_used) + 1, np.int32)
@@ -135,37 +169,112 @@ class PassageIndex:
             # Portions overlap by the length of a match, so each match is counted whole in one.
             end = np.searchsorted(shared, shared[end - 1] + self._longest + self.most_edits)
             hits = ranges(firsts[start:end], counts[start:end])
-            diagonals = np.repeat(shared[start:end], counts[start:end]) - self._places.take(hits)
-            passages, lowest = self._full_bands(self._owners.take(hits), diagonals)
-            for at in range(0, len(passages), _BANDS_AT_ONCE):
-                some = slice(at, at + _BANDS_AT_ONCE)
-                yield self._aligned(codes, passages[some], lowest[some] - self.most_edits)
-
-    def _full_bands(self, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The passage and lowest diagonal of each band that meets the lemma's bound.
-
-        A band is two strips of ``k + 1`` diagonals, and every strip starts one.
+            places = np.repeat(shared[start:end], counts[start:end])
+            bands = self._full_bands(hits, places, len(codes))
+            for passages, lowest in self._full_windows(codes, *bands):
+                for at in range(0, len(passages), _BANDS_AT_ONCE):
+                    some = slice(at, at + _BANDS_AT_ONCE)
+                    yield from self._verified(codes, passages[some], lowest[some] - self.most_edits)
+
+    def _full_bands(
+        self, hits: np.ndarray, text_places: np.ndarray, text_size: int
+    ) -> tuple[np.ndarray, ...]:
+        """Piece, lowest diagonal and number of hits of each band that has enough for some passage.
+
+        A band is two strips of ``k + 1`` diagonals, and every strip starts one. The fourth array
+        has the places of the hits in their pieces, band after band.
         """
-        strip = self.most_edits + 1
-        keys = passages << 32 | (diagonals + self._longest) // strip
-        keys, counts = np.unique(keys, return_counts=True)
+        strip, span = self.most_edits + 1, 1 << self._place_bits
+        strips, places = (text_size + span) // strip + 2, self._places.take(hits)
+        keys = self._owners.take(hits) * strips + (text_places - places + span) // strip
+        placed = np.sort(keys << self._place_bits | places)
+        keys = placed >> self._place_bits
+        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        keys, counts = keys.take(firsts), np.diff(firsts, append=len(keys))
         counts[:-1] += counts[1:] * (np.diff(keys) == 1)
-        full = keys[counts >= self._bounds.take(keys >> 32)]
-        return full >> 32, (full & 0xFFFFFFFF) * strip - self._longest
-
-    def _aligned(self, codes: np.ndarray, passages: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+        full = np.flatnonzero(counts >= self._least_bounds.take(keys // strips))
+        pieces, numbers = np.divmod(keys[full], strips)
+        places = placed[ranges(firsts[full], counts[full])] % span
+        return pieces, numbers * strip - span, counts[full], places
+
+    def _full_windows(
+        self,
+        codes: np.ndarray,
+        pieces: np.ndarray,
+        lowest: np.ndarray,
+        counts: np.ndarray,
+        places: np.ndarray,
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The passages whose own hits in a band meet the bound, each with its lowest diagonal.
+
+        One common phrase is enough for that in every window around it. The lemma holds for grams
+        of any length, so those of half the length must meet their far higher bound too.
+        """
+        placed = np.sort(np.repeat(np.arange(len(pieces)), counts) << self._place_bits | places)
+        places, edges = placed % (1 << self._place_bits), offsets_of(counts)
+        earliest = np.maximum(places[edges[:-1]] + self._gram - self._longest, 0)
+        spread = places[edges[1:] - 1] - earliest
+        origins, short = self._piece_starts[pieces] + earliest, ceil(self._gram / 2)
+        firsts = np.searchsorted(self._starts, origins)
+        sizes = np.searchsorted(self._starts, origins + spread, "right") - firsts
+        extents = spread + self._longest + 3 * self.most_edits
+        text_origins = lowest + earliest - self.most_edits
+        for start, end in portions(extents, _HITS_AT_ONCE):
+            some = slice(start, end)
+            passages = ranges(firsts[some], sizes[some])
+            bands = np.repeat(np.arange(start, end), sizes[some])
+            offsets, lengths = self.offsets[passages], self._lengths[passages]
+            first = bands << self._place_bits | offsets
+            last = first + lengths - self._gram
+            inside = np.searchsorted(placed, last, "right") - np.searchsorted(placed, first)
+            full = inside >= self._bounds[passages]
+
+            wanted = self._codes.take(ranges(origins[some], extents[some]), mode="clip")
+            text = codes.take(ranges(text_origins[some], extents[some]), mode="clip")
+            before = offsets_of(self._shared_in_band(wanted, text, short))
+            first = offsets_of(extents[some])[bands - start] + offsets - earliest[bands]
+            inside = before[first + lengths - short + 1] - before[first]
+            full &= inside >= lengths + 1 - short * (self._budgets[passages] + 1)
+            yield passages[full], (lowest[bands] + offsets)[full]
+
+    def _shared_in_band(self, wanted: np.ndarray, text: np.ndarray, gram: int) -> np.ndarray:
+        """Whether each gram of ``wanted`` is in ``text``, at its own place or up to 3k further."""
+        wanted, text = gram_hashes(wanted, gram), gram_hashes(text, gram)
+        shared = wanted == text
+        for shift in range(1, 3 * self.most_edits + 1):
+            shared[:-shift] |= wanted[:-shift] == text[shift:]
+        return shared
+
+    def _verified(
+        self, codes: np.ndarray, passages: np.ndarray, lowest: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The matches within the bands. A passage that stands there as it is needs no alignment."""
+        width, lengths = 3 * self.most_edits + 1, self._lengths[passages]
+        rows = np.arange(self._longest)[:, None]
+        places = lowest + np.arange(self._longest + width)[:, None]
+        text = np.where(places < 0, _NO_CHARACTER, codes.take(places, mode="clip"))
+        wanted = self._codes.take(self._starts[passages] + rows)
+        same = np.ones((width, len(passages)), bool)
+        for row in range(lengths.max()):
+            same &= (text[row : row + width] == wanted[row]) | (row >= lengths)
+        start, exact = lowest + same.argmax(axis=0), same.any(axis=0)
+        yield np.stack([passages, start, start + lengths, np.zeros_like(start)])[:, exact]
+        if len(rest := np.flatnonzero(~exact & (self._budgets[passages] > 0))):
+            text, wanted = text.take(rest, axis=1), wanted.take(rest, axis=1)
+            yield self._aligned(text, wanted, passages[rest], lowest[rest])
+
+    def _aligned(
+        self, text: np.ndarray, wanted: np.ndarray, passages: np.ndarray, lowest: np.ndarray
+    ) -> np.ndarray:
         """Edit distances of whole passages to any part of the text, within bands of diagonals.
 
         A cell holds ``edits * width + first diagonal``, so the best path knows where it began.
         """
-        width = 3 * self.most_edits + 1
-        places = lowest + np.arange(self._longest + width)[:, None]
-        text = np.where(places < 0, _NO_CHARACTER, codes.take(places, mode="clip"))
-        lengths, wanted = self._lengths[passages], self._passages[passages].T
-        band = np.arange(width)[:, None]
+        width, lengths = len(text) - len(wanted), self._lengths[passages]
+        band, edit = np.arange(width, dtype=np.int32)[:, None], np.int32(width)
         cells = np.repeat(band, len(passages), axis=1)
         for row in range(lengths.max()):
-            moved = cells + width * (text[row : row + width] != wanted[row])
+            moved = cells + edit * (text[row : row + width] != wanted[row])
             np.minimum(moved[:-1], cells[1:] + width, out=moved[:-1])
             moved = np.minimum.accumulate(moved - band * width) + band * width
             cells = np.where(row < lengths, moved, cells)
@@ -180,9 +289,10 @@ def find_leaks(
     """``doc_id``, ``contaminated``, ``item_ids`` and ``leaks`` for every row of ``documents``.
 
     ``benchmark`` has ``item_id`` and ``text``. ``leaks`` lists each passage that the document
-    holds, with its best place: ``item_id``, ``passage_no``, ``start`` and ``end`` in characters of
-    the original text (from 0, the end excluded), and ``edits``. Of equally good places the first
-    is given.
+    holds, with its best place: ``item_id``, ``passage_no`` (its offset in the item as compared),
+    ``start`` and ``end`` in characters of the original text (from 0, the end excluded), and
+    ``edits``. Of equally good places the first is given, and of two passages at one offset the one
+    with fewer edits, or else the longer. A long quote thus gives many overlapping entries.
 
     Whole texts of any length are searched. Null and empty documents are clean, null and empty items
     match nothing, and so does an empty benchmark. Null ids are passed on, repeated documents each
@@ -219,39 +329,41 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
         "gram_chars, least_chars and passage_chars must be positive and in rising order",
     )
     require(0 <= rules.edit_share < 0.5, "edit_share is at least 0 and less than a half")
-    passages, count = materialize_counting(_passages(benchmark, rules), "passages", F.lit(True))
-    blocks = max(ceil(count / rules.block_passages), 1)
-    block = F.pmod(F.xxhash64(*passages.columns), F.lit(blocks))
+    require(rules.quote_words > 0, "quote_words must be positive")
+    size = F.sum(F.length("piece"))
+    pieces, seen = materialize_observing(_pieces(benchmark, rules), "pieces", size=size)
+    blocks = max(ceil((seen.get("size") or 0) / (rules.block_passages * rules.passage_chars)), 1)
+    block = F.pmod(F.xxhash64(*pieces.columns), F.lit(blocks))
     texts = spread_if_small(documents.select(identity(), text_bytes()))
     found = (
-        materialize(_search(texts, passages.where(block == number).toArrow(), rules), "leaks")
+        materialize(_search(texts, pieces.where(block == number).toArrow(), rules), "leaks")
         for number in range(blocks)
     )
     return reduce(DataFrame.union, found)
 
 
-def _passages(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+def _pieces(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each piece holds its passages whole, and a character on either side to show word ends."""
+
     def cut(batches: Batches) -> Iterator[list]:
-        folding, size = _folding(), rules.passage_chars
+        folding, size = _folding(), _PIECE_OFFSETS + rules.passage_chars
         for batch in text_slices(batches):
             rows = []
             for item_id, text in zip(*(column.to_pylist() for column in batch.columns)):
                 item = _FoldedTexts([text], folding, 0).codes.tobytes().decode("utf-32-le").strip()
-                if len(item) >= rules.least_chars:
-                    last = max(len(item) - size, 0)
-                    starts = [*range(0, last, max(size // 2, 1)), last]
-                    rows += [(item_id, no, item[at : at + size]) for no, at in enumerate(starts)]
+                starts = range(0, len(item) - rules.least_chars + 1, _PIECE_OFFSETS)
+                rows += [(item_id, at, item[max(at - 1, 0) : at + size]) for at in starts]
             if rows:
                 yield [list(column) for column in zip(*rows)]
 
     items = benchmark.select(F.col("item_id").cast("bigint"), text_bytes())
-    return map_batches(items, cut, _PASSAGES).distinct()
+    return map_batches(items, cut, _PIECES).distinct()
 
 
 def _search(texts: DataFrame, block: pa.Table, rules: LeakRules) -> DataFrame:
-    item_ids, passage_nos, passages = (block[name].combine_chunks() for name in _PASSAGES)
+    item_ids, offsets, pieces = (block[name].combine_chunks() for name in _PIECES)
     tools = per_worker(
-        texts.sparkSession, lambda: (PassageIndex(passages.to_pylist(), rules), _folding())
+        texts.sparkSession, lambda: (PassageIndex(pieces.to_pylist(), rules), _folding())
     )
 
     def search(batches: Batches) -> Iterator[list]:
@@ -259,9 +371,15 @@ def _search(texts: DataFrame, block: pa.Table, rules: LeakRules) -> DataFrame:
         for batch in text_slices(batches, _SLICE_BYTES):
             folded = _FoldedTexts(batch["text"].to_pylist(), folding, index.most_edits + 1)
             if found := list(index.matches(folded.codes)):
-                rows, passage, *place = _best_places(np.hstack(found), folded)
-                named = item_ids.take(passage), passage_nos.take(passage)
-                yield [batch["identity"].take(rows), *named, *place]
+                passage, *place = np.hstack(found)
+                piece = index.pieces[passage]
+                offset = index.offsets[passage] - (offsets.to_numpy()[piece] > 0)
+                own = (offset >= 0) & (offset < _PIECE_OFFSETS)
+                matches = np.stack([piece * _PIECE_OFFSETS + offset, *place])[:, own]
+                rows, passage, *place = _best_places(matches, folded)
+                piece, offset = np.divmod(passage, _PIECE_OFFSETS)
+                passage_no = (offsets.to_numpy()[piece] + offset).astype(np.int32)
+                yield [batch["identity"].take(rows), item_ids.take(piece), passage_no, *place]
 
     return map_batches(texts, search, _LEAKS)
 
@@ -273,6 +391,6 @@ def _best_places(matches: np.ndarray, folded: _FoldedTexts) -> list[np.ndarray]:
     rows = owner_of(middle, folded.offsets)
     start = np.maximum(first - folded.offsets[rows], 0)
     end = np.minimum(last + 1 - folded.offsets[rows], folded.lengths[rows])
-    order = np.lexsort((start, edits))
+    order = np.lexsort((-end, start, edits))
     best = order[np.unique((rows << 32 | passage)[order], return_index=True)[1]]
     return [column[best] for column in (rows, passage, start, end, edits)]

@@ -89,3 +89,36 @@ def test_the_query_on_the_sample(spark, sample, sample_rows):
     expected = {d: [i for i, item in items.items() if item in text] for d, text in texts.items()}
     assert any(expected.values())
     assert dict(queries.benchmark_leaks(spark, sample)["doc_id", "item_ids"].collect()) == expected
+
+
+def test_a_quote_is_found_at_every_offset_of_a_long_item(documents, benchmark_of, prose):
+    item = prose(330)
+    # Each quote has one letter spoilt on purpose, so that none holds 13 words as they are.
+    quotes = [f"{item[at : at + 50]}z{item[at + 51 : at + 100]}" for at in range(len(item) - 99)]
+    rows = [(at, f"{prose(3)} {quote} {prose(3)}") for at, quote in enumerate(quotes)]
+    found = find_leaks(documents(rows), benchmark_of([(1, item)]), LeakRules(block_passages=10))
+    assert found.where("array_contains(leaks.passage_no, doc_id)").count() == len(rows)
+
+
+def test_any_thirteen_words_are_a_leak_and_twelve_are_none(documents, benchmark_of, prose):
+    words = [word[:4] for word in prose(450).split()]
+    quotes = [(n, words[at : at + n]) for n in (12, 13) for at in range(len(words) - n + 1)]
+    given = documents([(n, " ".join(["z" * 20, *quote, "z" * 20])) for n, quote in quotes])
+    kept = drop_contaminated(given, benchmark_of([(1, " ".join(words))]))
+    assert Counter(row.doc_id for row in kept.collect()) == {12: len(words) - 11}
+
+
+@pytest.mark.parametrize("alphabet", ["ab", "abcdefgh"])
+def test_the_sliding_window_agrees_with_the_whole_matrix(monkeypatch, alphabet):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 50)
+    chance = random.Random(5)
+    item = "".join(chance.choices(alphabet, k=170))
+    index, passages = PassageIndex([item], LeakRules()), [item[at : at + 100] for at in range(71)]
+    for at in range(0, 70, 5):
+        text = edited(item[at : at + chance.randint(88, 130)], chance.randint(0, 13), chance)
+        found = {}
+        for matches in index.matches(np.array([*map(ord, text), *[0] * 11], np.uint32)):
+            for number, _, _, edits in matches.T.tolist():
+                found[number] = min(edits, found.get(number, edits))
+        least = enumerate(plain.least_edits(passage, text) for passage in passages)
+        assert found == {number: edits for number, edits in least if edits <= 10}
