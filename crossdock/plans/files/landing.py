@@ -140,7 +140,7 @@ def _workbook_files(files: Delivery) -> DataFrame:
     reader = files.spark.read.format("binaryFile").option("pathGlobFilter", "*.xls*")
     name = F.substring_index("path", "/", -1)
     found = reader.load(files.root).select(name, "content")
-    if files.hidden:
+    if files.unreachable:
         found = found.union(reader.load(files.revealed()).select(unescaped(name), "content"))
     return found.toDF("file_name", "file_bytes")
 

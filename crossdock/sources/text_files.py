@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,21 +19,31 @@ _BYTES_PER_TASK = 16 * 2**20
 _PARTS_PATH = r"(?s)\A(?:(.*?)/)??(?:folder=([^/]*)/)?file_name=([^/]*)/part-(\d+)[^/]*\z"
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
+# Spark reads nothing below a folder of this name, even when it is asked to.
+_STREAM_LOG = "_spark_metadata"
+
 # In escaped names this stands for no text at all, and so does a dot just before it.
 NOTHING_ESCAPE = "%-"
 
 
 def read_lines(
-    spark: SparkSession, root: str, *, line_end: str | None = None, escaped: bool = False
+    spark: SparkSession,
+    root: str,
+    *,
+    line_end: str | None = None,
+    escaped: bool = False,
+    hidden_folders: Iterable[str] = (),
 ) -> DataFrame:
     """``folder``, ``file_name``, ``line_no`` and ``line_bytes`` of all files below ``root``.
 
     Lines end at ``line_end``, or else at CR, LF or CRLF. These bytes are never part of a
     Windows-31J or UTF-8 character, so large files are split over tasks before any decoding. A tree
-    that ``write_file_tree`` made has ``escaped`` names.
+    that ``write_file_tree`` made has ``escaped`` names. Spark enters a hidden folder only if its
+    relative path is among ``hidden_folders``.
     """
     storage.require_folder(spark, root, "the input")
-    files = spark.read.text(os.fspath(root), lineSep=line_end, recursiveFileLookup=True)
+    literal = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{root}/{path}") for path in hidden_folders)
+    files = spark.read.text([os.fspath(root), *literal], lineSep=line_end, recursiveFileLookup=True)
     # Spark would give each task only a few dozen small files, and so store as many tiny tables.
     tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK)
     scanned = with_split(files).coalesce(tasks)
@@ -43,7 +54,8 @@ class Delivery:
     """A tree of delivered files, with those that Spark's readers would pass over in silence.
 
     ``empty`` and ``hidden`` are their relative paths. The latter have a name, or lie in a folder,
-    that starts with '_' or '.'.
+    that starts with '_' or '.'. Hidden folders are read where they are; ``unreachable`` lists the
+    hidden files that Spark reads only under another name.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -51,24 +63,34 @@ class Delivery:
         self.spark, self.root = spark, os.fspath(root)
         self.empty: list[str] = []
         self.hidden: list[str] = []
+        self.unreachable: list[str] = []
+        self._hidden_folders: set[str] = set()
         for path, size in storage.all_files(spark, self.root):
+            names = path.split("/")
             if not size:
                 self.empty.append(path)
-            elif any(map(storage.is_hidden, path.split("/"))):
+            elif depths := [at for at, name in enumerate(names, 1) if storage.is_hidden(name)]:
                 self.hidden.append(path)
+                if depths[-1] == len(names) or _STREAM_LOG in names:
+                    self.unreachable.append(path)
+                else:
+                    self._hidden_folders.add("/".join(names[: depths[-1]]))
 
     def revealed(self) -> str:
-        """A scratch tree with copies of the hidden files, whose names are escaped as in a URL."""
+        """A scratch tree with copies of the unreachable files, their names escaped as in a URL."""
+
+        def visible(path: str) -> str:
+            return re.sub(r"(?<![^/])\.", "%2E", quote(path).replace("_", "%5F"))
+
         folder = storage.scratch_path(self.spark, "revealed")
-        for path in self.hidden:
-            visible = re.sub(r"(?<![^/])\.", "%2E", quote(path).replace("_", "%5F"))
-            storage.copy_file(self.spark, f"{self.root}/{path}", f"{folder}/{visible}")
+        paths = [(path, visible(path)) for path in self.unreachable]
+        storage.copy_files(self.spark, self.root, folder, paths)
         return folder
 
     def lines(self) -> DataFrame:
         """Like :func:`read_lines`, for all files whatever their names."""
-        lines = read_lines(self.spark, self.root)
-        if not self.hidden:
+        lines = read_lines(self.spark, self.root, hidden_folders=sorted(self._hidden_folders))
+        if not self.unreachable:
             return lines
         return lines.union(read_lines(self.spark, self.revealed(), escaped=True))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -93,6 +94,34 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     context._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, settings)
 
 
+def copy_files(
+    spark: SparkSession, source: str, target: str, paths: Sequence[tuple[str, str]]
+) -> None:
+    """Copy files into the new folder ``target``. ``paths`` has their old and new relative paths.
+
+    Tasks do the copying between mounted folders. They can't reach other file systems from Python,
+    so there the files are copied one by one.
+    """
+    old_root, new_root = mounted_path(spark, source), mounted_path(spark, target)
+    if not (old_root and new_root):
+        for old, new in paths:
+            copy_file(spark, f"{source}/{old}", f"{target}/{new}")
+        return
+
+    def copy(pair: tuple[str, str]) -> None:
+        if not new_root.is_dir():
+            raise OSError(f"{new_root.parent} is not shared by all machines")
+        old, new = old_root / pair[0], new_root / pair[1]
+        new.parent.mkdir(parents=True, exist_ok=True)
+        # Without truncation, a second attempt at a task only writes the same bytes again.
+        new.touch()
+        with old.open("rb") as original, new.open("r+b") as copied:
+            shutil.copyfileobj(original, copied)
+
+    new_root.mkdir(parents=True)
+    spark.sparkContext.parallelize(paths).foreach(copy)
+
+
 def create_empty_file(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark.sparkContext, path)
     file_system.createNewFile(location)
