@@ -10,9 +10,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# After so many trials in one table, all its deliveries that are still suspect count as failed.
-MAX_TRIALS = 64
-
 
 class Failure(NamedTuple):
     """A condition that picks out failed deliveries and their lines, and the error they gave."""
@@ -52,14 +49,14 @@ def _failing_units(
     Deliveries that together replace one snapshot, year or file stand or fall as one unit.
     """
     unit = F.xxhash64(F.coalesce(F.get("slots", 0), F.col("entry_no").cast("string")))
-    suspects, failures, trials = [of_table], [], 0
+    suspects, failures = [of_table], []
     while suspects:
-        suspect, trials = suspects.pop(), trials + 1
+        suspect = suspects.pop()
         writer = typed(suspect).write.format("noop").mode("overwrite")
         if (error := _error_of(writer.save)) is None:
             continue
         low, high = deliveries.where(suspect).agg(F.min(unit), F.max(unit)).first()
-        if low == high or trials >= MAX_TRIALS:
+        if low == high:
             failures.append(Failure(suspect, error))
         else:
             halves = (low, (low + high) // 2), ((low + high) // 2 + 1, high)
