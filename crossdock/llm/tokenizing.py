@@ -7,10 +7,12 @@ import hashlib
 import json
 import os
 import re
+import unicodedata
+from abc import ABC, abstractmethod
 from array import array
 from dataclasses import dataclass
+from functools import cached_property
 from importlib.metadata import version
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +21,7 @@ import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from crossdock.llm.batches import cut_bytes, flat_bytes
+from crossdock.llm.batches import SLICE_BYTES, flat_bytes
 from crossdock.llm.frames import require
 
 # The file is sent to every executor.
@@ -30,15 +32,20 @@ _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece", ".tiktoken": "ti
 # How byte-level vocabularies split a text before merging. A file of ranks doesn't say so itself.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# The matcher of tiktoken overflows on about a million spaces in a row, so such a run is cut.
-_MOST_SPACES = 1 << 16
-_LONG_SPACE = re.compile(rf"\s{{64,{_MOST_SPACES}}}")
+# The matcher of tiktoken overflows on about a million white space characters in a row. This finds
+# the very pieces that it would make of long runs: all of a run but its last character before a word.
+_LONG_RUN = 1024
+_SPACE, _NO_SPACE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+_LONG_SPACE = re.compile(rf"(?<!{_SPACE})({_SPACE}{{{_LONG_RUN},}})(?!{_NO_SPACE})")
 
-# A worker remembers the ids of so many words, of up to so many bytes each.
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 600_000, 48
+# The split pattern always starts a piece at a space between two letters, and never looks back.
+_SLICE = re.compile(rf"(?s).{{{SLICE_BYTES},}}?(?<=[a-z])(?= [a-z])|.+")
 
-# The first UTF-8 bytes of the white space characters beyond ASCII.
-_WIDE_SPACE_BYTES = b"\xc2\xe1\xe2\xe3"
+# The bytes that byte-level vocabularies spell as themselves. The others count on from U+0100.
+_PRINTED_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
+# The blocks of emoji, which hold neither letters nor numbers.
+_PICTOGRAPHS = "\U0001f300-\U0001faff"
 
 
 @dataclass(frozen=True)
@@ -55,7 +62,7 @@ class TokenizerFile:
 
     def encoder(self) -> Encoder:
         kinds = {"tokenizers": _JsonEncoder, "sentencepiece": _PieceEncoder}
-        return kinds.get(self.library, _RankEncoder)(self.content)
+        return kinds.get(self.library, _RankEncoder.of_file)(self.content)
 
 
 def read_tokenizer(path: str) -> TokenizerFile:
@@ -67,7 +74,7 @@ def read_tokenizer(path: str) -> TokenizerFile:
     return TokenizerFile(_LIBRARIES[file.suffix], file.read_bytes())
 
 
-class Encoder:
+class Encoder(ABC):
     """Encodes whole texts without added special tokens, truncation or padding."""
 
     size: int
@@ -75,15 +82,13 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 ``texts`` in one array, and the offsets of the texts in it."""
-        packed = pa.array(map(self._packed_ids, texts.to_pylist()), pa.large_binary())
-        ids, offsets = flat_bytes(packed)
+        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
+        ids, offsets = flat_bytes(pa.array(map(self.packed_ids, decoded), pa.large_binary()))
         return ids.view(np.uint32), offsets // 4
 
-    def _packed_ids(self, text: bytes) -> bytes:
-        return array("I", self._ids(text.decode(errors="replace"))).tobytes()
-
-    def _ids(self, text: str) -> list[int]:
-        raise NotImplementedError
+    @abstractmethod
+    def packed_ids(self, text: str) -> bytes:
+        """One text's ids, in four bytes each."""
 
 
 class _PieceEncoder(Encoder):
@@ -92,32 +97,42 @@ class _PieceEncoder(Encoder):
         self.size = self._processor.vocab_size()
         self.end_id = self._processor.eos_id() if self._processor.eos_id() >= 0 else None
 
-    def _ids(self, text: str) -> list[int]:
-        return self._processor.encode(text)
+    def packed_ids(self, text: str) -> bytes:
+        return array("I", self._processor.encode(text)).tobytes()
 
 
 class _RankEncoder(Encoder):
     """The fastest kind. It has no special tokens, and the id after its last one ends a text."""
 
-    def __init__(self, content: bytes) -> None:
-        lines = map(bytes.split, content.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self._encoding = tiktoken.Encoding(
-            "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self._ranks = ranks
+        self._splitting = self._encoding(_SPLIT_PATTERN)
         self.end_id = max(ranks.values()) + 1
         self.size = self.end_id + 1
 
-    def _ids(self, text: str) -> list[int]:
-        encode = self._encoding.encode_ordinary
-        if len(text) <= _MOST_SPACES:
-            return encode(text)
-        cuts = [run.end() for run in _LONG_SPACE.finditer(text) if len(run[0]) == _MOST_SPACES]
-        return [id_ for start, end in pairwise([0, *cuts, None]) for id_ in encode(text[start:end])]
+    @classmethod
+    def of_file(cls, content: bytes) -> _RankEncoder:
+        lines = map(bytes.split, content.splitlines())
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+
+    @cached_property
+    def _as_one_piece(self) -> tiktoken.Encoding:
+        return self._encoding("(?s).+")
+
+    def packed_ids(self, text: str) -> bytes:
+        if len(text) < 64 * _LONG_RUN:
+            return self._splitting.encode_to_numpy(text).tobytes()
+        return b"".join(
+            (self._as_one_piece if place % 2 else self._splitting).encode_to_numpy(piece)
+            for place, piece in enumerate(_LONG_SPACE.split(text))
+        )
 
 
 class _JsonEncoder(Encoder):
-    """Where no token can span the space before a word, each different word is encoded once."""
+    """Gives the ids of the tokenizers library, by the faster ranks wherever those must agree."""
 
     def __init__(self, content: bytes) -> None:
         self._tokenizer = Tokenizer.from_buffer(content)
@@ -125,54 +140,58 @@ class _JsonEncoder(Encoder):
         self._tokenizer.no_padding()
         self.size = self._tokenizer.get_vocab_size()
         self.end_id = self._tokenizer.token_to_id("<|endoftext|>")
-        self._opens_word = _word_openers(json.loads(content))
-        self._known: dict[bytes, bytes] = {}
+        definition = json.loads(content)
+        self._added = [token["content"] for token in definition.get("added_tokens", [])]
+        ranks = _equivalent_ranks(definition, self._tokenizer)
+        self._by_ranks = ranks and _RankEncoder(ranks)
+        # The two libraries may know different releases of Unicode, and then split others apart.
+        settled = (c for c in map(chr, range(2**16)) if unicodedata.ucd_3_2_0.category(c) != "Cn")
+        self._recent_character = re.compile(f"[^{re.escape(''.join(settled))}{_PICTOGRAPHS}]")
+
+    def packed_ids(self, text: str) -> bytes:
+        if not self._by_ranks:
+            return self._by_library(text)
+        slices = _SLICE.findall(text) if len(text) > SLICE_BYTES else [text]
+        return b"".join(
+            self._by_library(piece) if self._is_unusual(piece) else self._by_ranks.packed_ids(piece)
+            for piece in slices
+        )
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _is_unusual(self, text: str) -> bool:
+        return any(map(text.__contains__, self._added)) or bool(self._recent_character.search(text))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._opens_word is None:
-            return super().encode(texts)
-        data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = self._opens_word[data[spaces + 1]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
-        words = cut_bytes(data, cuts).dictionary_encode()
-        known = self._known.get
-        packed = [known(word) or self._learn(word) for word in words.dictionary.to_numpy(False)]
-        ids, word_offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
-        return ids.view(np.uint32), word_offsets[np.searchsorted(cuts, offsets)] // 4
-
-    def _learn(self, word: bytes) -> bytes:
-        packed = self._packed_ids(word)
-        if len(self._known) >= _REMEMBERED_WORDS:
-            self._known.clear()
-        if len(word) <= _REMEMBERED_BYTES:
-            self._known[word] = packed
-        return packed
-
-
-def _word_openers(definition: dict) -> np.ndarray | None:
-    """Per byte value: does a space before it always start a token? None if that is unknown.
-
-    The byte-level split pattern joins a space to what follows it, unless that is white space or an
-    added token, and never looks back.
+    def _by_library(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _equivalent_ranks(definition: dict, tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """A plain byte-level vocabulary as ranks; None unless merging by them gives the same ids.
+
+    Ranks merge any two neighbours that spell a token, the library only the listed pairs. If every
+    token's own bytes merge into it, no unlisted pair that spells one can ever stand side by side.
     """
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    added = definition.get("added_tokens", [])
     plain = (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and "merges" in model
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added)
     )
     if not plain:
         return None
-    opens = np.arange(256) > ord(" ")
-    opens[[*_WIDE_SPACE_BYTES, *(token["content"].encode()[0] for token in added)]] = False
-    return opens
+    others = (byte for byte in range(256) if byte not in _PRINTED_BYTES)
+    byte_of = {byte: byte for byte in _PRINTED_BYTES} | dict(enumerate(others, start=0x100))
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = {token: model["vocab"].get(token) for token in [*map(chr, byte_of), *merged]}
+    in_order = [ids[token] for token in merged]
+    if (
+        ids.keys() != model["vocab"].keys() - {token["content"] for token in added}
+        or in_order != sorted(set(in_order))
+        or any(len(pieces) != 1 for pieces in map(tokenizer.model.tokenize, merged))
+    ):
+        return None
+    return {token.translate(byte_of).encode("latin-1"): id_ for token, id_ in ids.items()}

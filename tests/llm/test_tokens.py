@@ -66,6 +66,26 @@ def test_ranks_encode_an_endless_run(run):
     assert encoded(RANKS, [text]) == [library(RANKS)(text)]
 
 
+@pytest.mark.parametrize("name", [BYTE_BPE, RANKS])
+@pytest.mark.parametrize("run", [" ", "\n", "\n\xa0 ", "\x1c"])
+def test_long_white_space_has_the_ids_of_the_library_at_any_length(name, run):
+    sizes = (1023, 1024, 1025, 65_535, 65_536, 65_537, 131_072)
+    texts = [f"a{(run * size)[:size]}{after}" for size in sizes for after in ("word", "")]
+    texts.append("".join(texts))
+    assert encoded(name, texts) == [library(name)(text) for text in texts]
+
+
+def test_every_character_is_split_as_the_library_splits_it():
+    codes = [*range(0xD800), *range(0xE000, 0x20000)]
+    texts = [f"a{character}'s 1{character}'t" for character in map(chr, codes)]
+    assert encoded(BYTE_BPE, texts) == [library(BYTE_BPE)(text) for text in texts]
+
+
+def test_a_long_text_has_the_same_ids_in_slices(prose):
+    text = f"{prose(2000)} " * 90 + "<|endoftext|> \U00011f04" + f" {prose(2000)}" * 90
+    assert encoded(BYTE_BPE, [text]) == [library(BYTE_BPE)(text)]
+
+
 def test_counts_of_odd_rows(documents, odd_rows, out):
     result = count_tokens(documents(odd_rows), read_tokenizer(BYTE_BPE), str(out))
     texts = [(doc_id, text or "") for doc_id, text in odd_rows]
