@@ -16,6 +16,9 @@ _ALL = (
     queries.benchmark_leaks,
     queries.page_texts,
     queries.source_mix,
+    queries.packed_pieces,
+    queries.spelling_variants,
+    queries.conversation_repairs,
 )
 JOBS = {query.__name__: query for query in _ALL}
 

@@ -1,7 +1,8 @@
 """Each operator applied, with the settings used in production, to a folder of tables.
 
-The folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``, each as
-``NAME.parquet``. The operators' docstrings say what becomes of nulls and repeated rows.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings``, ``pages`` and
+``conversations``, each as ``NAME.parquet``. The operators' docstrings say what becomes of nulls and
+repeated rows.
 """
 
 from __future__ import annotations
@@ -9,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossdock.llm.conversations import repair_conversations, repair_report
 from crossdock.llm.decontamination import find_leaks
 from crossdock.llm.html_text import extract_main_text
 from crossdock.llm.mixing import plan_mix
 from crossdock.llm.neighbours import nearest_neighbours
 from crossdock.llm.packing import write_packed
+from crossdock.llm.permuterm import group_variants, word_occurrences
+from crossdock.llm.residual_packing import pack_pieces
 from crossdock.llm.simhash import simhash_components
 from crossdock.llm.suffix_arrays import remove_repeated_bytes
 from crossdock.llm.suffix_trees import remove_repeated_words
@@ -27,6 +31,7 @@ from crossdock.storage import scratch_path
 COUNTING_TOKENIZER, PACKING_TOKENIZER = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
 TOKEN_LIMIT = 1024
 SEQUENCE_LENGTH = 2048
+PIECES = {"capacity": TOKEN_LIMIT, "end_id": 2}
 NEAR_DUPLICATES = {"shingle_words": 4, "radius": 4}
 MIX = {"weights": (5, 2, 1), "total_share": 1.5, "max_epochs": 2}
 
@@ -107,3 +112,20 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """Plan a mix of one and a half times the corpus, with no source repeated more than twice."""
     plan = plan_mix(table(spark, source, "documents"), **MIX)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
+    """Pack all documents into few sequences of 1024 tokens, and say where each piece lies."""
+    documents, tokenizer = table(spark, source, "documents"), read_tokenizer(COUNTING_TOKENIZER)
+    pieces = pack_pieces(documents, tokenizer, **PIECES)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Point each word of the documents to the much more common spelling that is one edit away."""
+    return group_variants(word_occurrences(table(spark, source, "documents")))
+
+
+def conversation_repairs(spark: SparkSession, source: str) -> DataFrame:
+    """Count every conversation's faults, and give the cheapest edits that make it well formed."""
+    return repair_report(repair_conversations(table(spark, source, "conversations")))

@@ -33,7 +33,8 @@ _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece", ".tiktoken": "ti
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # The matcher of tiktoken overflows on about a million white space characters in a row. This finds
-# the very pieces that it would make of long runs: all of a run but its last character before a word.
+# the very pieces that it would make of long runs: all of a run but its last character before a
+# word.
 _LONG_RUN = 1024
 _SPACE, _NO_SPACE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 _LONG_SPACE = re.compile(rf"(?<!{_SPACE})({_SPACE}{{{_LONG_RUN},}})(?!{_NO_SPACE})")
@@ -116,7 +117,9 @@ class _RankEncoder(Encoder):
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
     @cached_property
     def _as_one_piece(self) -> tiktoken.Encoding:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
-from itertools import groupby
+from hashlib import sha256
+from heapq import heappop, heappush
+from itertools import groupby, pairwise
 
 import numpy as np
 from xxhash import xxh64_intdigest
@@ -86,3 +88,61 @@ def targets(sizes: dict, weights: dict, total_share: float, max_epochs: int) ->
         if not above:
             return {source: float(target) for source, target in (stopped | shares).items()}
         stopped |= above
+
+
+def variant_rows(words: Iterable[str], min_length: int = 6, min_count: int = 5) -> list[tuple]:
+    """Word, form, root, uses, near words and the form's uses, by trying every possible edit."""
+    uses = {w: n for w, n in Counter(words).items() if len(w) >= min_length and n >= min_count}
+    letters = ["", *set("".join(uses))]
+    near, forms = {}, {}
+    for word, n in uses.items():
+        cuts = ((word[:i], word[i + skip :]) for i in range(len(word) + 1) for skip in (0, 1))
+        edited = (head + letter + tail for head, tail in cuts for letter in letters)
+        near[word] = {other for other in edited if other in uses} - {word}
+        best = min(near[word], key=lambda other: (-uses[other], other), default=None)
+        forms[word] = best if uses.get(best, 0) >= 5 * n else None
+
+    def root(word: str) -> str:
+        return word if forms[word] is None else root(forms[word])
+
+    return [(w, forms[w], root(w), n, len(near[w]), uses.get(forms[w])) for w, n in uses.items()]
+
+
+def conversation_repair(rows: Iterable[tuple]) -> tuple:
+    """The counts, audit and digest of rows of turn, role and text, trying cheap edits first."""
+    filled = [(turn, *(" " if x is None else x for x in rest)) for turn, *rest in rows]
+    filled.sort(key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+    turns, said = {row[0] for row in filled} - {None}, [row[1:] for row in filled]
+
+    def fault(place: int) -> str | None:
+        if not (words := words_of(said[place][1])):
+            return "blank"
+        if said[place] in said[:place]:
+            return "duplicate"
+        return None if words[-1][-1] in ".!?" else "truncated"
+
+    faults = [fault(place) for place in range(len(said))]
+    counts = (
+        max(turns) - min(turns) + 1 - len(turns) if turns else 0,
+        *map(faults.count, ("blank", "duplicate", "truncated")),
+        sum(a[:1] + b[:1] not in ("su", "ua", "au") for (a, _), (b, _) in pairwise(said)),
+    )
+    queue, seen = [(0, "", 0, ())], set()
+    while True:
+        cost, audit, done, kept = heappop(queue)
+        initials = "".join(role[:1] or "?" for role, _ in kept)
+        if done == len(said) and re.fullmatch("(s?(ua)+)?", initials):
+            text = "\n".join(map(":".join, kept))
+            return *counts, cost, audit, sha256(text.encode()).hexdigest()
+        if not re.fullmatch("s?(ua)*u?", initials) or (done, initials[-1:]) in seen:
+            continue
+        seen.add((done, initials[-1:]))
+        edits = [(5, "I", 0, [(role, "")]) for role in ("user", "assistant")]
+        if done < len(said):
+            edits.append((2, "D", 1, []))
+            if faults[done] in (None, "truncated"):
+                extra = 5 if faults[done] else 0
+                edits.append((extra, "K", 1, [said[done]]))
+                edits += [(1 + extra, "R", 1, [(r, said[done][1])]) for r in ("user", "assistant")]
+        for price, initial, used, added in edits:
+            heappush(queue, (cost + price, audit + initial, done + used, (*kept, *added)))
