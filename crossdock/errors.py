@@ -15,3 +15,7 @@ class LoadFailed(CrossdockError):
 
 class CheckFailed(CrossdockError):
     """What a job wrote doesn't agree with what it read."""
+
+
+class ConcurrentChange(CrossdockError):
+    """Another job changed the same output in the meantime. This one can be started again."""

@@ -7,15 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from crossdock.plans.codes import maps, recoding, sales
-from crossdock.plans.exports import slices, transfers
-from crossdock.plans.files import handover, landing, rerouting, rewrites, searches
+from crossdock.plans.exports import cutover, delivery, slices, transfers
+from crossdock.plans.files import handover, landing, rerouting, rewrites, searches, stocktaking
 from crossdock.plans.items import freight, master, xref
-from crossdock.plans.loads import catalog_loads, database_loads, declared_loads, vetting
+from crossdock.plans.loads import catalog_loads, database_loads, declared_loads, history, vetting
 from crossdock.plans.masters import arrivals, buyers, carriers, contacts, shippers, varieties
 from crossdock.plans.reconcile import comparisons, estimates, repair, text_trips
 from crossdock.streaming import dumps, ledger, lines
 
 _ALL = (
+    stocktaking.delivery_file_inventory,
     landing.land_host_files,
     landing.land_work_files,
     landing.land_code_maps,
@@ -36,6 +37,7 @@ _ALL = (
     searches.branch_code_search,
     catalog_loads.manifest_load,
     catalog_loads.manifest_table_contents,
+    history.successive_manifest_load,
     catalog_loads.catalog_typed_load,
     catalog_loads.fixed_width_load,
     catalog_loads.sibling_layout_load,
@@ -98,13 +100,18 @@ _ALL = (
     slices.full_table_dump,
     slices.ordered_table_readback,
     slices.changed_slice_reexport,
+    delivery.export_file_handover,
     transfers.table_count_report,
     transfers.table_list_copy,
     transfers.database_batch_transfer,
     transfers.warehouse_publish,
+    transfers.warehouse_compact,
+    cutover.cross_database_cutover,
     comparisons.schema_compare,
     comparisons.table_compare,
     comparisons.table_compare_multiset,
+    comparisons.table_checksum_tree,
+    comparisons.checksum_tree_compare,
     comparisons.column_drift_report,
     comparisons.control_total_reconcile,
     repair.table_delta_repair,

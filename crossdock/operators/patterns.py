@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,35 +15,85 @@ from pyspark.sql import functions as F
 from crossdock.errors import InvalidInput
 from crossdock.functions.text import distinct_grams, stripped
 from crossdock.operators.partitions import spread_if_small
+from crossdock.sources.literals import small_table
 
 # Rule lists are kept by hand. A longer one is refused, because the list is broadcast.
 MAX_RULES = 100_000
 
-# Flags, look-around, quoting, numbered escapes, nested classes and counts that follow nothing can
-# change what plain characters mean, so nothing is assumed of an expression that has them.
-_OPAQUE = re.compile(r"\(\?[^:]|\\[^dDsSwWbB.()]|\[[^\]]*\[|\[\^?\]|(?:^|[|(:])\{")
+# Filing rules under the members of their classes adds at most so many rows to that broadcast. A
+# rule that would go beyond it is tried on every text instead.
+MAX_CLASS_ANCHORS = 500_000
+
+# Texts and literals are compared with A to Z in lower case, so these flags change nothing.
+_HARMLESS_FLAGS = re.compile(r"\(\?[dims-]+([:)])")
+_FOLDING = str.maketrans(ascii_uppercase, ascii_lowercase)
+
+# A class, or an escape that stands for one character or for a boundary.
+_ATOM = re.compile(
+    r"(?s)\[(?!\^?\])(?:\\.|[^\[\]\\])+\]|\\[pPx]\{[^}]*\}|\\(?:u....|x..|[pP].|.)"
+)
+_BOUNDARY = re.compile(r"\\[bBAzZ]")
 _LISTED_CLASS = re.compile(r"\[(\w+)\]")
-_ESCAPE_OR_CLASS = re.compile(r"\\.|\[[^\]]*\]")
-_MAY_BE_LEFT_OUT = re.compile(r"\+*[?*{]")
-_NOT_LITERAL = re.compile(r"(?s).(?:[?*+]|\{[^}]*\})+|[.^$]")
 
+# In an outline, each class is one of the private characters from here on.
+_FIRST_MARK = 0x100000
+_MARK = re.compile(f"[{chr(_FIRST_MARK)}-\U0010ffff]")
+
+# Quoting, numbered escapes and halves of characters can change what plain characters mean. So can
+# other flags, look-around, nested classes and counts that follow nothing, which show in the
+# outline. Nothing is assumed of an expression that has any of them.
+_OPAQUE_ESCAPE = re.compile(r"\\[0-9ckENQGRX]|\\u[dD][89a-fA-F]")
+_OPAQUE_OUTLINE = re.compile(r"\(\?[^:]|\[|(?:^|[|(:])\{")
+
+_MAY_BE_LEFT_OUT = re.compile(r"(?:\+|\{[^}]*\})*(?:[?*]|\{0)")
+_REPEATED = re.compile(r"(?s)(.)(?:[?*+]|\{[^}]*\})+")
+
+
+class CharacterClass(NamedTuple):
+    """A piece of an expression that matches one character."""
 
-def required_choices(expression: str) -> list[list[str]]:
-    """Lists of literal texts: every match of a valid expression contains all of some one list.
+    expression: str
 
-    A list is empty where nothing is known about one way to match.
+
+Choice = list[str] | CharacterClass
+
+
+def required_choices(expression: str) -> list[Choice]:
+    """The ways in which a valid expression can match, each by something that its matches contain.
+
+    That is either literal texts, with A to Z in lower case, or else a member of a class. A list of
+    texts is empty where nothing is known about one way to match.
     """
-    if _OPAQUE.search(expression):
+    classes: dict[str, CharacterClass] = {}
+
+    def in_outline(atom: re.Match) -> str:
+        if listed := _LISTED_CLASS.fullmatch(atom[0]):
+            return f"({'|'.join(listed[1])})"
+        if _BOUNDARY.fullmatch(atom[0]):
+            return "."
+        classes[mark := chr(_FIRST_MARK + len(classes))] = CharacterClass(atom[0])
+        return mark
+
+    outline = _ATOM.sub(in_outline, expression)
+    outline = _HARMLESS_FLAGS.sub(lambda flags: "(?:" if flags[1] == ":" else ".", outline)
+    is_opaque = _OPAQUE_ESCAPE.search(expression) or _OPAQUE_OUTLINE.search(outline)
+    if is_opaque or _MARK.search(expression):
         return [[]]
-    spelt_out = _LISTED_CLASS.sub(lambda listed: f"({'|'.join(listed[1])})", expression)
-    return _choices(_ESCAPE_OR_CLASS.sub(".", spelt_out))
+    return _choices(outline.translate(_FOLDING), classes)
+
 
+def _choices(outline: str, classes: Mapping[str, CharacterClass]) -> list[Choice]:
+    def without_count(repeated: re.Match) -> str:
+        is_needed = repeated[1] in classes and not _MAY_BE_LEFT_OUT.match(repeated[0], 1)
+        return f".{repeated[1]}." if is_needed else "."
 
-def _choices(outline: str) -> list[list[str]]:
     found = []
     for flat, groups in _alternatives(outline):
-        texts = [text for text in _NOT_LITERAL.split(flat) if text]
-        found += [texts] if texts else next(filter(all, map(_choices, groups)), [[]])
+        needed = _REPEATED.sub(without_count, flat)
+        texts = [text for text in re.split("[.^$]", _MARK.sub(".", needed)) if text]
+        of_groups = filter(all, (_choices(group, classes) for group in groups))
+        of_classes = ([classes[mark]] for mark in _MARK.findall(needed))
+        found += [texts] if texts else next(of_groups, None) or next(of_classes, [[]])
     return found
 
 
@@ -69,7 +121,33 @@ def _grams(texts: list[str]) -> list[str]:
     return sorted(pairs or texts)
 
 
-def _anchored(rules: DataFrame, pattern: str) -> DataFrame:
+def _spelt_out(choices: list[list[Choice]], texts: DataFrame, text: str) -> list[list[list[str]]]:
+    """Each class replaced by those characters of the texts that it matches, one choice for each.
+
+    The engine that will run the rules is asked for them, so every kind of class is understood.
+    """
+    uses = Counter(c for own in choices for c in own if isinstance(c, CharacterClass))
+    if not uses:
+        return choices
+    # One row per character of Unicode at most.
+    characters = texts.select(F.explode(distinct_grams(text, 1))).distinct().toArrow()
+    alphabet = F.lit("".join(characters[0].to_pylist()))
+    in_any_case = F.format_string("%s|(?i)%s", "class", "class")
+    classes = small_table(texts.sparkSession, uses, "class string")
+    matched = classes.select("class", F.regexp_extract_all(alphabet, in_any_case, 0))
+    members, room = {}, MAX_CLASS_ANCHORS
+    for expression, found in matched.toLocalIterator():
+        one = CharacterClass(expression)
+        if (rows := len(found) * uses[one]) <= room:
+            members[one], room = [[c] for c in set("".join(found).translate(_FOLDING))], room - rows
+
+    def spelt(choice: Choice) -> list[list[str]]:
+        return members.get(choice, [[]]) if isinstance(choice, CharacterClass) else [choice]
+
+    return [[required for choice in own for required in spelt(choice)] for own in choices]
+
+
+def _anchored(rules: DataFrame, pattern: str, texts: DataFrame, text: str) -> DataFrame:
     """The usable rules, once per choice, with its rarest gram and its longest text."""
     compiles = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col(pattern))
     usable = rules.where((stripped(pattern) != "") & compiles.isNotNull())
@@ -78,17 +156,36 @@ def _anchored(rules: DataFrame, pattern: str) -> DataFrame:
         raise InvalidInput(f"more than {MAX_RULES} rules")
 
     choices = [required_choices(expression) for expression in listed[pattern].to_pylist()]
+    choices = _spelt_out(choices, texts, text)
     listed = listed.take(pa.array([at for at, own in enumerate(choices) for _ in own], pa.int64()))
-    required = [texts for own in choices for texts in own]
-    usage = Counter(gram for texts in required for gram in _grams(texts))
-    anchors = [min(_grams(texts), key=usage.get, default="") for texts in required]
-    longest = [max(texts, key=len, default="") for texts in required]
+    required = [literals for own in choices for literals in own]
+    usage = Counter(gram for literals in required for gram in _grams(literals))
+    anchors = [min(_grams(literals), key=usage.get, default="") for literals in required]
+    longest = [max(literals, key=len, default="") for literals in required]
     return rules.sparkSession.createDataFrame(
         listed.append_column("anchor", [anchors]).append_column("required", [longest]),
         usable.withColumns({"anchor": F.lit(""), "required": F.lit("")}).schema,
     )
 
 
+def candidate_pairs(texts: DataFrame, text: str, rules: DataFrame, pattern: str) -> DataFrame:
+    """Each different ``text`` with the rules that may match it, some of them more than once.
+
+    A rule only meets texts that hold one or two characters it requires, whatever their case, which
+    makes this an equi-join. A rule is filed under each of its alternatives, and one that only
+    requires a class under each member. One that requires nothing, such as ``.+``, is filed under
+    the empty anchor, which every text has.
+    """
+    return (
+        spread_if_small(texts.select(text).distinct())
+        .withColumn("folded", F.translate(text, ascii_uppercase, ascii_lowercase))
+        .withColumn("anchor", F.explode_outer(distinct_grams("folded", 0, 1, 2)))
+        .join(F.broadcast(_anchored(rules, pattern, texts, text)), "anchor")
+        .where(F.contains("folded", "required"))
+        .select(text, *rules.columns)
+    )
+
+
 def longest_match(
     texts: DataFrame, text: str, rules: DataFrame, pattern: str, rank: str
 ) -> DataFrame:
@@ -96,17 +193,8 @@ def longest_match(
 
     Of each expression only the leftmost match counts, and only if it isn't empty. The longest
     wins; ties go to the lowest ``rank``. Null, blank and invalid expressions are skipped.
-
-    A rule is only tried on texts that hold one or two characters it requires, which makes this an
-    equi-join. A rule with alternatives is filed under each of them. One that requires nothing, such
-    as ``.+``, is filed under the empty anchor, which every text has.
     """
-    candidates = (
-        spread_if_small(texts.select(text).distinct())
-        .withColumn("anchor", F.explode_outer(distinct_grams(text, 0, 1, 2)))
-        .join(F.broadcast(_anchored(rules, pattern)), "anchor")
-        .where(F.contains(text, "required"))
-    )
+    candidates = candidate_pairs(texts, text, rules, pattern)
     matched = F.call_function("regexp_extract", F.col(text), F.col(pattern), F.lit(0))
     best = F.min_by(
         F.struct(*rules.columns, "matched_text"), F.struct(-F.length("matched_text"), rank)

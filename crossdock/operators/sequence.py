@@ -38,17 +38,19 @@ def _rows_before(group: Sequence[str]) -> Column:
 
 
 def block_index(
-    rows: DataFrame, group: Sequence[str], order: str, weight: Column | None = None
+    rows: DataFrame, group: Sequence[str], order: str, weight: Column | None = None, **more: Column
 ) -> DataFrame:
     """One row per group and ``block``, with ``block_rows``, ``rows_before`` and ``last_before``.
 
     ``order`` is an integer column, unique within a group; ``last_before`` is its highest value
     in earlier blocks. With ``weight``, each row counts so many times; a block appears even if all
-    of its rows weigh nothing.
+    of its rows weigh nothing. Any ``more`` aggregates are worked out for each block.
     """
     size = F.count("*") if weight is None else F.sum(weight)
     blocks = rows.groupBy(*group, block_of(order).alias("block")).agg(
-        size.alias("block_rows"), F.max(order).alias("last")
+        size.alias("block_rows"),
+        F.max(order).alias("last"),
+        *(value.alias(name) for name, value in more.items()),
     )
     return _with_totals_before(blocks, group).drop("last")
 

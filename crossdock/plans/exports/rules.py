@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossdock.errors import InvalidInput
-from crossdock.functions.branches import BRANCH_CODES, per_branch
+from crossdock.functions.branches import BRANCH_CODES, BRANCHES, per_branch
 from crossdock.functions.render import bar_line, named
 from crossdock.layouts import SEQUENCE_COLUMN, without_seq_no
 
@@ -114,6 +114,15 @@ class ExportRule:
         current = F.concat(F.lit(CURRENT_YEAR), tag, ending)
         return F.when(year == self.years[-1], current).otherwise(closed)
 
+    def file_names(self) -> list[str]:
+        """Every name that :meth:`file_name` can give."""
+        tags = [b.tag.upper() for b in BRANCHES] if self.branch_column else [ALL_BRANCHES]
+        starts = [(self.prefix, "")]
+        if self.period:
+            closed = ((CLOSED_YEAR, str(year)[2:4]) for year in range(*self.years))
+            starts = [*closed, (CURRENT_YEAR, "")]
+        return [f"{a}{tag}{b}_{self.table_label}.txt" for a, b in starts for tag in tags]
+
     def lines(self, table: DataFrame) -> DataFrame:
         """The covered rows as ``file_name``, their ``seq_no``, and the bar line ``line_text``."""
         fields = without_seq_no(table.schema)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from crossdock.errors import InvalidInput
 from crossdock.functions.render import bar_line
 from crossdock.layouts import without_seq_no
-from crossdock.operators.compare import count_copies
+from crossdock.operators.checksums import differences
+from crossdock.operators.compare import NEW, OLD, both_sides, count_side
 from crossdock.operators.sequence import number_in_order
 from crossdock.plans.context import Source, open_job
 from crossdock.plans.exports.rules import BACKUP, YEARLY, ExportRule
@@ -35,11 +36,26 @@ _BY_PAYMENT = {"period_columns": ("pay_year", "pay_month")}
 
 _YEARLY_HISTORY, _LEDGER_BY_YEAR = "yearly_history", ExportRule(OLD_LEDGER, **_BY_TRADE_DATE)
 
+YEARLY_RULES = (
+    _LEDGER_BY_YEAR,
+    ExportRule(NEW_LEDGER, period="calendar", flag_prefix=PAYMENT_FLAG, **_BY_PAYMENT),
+)
+BRANCH_RULES = (ExportRule(OLD_LEDGER), ExportRule(NEW_LEDGER, YEARLY))
+BACKUP_RULES = (
+    ExportRule(OLD_LEDGER, BACKUP),
+    *(ExportRule(table, branch_column=None) for table in COMPANY_TABLES),
+)
+
 
 def _tables(inputs: Inputs, schema: str | None, names: Sequence[str]) -> list[DataFrame]:
     return inputs.tables(*(f"{schema}.{name}" if schema is not None else name for name in names))
 
 
+def export_lines(inputs: Inputs, rules: Sequence[ExportRule], schema: str | None) -> DataFrame:
+    tables = _tables(inputs, schema, [rule.table for rule in rules])
+    return reduce(DataFrame.union, map(ExportRule.lines, rules, tables))
+
+
 def export_by_rules(
     spark: SparkSession,
     source: Source,
@@ -50,8 +66,7 @@ def export_by_rules(
 ) -> DataFrame:
     """Write the slices of all rules, in one Spark job, to the folder ``name`` of the output."""
     inputs, outputs = open_job(spark, source, output)
-    tables = _tables(inputs, schema, [rule.table for rule in rules])
-    lines = reduce(DataFrame.union, map(ExportRule.lines, rules, tables))
+    lines = export_lines(inputs, rules, schema)
     outputs.write_files(name, lines)
     return lines
 
@@ -81,11 +96,7 @@ def history_export_by_year(
 
     The old ledger goes by trade date and the new one by payment month.
     """
-    rules = [
-        _LEDGER_BY_YEAR,
-        ExportRule(NEW_LEDGER, period="calendar", flag_prefix=PAYMENT_FLAG, **_BY_PAYMENT),
-    ]
-    return export_by_rules(spark, source, output, _YEARLY_HISTORY, rules, schema)
+    return export_by_rules(spark, source, output, _YEARLY_HISTORY, YEARLY_RULES, schema)
 
 
 def history_export_business_year(
@@ -100,17 +111,15 @@ def branch_export(
     spark: SparkSession, source: Source, output: str | None = None, *, schema: str | None = None
 ) -> DataFrame:
     """Export the old ledger as a daily table and the new one as a yearly table, per branch."""
-    rules = [ExportRule(OLD_LEDGER), ExportRule(NEW_LEDGER, YEARLY)]
-    return export_by_rules(spark, source, output, "branch_tables", rules, schema)
+    return export_by_rules(spark, source, output, "branch_tables", BRANCH_RULES, schema)
 
 
 def backup_and_whole_export(
     spark: SparkSession, source: Source, output: str | None = None, *, schema: str | None = None
 ) -> DataFrame:
     """Export the ledger as a backup table per branch, and the company-wide tables whole."""
-    whole = (ExportRule(table, branch_column=None) for table in COMPANY_TABLES)
-    rules = [ExportRule(OLD_LEDGER, BACKUP), *whole]
-    return export_by_rules(spark, source, output, "backup_tables", rules, schema).drop("seq_no")
+    lines = export_by_rules(spark, source, output, "backup_tables", BACKUP_RULES, schema)
+    return lines.drop("seq_no")
 
 
 def full_table_dump(
@@ -169,19 +178,17 @@ def changed_slice_reexport(
     inputs, outputs = open_job(spark, source, output)
     rule = _LEDGER_BY_YEAR
     old, new = (table.where(rule.covers()) for table in inputs.tables(OLD_LEDGER, NEW_LEDGER))
+    in_slice = "branch_code", rule.year().cast("int").alias("trade_year")
+    rows = both_sides(old, new, ["branch_code", *rule.period_columns]).groupBy(*in_slice)
+    counts = rows.agg(count_side(OLD).alias("old_rows"), count_side(NEW).alias("new_rows"))
     common = F.least("old_count", "new_count")
-    slices = materialize(
-        count_copies(old, new)
-        .groupBy("branch_code", rule.year().cast("int").alias("trade_year"))
-        .agg(
-            F.sum("old_count").alias("old_rows"),
-            F.sum("new_count").alias("new_rows"),
-            F.sum(F.col("old_count") - common).alias("lost_rows"),
-            F.sum(F.col("new_count") - common).alias("added_rows"),
-        )
-        .withColumn("exported", F.expr("lost_rows > 0 OR added_rows > 0")),
-        "slices",
+    surplus = differences(old, new).groupBy(*in_slice).agg(
+        F.sum(F.col("old_count") - common).alias("lost_rows"),
+        F.sum(F.col("new_count") - common).alias("added_rows"),
     )
+    slices = counts.join(surplus, ["branch_code", "trade_year"], "left").fillna(0)
+    exported = F.expr("lost_rows > 0 OR added_rows > 0")
+    slices = materialize(slices.withColumn("exported", exported), "slices")
 
     # One row per branch and exported year at most.
     differing = slices.where("exported").select(rule.file_name(F.col("trade_year")), "new_rows")

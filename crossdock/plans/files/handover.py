@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crossdock.errors import InvalidInput
 from crossdock.functions.text import decoded
-from crossdock.operators.compare import compare_bags
+from crossdock.operators.checksums import differences
 from crossdock.operators.sequence import number_in_order
 from crossdock.plans.context import Source, open_job, require_apart
 from crossdock.sinks.file_tree import write_file_tree
@@ -18,7 +18,7 @@ from crossdock.storage import exists, qualified
 
 
 def text_output_assemble(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Join the parts of another job's text output into ordinary files in a new, mounted folder.
+    """Join the parts of another job's text output into ordinary files in a new folder.
 
     A name without an ending gets '.txt'. Returns each file's number of lines.
     """
@@ -51,6 +51,6 @@ def host_folder_read(spark: SparkSession, source: Source, output: str | None = N
     found = read_lines(spark, tree, escaped=True).withColumnRenamed("line_no", "line_pos")
     if is_restored:
         expected = number_in_order(lines, HOST_FILE, "line_no", "line_pos").select(*found.columns)
-        if not compare_bags(expected, found).isEmpty():
+        if not differences(expected, found).isEmpty():
             raise InvalidInput(f"{tree} holds other files than the landed ones")
     return found.select(*HOST_FILE, "line_pos", decoded("line_bytes").alias("line_text"))

@@ -5,7 +5,7 @@ name without being read, and carry their position, so no job depends on the orde
 
 For the ``land_`` jobs, ``source`` is the folder of raw files and ``output`` the folder of tables.
 Each replaces its table, or adds to it as a named ``delivery``, which is landed only once. Files
-are landed whatever their names. Those without any bytes are listed in ``landing_report``.
+are landed at any depth and whatever their names. Every other one is listed in ``landing_report``.
 """
 
 from __future__ import annotations
@@ -19,30 +19,33 @@ from crossdock import storage
 from crossdock.errors import InvalidInput
 from crossdock.functions.cells import COMMA, TAB, split_cells
 from crossdock.functions.text import decoded
+from crossdock.operators.partitions import measured
 from crossdock.operators.sequence import highest_number, number_sorted
 from crossdock.operators.sheets import sheet_body, sheet_rows
 from crossdock.plans.context import require_apart
+from crossdock.plans.files.stocktaking import looks_like_workbook, with_name_counts
 from crossdock.session import prepare_session
 from crossdock.sinks.outputs import Outputs
 from crossdock.sources import workbooks
 from crossdock.sources.database import Database
-from crossdock.sources.literals import small_table
+from crossdock.sources.inventory import name_of
 from crossdock.sources.manifest import HOST_FILE
 from crossdock.sources.parquet import ParquetFolder
 from crossdock.sources.schemas import LANDING_SCHEMAS
-from crossdock.sources.text_files import Delivery, unescaped
+from crossdock.sources.text_files import Delivery
 
 # An entry's number is its run's number times this, plus its line's.
 ENTRIES_PER_RUN = 10**9
 
+_WORKBOOK_MARK = ".xls"
 
-def report_passed_over(outputs: Outputs, label: str, **paths: Sequence[str]) -> None:
-    """List files that weren't landed in ``landing_report/LABEL``, in one file for each reason."""
-    rows = [(reason, path) for reason, listed in paths.items() for path in listed]
+
+def report_passed_over(outputs: Outputs, label: str, files: Delivery) -> None:
+    """List the files with a ``flaw`` in ``landing_report/LABEL``, in one file for each kind."""
+    flawed = files.files.dropna(subset="flaw").selectExpr("flaw AS file_name", "path AS line_text")
     name = f"landing_report/{label}"
-    if rows or storage.exists(outputs.spark, outputs.path(name)):
-        lines = small_table(outputs.spark, rows, "file_name string, line_text string")
-        outputs.write_files(name, lines)
+    if not flawed.isEmpty() or storage.exists(outputs.spark, outputs.path(name)):
+        outputs.write_files(name, flawed)
 
 
 def _land(
@@ -58,7 +61,7 @@ def _land(
         tables.append_once(name, rows, delivery)
     if files:
         label = f"{name}-{delivery}" if delivery else name
-        report_passed_over(Outputs(spark, output), label, empty=files.empty)
+        report_passed_over(Outputs(spark, output), label, files)
     return tables.read(name, LANDING_SCHEMAS[name])
 
 
@@ -115,8 +118,8 @@ def land_manifests(
     """Land job files as ``job_manifest``. Each file is one run; runs follow the files' names.
 
     A line has five tab-separated cells: type code, table, file names, folder and job type. Runs
-    are numbered on from those landed before, because loading a run's number again replaces what
-    it loaded. To get just that, give ``first_run``.
+    are numbered on from those landed before, so that they continue their load, or from
+    ``first_run``.
     """
     if first_run is None:
         landed = Outputs(spark, output).read_table("job_manifest", LANDING_SCHEMAS["job_manifest"])
@@ -137,12 +140,20 @@ def land_manifests(
 
 
 def _workbook_files(files: Delivery) -> DataFrame:
-    reader = files.spark.read.format("binaryFile").option("pathGlobFilter", "*.xls*")
-    name = F.substring_index("path", "/", -1)
-    found = reader.load(files.root).select(name, "content")
-    if files.unreachable:
-        found = found.union(reader.load(files.revealed()).select(unescaped(name), "content"))
-    return found.toDF("file_name", "file_bytes")
+    """The files that are named like workbooks. Those that share a name get their whole path.
+
+    All other files are marked for the report, and so are these.
+    """
+    name = name_of("path")
+    is_named = F.lower(name).contains(_WORKBOOK_MARK)
+    files.files = storage.materialize(with_name_counts(files.files, name), "files")
+    files.mark(F.when(is_named & (F.col("name_count") > 1), "landed_under_path"))
+    files.mark(F.when(~is_named & looks_like_workbook(), "misnamed_workbook"))
+    files.mark(F.when(~is_named, "no_workbook"))
+    shared = files.files.where(is_named & (F.col("name_count") > 1)).select("path", "name_count")
+    books = files.contents(_WORKBOOK_MARK).join(measured(shared), "path", "left")
+    unique = F.when(F.isnull("name_count"), name).otherwise(F.col("path"))
+    return books.select(unique.alias("file_name"), F.col("content").alias("file_bytes"))
 
 
 def _readable_cells(files: Delivery) -> DataFrame:

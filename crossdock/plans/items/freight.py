@@ -10,16 +10,18 @@ from crossdock.functions.text import stripped
 from crossdock.functions.times import NO_DATE, local_time, serial_time
 from crossdock.layouts import ColumnSpec, TableSpec, numeric_columns, text_columns
 from crossdock.operators.joins import look_up
-from crossdock.operators.sequence import number_in_order
+from crossdock.operators.sequence import highest_number, number_in_order
 from crossdock.operators.sheets import sheet_body, sheet_rows, until_mark
 from crossdock.operators.spelling import nearest_names
 from crossdock.operators.typed_rows import typed_rows
 from crossdock.plans.context import Source, open_inputs, open_job
 from crossdock.session import run_together
+from crossdock.sinks.claims import file_slot
+from crossdock.sinks.loading import Load, unlisted
 from crossdock.sinks.outputs import Outputs
-from crossdock.sinks.warehouse import Load, Warehouse, claiming, file_slot
+from crossdock.sinks.warehouse import Warehouse
 from crossdock.sources import workbooks
-from crossdock.storage import materialize, materialize_counting
+from crossdock.storage import materialize
 
 # The two sheets of a freight workbook, their columns, and the running number that ends a report.
 REPORT_SHEET, ITEM_SHEET = "運賃日報", "品目マスタ"
@@ -79,8 +81,7 @@ class FreightBooks:
 
     def __init__(self, files: DataFrame, binary: bool) -> None:
         scanned = workbooks.scan_workbooks(files, binary=binary)
-        in_first_column = F.col("column") == 0
-        self._scanned, self.n_rows = materialize_counting(scanned, "workbooks", in_first_column)
+        self._scanned = materialize(scanned, "workbooks")
         self._cells = workbooks.sheet_cells_of(self._scanned)
 
     def _lacking(self) -> DataFrame:
@@ -133,11 +134,12 @@ def _freight_rows(books: FreightBooks) -> DataFrame:
     return typed_rows(rows, FREIGHT, [F.col(name).cast("string") for name in FREIGHT.names])
 
 
-def _claiming(rows: DataFrame, run_no: int, n_rows: int) -> DataFrame:
-    """Rows of workbooks, marked as replacing whatever their workbook loaded before."""
-    run = {"target_table": FREIGHT_TABLE, "run_no": run_no, "load_layout": FREIGHT.digest}
+def _delivered(rows: DataFrame, run_no: int) -> DataFrame:
+    """Rows of workbooks, with the columns that make each workbook a delivery of this run."""
+    run = {"target_table": FREIGHT_TABLE, "load_no": 1, "run_no": run_no, "folder": ""}
+    names = dict.fromkeys(("file_name", "source_path"), F.col("workbook"))
     rows = rows.withColumns({name: F.lit(value) for name, value in run.items()})
-    return claiming(rows.withColumn("source_path", F.col("workbook")), [file_slot()], n_rows)
+    return rows.withColumns({**names, "entry_no": F.lit(None).cast("bigint")})
 
 
 def freight_workbook_load(
@@ -156,12 +158,16 @@ def freight_workbook_load(
     inputs, outputs = open_job(spark, source, output)
     books = FreightBooks(inputs.expect(inputs.table("workbook_files"), "a workbook"), binary)
     warehouse = Warehouse(spark, outputs.path("freight_tables"))
-    change = Load(warehouse, truncate=truncate)
-    run_no = change.run_before + 1
+    change = Load(warehouse, F.lit(True) if truncate else None)
+    run_no = 1 if change.is_first else highest_number(warehouse.log.read(), "run_no") + 1
 
     def load() -> DataFrame:
-        change.store(run_no, FREIGHT.digest, _claiming(_freight_rows(books), run_no, books.n_rows))
-        change.finish(run_no, _claiming(books.complete(), run_no, books.n_rows))
+        typed = materialize(_freight_rows(books), "freight")
+        change.store(FREIGHT.digest, _delivered(typed, run_no))
+        sizes = typed.groupBy("workbook").agg(F.count("*").alias("line_count"))
+        files = books.complete().join(sizes, "workbook", "left").fillna(0)
+        files = _delivered(files, run_no).withColumn("load_layout", F.lit(FREIGHT.digest))
+        change.commit(unlisted(files, file_slot()), [run_no], replacing=True)
         rows = warehouse.rows(FREIGHT).select(*FREIGHT.names)
         place = tab_line("file_name", F.col("row_no").cast("string"), "item_name")
         outputs.write_text("freight_item_report", rows.where("item_code = ''"), no_code=place)

@@ -16,14 +16,8 @@ from crossdock.plans.context import Source, open_job
 from crossdock.plans.loads.loader import HostLoader, LoadOptions
 from crossdock.plans.loads.shapes import Recipe, Shape, entry_fiscal_year
 from crossdock.session import run_together
-from crossdock.sinks.warehouse import (
-    ORIGIN,
-    WHOLE_TABLE,
-    Warehouse,
-    file_slot,
-    is_loaded,
-    year_slot,
-)
+from crossdock.sinks.claims import WHOLE_TABLE, file_slot, is_loaded, year_slot
+from crossdock.sinks.warehouse import ORIGIN, Warehouse
 from crossdock.sources.manifest import DAILY_JOB, FISCAL_YEAR_JOB, PLAIN_JOB, is_job
 
 ARRIVALS_TYPE = "R03"

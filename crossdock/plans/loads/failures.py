@@ -1,9 +1,8 @@
-"""Finding the deliveries that make a write fail, so that the others can still be loaded."""
+"""Finding the entries that make a write fail, so that the others can still be loaded."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from typing import NamedTuple
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,57 +10,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-class Failure(NamedTuple):
-    """A condition that picks out failed deliveries and their lines, and the error they gave."""
-
-    concerns: Column
-    reason: str
-
-
-def reason_of(failures: Iterable[Failure]) -> Column:
-    """Why a delivery failed; null if it didn't."""
-    reasons = (F.when(failure.concerns, failure.reason) for failure in failures)
-    return F.coalesce(*reasons, F.lit(None).cast("string"))
-
-
 def store_isolating(
     typed: Callable[[Column], DataFrame], store: Callable[[DataFrame], None], deliveries: DataFrame
-) -> list[Failure]:
-    """Store the ``typed`` lines of all deliveries or, if that fails, of as many as possible."""
-    if _error_of(lambda: store(typed(F.lit(True)))) is None:
-        return []
-
-    def store_table(name: str) -> list[Failure]:
-        of_table = F.col("target_table") == name
-        found = _failing_units(typed, deliveries, of_table)
-        error = _error_of(lambda: store(typed(of_table & reason_of(found).isNull())))
-        return [Failure(of_table, error)] if error else found
-
-    tables = deliveries.select("target_table").distinct().toLocalIterator()
-    return [failure for (name,) in tables for failure in store_table(name)]
+) -> dict[int, str]:
+    """Store the ``typed`` lines of all entries, or of all whose lines can be computed.
 
+    Returns the error of each other ``entry_no``. If lines that can be computed can't be stored, no
+    entry is to blame, and that error is raised.
+    """
+    if _error_of(lambda: store(typed(F.lit(True)))) is None:
+        return {}
+    errors = _failing_entries(typed, deliveries)
+    store(typed(~F.col("entry_no").isin(*errors)))
+    return errors
 
-def _failing_units(
-    typed: Callable[[Column], DataFrame], deliveries: DataFrame, of_table: Column
-) -> list[Failure]:
-    """Halve a table's deliveries until those whose lines can't be computed stand alone.
 
-    Deliveries that together replace one snapshot, year or file stand or fall as one unit.
-    """
-    unit = F.xxhash64(F.coalesce(F.get("slots", 0), F.col("entry_no").cast("string")))
-    suspects, failures = [of_table], []
+def _failing_entries(typed: Callable[[Column], DataFrame], deliveries: DataFrame) -> dict[int, str]:
+    """Halve the entries until those whose lines can't be computed stand alone."""
+    entry = F.col("entry_no")
+    suspects, errors = [F.lit(True)], {}
     while suspects:
         suspect = suspects.pop()
         writer = typed(suspect).write.format("noop").mode("overwrite")
         if (error := _error_of(writer.save)) is None:
             continue
-        low, high = deliveries.where(suspect).agg(F.min(unit), F.max(unit)).first()
+        low, high = deliveries.where(suspect).agg(F.min(entry), F.max(entry)).first()
         if low == high:
-            failures.append(Failure(suspect, error))
+            errors[low] = error
         else:
-            halves = (low, (low + high) // 2), ((low + high) // 2 + 1, high)
-            suspects += [of_table & unit.between(*half) for half in halves]
-    return failures
+            middle = (low + high) // 2
+            suspects += [entry.between(low, middle), entry.between(middle + 1, high)]
+    return errors
 
 
 def _error_of(action: Callable[[], None]) -> str | None:

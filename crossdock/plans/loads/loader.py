@@ -3,14 +3,16 @@
 The host lines are scanned twice and shuffled once, however many entries, files and tables there
 are: first to count each file's lines, then to number, type and store those that are wanted.
 
-Runs are applied in rising order, and each is stored before the next one begins. If there are
-several runs or recipes, the numbered lines are filed by both, so that each reads only its own.
+Each layout is typed and written once for all runs. If there are several recipes, the numbered lines
+are filed by them, so that each reads only its own. The runs are then committed in rising order.
+A delivery that an earlier job has committed, and whose lines are still the same, is left alone.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, partial, reduce
@@ -23,12 +25,15 @@ from crossdock.functions.text import non_empty
 from crossdock.functions.times import CUTOVER_TIME, checked_load_time
 from crossdock.layouts import TableSpec
 from crossdock.operators.sequence import block_index, number_by_index
-from crossdock.plans.loads.failures import Failure, reason_of, store_isolating
+from crossdock.plans.loads.failures import store_isolating
 from crossdock.plans.loads.shapes import Recipe, Shape, entry_shape, sibling_name
 from crossdock.session import run_together
-from crossdock.sinks.warehouse import Load, Warehouse, claiming
+from crossdock.sinks.claims import DELIVERY, slot_list
+from crossdock.sinks.loading import Load
+from crossdock.sinks.warehouse import Warehouse
 from crossdock.sources.catalog import read_catalog
 from crossdock.sources.inputs import Inputs
+from crossdock.sources.literals import small_table
 from crossdock.sources.manifest import (
     HOST_FILE,
     is_data_line,
@@ -47,8 +52,10 @@ LINES_PER_TASK = 20_000
 # The pairs of a run and a table steer the job, so they are fetched. More are refused.
 MAX_RUN_TABLES = 1_000_000
 
-# Is given each run's number and its stored deliveries, before the next run begins.
-AfterRun = Callable[[int, DataFrame], None]
+# The columns of a delivery that its lines don't need.
+_STEERING = ("job_type", "shape", "target", "load_layout")
+
+_ERRORS = "entry_no bigint, error string"
 
 
 def schema_layouts(inputs: Inputs, schema: str) -> dict[str, TableSpec]:
@@ -73,6 +80,10 @@ class LoadOptions:
     Only the runs from ``first_run`` to ``last_run`` are applied. ``truncate`` empties a table of
     what earlier jobs loaded, when it first gets a delivery. ``load_time`` ('now' or a time) goes
     into audit columns. With ``exact_decimals``, implied decimals keep their fraction.
+
+    The runs of a load come after all runs of those with a lower ``load_no``, and giving a number
+    again restarts that load. By default a manifest restarts or continues the last load if it still
+    lists all that its runs have stored there, and is a new load otherwise.
     """
 
     first_run: int | None = None
@@ -80,10 +91,13 @@ class LoadOptions:
     truncate: bool = False
     load_time: str = CUTOVER_TIME
     exact_decimals: bool = False
+    load_no: int | None = None
 
     def __post_init__(self) -> None:
         if not isinstance(self.truncate, bool):
             raise InvalidInput(f"truncate is true or false, not {self.truncate!r}")
+        if self.load_no is not None and self.load_no < 1:
+            raise InvalidInput("loads are numbered from 1")
 
 
 class HostLoader:
@@ -91,13 +105,14 @@ class HostLoader:
 
     ``entries`` are those of the chosen runs. ``deliveries`` are the ``taken`` ones among them
     joined to their files: one row per block of lines, whose ``block_rows`` counts the lines
-    without an end mark. ``search`` is needed if daily entries are taken.
+    without an end mark. ``search`` is needed if daily entries are taken. Once they are loaded,
+    ``load_no`` is the load that they belong to.
     """
 
     def __init__(
         self, inputs: Inputs, taken: Column, options: LoadOptions, *, search: bool = False
     ) -> None:
-        self.options = options
+        self.options, self.load_no = options, options.load_no
         self.load_time = checked_load_time(options.load_time)
         entries = read_entries(inputs.table("job_manifest"))
         if options.first_run is not None:
@@ -109,104 +124,127 @@ class HostLoader:
         table = F.coalesce(non_empty(F.col("target_table")), F.lit(UNNAMED_TABLE))
         entries = entries.where(taken).withColumns({"shape": entry_shape(), "target_table": table})
         lines, is_data = within_reach(inputs.table("host_lines"), entries), is_data_line()
-        index = block_index(lines, HOST_FILE, "line_no", weight=is_data.cast("int"))
+        checksum = F.bit_xor(F.xxhash64("line_no", "line_bytes"))
+        index = block_index(lines, HOST_FILE, "line_no", is_data.cast("int"), checksum=checksum)
         self.deliveries = materialize(named_files(entries, index, search=search), "deliveries")
         self._lines = lines.where(is_data)
 
     def numbered_lines(self, deliveries: DataFrame) -> DataFrame:
         """The deliveries' lines without an end mark, with ``seq_no`` counting each file's."""
-        return number_by_index(self._lines, deliveries, HOST_FILE, "line_no", per=["entry_no"])
+        blocks = deliveries.drop("listing", "checksum")
+        return number_by_index(self._lines, blocks, HOST_FILE, "line_no", per=["entry_no"])
 
     def load_as(self, recipe: Recipe, warehouse: Warehouse, *slots: Column) -> None:
         """Load all deliveries by one recipe. ``slots`` say what each replaces, if anything."""
-        sizes = {run_no: {0: lines} for run_no, _, lines in self._line_counts(F.lit(""))}
-        numbered = self.deliveries.withColumn("recipe", F.lit(0))
-        require_none(self._load([recipe], numbered, sizes, warehouse, slots))
+        require_none(self._load(F.lit(""), lambda _: recipe, warehouse, slots))
 
     def load_by_catalog(
-        self,
-        layouts: Mapping[str, TableSpec],
-        warehouse: Warehouse,
-        *slots: Column,
-        after_run: AfterRun | None = None,
+        self, layouts: Mapping[str, TableSpec], warehouse: Warehouse, *slots: Column
     ) -> DataFrame:
         """Load each delivery by its own shape into the layout of its own table.
 
-        Returns the ``entry_no`` and ``error`` of the deliveries that failed.
+        Returns the ``entry_no`` and ``error`` of the entries that failed.
         """
+
+        def recipe_of(target: str) -> Recipe:
+            shape, _, table = target.partition("/")
+            return recipe_for(Shape(shape), table, layouts)
+
         target = F.concat_ws("/", "shape", F.lower("listed_table"))
-        recipes: dict[Recipe, int] = {}
-        numbers, sizes = {}, defaultdict(Counter)
-        for run_no, name, lines in self._line_counts(target):
-            shape, _, table = name.partition("/")
-            recipe = recipe_for(Shape(shape), table, layouts)
-            numbers[name] = recipes.setdefault(recipe, len(recipes))
-            sizes[run_no][numbers[name]] += lines
-        by_target = F.map_from_arrays(F.lit([*numbers]), F.lit([*numbers.values()]))
-        numbered = self.deliveries.withColumn("recipe", by_target.cast("map<string,int>")[target])
-        return self._load([*recipes], numbered, sizes, warehouse, slots, after_run)
-
-    def _line_counts(self, target: Column) -> list[Row]:
-        counts = self.deliveries.groupBy("run_no", target).sum("block_rows")
-        if len(rows := counts.limit(MAX_RUN_TABLES + 1).collect()) > MAX_RUN_TABLES:
-            raise InvalidInput("too many runs for one job; choose some by first_run and last_run")
-        return rows
+        return self._load(target, recipe_of, warehouse, slots)
 
     def _load(
         self,
-        recipes: Sequence[Recipe],
-        deliveries: DataFrame,
-        sizes: Mapping[int, Mapping[int, int]],
+        target: Column,
+        recipe_of: Callable[[str], Recipe],
         warehouse: Warehouse,
         slots: Sequence[Column],
-        after_run: AfterRun | None = None,
     ) -> DataFrame:
-        """Apply the runs. ``sizes`` has their lines by ``recipe``, a place in ``recipes``."""
-        digests = [recipe.spec.digest for recipe in recipes]
-        longest = max((sum(run.values()) for run in sizes.values()), default=0)
-        deliveries = claiming(deliveries, slots, longest)
-        lines = self.numbered_lines(deliveries).drop("job_type", "shape")
-        is_filed = sum(map(len, sizes.values())) > 1
+        """Store and commit what isn't yet. A delivery's ``target`` decides its recipe."""
+        spark, options = warehouse.spark, self.options
+        load = Load(warehouse, F.lit(True) if options.truncate else None)
+        self.load_no = options.load_no or load.number_for(self.entries)
+        added = {"target": target, "load_no": F.lit(self.load_no), "slots": slot_list(slots)}
+        blocks = self.deliveries.withColumns(added)
+        listed = sizes = _line_counts(blocks)
+
+        # Truncating loads everything anew, so nothing that it stores equals what was there.
+        manner = options.load_time, options.exact_decimals, options.truncate and load.attempt
+        by_target = {name: recipe_of(name) for _, name, _ in sizes}
+        names = {recipe: _digest((recipe, manner)) for recipe in set(by_target.values())}
+        routes = [(name, names[recipe], recipe.spec.digest) for name, recipe in by_target.items()]
+        routes = small_table(spark, routes, "target string, recipe string, load_layout string")
+        blocks = blocks.join(routes, "target")
+        deliveries = blocks.groupBy(*DELIVERY, "slots", "listing", "load_layout", "recipe").agg(
+            F.sum("block_rows").alias("line_count"),
+            F.xxhash64("recipe", F.bit_xor("checksum")).alias("content"),
+        )
+        if not load.is_first:
+            deliveries = materialize(load.unstored(deliveries), "unstored")
+            blocks = blocks.join(deliveries, ["entry_no", *HOST_FILE], "left_semi")
+        blocks = materialize(blocks.drop("slots"), "blocks")
+        if not load.is_first:
+            sizes = _line_counts(blocks)
+
+        lines_by_recipe = Counter()
+        for _, name, lines in sizes:
+            lines_by_recipe[by_target[name]] += lines
+        errors = self._store(load, blocks, names, lines_by_recipe)
+        failed = small_table(spark, errors.items(), _ERRORS)
+        if errors:
+            if sizes == listed and 1 < len(errors) == blocks.select("entry_no").distinct().count():
+                raise LoadFailed(f"no entry could be loaded: {errors[min(errors)]}")
+            deliveries = load.with_errors(deliveries, failed)
+            failed = deliveries.select(*failed.columns).dropna().distinct()
+        load.commit(deliveries, {run_no for run_no, _, _ in sizes}, replacing=bool(slots))
+        return failed
+
+    def _store(
+        self, load: Load, blocks: DataFrame, names: Mapping[Recipe, str], sizes: Counter[Recipe]
+    ) -> dict[int, str]:
+        """Type and write the lines of all layouts side by side; return the failing entries."""
+        lines, is_filed = self.numbered_lines(blocks).drop(*_STEERING), len(sizes) > 1
         if is_filed:
-            lines = materialize(lines, "lines", ["run_no", "recipe"])
-        layout = F.get(F.lit(digests).cast("array<string>"), "recipe")
-        deliveries = deliveries.withColumn("load_layout", layout)
+            lines = materialize(lines, "lines", ["recipe"])
 
         @cache
-        def prepared(number: int) -> Callable[[DataFrame], DataFrame]:
-            return recipes[number].prepared(self.load_time, self.options.exact_decimals)
+        def prepared(recipe: Recipe) -> Callable[[DataFrame], DataFrame]:
+            return recipe.prepared(self.load_time, self.options.exact_decimals)
 
-        def typed(run_no: int, number: int, chosen: Column) -> DataFrame:
-            own = lines.where(f"run_no = {run_no} AND recipe = {number}").where(chosen)
+        def typed(recipe: Recipe, chosen: Column) -> DataFrame:
+            own = lines.where((F.col("recipe") == names[recipe]) & chosen)
             if is_filed:
-                own = own.coalesce(max(math.ceil(sizes[run_no][number] / LINES_PER_TASK), 1))
-            return prepared(number)(own)
-
-        def store_layout(run_no: int, digest: str) -> list[Failure]:
-            of_run = F.col("run_no") == run_no
-            numbers = [number for number in sizes[run_no] if digests[number] == digest]
-            found = store_isolating(
-                lambda chosen: reduce(DataFrame.union, (typed(run_no, n, chosen) for n in numbers)),
-                partial(load.store, run_no, digest),
-                deliveries.where(of_run & (F.col("load_layout") == digest)),
+                own = own.coalesce(max(math.ceil(sizes[recipe] / LINES_PER_TASK), 1))
+            return prepared(recipe)(own)
+
+        def store_layout(digest: str, recipes: Sequence[Recipe]) -> dict[int, str]:
+            return store_isolating(
+                lambda chosen: reduce(DataFrame.union, (typed(r, chosen) for r in recipes)),
+                partial(load.store, digest),
+                blocks.where(F.col("load_layout") == digest),
             )
-            return [Failure(of_run & concerns, reason) for concerns, reason in found]
-
-        load, failures = Load(warehouse, truncate=self.options.truncate), []
-        for run_no, run in sorted(sizes.items()):
-            # The layout with the most lines is started first.
-            layouts = dict.fromkeys(digests[n] for n in sorted(run, key=run.get, reverse=True))
-            stores = (partial(store_layout, run_no, digest) for digest in layouts)
-            failures += sum(run_together(warehouse.spark, *stores), [])
-            stored = deliveries.where((F.col("run_no") == run_no) & reason_of(failures).isNull())
-            load.finish(run_no, stored)
-            if after_run:
-                after_run(run_no, stored)
-        errors = deliveries.select("entry_no", reason_of(failures).alias("error"))
-        return errors.where(F.isnotnull("error"))
+
+        # The layout with the most lines is started first.
+        layouts: dict[str, list[Recipe]] = {}
+        for recipe, _ in sizes.most_common():
+            layouts.setdefault(recipe.spec.digest, []).append(recipe)
+        stores = (partial(store_layout, *layout) for layout in layouts.items())
+        return reduce(dict.__or__, run_together(blocks.sparkSession, *stores), {})
+
+
+def _line_counts(blocks: DataFrame) -> set[Row]:
+    """The number of lines for each run and target."""
+    counts = blocks.groupBy("run_no", "target").sum("block_rows")
+    if len(rows := counts.limit(MAX_RUN_TABLES + 1).collect()) > MAX_RUN_TABLES:
+        raise InvalidInput("too many runs for one job; choose some by first_run and last_run")
+    return set(rows)
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:16]
 
 
 def require_none(failed: DataFrame) -> None:
-    """Raise the error of the first failed delivery, if there is one."""
+    """Raise the error of the first failed entry, if there is one."""
     if first := failed.orderBy("entry_no").first():
         raise LoadFailed(f"entry {first.entry_no} was not loaded: {first.error}")

@@ -134,7 +134,7 @@ class Recipe:
         return self.prepared(load_time, exact_decimals)(lines)
 
     def prepared(self, load_time: str, exact_decimals: bool) -> Callable[[DataFrame], DataFrame]:
-        """:meth:`apply` as a step that is built once and then serves every run of a load."""
+        """:meth:`apply` as a step that is built once and then serves any number of tables."""
         policy = STRICT
         if self.shape in (Shape.TARIFFS, Shape.SHIPPER_MASTER):
             policy = Policy(implied="exact" if exact_decimals else "cut")

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossdock.functions.numbers import exact_sum
 from crossdock.functions.render import quoted_csv_line
-from crossdock.operators import compare
+from crossdock.operators import checksums, compare
 from crossdock.operators.compare import NEW, OLD
 from crossdock.plans.context import Source, open_inputs, open_job
 from crossdock.plans.reconcile.sides import Sides
+from crossdock.session import run_together
 from crossdock.sinks.text import HOST_TEXT
 from crossdock.storage import materialize
 
@@ -73,8 +75,52 @@ def table_compare(
 def table_compare_multiset(
     spark: SparkSession, source: Source, *, sides: Sides = Sides()
 ) -> DataFrame:
-    """Compare two tables as bags, which also exposes rows that were doubled or lost a copy."""
-    return compare.compare_bags(*sides.read(open_inputs(spark, source)))
+    """Compare two tables as bags, which also exposes rows that were doubled or lost a copy.
+
+    Only the rows of ranges whose checksums differ are shuffled.
+    """
+    return checksums.differences(*sides.read(open_inputs(spark, source)))
+
+
+def table_checksum_tree(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    deepest: int = checksums.DEFAULT_LEVEL,
+    sides: Sides = Sides(),
+) -> DataFrame:
+    """Fingerprint both tables with nested checksums, and find the ranges in which they differ.
+
+    Each table's tree is stored, as ``old_checksums`` and ``new_checksums``, where
+    ``checksum_tree_compare`` needs no rows to hold it against another. The contents that differ
+    within the ranges go to ``checksum_differences``. Returns both trees side by side, from level 0,
+    which is the whole table, to ``deepest``.
+    """
+    inputs, outputs = open_job(spark, source, output)
+    tables = sides.read(inputs)
+    fields = checksums.common_fields(*tables)
+    trees = (checksums.checksum_tree(rows, fields, deepest) for rows in tables)
+    names = f"{OLD}_checksums", f"{NEW}_checksums"
+    writes = (partial(outputs.write_table, *named_tree) for named_tree in zip(names, trees))
+    ranges = checksums.compare_trees(*run_together(spark, *writes))
+    leaves, digest = ranges.where(f"differs AND level = {deepest}"), checksums.row_digest(fields)
+    parts = (checksums.rows_within(rows, digest, leaves, deepest) for rows in tables)
+    outputs.tables.replace("checksum_differences", compare.compare_bags(*parts))
+    return ranges
+
+
+def checksum_tree_compare(
+    spark: SparkSession, source: Source, *, new_source: str | None = None
+) -> DataFrame:
+    """Compare the source's ``old_checksums`` with its ``new_checksums``, or another site's.
+
+    Only the levels that both trees have are compared.
+    """
+    sides = Sides(f"{OLD}_checksums", f"{NEW}_checksums", new_source)
+    trees = sides.read(open_inputs(spark, source))
+    depths = [level for tree in trees if (level := tree.agg(F.max("level")).first()[0]) is not None]
+    return checksums.compare_trees(*trees).where(F.col("level") <= min(depths, default=0))
 
 
 def column_drift_report(

@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossdock.commits import VERSION
 from crossdock.errors import CheckFailed, InvalidInput
 from crossdock.functions.render import bar_line, named
 from crossdock.layouts import sequence_column
-from crossdock.operators import compare
+from crossdock.operators.checksums import common_fields, differences, differing_parts, row_digest
 from crossdock.operators.compare import NEW, OLD, count_side, on_side
 from crossdock.operators.joins import skew_join
 from crossdock.operators.sequence import highest_number, number_in_order
 from crossdock.plans.context import Source, open_job
 from crossdock.plans.reconcile.sides import Sides
-from crossdock.storage import materialize
+from crossdock.sources.patches import DELETED, INSERTED, patched
+from crossdock.storage import materialize, materialize_counting
 
-KEPT, DELETED, INSERTED = "kept", "deleted", "inserted"
+KEPT = "kept"
 
 
 def pair_copies(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -25,10 +27,7 @@ def pair_copies(old: DataFrame, new: DataFrame) -> DataFrame:
     Only digests and numbers are shuffled. Contents that occur once on a side, as nearly all do, are
     paired by counting them; the others are numbered block by block, however many copies they have.
     """
-    columns = [*map(named, compare.compared_columns(old, new))]
-    common = old.select(*columns).union(new.select(*columns)).schema
-    texts = (named(field.name).cast(field.dataType).cast("string") for field in common)
-    digest = F.unhex(F.sha2(F.to_json(F.array(*texts)), 256)).alias("digest")
+    digest = F.unhex(row_digest(common_fields(old, new))).alias("digest")
     old_rows, new_rows = (
         table.select(digest, F.lit(side).alias("side"), _number(table).alias("number"))
         for side, table in ((OLD, old), (NEW, new))
@@ -52,11 +51,15 @@ def _number(table: DataFrame) -> Column:
 
 
 def plan_repair(old: DataFrame, new: DataFrame) -> DataFrame:
-    """``new_seq_no``, ``action``, ``old_seq_no`` and the ``row`` in the new table's layout.
+    """The patch that makes ``new`` equal ``old``, with ``new_seq_no`` and ``old_seq_no``.
 
-    Inserted rows are numbered on from the new table's highest number, in their old order.
+    Only rows in ranges whose checksums differ are paired. Inserted rows are numbered on from the
+    new table's highest number, in their old order.
     """
-    pairs = materialize(pair_copies(old, new), "pairs")
+    highest = highest_number(new.select(_number(new).alias("number")), "number")
+    old, new = (materialize(rows, "differing") for rows in differing_parts(old, new))
+    unpaired = pair_copies(old, new).where("old_seq_no IS NULL OR new_seq_no IS NULL")
+    pairs = materialize(unpaired, "unpaired")
     sequence, *others = new.schema
 
     def row(number: Column, available: list[str]) -> Column:
@@ -66,43 +69,55 @@ def plan_repair(old: DataFrame, new: DataFrame) -> DataFrame:
         return F.struct(*typed).alias("row")
 
     held = new.select(_number(new).alias("new_seq_no"), row(_number(new), new.columns))
-    action = F.when(F.isnull("old_seq_no"), DELETED).otherwise(KEPT)
-    judged = held.join(pairs, "new_seq_no").withColumn("action", action)
+    deleted = held.join(pairs, "new_seq_no").withColumn("action", F.lit(DELETED))
 
     missing = number_in_order(pairs.where(F.isnull("new_seq_no")), [], "old_seq_no", "place")
-    numbered = missing.withColumn("new_seq_no", F.col("place") + highest_number(held, "new_seq_no"))
+    numbered = missing.withColumn("new_seq_no", F.col("place") + highest)
     offered = old.select(_number(old).alias("old_seq_no"), row(F.lit(None), old.columns))
     own_number = F.col("new_seq_no").cast(sequence.dataType)
     inserted = offered.join(numbered, "old_seq_no").withColumns(
         {"action": F.lit(INSERTED), "row": F.col("row").withField(f"`{sequence.name}`", own_number)}
     )
-    columns = ["new_seq_no", "action", "old_seq_no", "row"]
-    return judged.select(*columns).union(inserted.select(*columns))
+    key = F.struct(F.col("row")[sequence.name].alias(sequence.name)).alias("key")
+    columns = ["new_seq_no", "action", "old_seq_no", key, "row"]
+    return deleted.select(*columns).union(inserted.select(*columns))
 
 
 def table_delta_repair(
-    spark: SparkSession, source: Source, output: str | None = None, *, sides: Sides = Sides()
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    sides: Sides = Sides(),
+    list_kept: bool = True,
 ) -> DataFrame:
     """Delete a copy's surplus rows and insert its missing ones, until it equals the old table.
 
-    The job works on the output's copy of the new table, which is made on first use and swapped only
-    once its successor is complete. Sequence and audit columns don't count, and kept rows keep them.
-    Deleted and inserted rows are added to the table ``NAME_changes``, and the stored result is
-    compared with the old table once more. Returns every row with its ``action``.
+    The job works on the output's copy of the new table, which is made on first use. The deleted and
+    inserted rows are all that it writes. They are one patch, which is both the table's change log
+    and the change itself, and is committed only once the patched table is found to equal the old
+    one. Sequence and audit columns don't count, and kept rows keep them.
+
+    Returns the changed rows with their ``action``, and with ``list_kept`` all others too, for which
+    the whole tables have to be paired.
     """
     inputs, outputs = open_job(spark, source, output)
-    old, new = sides.read(inputs)
-    name, has_copy = sides.new_name, outputs.tables.has(sides.new_name)
-    if has_copy:
-        new = outputs.tables.read(name)
-    plan, action = materialize(plan_repair(old, new), "repair", ["action"]), F.col("action")
-
-    changes = plan.where(action != KEPT)
-    if not has_copy or not changes.isEmpty():
-        outputs.tables.append(f"{name}_changes", changes)
-        new = outputs.write_table(name, plan.where(action != DELETED).select("row.*"))
-    if not compare.compare_bags(old, new).isEmpty():
-        raise CheckFailed(f"{name} still differs after its repair")
-    text = plan.select("new_seq_no", "action", "old_seq_no", "row.*")
+    (old, new), name, tables = sides.read(inputs), sides.new_name, outputs.tables
+    if not tables.has(name):
+        tables.replace(name, new)
+    log = tables.changes(name)
+    version, new = log.version() + 1, tables.read(name)
+    patch, size = materialize_counting(plan_repair(old, new), "patch", F.lit(True))
+    if not differences(old, patched(new, patch.withColumn(VERSION, F.lit(version)))).isEmpty():
+        raise CheckFailed(f"{name} would still differ after its repair, and is left as it was")
+    if size:
+        log.commit(patch, version)
+
+    listed = patch.drop("key")
+    if list_kept:
+        held = new.select(_number(new).alias("new_seq_no"), F.struct("*").alias("row"))
+        kept = held.join(pair_copies(old, new).dropna(), "new_seq_no")
+        listed = listed.unionByName(kept.withColumn("action", F.lit(KEPT)))
+    outcome = F.struct("new_seq_no", "action", "old_seq_no").alias("_outcome")
     line = bar_line(new.schema[1:]).alias("row_text")
-    return text.select("new_seq_no", "action", "old_seq_no", line)
+    return listed.select(outcome, "row.*").select("_outcome.*", line)

@@ -23,12 +23,16 @@ class Sides:
     new_table: str | None = None
     new_source: str | None = None
 
+    @property
+    def old_name(self) -> str:
+        return self.old_table or OLD_LEDGER
+
     @property
     def new_name(self) -> str:
         return self.new_table or self.old_table or NEW_LEDGER
 
     def read(self, inputs: Inputs) -> list[DataFrame]:
-        old_name, new_name = self.old_table or OLD_LEDGER, self.new_name
+        old_name, new_name = self.old_name, self.new_name
         if self.new_source is None:
             return inputs.tables(old_name, new_name)
         return [inputs.table(old_name), open_inputs(inputs.spark, self.new_source).table(new_name)]

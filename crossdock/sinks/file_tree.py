@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-from urllib.parse import quote
-
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossdock import storage
 from crossdock.errors import InvalidInput
-from crossdock.operators.sequence import block_index, block_of
-from crossdock.sinks.text import write_lines
+from crossdock.operators.joins import skew_join
+from crossdock.operators.partitions import measured
+from crossdock.sinks.plain_files import write_plain_files
 from crossdock.sources.manifest import HOST_FILE
 from crossdock.sources.text_files import NOTHING_ESCAPE
 
-# Lines are joined into pieces of about this size, however long they are.
-PIECE_BYTES = 8 * 2**20
-
 # What Spark would misread in a name: its own separators, the marks of hidden files, and the
 # endings of compressed ones. Each is spelt as in a URL.
 _ESCAPES = {
@@ -51,45 +45,17 @@ def write_file_tree(lines: DataFrame, root: str, line_end: str) -> None:
     """Write each file's ``line_bytes``, in the order of ``line_no``, to ``root/folder/file_name``.
 
     ``root`` must not exist, and appears only once the whole tree is written, so a stopped attempt
-    is simply repeated. On a folder that all machines have mounted, each file is one real file: its
-    pieces are written side by side, each at its own offset, so a task that runs again just
-    writes the same bytes. Other file systems can't do that and get folders of parts.
+    is simply repeated.
     """
-    spark = lines.sparkSession
+    spark, path = lines.sparkSession, _relative_path()
     if storage.exists(spark, root):
         raise InvalidInput(f"{root} exists already")
+    # A JVM that was started without a UTF-8 locale can only open local names in ASCII.
+    if spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
+        path = F.url_encode(path)
+        for encoded, spelt in (("+", "%20"), ("%2F", "/"), ("%25", "%")):
+            path = F.replace(path, F.lit(encoded), F.lit(spelt))
+    paths = measured(lines.select(*HOST_FILE).distinct().withColumn("path", path))
+    placed = skew_join(lines, paths, HOST_FILE)
     with storage.staged_folder(spark, root) as staging:
-        if mounted := storage.mounted_path(spark, staging):
-            mounted.mkdir(parents=True)
-            _write_real_files(lines, mounted, line_end)
-        else:
-            write_lines(lines, staging, line_end, HOST_FILE, order=["line_no"])
-
-
-def _write_real_files(lines: DataFrame, mounted: Path, line_end: str) -> None:
-    # A JVM that was started without a UTF-8 locale can only open names in ASCII.
-    ascii_only = lines.sparkSession._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
-
-    def write_piece(piece: Row) -> None:
-        if not mounted.is_dir():
-            raise OSError(f"{mounted.parent} is not shared by all machines")
-        path = mounted / (quote(piece.path, safe="/%") if ascii_only else piece.path)
-        path.parent.mkdir(parents=True, exist_ok=True)
-        with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
-            file.seek(piece.offset)
-            # On a network mount, only a lock makes the writes of several machines add up.
-            os.lockf(file.fileno(), os.F_LOCK, len(piece.content))
-            file.write(piece.content)
-
-    ended = lines.withColumn("line", F.concat("line_bytes", F.lit(line_end.encode())))
-    offsets = block_index(ended, HOST_FILE, "line_no", weight=F.octet_length("line"))
-    block, size = [*HOST_FILE, "block"], F.octet_length("line")
-    start = F.sum(size).over(Window.partitionBy(*block).orderBy("line_no")) - size
-    placed = ended.withColumn("block", block_of("line_no")).withColumn("start", start)
-    pieces = placed.groupBy(*block, F.floor(F.col("start") / PIECE_BYTES)).agg(
-        F.min("start").alias("start"),
-        F.expr("listagg(line) WITHIN GROUP (ORDER BY line_no)").alias("content"),
-    )
-    pieces.join(offsets, block).select(
-        _relative_path().alias("path"), F.expr("rows_before + start AS offset"), "content"
-    ).foreach(write_piece)
+        write_plain_files(placed, paths, staging, line_end, ["line_no"])

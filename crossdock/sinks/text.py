@@ -9,12 +9,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossdock import storage
 from crossdock.errors import InvalidInput
 from crossdock.functions.text import HOST_CHARSET
+from crossdock.operators.partitions import shuffle_tasks
+from crossdock.session import prepare_session
 
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -31,13 +35,36 @@ class TextFormat(NamedTuple):
 UTF8_TEXT = TextFormat("utf-8", "\n")
 HOST_TEXT = TextFormat(HOST_CHARSET, "\r\n")
 
-
-def _in_order(lines: DataFrame, named_by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each file's lines in consecutive partitions, sorted within them."""
+LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
+
+
+def text_format(spark: SparkSession, charset: str, line_end: str) -> TextFormat:
+    """A format by the names of a line end and of a character set that spells it as ASCII does."""
+    ending = LINE_ENDS.get(line_end.lower(), line_end)
+    if ending not in LINE_ENDS.values():
+        raise InvalidInput(f"a line end is one of {', '.join(LINE_ENDS)}")
+    prepare_session(spark)
+    form = TextFormat(charset.lower(), ending)
+    try:
+        spelt = spark.range(1).select(form.encoded(F.lit(ending))).first()[0]
+    except (Py4JJavaError, PySparkException) as error:
+        raise InvalidInput(f"unknown character set {charset!r}") from error
+    if spelt != ending.encode():
+        raise InvalidInput(f"{charset} doesn't spell line ends as ASCII does")
+    return form
+
+
+def _in_order(
+    lines: DataFrame, named_by: Sequence[str], order: Sequence[str], in_one_part: bool
+) -> DataFrame:
+    """Each file's lines in consecutive partitions, or in a single one, sorted within them."""
     if lines.sparkSession.conf.get(_OPEN_FILES_SETTING) != "0":
         raise InvalidInput(f"unset {_OPEN_FILES_SETTING}: with it, Spark may reorder lines")
-    # Ranges of names would give one task all the small files, since they tend to be named alike.
-    mixed = lines.repartitionByRange(F.xxhash64(*named_by), *named_by, *order)
+    if in_one_part:
+        mixed = lines.repartition(shuffle_tasks(lines.sparkSession), *named_by)
+    else:
+        # Ranges of names would give one task all the small files, which tend to be named alike.
+        mixed = lines.repartitionByRange(F.xxhash64(*named_by), *named_by, *order)
     return mixed.sortWithinPartitions(*named_by, *order)
 
 
@@ -49,21 +76,23 @@ def write_lines(
     order: Sequence[str] = (),
     *,
     keep_others: bool = False,
+    in_one_part: bool = False,
 ) -> None:
     """Write the column ``line_bytes`` byte for byte, one file per value of ``named_by``.
 
     What ``folder`` held is replaced: all of it, or with ``keep_others`` only the files that get
     lines. A file's lines follow ``order`` if one is given, at the price of a range shuffle, which
-    also spreads a long file over several tasks.
+    also spreads a long file over several tasks, unless it has to be ``in_one_part``.
     """
     storage.require_own(lines.sparkSession, folder, named_by[0])
-    if order:
-        lines = _in_order(lines, named_by, order)
+    if order or in_one_part:
+        lines = _in_order(lines, named_by, order, in_one_part)
     # The text writer takes strings only, but passes their bytes on without looking at them.
     (
         lines.select(*named_by, F.col("line_bytes").cast("string"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+        .options(**{"maxRecordsPerFile": 0} if in_one_part else {})
         .partitionBy(*named_by)
         .text(folder, compression="none", lineSep=line_end)
     )

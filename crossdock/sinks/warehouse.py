@@ -1,60 +1,54 @@
-"""The target tables of loads: typed rows, their quarantine, and replacement by later runs.
+"""The target tables of loads: typed rows, their quarantine, and the claims that say which count.
 
-The rows are plain partitioned Parquet::
+The rows are partitioned Parquet, in folders that are written once and never changed::
 
-    load_layout=DIGEST/load_state=loaded|quarantine/load_table=KEY/load_part=PART/
+    load_layout=DIGEST/load_batch=ID/load_state=loaded|quarantine/load_table=KEY/load_part=RUN/
 
-Tables of the same layout are written by one Spark job, together with their quarantine. Every
-row records where it came from in the struct column ``load_origin``.
+Tables of the same layout are written by one Spark job, together with their quarantine. Every row
+records where it came from in the struct column ``load_origin``.
 
-Each delivery of rows makes a *claim*: a table, a run, and *slots* such as a file or a fiscal year.
-It replaces the loaded rows of earlier runs that share any of its slots, and with ``WHOLE_TABLE``
-all of them. The small table ``_claims`` knows each claim's partition, so a run touches only the
-partitions that lose rows. Applying a run again replaces what it stored before, so a stopped load
-is just restarted.
+Written rows are part of no table until a commit to the log ``_claims`` claims them, and the same
+commit ends the claims that they replace. So whenever a job stops, every file, year and snapshot has
+either its old rows or its new ones. Readers open only the folders that hold claimed rows, and
+filter only those of them that hold others too.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
+import json
 import uuid
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crossdock import storage
+from crossdock.commits import CommitLog, due_for_merging
 from crossdock.errors import InvalidInput
-from crossdock.functions.render import bar_line
+from crossdock.functions.render import bar_line, named
 from crossdock.layouts import TableSpec
 from crossdock.operators.joins import look_up
-from crossdock.operators.sequence import highest_number
 from crossdock.operators.typed_rows import BAD_CELLS_TYPE, bad_cells
 from crossdock.session import run_together
-from crossdock.sinks.outputs import Outputs
-from crossdock.sinks.partitioned import overwrite_partitions, partition_folder, thin_out
+from crossdock.sinks import claims as rules
+from crossdock.sinks.claims import LOADED, QUARANTINE, delivery_key, is_current, is_loaded
 from crossdock.sources.literals import small_table
 
-WHOLE_TABLE, YEAR_SLOT, FILE_SLOT = "snapshot", "year-", "file-"
-# A slot that every delivery takes. Only claims that are being redone or truncated have it.
-_ANY_DELIVERY = "delivery"
-CLAIM = ["target_table", "run_no", "slots"]
+# A folder with so many rows is large enough, and is never merged with others.
+FULL_PART_ROWS = 5_000_000
 
-LOADED = "loaded"
-QUARANTINE = "quarantine"
-
-# A run's files are hashed into parts of about so many lines, which is what replacing one rewrites.
-LINES_PER_PART, FEWEST_PARTS = 1_000_000, 4
+# Readers are given their folders by name. A warehouse with more has to be read table by table.
+MAX_PARTS = 1_000_000
 
 ORIGIN = "load_origin"
 _ORIGIN_FIELDS = {
     "target_table": "string",
     "entry_no": "bigint",
+    "load_no": "int",
     "run_no": "int",
-    "slots": "array<string>",
     "folder": "string",
     "file_name": "string",
     "source_path": "string",
@@ -64,65 +58,108 @@ _ORIGIN_FIELDS = {
     "bad_cells": BAD_CELLS_TYPE,
     "line_text": "string",
 }
-_PARTITIONS = ["load_state", "load_table", "load_part"]
+_LEVELS = ["load_layout", "load_batch", "load_state", "load_table", "load_part"]
 _BOOKKEEPING = (
     f"{ORIGIN} struct<{', '.join(f'{name}: {kind}' for name, kind in _ORIGIN_FIELDS.items())}>, "
-    + ", ".join(f"{name} string" for name in _PARTITIONS)
+    + ", ".join(f"{name} string" for name in _LEVELS)
 )
-_CLAIMS = """target_table string, run_no int, slots array<string>,
-    load_id string, load_layout string, load_state string, partition string"""
-
-_PLAIN_NAME = r"[a-z_][a-z0-9_.]{0,79}"
 
 
-def table_key(name: str) -> str:
+def table_key(name: Column) -> Column:
     """What a table's folder is named by: its name if that is short and plain, else a digest."""
-    if re.fullmatch(_PLAIN_NAME, name):
-        return name
-    return f"sha-{hashlib.sha256(name.encode()).hexdigest()}"
-
-
-def _table_key() -> Column:
-    name = F.col("target_table")
     digest = F.concat(F.lit("sha-"), F.sha2(name, 256))
-    return F.when(name.rlike(rf"\A{_PLAIN_NAME}\z"), name).otherwise(digest)
-
-
-def file_slot() -> Column:
-    """The slot of a delivery that replaces earlier ones of the same file."""
-    return F.concat(F.lit(FILE_SLOT), "source_path")
-
-
-def year_slot(year: Column) -> Column:
-    """The slot of a delivery that restates a whole fiscal year; null without a year."""
-    return F.concat(F.lit(YEAR_SLOT), year.cast("string"))
+    return F.when(name.rlike(r"\A[a-z_][a-z0-9_.]{0,79}\z"), name).otherwise(digest)
 
 
 def _run_part() -> Column:
     return F.concat(F.lit("run-"), F.col("run_no").cast("string"))
 
 
-def claiming(deliveries: DataFrame, slots: Iterable[Column], lines_per_run: int) -> DataFrame:
-    """Add the ``slots`` that aren't null, given widest first, and the ``part`` for the rows.
+def _folder(*values: Column | str) -> Column:
+    levels = zip(_LEVELS, values, strict=True)
+    return F.concat_ws("/", *(F.concat(F.lit(f"{level}="), value) for level, value in levels))
 
-    A snapshot or a year has a part to itself. Files are too many, and share those of their run.
-    """
-    widest = F.get("slots", 0)
-    bucket = F.pmod(F.hash(widest), F.lit(max(lines_per_run // LINES_PER_PART, FEWEST_PARTS)))
-    of_files = F.when(widest.startswith(FILE_SLOT), F.concat_ws("-", _run_part(), bucket))
-    listed = F.array_compact(F.array(*slots).cast("array<string>"))
-    with_slots = deliveries.withColumn("slots", listed)
-    return with_slots.withColumn("part", F.coalesce(of_files, widest, _run_part()))
 
+def part_folder(batch: str, part: Column | None = None) -> Column:
+    """Where a batch holds a claim's rows, below the warehouse: by default with those of its run."""
+    table, part = table_key(F.col("target_table")), _run_part() if part is None else part
+    return _folder("load_layout", F.lit(batch), "load_state", table, part)
 
-def _partition_values(rejected: Column) -> dict[str, Column]:
-    state = F.when(rejected, QUARANTINE).otherwise(LOADED)
-    part = F.when(rejected, _run_part()).otherwise(F.col("part"))
-    return dict(zip(_PARTITIONS, (state, _table_key(), part)))
 
+def stored_form(typed: DataFrame) -> DataFrame:
+    """The result of ``typed_rows`` as it is written. The lines need the columns of a delivery.
 
-def is_loaded() -> Column:
-    return F.col("load_state") == LOADED
+    Origin fields that they lack are null, and a line's text is kept only if it is rejected.
+    """
+    present = set(typed.columns)
+    origin = {
+        name: f"CAST({name if name in present else 'NULL'} AS {kind})"
+        for name, kind in _ORIGIN_FIELDS.items()
+    }
+    origin["line_text"] = f"IF(rejected, {origin['line_text']}, NULL)"
+    fields = ", ".join(f"{value} AS {name}" for name, value in origin.items())
+    return typed.select(
+        "row.*",
+        F.expr(f"struct({fields})").alias(ORIGIN),
+        F.when(F.col("rejected"), QUARANTINE).otherwise(LOADED).alias("load_state"),
+        table_key(F.col("target_table")).alias("load_table"),
+        _run_part().alias("load_part"),
+    )
+
+
+class Selection:
+    """The rows of those ``claims`` that are ``wanted``. All claims of their tables are needed."""
+
+    def __init__(self, warehouse: Warehouse, claims: DataFrame, wanted: Column) -> None:
+        self._warehouse = warehouse
+        count = F.col("row_count")
+        parts = claims.groupBy("load_layout", "load_state", "target_table", "part").agg(
+            F.sum(F.when(wanted, count).otherwise(0)).alias("wanted_rows"),
+            F.sum(count).alias("all_rows"),
+            F.max(F.struct(*rules.RUN)).alias("last_run"),
+        )
+        self._known = parts.limit(MAX_PARTS + 1).collect()
+        if len(self._known) > MAX_PARTS:
+            raise InvalidInput(f"more than {MAX_PARTS} folders; read or compact table by table")
+        self.parts = [part for part in self._known if part.wanted_rows]
+        self._unwanted = claims.where(~wanted & (count > 0)).select("part", *rules.DELIVERY)
+        if any(part.wanted_rows < part.all_rows for part in self.parts):
+            self._unwanted = storage.materialize(self._unwanted, "unwanted")
+
+    def read(self, parts: Iterable[Row], fields: StructType) -> DataFrame:
+        """These columns and the bookkeeping of the wanted rows in some of the ``parts``."""
+        spark, root = self._warehouse.spark, self._warehouse.root
+        schema = StructType([*fields, *StructType.fromDDL(_BOOKKEEPING)])
+        paths, frames = defaultdict(list), []
+        for part in parts:
+            paths[part.wanted_rows < part.all_rows].append(f"{root}/{part.part}")
+        for is_mixed, folders in paths.items():
+            rows = spark.read.schema(schema).option("basePath", root).parquet(*folders)
+            if is_mixed:
+                claim = _folder(*_LEVELS), delivery_key(f"{ORIGIN}.")
+                rows = look_up(rows, claim, self._unwanted, ("part", delivery_key()), "left_anti")
+            frames.append(rows.select(*map(named, schema.names)))
+        return reduce(DataFrame.union, frames) if frames else small_table(spark, [], schema)
+
+    def of_layout(self, spec: TableSpec) -> DataFrame:
+        digest = spec.digest
+        return self.read((part for part in self.parts if part.load_layout == digest), spec.schema)
+
+    def table(self, name: str) -> DataFrame:
+        """A table's wanted loaded rows. If its layout has changed, columns match by name."""
+        own = [p for p in self._known if (p.target_table, p.load_state) == (name, LOADED)]
+        if not own:
+            raise InvalidInput(f"no table {name!r} in {self._warehouse.root}")
+        own.sort(key=lambda part: part.last_run, reverse=True)
+        filled = [part for part in own if part.wanted_rows]
+
+        def of_layout(digest: str) -> DataFrame:
+            parts = (part for part in filled if part.load_layout == digest)
+            return self.read(parts, self._warehouse.fields(digest)).drop(ORIGIN, *_LEVELS)
+
+        digests = dict.fromkeys(part.load_layout for part in filled or own[:1])
+        by_name = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return reduce(by_name, map(of_layout, digests))
 
 
 class Warehouse:
@@ -130,43 +167,36 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         storage.require_own(spark, root, "load_layout", "_claims")
-        self.spark = spark
-        self.root = root
-        self._notes = Outputs(spark, f"{root}/_claims")
+        self.spark, self.root = spark, root
+        self.log = CommitLog(spark, f"{root}/_claims", rules.CLAIMS)
+        self._own_batches: set[str] = set()
 
-    def layout_path(self, digest: str) -> str:
-        return f"{self.root}/load_layout={digest}"
-
-    def _read(self, path: str, schema: StructType) -> DataFrame:
-        if not storage.exists(self.spark, path):
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(path)
+    def claims(self) -> DataFrame:
+        """Every claim that was ever made, in its present state."""
+        return rules.latest_states(self.log.read())
 
-    def _origins(self) -> DataFrame:
-        return self._read(self.root, StructType.fromDDL(f"{_BOOKKEEPING}, load_layout string"))
+    def _current(self, among: Column | str = "true") -> Selection:
+        return Selection(self, self.claims().where(among), is_current())
 
-    def layouts(self) -> list[str]:
-        """The digests of the stored layouts."""
-        names = storage.visible_names(self.spark, self.root)
-        return sorted(name.partition("=")[2] for name in names)
+    def _schema_path(self, digest: str) -> str:
+        return f"{self.root}/load_layout={digest}/_schema.json"
 
-    def table_folders(self, name: str) -> list[str]:
-        """The folders of a table's loaded rows: one for each layout that it has had."""
-        below = f"load_state={LOADED}/load_table={table_key(name)}"
-        folders = (f"{self.layout_path(digest)}/{below}" for digest in self.layouts())
-        return [folder for folder in folders if storage.exists(self.spark, folder)]
+    def fields(self, digest: str) -> StructType:
+        """The columns of a stored layout."""
+        text = storage.read_text(self.spark, self._schema_path(digest))
+        return StructType.fromJson(json.loads(text))
 
     def rows(self, spec: TableSpec) -> DataFrame:
         """All rows of a layout, loaded or quarantined, with their bookkeeping columns."""
-        schema = StructType([*spec.schema, *StructType.fromDDL(_BOOKKEEPING)])
-        return self._read(self.layout_path(spec.digest), schema)
+        return self._current().of_layout(spec)
 
     def row_texts(self, specs: Iterable[TableSpec], *keep: Column | str) -> DataFrame:
         """The rows of many layouts as one table: ``row_text`` is null for quarantined lines."""
-        stored = set(self.layouts())
+        current = self._current()
+        stored = {part.load_layout for part in current.parts}
         by_digest = {spec.digest: spec for spec in set(specs) if spec.digest in stored}
         frames = (
-            self.rows(spec).select(
+            current.of_layout(spec).select(
                 *keep, F.when(is_loaded(), bar_line(spec.schema)).alias("row_text")
             )
             for spec in by_digest.values() or [TableSpec(())]
@@ -175,156 +205,95 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """The tables that have, or once had, loaded rows."""
-        states = (f"{self.layout_path(digest)}/load_state={LOADED}" for digest in self.layouts())
-        folders = (name for state in states for name in storage.visible_names(self.spark, state))
-        keys = {folder.partition("=")[2] for folder in folders}
-        names = {key for key in keys if key == table_key(key)}
-        if names != keys:
-            claimed = self.claims().select("target_table").distinct().toLocalIterator()
-            names |= {name for (name,) in claimed if table_key(name) in keys}
-        return sorted(names)
-
-    def table(self, name: str, run_no: int | None = None) -> DataFrame:
-        """A table's typed rows, or one run's. If its layout has changed, columns match by name."""
-        if not (folders := self.table_folders(name)):
-            raise InvalidInput(f"no table {name!r} in {self.root}")
-        frames = map(self.spark.read.parquet, folders)
-        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
-        if run_no is not None:
-            rows = rows.where(F.col(f"{ORIGIN}.run_no") == run_no)
-        return rows.drop(ORIGIN, "load_part")
-
-    def run_rows(self, name: str, spec: TableSpec, run_no: int, part: str = "") -> DataFrame:
-        """What a run loaded into a table of a known layout, or into one ``part`` of it."""
-        path = f"{self.layout_path(spec.digest)}/load_state={LOADED}/load_table={table_key(name)}"
-        schema = StructType([*spec.schema, StructType.fromDDL(_BOOKKEEPING)[0]])
-        rows = self._read(f"{path}/load_part={part}" if part else path, schema)
-        return rows.where(F.col(f"{ORIGIN}.run_no") == run_no).drop(ORIGIN, "load_part")
+        filled = self.log.read().where(is_loaded() & (F.col("row_count") > 0))
+        return sorted(name for (name,) in filled.select("target_table").distinct().collect())
+
+    def table(self, name: str) -> DataFrame:
+        """A table's typed rows. If its layout has changed, columns match by name."""
+        return self._current(F.col("target_table") == name).table(name)
+
+    def origins(self, *states: str) -> DataFrame:
+        """Where each row of all tables came from, for the rows in these states."""
+        current = self._current(F.col("load_state").isin(*states))
+        return current.read(current.parts, StructType()).select(f"{ORIGIN}.*")
 
     def quarantine(self) -> DataFrame:
         """The lines that couldn't be loaded, each with its text and its bad cells or refusal."""
-        return self._origins().where(~is_loaded()).select(f"{ORIGIN}.*")
+        return self.origins(QUARANTINE)
 
     def bad_cells(self) -> DataFrame:
         """Every cell that was stored as 0, null or a stand-in, or that got its line rejected."""
         place = ("target_table", "entry_no", "source_path", "line_no")
-        kept = (f"{ORIGIN}.{name}" for name in place)
-        return bad_cells(self._origins(), *kept, cells=f"{ORIGIN}.bad_cells")
-
-    def has_claims(self) -> bool:
-        return self._notes.tables.has("claims")
-
-    def claims(self) -> DataFrame:
-        """The claims that nothing has replaced, each with the partition of its rows."""
-        return self._notes.read_table("claims", _CLAIMS)
-
-    def replace_claims(self, claims: DataFrame) -> None:
-        self._notes.tables.replace("claims", claims)
-
-    def last_run(self) -> int:
-        """The highest run that was applied here, or 0."""
-        return highest_number(self.claims(), "run_no") if self.has_claims() else 0
-
-    def write(self, digest: str, typed: DataFrame) -> set[str]:
-        """Store the result of ``typed_rows``, replacing and returning the partitions it goes to.
-
-        The lines need ``target_table``, ``run_no`` and ``part``. Origin fields that they lack are
-        null, and a line's text is kept only if it is rejected.
+        return bad_cells(self.origins(LOADED, QUARANTINE), *place)
+
+    def write(self, digest: str, batch: str, rows: DataFrame) -> None:
+        """Write rows in their :func:`stored_form` as a new batch, which no table has yet."""
+        relative = f"load_layout={digest}/load_batch={batch}"
+        with storage.staged_folder(self.spark, f"{self.root}/{relative}") as hidden:
+            rows.write.partitionBy(*_LEVELS[2:]).parquet(hidden)
+        self._own_batches.add(relative)
+        if not storage.exists(self.spark, self._schema_path(digest)):
+            fields = rows.drop(ORIGIN, *_LEVELS).schema.toNullable()
+            storage.write_text(self.spark, self._schema_path(digest), fields.json())
+
+    def quarantined_in(self, batch: str) -> DataFrame:
+        """The origins of the lines that this object wrote to the quarantine of a batch."""
+        own = (relative for relative in self._own_batches if relative.endswith(batch))
+        folders = [f"{self.root}/{relative}/load_state={QUARANTINE}" for relative in own]
+        rows = small_table(self.spark, [], _BOOKKEEPING)
+        if folders := [folder for folder in folders if storage.exists(self.spark, folder)]:
+            rows = self.spark.read.schema(_BOOKKEEPING).parquet(*folders, recursiveFileLookup=True)
+        return rows.select(f"{ORIGIN}.*")
+
+    def compact(self, tables: Iterable[str] = ()) -> None:
+        """Merge the small folders of these tables, or of all, and move their claims in one commit.
+
+        Of the folders that fall out of use, only those are removed that this object wrote.
         """
-        present, rejected = set(typed.columns), F.col("rejected")
-        origin = {
-            name: f"CAST({name if name in present else 'NULL'} AS {kind})"
-            for name, kind in _ORIGIN_FIELDS.items()
-        }
-        origin["line_text"] = f"IF(rejected, {origin['line_text']}, NULL)"
-        fields = ", ".join(f"{value} AS {name}" for name, value in origin.items())
-        partitions = (value.alias(name) for name, value in _partition_values(rejected).items())
-        rows = typed.select("row.*", F.expr(f"struct({fields})").alias(ORIGIN), *partitions)
-        return overwrite_partitions(rows, self.layout_path(digest), _PARTITIONS)
-
-
-class Load:
-    """One job's runs. Each run's rows are stored first, and then what they replace goes.
-
-    With ``truncate``, a table that gets a delivery loses all that other jobs stored in it.
-    Deliveries have the columns of ``CLAIM``, ``part`` and ``load_layout``.
-    """
-
-    def __init__(self, warehouse: Warehouse, *, truncate: bool = False) -> None:
-        self._warehouse, self._truncate, self._load_id = warehouse, truncate, uuid.uuid4().hex
-        self._written: dict[str, set[str]] = {}
-        self.run_before = warehouse.last_run()
-
-    def store(self, run_no: int, digest: str, typed: DataFrame) -> None:
-        """Write a run's typed lines of one layout. If that fails, nothing has changed."""
-        current = self._without_replaced(typed, run_no, F.col("rejected"))
-        self._written.setdefault(digest, set()).update(self._warehouse.write(digest, current))
-
-    def _without_replaced(self, rows: DataFrame, run_no: int, quarantined: Column) -> DataFrame:
-        """A run that is applied again must not bring back what stored later runs have replaced."""
-        if self._truncate or run_no >= self.run_before:
-            return rows
-        later = self._warehouse.claims().where(F.col("run_no") > run_no)
-        judged = _judged(rows.select(*CLAIM).distinct(), _replaceable_by(), later, F.col("slots"))
-        marked = look_up(rows, CLAIM, judged.where("gone"), CLAIM, gone="gone")
-        return marked.where(quarantined | F.isnull("gone")).drop("gone")
-
-    def finish(self, run_no: int, deliveries: DataFrame) -> None:
-        """Remove what a run's stored deliveries replace, and record their claims."""
-        warehouse = self._warehouse
-        claims = self._without_replaced(self._claims_of(deliveries), run_no, ~is_loaded())
-        if warehouse.has_claims():
-            run, is_foreign = F.col("run_no"), F.col("load_id") != self._load_id
-            slots = F.when((run == run_no) | is_foreign & self._truncate, F.lit([_ANY_DELIVERY]))
-            slots = slots.when((run < run_no) & is_loaded(), _replaceable_by())
-            taken = F.array_append("slots", _ANY_DELIVERY)
-            judged, seen = storage.materialize_observing(
-                _judged(warehouse.claims(), slots, deliveries, taken),
-                "claims",
-                layouts=F.collect_set(F.when(F.col("gone"), F.col("load_layout"))),
-            )
-            removals = (partial(self._remove, judged, digest) for digest in seen.get("layouts", ()))
-            run_together(warehouse.spark, *removals)
-            claims = claims.unionByName(judged.where("NOT gone").drop("gone"))
-        warehouse.replace_claims(claims)
-        self._written = {}
-
-    def _claims_of(self, deliveries: DataFrame) -> DataFrame:
-        """A claim for each delivery's loaded rows, and one without slots for its quarantine."""
-        rejected = F.col("rejected")
-        both = deliveries.withColumn("rejected", F.explode(F.lit([False, True])))
-        claims = both.withColumns(_partition_values(rejected)).select(
-            "target_table",
-            "run_no",
-            F.when(rejected, F.array()).otherwise(F.col("slots")).alias("slots"),
-            F.lit(self._load_id).alias("load_id"),
-            "load_layout",
-            "load_state",
-            partition_folder(_PARTITIONS).alias("partition"),
+        version, batch, claims = self.log.version(), uuid.uuid4().hex, self.claims()
+        if tables := list(tables):
+            claims = claims.where(F.col("target_table").isin(tables))
+        current = Selection(self, claims, is_current())
+        due = defaultdict(list)
+        for part in _worth_merging(current.parts):
+            due[part.load_layout].append(part)
+
+        def merge(digest: str) -> None:
+            rows = current.read(due[digest], self.fields(digest)).drop(*_LEVELS[:2])
+            merged = rows.withColumn("load_part", F.lit("merged"))
+            self.write(digest, batch, merged.hint("rebalance", "load_state", "load_table"))
+
+        if moved := {part.part for parts in due.values() for part in parts}:
+            run_together(self.spark, *(partial(merge, digest) for digest in due))
+            moving = claims.where(is_current() & F.col("part").isin(moved))
+            new_part = part_folder(batch, F.lit("merged"))
+            self.log.commit(moving.withColumn("part", new_part), version + 1)
+            in_use = {_batch_of(part.part) for part in current.parts if part.part not in moved}
+            own = {part for part in moved if _batch_of(part) in self._own_batches}
+            for folder in {part if _batch_of(part) in in_use else _batch_of(part) for part in own}:
+                storage.remove_made(self.spark, f"{self.root}/{folder}")
+                self._own_batches.discard(folder)
+        self.log.merge(lambda records, _: rules.latest_states(records))
+
+    def unused_folders(self) -> list[str]:
+        """The batches that hold no row of any table, such as those of a job that was stopped."""
+        in_use = {_batch_of(part.part) for part in self._current().parts}
+        batches = (
+            f"{layout}/{batch}"
+            for layout in storage.visible_names(self.spark, self.root)
+            for batch in storage.visible_names(self.spark, f"{self.root}/{layout}")
         )
-        return claims.distinct()
-
-    def _remove(self, judged: DataFrame, digest: str) -> None:
-        claims = judged.where(F.col("load_layout") == digest)
-
-        def kept_rows(stored: DataFrame) -> DataFrame:
-            claim = ["load_state", *(f"{ORIGIN}.{name}" for name in CLAIM)]
-            kept = claims.where("NOT gone")
-            return look_up(stored, claim, kept, ["load_state", *CLAIM], "left_semi")
-
-        stale = claims.where("gone").select("partition").distinct().toLocalIterator()
-        fresh, path = self._written.get(digest, ()), self._warehouse.layout_path(digest)
-        folders = (folder for (folder,) in stale if folder not in fresh)
-        thin_out(self._warehouse.spark, path, _PARTITIONS, folders, kept_rows)
+        return sorted(f"{self.root}/{batch}" for batch in batches if batch not in in_use)
 
 
-def _replaceable_by() -> Column:
-    return F.array_append("slots", WHOLE_TABLE)
+def _batch_of(part: str) -> str:
+    return part.partition("/load_state=")[0]
 
 
-def _judged(claims: DataFrame, exposed: Column, others: DataFrame, taken: Column) -> DataFrame:
-    """Add ``gone``: is one of a claim's ``exposed`` slots ``taken`` by others in its table?"""
-    key = ["target_table", "slot"]
-    slots = others.select("target_table", F.explode(taken).alias("slot"), F.lit(1).alias("taken"))
-    met = claims.withColumn("slot", F.explode_outer(exposed)).join(slots.distinct(), key, "left")
-    return met.groupBy(*claims.columns).agg((F.count("taken") > 0).alias("gone"))
+def _worth_merging(parts: Iterable[Row]) -> Iterator[Row]:
+    small = defaultdict(list)
+    for part in sorted(parts, key=lambda part: part.wanted_rows, reverse=True):
+        if part.wanted_rows < FULL_PART_ROWS:
+            small[part.load_layout, part.load_state, part.target_table].append(part)
+    for alike in small.values():
+        yield from alike[len(alike) - due_for_merging([part.wanted_rows for part in alike]) :]

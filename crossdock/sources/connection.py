@@ -38,12 +38,16 @@ class Transaction:
         with self._prepared(sql, *parameters) as statement:
             return statement.executeLargeUpdate()
 
-    def first(self, sql: str, *parameters: str) -> list[str | None] | None:
-        """The first row of a query; None if it has none."""
+    def rows(self, sql: str, *parameters: str) -> list[list[str | None]]:
+        """The result of a query that has few rows."""
         with self._prepared(sql, *parameters) as statement:
-            rows = statement.executeQuery()
-            numbers = range(1, rows.getMetaData().getColumnCount() + 1)
-            return [rows.getString(number) for number in numbers] if rows.next() else None
+            found = statement.executeQuery()
+            numbers = range(1, found.getMetaData().getColumnCount() + 1)
+            return [[found.getString(n) for n in numbers] for _ in iter(found.next, False)]
+
+    def first(self, sql: str, *parameters: str) -> list[str | None] | None:
+        """The only row of a query; None if it has none."""
+        return next(iter(self.rows(sql, *parameters)), None)
 
     def columns(self, table: str) -> dict[str, str]:
         """A table's columns as the database spells them, with the names of their types."""

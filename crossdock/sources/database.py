@@ -13,37 +13,53 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from decimal import Decimal
-from itertools import pairwise
-from math import ceil
+from functools import partial
+from itertools import islice
 from threading import Lock
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, StructType
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructType
 
 from crossdock.errors import CheckFailed, InvalidInput
 from crossdock.functions.render import named
-from crossdock.layouts import sequence_column
 from crossdock.sources.connection import Transaction, quoted, sql_state, transaction
 from crossdock.sources.literals import small_table
 from crossdock.sources.parquet import checked_table_name
+from crossdock.sources.ranges import Stretch, balanced_ranges, range_conditions, stretch_number
 from crossdock.sources.schemas import as_struct
 from crossdock.storage import is_single_process, mounted_path, scratch_path
 
+Value = TypeVar("Value")
+
 # The session setting that names the database if the caller doesn't.
 DATABASE_SETTING = "spark.crossdock.database"
 
 # Session settings with this prefix become JDBC options, such as ``user`` and ``password``.
 OPTION_PREFIX = "spark.crossdock.jdbc."
 
+# The URL 'jdbc:@NAME' stands for the settings PREFIX.NAME.url, PREFIX.NAME.user and so on.
+NAMED_URL, CONNECTION_PREFIX = "jdbc:@", "spark.crossdock.connection."
+
 BATCH_ROWS = 1000
 CONNECTIONS = 8
 STAGING_ATTEMPTS = 3
+VALUES_PER_STATEMENT = 500
+
+# Fewer rows aren't worth a connection of their own.
+FEWEST_ROWS_PER_RANGE = 50
+
+# So many columns are tried for one whose values split a table evenly.
+TRIED_COLUMNS = 4
 
-# The table in which changes that must happen only once are recorded.
-JOURNAL = "crossdock_journal"
+# The tables that record the changes that must happen only once, and the deliveries that have come.
+JOURNAL, RECEIPTS = "crossdock_journal", "crossdock_receipts"
+_OWN_TABLES = {
+    JOURNAL: "step CHAR(64) NOT NULL PRIMARY KEY, outcome VARCHAR(2000)",
+    RECEIPTS: "receipt CHAR(64) NOT NULL PRIMARY KEY",
+}
 
 # The SQL states of an unknown table or schema: in the standard's call interface, PostgreSQL, Db2
 # and Derby.
@@ -68,18 +84,40 @@ class Change(NamedTuple):
     before: list[str | None] | None
     after: list[str | None] | None
 
+    def completed_by(self, later: Change) -> Change:
+        """Both changes as if they had been one, for aggregates that add up."""
+        gains = zip(self.after or (), later.before or (), later.after or ())
+        after = [str(Decimal(a or 0) - Decimal(b or 0) + Decimal(c or 0)) for a, b, c in gains]
+        counts = self.deleted + later.deleted, self.inserted + later.inserted
+        return Change(*counts, self.before, after) if after else Change(*counts, *later[2:])
+
+
+class Receipt(NamedTuple):
+    """The digest of a delivery whose rows come with a change, or else are withdrawn by it."""
+
+    digest: str
+    comes: bool
+
+
+def in_statements(values: Iterable[Value]) -> Iterator[list[Value]]:
+    """The values in lists that are short enough to be the parameters of one statement."""
+    rest = iter(values)
+    return iter(lambda: list(islice(rest, VALUES_PER_STATEMENT)), [])
+
 
 def is_jdbc_url(location: object) -> bool:
     return str(location).startswith("jdbc:")
 
 
 def open_database(spark: SparkSession, url: str | None) -> Database:
-    """The database at ``url`` or in the session's settings, or else a new embedded one for a trial.
-
-    Only a session in a single process can use an embedded one.
-    """
+    """The database at ``url`` or in the session's settings, or else a new embedded one."""
     if url := url or spark.conf.get(DATABASE_SETTING, None):
         return Database(spark, url)
+    return embedded_database(spark)
+
+
+def embedded_database(spark: SparkSession) -> Database:
+    """A new database for a trial. Only a session in a single process can use it."""
     if not is_single_process(spark):
         raise InvalidInput(f"give a JDBC URL that all executors reach, or set {DATABASE_SETTING}")
     folder = scratch_path(spark, "database")
@@ -90,6 +128,7 @@ def open_database(spark: SparkSession, url: str | None) -> Database:
 class Database:
     """A database given by the caller's URL and options. The library stores no credentials.
 
+    A named connection has only its own settings, and any other URL those of ``OPTION_PREFIX``.
     The option ``numPartitions`` bounds the connections that a table is read or written over.
     """
 
@@ -100,11 +139,16 @@ class Database:
             raise InvalidInput("a database URL starts with 'jdbc:'")
         self.spark = spark
         self.location = url
+        name = url.removeprefix(NAMED_URL)
+        prefix = OPTION_PREFIX if name == url else f"{CONNECTION_PREFIX}{name}."
         from_session = {
-            key.removeprefix(OPTION_PREFIX): value
+            key.removeprefix(prefix): value
             for key, value in spark.conf.getAll.items()
-            if key.startswith(OPTION_PREFIX)
+            if key.startswith(prefix)
         }
+        if name != url and not is_jdbc_url(url := from_session.pop("url", None)):
+            raise InvalidInput(f"set {prefix}url to a JDBC URL")
+        self.url = url
         self._options = {
             "batchsize": str(BATCH_ROWS),
             "fetchsize": str(10 * BATCH_ROWS),
@@ -119,10 +163,10 @@ class Database:
         self._defining = Lock()
 
     def _reader(self, **options: str | int) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self._options, url=self.location, **options)
+        return self.spark.read.format("jdbc").options(**self._options, url=self.url, **options)
 
     def transaction(self) -> AbstractContextManager[Transaction]:
-        return transaction(self.spark, self.location, self._options)
+        return transaction(self.spark, self.url, self._options)
 
     def _first(self, query: str, *parameters: str) -> list[str | None] | None:
         with self.transaction() as sql:
@@ -145,7 +189,7 @@ class Database:
         return counted.select(F.col("n").cast("bigint").alias("row_count"))
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """The table, in parallel ranges of its sequence column or else of its widest number."""
+        """The table, in parallel ranges that hold about equally many rows."""
         rows = self._read_where(checked_table_name(name), ["1 = 1"])
         if schema is None:
             return rows
@@ -163,23 +207,47 @@ class Database:
     def _read_where(self, table: str, conditions: Sequence[str]) -> DataFrame:
         """Give each condition its share of the connections, by its share of the rows."""
         fields = self._reader(dbtable=table).load().schema
-        numbers = [f.name for f in fields if isinstance(f.dataType, IntegralType | DecimalType)]
-        if sequence_column(fields.names) in numbers:
-            numbers = numbers[:1]
-        columns = [quoted(name) for name in numbers]
-        wanted = ", ".join(["count(*)", *(f"min({column}), max({column})" for column in columns)])
+        values = _splitting_values(fields)
+        wanted = ", ".join(["count(*)", *(f"min({v}), max({v}), count({v})" for v in values)])
         extents = {c: self._first(f"SELECT {wanted} FROM {table} WHERE {c}") for c in conditions}
         connections = int(self._options["numPartitions"])
-        rows_each = max(sum(int(extent[0]) for extent in extents.values()), 1) / connections
-        predicates = [
-            f"{condition} AND {piece}"
-            for condition, (count, *bounds) in extents.items()
-            for piece in _ranges(columns, bounds, ceil(int(count) / rows_each))
-        ]
+        total = sum(int(extent[0]) for extent in extents.values())
+        rows_each = max(total / connections, FEWEST_ROWS_PER_RANGE)
+        predicates = []
+        for condition, (count, *bounds) in extents.items():
+            triples = zip(values, zip(bounds[::3], bounds[1::3], bounds[2::3]))
+            wholes = {value: _stretch(found) for value, found in triples if found[0] is not None}
+            pieces = self._split(f"{table} WHERE {condition}", int(count), rows_each, wholes)
+            predicates += [f"{condition} AND ({piece})" for piece in pieces]
         reader = self.spark.read
-        rows = reader.jdbc(self.location, table, predicates=predicates, properties=self._options)
+        rows = reader.jdbc(self.url, table, predicates=predicates, properties=self._options)
         return rows.coalesce(connections)
 
+    def _split(
+        self, source: str, count: int, rows_each: float, wholes: Mapping[str, Stretch]
+    ) -> list[str]:
+        """Conditions that share the rows evenly: by the first value that does, or else the best."""
+        best, fullest = ["1 = 1"], count
+        widest_first = sorted(wholes, key=lambda value: wholes[value].low - wholes[value].high)
+        for value in widest_first[:TRIED_COLUMNS]:
+            if fullest <= 1.5 * rows_each:
+                break
+            whole, counting = wholes[value], partial(self._count_between, source, value)
+            stretches = balanced_ranges(whole, round(whole.rows / rows_each), counting)
+            first, *others = range_conditions(value, stretches)
+            nulls = count - whole.rows
+            if (size := max(nulls, *(stretch.rows for stretch in stretches))) < fullest:
+                with_nulls = [first, f"{value} IS NULL"]
+                is_few = 2 * nulls < rows_each
+                best, fullest = ([" OR ".join(with_nulls)] if is_few else with_nulls) + others, size
+        return best
+
+    def _count_between(self, source: str, value: str, cuts: Sequence[int]) -> list[Stretch]:
+        placed = f"SELECT {value} AS v, {stretch_number(value, cuts)} AS place FROM {source}"
+        counts = f"SELECT min(v), max(v), count(*) FROM ({placed}) placed WHERE v IS NOT NULL"
+        with self.transaction() as sql:
+            return [_stretch(row) for row in sql.rows(f"{counts} GROUP BY place")]
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Insert the rows by column name: all of them, or none."""
         self.change(name, rows)
@@ -196,16 +264,21 @@ class Database:
         *,
         step: str | None = None,
         aggregates: str | None = None,
+        receipts: Iterable[Receipt] | None = None,
+        completes: bool = False,
     ) -> Change:
         """Delete and then insert rows in one transaction. A missing table is made from the rows.
 
         A change that names its ``step`` is recorded in that transaction too. Asked for again, it
         does nothing and returns what it did the first time. ``aggregates`` is a list in SQL.
+
+        With ``receipts``, which are recorded likewise, the caller has found by :meth:`receipts`
+        what a step still lacks. The change is then made, and replaces or ``completes`` its record.
         """
         table = checked_table_name(name)
-        key = step and hashlib.sha256(f"{table} {step}".encode()).hexdigest()
-        if key and (recorded := self._recorded(key)):
-            return recorded
+        earlier = step and self.recorded(table, step)
+        if earlier and receipts is None:
+            return earlier
         if not self.has(table):
             deletions = ()
             with self._defining:
@@ -230,21 +303,34 @@ class Database:
                 inserted = sql.execute(moving)
             after = aggregates and sql.first(f"SELECT {aggregates} FROM {table}")
             change = Change(deleted, inserted, before, after)
-            if key:
-                sql.execute(f"INSERT INTO {JOURNAL} VALUES (?, ?)", key, json.dumps(change))
+            _record_receipts(sql, receipts or ())
+            if earlier:
+                change = earlier.completed_by(change) if completes else change
+                sql.execute(f"DELETE FROM {JOURNAL} WHERE step = ?", _step_key(table, step))
+            if step:
+                outcome = _step_key(table, step), json.dumps(change)
+                sql.execute(f"INSERT INTO {JOURNAL} VALUES (?, ?)", *outcome)
         return change
 
-    def _recorded(self, key: str) -> Change | None:
+    def recorded(self, name: str, step: str) -> Change | None:
+        """What a step has done to a table; None if it wasn't made."""
+        query = f"SELECT outcome FROM {self._own_table(JOURNAL)} WHERE step = ?"
+        found = self._first(query, _step_key(checked_table_name(name), step))
+        return found and Change(*json.loads(found[0]))
+
+    def receipts(self) -> DataFrame:
+        """The ``receipt`` of every delivery that has come and wasn't withdrawn."""
+        return self.read(self._own_table(RECEIPTS), "receipt string")
+
+    def _own_table(self, name: str) -> str:
         with self._defining:
-            if not self.has(JOURNAL):
+            if not self.has(name):
                 with self.transaction() as sql:
-                    layout = "step CHAR(64) NOT NULL PRIMARY KEY, outcome VARCHAR(2000)"
-                    sql.execute(f"CREATE TABLE {JOURNAL} ({layout})")
-        found = self._first(f"SELECT outcome FROM {JOURNAL} WHERE step = ?", key)
-        return found and Change(*json.loads(found[0]))
+                    sql.execute(f"CREATE TABLE {name} ({_OWN_TABLES[name]})")
+        return name
 
     def _write(self, table: str, rows: DataFrame) -> None:
-        rows.write.jdbc(self.location, table, "append", self._options)
+        rows.write.jdbc(self.url, table, "append", self._options)
 
     @contextmanager
     def _staged(self, table: str, columns: str, rows: DataFrame) -> Iterator[str | None]:
@@ -291,16 +377,28 @@ def _matching(
     return f"{text} IN ({listed})", [f"{value}|" for value in values]
 
 
-def _ranges(columns: Sequence[str], bounds: Sequence[str | None], pieces: int) -> list[str]:
-    """Conditions that split all rows, given each column's least and greatest value."""
-    extents = [
-        (int(Decimal(high)) - int(Decimal(low)), int(Decimal(low)), column)
-        for column, low, high in zip(columns, bounds[::2], bounds[1::2])
-        if low is not None
-    ]
-    if not extents or pieces < 2:
-        return ["1 = 1"]
-    width, low, column = max(extents)
-    cuts = sorted({low + (width + 1) * piece // pieces for piece in range(1, pieces)})
-    inner = (f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts))
-    return [f"({column} < {cuts[0]} OR {column} IS NULL)", *inner, f"{column} >= {cuts[-1]}"]
+def _step_key(table: str, step: str) -> str:
+    return hashlib.sha256(f"{table} {step}".encode()).hexdigest()
+
+
+def _record_receipts(sql: Transaction, receipts: Iterable[Receipt]) -> None:
+    """The key refuses a delivery that another job has just published, and with it all the rows."""
+    for some in in_statements(receipts):
+        if withdrawn := [receipt.digest for receipt in some if not receipt.comes]:
+            listed = ", ".join("?" * len(withdrawn))
+            sql.execute(f"DELETE FROM {RECEIPTS} WHERE receipt IN ({listed})", *withdrawn)
+        if coming := [receipt.digest for receipt in some if receipt.comes]:
+            listed = ", ".join(["(CAST(? AS CHAR(64)))"] * len(coming))
+            sql.execute(f"INSERT INTO {RECEIPTS} VALUES {listed}", *coming)
+
+
+def _splitting_values(fields: StructType) -> list[str]:
+    """What a table can be cut by, in SQL: its numbers, or else the lengths of its texts."""
+    numbers = [f.name for f in fields if isinstance(f.dataType, IntegralType | DecimalType)]
+    texts = [f.name for f in fields if isinstance(f.dataType, StringType)]
+    return [*map(quoted, numbers)] or [f"LENGTH({quoted(name)})" for name in texts]
+
+
+def _stretch(found: Sequence[str]) -> Stretch:
+    low, high, rows = found
+    return Stretch(Decimal(low), Decimal(high), int(rows))

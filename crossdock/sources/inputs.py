@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,11 +45,18 @@ class Inputs:
         self.spark = spark
         self.store = open_store(spark, source)
         self.require_rows = require_rows
+        self._elsewhere: dict[str, TableStore] = {}
         if isinstance(self.store, ParquetFolder):
             storage.require_folder(spark, self.store.location, "the source")
 
     def table(self, name: str) -> DataFrame:
-        return self.store.read(name, LANDING_SCHEMAS.get(name))
+        return self._elsewhere.get(name, self.store).read(name, LANDING_SCHEMAS.get(name))
+
+    def with_table(self, name: str, source: str | TableStore) -> Inputs:
+        """The same tables, but with one of them taken from another source."""
+        changed = copy(self)
+        changed._elsewhere = {**self._elsewhere, name: open_store(self.spark, source)}
+        return changed
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables, whose layouts are looked up side by side."""

@@ -25,6 +25,7 @@ def read_entries(job_manifest: DataFrame) -> DataFrame:
     """The entries with nulls as empty text and with the case of codes and table names settled.
 
     ``listed_table`` keeps the table's name as it was written, which audit columns record.
+    ``listing`` is a digest of the entry's five cells.
     """
     type_code, table = or_empty("type_code"), or_empty("table_name")
     return job_manifest.select(
@@ -36,7 +37,7 @@ def read_entries(job_manifest: DataFrame) -> DataFrame:
         table.alias("listed_table"),
         or_empty("folder").alias("folder"),
         or_empty("file_names").alias("file_name"),
-    )
+    ).withColumn("listing", F.xxhash64("type_code", "job_type", "listed_table", *HOST_FILE))
 
 
 def is_job(job_type: str, type_code: str | None = None) -> Column:

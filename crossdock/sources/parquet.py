@@ -10,14 +10,21 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from crossdock import storage
+from crossdock.commits import CommitLog
 from crossdock.errors import InvalidInput
+from crossdock.functions.render import named
 from crossdock.sources.literals import small_table
+from crossdock.sources.patches import patched
+from crossdock.sources.schemas import as_struct
 
 # Tables written here keep their files one level down, in ``load_part=...`` folders, because Spark
 # replaces such a folder only once its successor is complete.
 PART_COLUMN = "load_part"
 WHOLE = "all"
 
+# The folder within a table that holds its patches.
+_CHANGES = "_changes"
+
 _TABLE_NAME = re.compile(r"\w+(\.\w+)?")
 
 
@@ -43,7 +50,8 @@ class ParquetFolder:
     """Tables stored as ``folder/table.parquet`` or ``folder/schema/table.parquet``.
 
     A table is a single file or a directory. Those at the top also answer to ``TOP_SCHEMA``.
-    Tables that were written by other tools are read, but never changed.
+    Tables that were written by other tools are read, but never changed. A table may have patches,
+    which only :meth:`read` applies: to other tools its files show the rows from before them.
     """
 
     TOP_SCHEMA = "live"
@@ -57,8 +65,25 @@ class ParquetFolder:
         return f"{self.location}/{relative}.parquet"
 
     def has(self, name: str) -> bool:
+        return self._has_files(name) or self._is_patched(name)
+
+    def _has_files(self, name: str) -> bool:
         return any(storage.visible_names(self.spark, self.path(name)))
 
+    def _is_patched(self, name: str) -> bool:
+        folder = f"{self.path(name)}/{_CHANGES}"
+        is_folder = storage.is_folder(self.spark, self.path(name))
+        return is_folder and any(storage.visible_names(self.spark, folder))
+
+    def changes(self, name: str) -> CommitLog:
+        """The log of a table's patches. Committing to it changes the table."""
+        storage.require_own(self.spark, self.path(name), PART_COLUMN, _CHANGES)
+        return CommitLog(self.spark, f"{self.path(name)}/{_CHANGES}")
+
+    def _require_unpatched(self, name: str) -> None:
+        if self._is_patched(name):
+            raise InvalidInput(f"{self.path(name)} has patches; copy it to a plain table first")
+
     def _existing_path(self, name: str) -> str:
         if not storage.exists(self.spark, self.path(name)):
             raise InvalidInput(f"no table {name} in {self.location}")
@@ -66,16 +91,26 @@ class ParquetFolder:
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The table. A known ``schema`` saves the job that would read it from the files."""
+        if not self._is_patched(name):
+            return self._read_files(name, schema)
+        base = self._read_files(name) if self._has_files(name) else None
+        rows = patched(base, self.changes(name).read())
+        return rows.select(*map(named, as_struct(schema).names)) if schema else rows
+
+    def _read_files(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self._existing_path(name)).drop(PART_COLUMN)
 
     def row_count(self, name: str) -> DataFrame:
         """One row with the table's ``row_count``. No column is read, so none has to be known."""
+        if self._is_patched(name):
+            return self.read(name).agg(F.count("*").alias("row_count"))
         no_columns = self.spark.read.schema(StructType()).parquet(self._existing_path(name))
         return no_columns.agg(F.count("*").alias("row_count"))
 
     def stream(self, name: str, schema: str, files_per_batch: int) -> DataFrame:
         """The table as a stream, which takes up each of its files once."""
+        self._require_unpatched(name)
         path = self._existing_path(name)
         if not storage.is_folder(self.spark, path):
             # A file stream takes a folder or a pattern, so a single file is spelt as a pattern.
@@ -85,6 +120,7 @@ class ParquetFolder:
     def _part_path(self, name: str, part: str) -> str:
         if not re.fullmatch(r"[\w-]+", part):
             raise InvalidInput(f"a part is named with letters, digits and '-': {part!r}")
+        self._require_unpatched(name)
         storage.require_own(self.spark, self.path(name), PART_COLUMN)
         return f"{self.path(name)}/{PART_COLUMN}={part}"
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crossdock import storage
+from crossdock import storage, trees
 from crossdock.operators.partitions import estimated_bytes, measured
+from crossdock.sources.inventory import folder_of, name_of, take_stock
 
 _BYTES_PER_TASK = 16 * 2**20
 
@@ -19,9 +19,19 @@ _BYTES_PER_TASK = 16 * 2**20
 _PARTS_PATH = r"(?s)\A(?:(.*?)/)??(?:folder=([^/]*)/)?file_name=([^/]*)/part-(\d+)[^/]*\z"
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
+# The names that Spark's readers pass over, and the path up to the last of them.
+_HIDDEN = r"(?:\.[^/]*|_[^/=]*|[^/]*\._COPYING_)"
+_HIDDEN_PATH = rf"(?s)\A((?:.*/)?{_HIDDEN})(?:/|\z)"
+
 # Spark reads nothing below a folder of this name, even when it is asked to.
 _STREAM_LOG = "_spark_metadata"
 
+# The checksums that Hadoop keeps beside local files, and hides from its own listings.
+_CHECKSUM_FILE = r"(?s)(?:\A|/)\.[^/]*\.crc\z"
+
+# Hidden folders are given to Spark by name. If there are more, their files are copied instead.
+MAX_HIDDEN_FOLDERS = 10_000
+
 # In escaped names this stands for no text at all, and so does a dot just before it.
 NOTHING_ESCAPE = "%-"
 
@@ -42,57 +52,80 @@ def read_lines(
     relative path is among ``hidden_folders``.
     """
     storage.require_folder(spark, root, "the input")
-    literal = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{root}/{path}") for path in hidden_folders)
-    files = spark.read.text([os.fspath(root), *literal], lineSep=line_end, recursiveFileLookup=True)
+    roots = _roots(root, hidden_folders)
+    files = spark.read.text(roots, lineSep=line_end, recursiveFileLookup=True)
     # Spark would give each task only a few dozen small files, and so store as many tiny tables.
     tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK)
     scanned = with_split(files).coalesce(tasks)
     return number_lines(scanned, storage.qualified(spark, root), escaped=escaped)
 
 
+def _roots(root: str, hidden_folders: Iterable[str]) -> list[str]:
+    literal = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{root}/{path}") for path in hidden_folders)
+    return [os.fspath(root), *literal]
+
+
 class Delivery:
     """A tree of delivered files, with those that Spark's readers would pass over in silence.
 
-    ``empty`` and ``hidden`` are their relative paths. The latter have a name, or lie in a folder,
-    that starts with '_' or '.'. Hidden folders are read where they are; ``unreachable`` lists the
-    hidden files that Spark reads only under another name.
+    ``files`` is its inventory. A file ``is_hidden`` if its name, or that of a folder above it,
+    starts with '_' or '.'. Hidden folders are read where they are; a file ``is_unreachable`` if
+    Spark reads it only under another name. ``flaw`` is 'unreadable', 'empty' or null.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        storage.require_folder(spark, root, "the input")
         self.spark, self.root = spark, os.fspath(root)
-        self.empty: list[str] = []
-        self.hidden: list[str] = []
-        self.unreachable: list[str] = []
-        self._hidden_folders: set[str] = set()
-        for path, size in storage.all_files(spark, self.root):
-            names = path.split("/")
-            if not size:
-                self.empty.append(path)
-            elif depths := [at for at, name in enumerate(names, 1) if storage.is_hidden(name)]:
-                self.hidden.append(path)
-                if depths[-1] == len(names) or _STREAM_LOG in names:
-                    self.unreachable.append(path)
-                else:
-                    self._hidden_folders.add("/".join(names[: depths[-1]]))
-
-    def revealed(self) -> str:
-        """A scratch tree with copies of the unreachable files, their names escaped as in a URL."""
-
-        def visible(path: str) -> str:
-            return re.sub(r"(?<![^/])\.", "%2E", quote(path).replace("_", "%5F"))
-
+        path, hidden_part = F.col("path"), F.regexp_extract("path", _HIDDEN_PATH, 1)
+        flaw = F.when(F.isnotnull("problem"), "unreadable").when(F.col("byte_count") == 0, "empty")
+        stock = take_stock(spark, self.root).where(~path.rlike(_CHECKSUM_FILE))
+        stock = stock.withColumns({"flaw": flaw, "is_hidden": hidden_part != ""})
+        is_unreachable = (hidden_part == path) | F.array_contains(F.split(path, "/"), _STREAM_LOG)
+        in_folders = stock.where(F.col("is_hidden") & F.isnull("flaw") & ~is_unreachable)
+        folders = in_folders.select(hidden_part).distinct().limit(MAX_HIDDEN_FOLDERS + 1).collect()
+        if len(folders) > MAX_HIDDEN_FOLDERS:
+            folders, is_unreachable = [], F.col("is_hidden")
+        self._hidden_folders = sorted(folder for (folder,) in folders)
+        self.files = stock.withColumn("is_unreachable", is_unreachable & F.isnull("flaw"))
+
+    def mark(self, flaw: Column) -> None:
+        """Give the files that have no ``flaw`` yet this one, where it isn't null."""
+        self.files = self.files.withColumn("flaw", F.coalesce("flaw", flaw))
+
+    def _revealed(self, wanted: Column) -> str | None:
+        """A scratch tree with copies of the wanted unreachable files, escaped as in a URL."""
+        spelt = F.url_encode("path")
+        for text, escape in (("+", "%20"), ("_", "%5F"), ("*", "%2A"), ("%2F", "/")):
+            spelt = F.replace(spelt, F.lit(text), F.lit(escape))
+        visible = F.regexp_replace(spelt, r"(?<![^/])\.", "%2E").alias("visible")
+        paths = self.files.where(F.col("is_unreachable") & wanted).select("path", visible)
+        if not (count := paths.count()):
+            return None
         folder = storage.scratch_path(self.spark, "revealed")
-        paths = [(path, visible(path)) for path in self.unreachable]
-        storage.copy_files(self.spark, self.root, folder, paths)
+        trees.copy_files(paths, count, self.root, folder)
         return folder
 
     def lines(self) -> DataFrame:
         """Like :func:`read_lines`, for all files whatever their names."""
-        lines = read_lines(self.spark, self.root, hidden_folders=sorted(self._hidden_folders))
-        if not self.unreachable:
-            return lines
-        return lines.union(read_lines(self.spark, self.revealed(), escaped=True))
+        lines = read_lines(self.spark, self.root, hidden_folders=self._hidden_folders)
+        revealed = self._revealed(F.lit(True))
+        return lines.union(read_lines(self.spark, revealed, escaped=True)) if revealed else lines
+
+    def contents(self, text: str) -> DataFrame:
+        """``path`` and ``content`` of the files whose name, in lower case, has this text."""
+        wanted = F.lower(name_of("path")).contains(text)
+        pattern = "".join(f"[{c}{c.upper()}]" if c.isalpha() else "*" for c in f"*{text}*")
+
+        def read(root: str, hidden_folders: Iterable[str] = ()) -> DataFrame:
+            reader = self.spark.read.format("binaryFile")
+            reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+            start = len(storage.qualified(self.spark, root).rstrip("/")) + 2
+            below = F.substr("path", F.lit(start)).alias("path")
+            return reader.load(_roots(root, hidden_folders)).select(below, "content")
+
+        found = read(self.root, self._hidden_folders)
+        if revealed := self._revealed(wanted):
+            found = found.union(read(revealed).withColumn("path", unescaped("path")))
+        return found.where(wanted)
 
 
 def with_split(files: DataFrame) -> DataFrame:
@@ -132,7 +165,7 @@ def _names(root: str, escaped: bool) -> dict[str, Column]:
     above, folder, name, part = (F.regexp_extract(path, _PARTS_PATH, i) for i in range(1, 5))
     folder, name = (unescaped(F.replace(text, F.lit(_EMPTY_NAME))) for text in (folder, name))
     of_parts = F.array_join(F.array_remove(F.array(above, folder), ""), "/"), name
-    of_file = F.regexp_extract(path, "(?s)(.*)/", 1), F.substring_index(path, "/", -1)
+    of_file = folder_of(path), name_of(path)
     if escaped:
         filler = rf"\.?{NOTHING_ESCAPE}"
         of_file = [unescaped(F.regexp_replace(text, filler, "")) for text in of_file]

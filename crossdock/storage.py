@@ -4,22 +4,21 @@ from __future__ import annotations
 
 import os
 import re
-import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from crossdock.errors import InvalidInput
+from crossdock.errors import ConcurrentChange, InvalidInput
 
 # What writers leave beside a table's partitions: markers, checksums and unfinished attempts.
 _WRITERS_OWN = re.compile(r"_SUCCESS|_temporary|(_writing|\.spark-staging)-.*|\..*\.crc")
@@ -59,7 +58,8 @@ def mounted_path(spark: SparkSession, path: str) -> Path | None:
     return Path(rest) if scheme == "file" else None
 
 
-def _entries(spark: SparkSession, path: str) -> Iterator[tuple[str, JavaObject]]:
+def statuses(spark: SparkSession, path: str) -> Iterator[tuple[str, JavaObject]]:
+    """The name and Hadoop's status of all that is in a folder, or of a file itself."""
     file_system, location = _locate(spark.sparkContext, path)
     if file_system.exists(location):
         listing = file_system.listStatusIterator(location)
@@ -75,16 +75,7 @@ def is_hidden(name: str) -> bool:
 
 def visible_names(spark: SparkSession, path: str) -> Iterator[str]:
     """The names in a folder, or a file's own name, without the hidden ones."""
-    return (name for name, _ in _entries(spark, path) if not is_hidden(name))
-
-
-def all_files(spark: SparkSession, root: str, below: str = "") -> Iterator[tuple[str, int]]:
-    """The relative path and the size of every file in a tree, hidden or not."""
-    for name, status in _entries(spark, f"{root}/{below}"):
-        if status.isDirectory():
-            yield from all_files(spark, root, f"{below}{name}/")
-        else:
-            yield f"{below}{name}", status.getLen()
+    return (name for name, _ in statuses(spark, path) if not is_hidden(name))
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
@@ -94,32 +85,65 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     context._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, settings)
 
 
-def copy_files(
-    spark: SparkSession, source: str, target: str, paths: Sequence[tuple[str, str]]
-) -> None:
-    """Copy files into the new folder ``target``. ``paths`` has their old and new relative paths.
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark.sparkContext, path)
+    file_system.mkdirs(location)
 
-    Tasks do the copying between mounted folders. They can't reach other file systems from Python,
-    so there the files are copied one by one.
-    """
-    old_root, new_root = mounted_path(spark, source), mounted_path(spark, target)
-    if not (old_root and new_root):
-        for old, new in paths:
-            copy_file(spark, f"{source}/{old}", f"{target}/{new}")
+
+def read_bytes(spark: SparkSession, path: str, most: int) -> bytes:
+    """The first bytes of a file."""
+    file_system, location = _locate(spark.sparkContext, path)
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readNBytes(most))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A short note that :func:`write_text` left."""
+    return read_bytes(spark, path, 2**24).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short note, which appears whole and replaces an earlier one."""
+    with hidden_folder(spark, path.rpartition("/")[0]) as hidden:
+        file_system, location = _locate(spark.sparkContext, hidden)
+        with closing(file_system.create(location)) as file:
+            file.write(bytearray(text.encode()))
+        replace_file(spark, hidden, path)
+
+
+def replace_file(spark: SparkSession, written: str, path: str) -> None:
+    """Give a finished file its name, in place of any file that has it."""
+    context = spark.sparkContext
+    (file_system, old), (_, new) = _locate(context, written), _locate(context, path)
+    if file_system.isDirectory(new):
+        raise InvalidInput(f"{path} is a folder")
+    # Where a plain renaming overwrites, it does so in one step. Elsewhere it refuses.
+    if mounted_path(spark, path) and file_system.rename(old, new):
         return
+    hadoop = context._jvm.org.apache.hadoop.fs
+    options = _java_array(context, hadoop.Options.Rename, [hadoop.Options.Rename.OVERWRITE])
+    hadoop.FileUtil.rename(file_system, old, new, options)
+
 
-    def copy(pair: tuple[str, str]) -> None:
-        if not new_root.is_dir():
-            raise OSError(f"{new_root.parent} is not shared by all machines")
-        old, new = old_root / pair[0], new_root / pair[1]
-        new.parent.mkdir(parents=True, exist_ok=True)
-        # Without truncation, a second attempt at a task only writes the same bytes again.
-        new.touch()
-        with old.open("rb") as original, new.open("r+b") as copied:
-            shutil.copyfileobj(original, copied)
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the file system joins files by linking their blocks, without copying a byte."""
+    return qualified(spark, path).startswith("hdfs:")
 
-    new_root.mkdir(parents=True)
-    spark.sparkContext.parallelize(paths).foreach(copy)
+
+def concatenate(spark: SparkSession, first: str, others: Sequence[str]) -> None:
+    """Move the blocks of the other files, which the caller made, to the end of the first."""
+    context = spark.sparkContext
+    file_system, target = _locate(context, first)
+    sources = [_locate(context, other)[1] for other in others]
+    path_class = context._jvm.org.apache.hadoop.fs.Path
+    file_system.concat(target, _java_array(context, path_class, sources))
+
+
+def _java_array(context: SparkContext, kind: JavaClass, values: Sequence[JavaObject]) -> JavaObject:
+    array = context._gateway.new_array(kind, len(values))
+    for place, value in enumerate(values):
+        array[place] = value
+    return array
 
 
 def create_empty_file(spark: SparkSession, path: str) -> None:
@@ -129,7 +153,7 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
 
 def require_own(spark: SparkSession, path: str, partition_column: str, *own_names: str) -> None:
     """Refuse to write over anything but partitions of that column, as an earlier run leaves."""
-    for name, _ in _entries(spark, path):
+    for name, _ in statuses(spark, path):
         is_own = name.startswith(f"{partition_column}=") or name in own_names
         if not is_own and not _WRITERS_OWN.fullmatch(name):
             raise InvalidInput(f"{path} was not written by this library: it holds {name}")
@@ -221,19 +245,38 @@ def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tupl
 
 
 @contextmanager
-def staged_folder(spark: SparkSession, path: str) -> Iterator[str]:
-    """A hidden folder to write, which then becomes the new folder ``path`` all at once."""
-    file_system, location = _locate(spark.sparkContext, path)
-    parent = file_system.makeQualified(location).getParent().toString()
+def hidden_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """An unused path in ``parent`` that readers pass over. What is left of it is removed."""
     hidden = f"{parent}/_writing-{uuid.uuid4().hex}"
     try:
         yield hidden
-        if not file_system.rename(_locate(spark.sparkContext, hidden)[1], location):
-            raise OSError(f"could not publish {path}")
     finally:
         remove_made(spark, hidden)
 
 
+def publish(spark: SparkSession, written: str, path: str) -> None:
+    """Rename a folder that the caller wrote to the new ``path``. Of two jobs, only one succeeds."""
+    file_system, location = _locate(spark.sparkContext, path)
+    if not file_system.exists(location):
+        if not file_system.rename(_locate(spark.sparkContext, written)[1], location):
+            raise OSError(f"could not publish {path}")
+        # Hadoop moves a folder into one that has just appeared, instead of refusing.
+        misplaced = f"{path}/{written.rpartition('/')[2]}"
+        if not exists(spark, misplaced):
+            return
+        remove_made(spark, misplaced)
+    raise ConcurrentChange(f"another job has written {path}")
+
+
+@contextmanager
+def staged_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden folder to write, which then becomes the new folder ``path`` all at once."""
+    path = qualified(spark, path)
+    with hidden_folder(spark, path.rpartition("/")[0]) as hidden:
+        yield hidden
+        publish(spark, hidden, path)
+
+
 def write_once(rows: DataFrame, path: str) -> None:
     """Make ``rows`` appear as a Parquet folder all at once, unless that folder is already there.
 

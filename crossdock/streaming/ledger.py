@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossdock.functions.branches import BRANCH_CODES
 from crossdock.functions.numbers import exact_sum
-from crossdock.operators.compare import NEW, OLD, both_sides
+from crossdock.operators.compare import NEW, OLD, both_sides, count_side
 from crossdock.operators.joins import skew_join
 from crossdock.plans.codes.recoding import BUYER, SHIPPER, new_codes, recode_partners
 from crossdock.plans.context import Source, open_job
 from crossdock.plans.exports.slices import TRADE_FLAG
-from crossdock.sinks.partitioned import overwrite_partitions, partition_folder, thin_out
-from crossdock.sources.parquet import PART_COLUMN
+from crossdock.sources.patches import DELETED, INSERTED, net_changes
 from crossdock.sources.schemas import LEDGER_SCHEMA, NEW_LEDGER, OLD_LEDGER
-from crossdock.storage import materialize, require_own
-from crossdock.streaming.runner import StreamOptions, run_batches, store_batch
+from crossdock.storage import materialize
+from crossdock.streaming.runner import LARGE_STATE, StreamOptions, run_batches, store_batch
 
 SLIP_LINE_KEY = ["branch_code", "slip_no", "slip_line"]
 
-# The rows that a batch finds missing are hashed into so many parts, which are rewritten singly.
-MISSING_PARTS = 16
+MISSING_ROWS = "missing_rows"
 
 
 def ledger_recode_stream(
@@ -82,11 +78,21 @@ def slice_totals_stream(
     return outputs.read_table("slice_totals", totals.schema)
 
 
-def _within_slips_of(rows: DataFrame) -> Column:
-    """A range that holds these rows' slips. Slip numbers rise, so a scan skips most old files."""
-    slip = F.col("key.slip_no")
-    low, high, nulls = rows.agg(F.min(slip), F.max(slip), F.count_if(slip.isNull())).first()
-    return slip.between(low, high) | slip.isNull() if nulls else slip.between(low, high)
+def _missing_rows_patch(batch: DataFrame) -> DataFrame:
+    """What a batch changes, from its own rows and the totals of their keys alone."""
+    keys = batch.groupBy("key").agg(
+        *(F.max(f"{side}_total").alias(f"{side}_total") for side in (OLD, NEW)),
+        *(count_side(side).alias(f"{side}_now") for side in (OLD, NEW)),
+    )
+    is_lacking = F.col("new_total") == 0
+    was_listed = F.expr("new_total = new_now AND old_total > old_now")
+    keys = materialize(keys.where(is_lacking | was_listed), "keys")
+    old_rows = batch.where(F.col("side") == OLD).select("key", "seq_no", "amount")
+    missing = skew_join(old_rows, keys.where(is_lacking), ["key"], "left_semi").select(
+        F.lit(INSERTED).alias("action"), "key", F.struct("seq_no", "key.*", "amount").alias("row")
+    )
+    arrived = keys.where(~is_lacking).select(F.lit(DELETED).alias("action"), "key")
+    return missing.unionByName(arrived, allowMissingColumns=True)
 
 
 def two_stream_difference(
@@ -99,37 +105,28 @@ def two_stream_difference(
     """Follow a live copy: keep the table ``missing_rows`` of old rows whose key hasn't arrived.
 
     A row leaves the table when its branch, slip and line appear on the new side, however late.
-    Both the keys seen and the missing rows are tables rather than per-key state, so a key with
-    any number of rows is spread over tasks as in any other join. A batch adds parts of its own to
-    both, and rewrites only those parts that hold a row whose key it brings.
+    Spark's state store holds two counts per key, of its old and its new rows so far. They are
+    summed before the shuffle, so a key with any number of rows stays one small entry. A batch looks
+    up only its own keys and adds one patch to the table, so its work doesn't depend on what came
+    before.
     """
     inputs, outputs = open_job(spark, source, output)
-    key, side = F.struct(*SLIP_LINE_KEY), F.col("side")
+    key = F.struct(*SLIP_LINE_KEY)
     old, new = (
         inputs.stream(name, LEDGER_SCHEMA, options.files_per_batch).withColumn("key", key)
         for name in (OLD_LEDGER, NEW_LEDGER)
     )
     rows = both_sides(old, new, ["key", "seq_no", "amount"])
-    layout, parts = rows.drop("side").schema, [PART_COLUMN]
-    path = outputs.tables.path("missing_rows")
-    require_own(spark, path, PART_COLUMN)
+    totals = rows.groupBy("key").agg(*(count_side(s).alias(f"{s}_total") for s in (OLD, NEW)))
+    log = outputs.tables.changes(MISSING_ROWS)
 
     def write(batch: DataFrame, number: int) -> None:
-        keys = batch.where(side == NEW).select("key").distinct().sortWithinPartitions("key.slip_no")
-        arrived = store_batch(outputs, "arrived_keys", keys, number)
-        if outputs.tables.has("missing_rows"):
-            listed = spark.read.schema(layout).parquet(path).where(_within_slips_of(arrived))
-            found = skew_join(listed, arrived, ["key"], "left_semi")
-            folders = found.select(partition_folder(parts)).distinct().toLocalIterator()
-            still_missing = partial(skew_join, right=arrived, on=["key"], how="left_anti")
-            thin_out(spark, path, parts, (folder for (folder,) in folders), still_missing)
-
-        fresh = materialize(batch.where(side == OLD).drop("side"), "fresh")
-        seen = outputs.read_tables("arrived_keys", keys.schema).where(_within_slips_of(fresh))
-        bucket = F.pmod(F.hash("key"), F.lit(MISSING_PARTS))
-        part = F.concat_ws("-", F.lit(f"batch-{number}"), bucket)
-        missing = skew_join(fresh, seen, ["key"], "left_anti").withColumn(PART_COLUMN, part)
-        overwrite_partitions(missing.hint("rebalance", PART_COLUMN), path, parts)
-
-    run_batches(rows, outputs, "missing_rows", write, options)
-    return outputs.read_table("missing_rows", layout).select("seq_no", "key.*", "amount")
+        # The state moves on only if the batch is computed, even when its patch is there already.
+        batch = materialize(batch, "batch")
+        if log.version() <= number:
+            log.commit(_missing_rows_patch(batch).hint("rebalance"), number + 1)
+            log.merge(net_changes)
+
+    rows_and_totals = rows.unionByName(totals, allowMissingColumns=True)
+    run_batches(rows_and_totals, outputs, MISSING_ROWS, write, options, "update", LARGE_STATE)
+    return outputs.read_table(MISSING_ROWS, rows.select("seq_no", "key.*", "amount").schema)

@@ -47,7 +47,8 @@ def land_work_stream(
 
     run_batches(with_split(files), outputs, "work_lines", land, options)
     left = Delivery(spark, source)
-    report_passed_over(outputs, "work_lines", empty=left.empty, hidden=left.hidden)
+    left.mark(F.when(F.col("is_hidden"), "hidden"))
+    report_passed_over(outputs, "work_lines", left)
     return outputs.read_table("work_lines", LANDING_SCHEMAS["work_lines"])
 
 

@@ -6,7 +6,8 @@ writes a batch under that number, so a repeat replaces what the first attempt le
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,16 @@ from crossdock.storage import require_own, scratch_scope
 
 BATCH = "batch_no"
 
+# State that grows with the input is kept on the executors' disks instead of their heaps, and a
+# batch sends only its own changes to the shared folder.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+LARGE_STATE = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -39,8 +50,12 @@ def run_batches(
     write_batch: Callable[[DataFrame, int], None],
     options: StreamOptions,
     output_mode: str = "append",
+    defaults: Mapping[str, str] | None = None,
 ) -> None:
-    """Hand each new batch and its number to ``write_batch``, keeping progress under ``name``."""
+    """Hand each new batch and its number to ``write_batch``, keeping progress under ``name``.
+
+    ``defaults`` are settings for this stream alone, which give way to the session's own.
+    """
 
     def write(batch: DataFrame, number: int) -> None:
         # A stream may run for months, so a batch's intermediate tables go with the batch.
@@ -52,13 +67,26 @@ def run_batches(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{options.poll_seconds} seconds")
-    query = writer.start(checkpointLocation=outputs.path(f"progress/{name}"))
+    with _defaulting(outputs.spark, defaults or {}):
+        query = writer.start(checkpointLocation=outputs.path(f"progress/{name}"))
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _defaulting(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def stream_id(spark: SparkSession) -> str:
     """Within a batch: an id of its stream, which stays the same across restarts."""
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId")

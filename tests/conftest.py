@@ -5,7 +5,10 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from crossdock.functions.text import decoded
+from crossdock.plans.loads import shapes
 from crossdock.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_source
@@ -58,6 +61,45 @@ def out(tmp_path) -> Path:
     return tmp_path / "out"
 
 
+@pytest.fixture
+def remote(spark):
+    """Gives a local path an address that only Hadoop's file systems can open."""
+
+    def address(path: Path) -> str:
+        name = uuid.uuid4().hex
+        link = f"fs.viewfs.mounttable.{name}.link./mount"
+        spark._jsc.hadoopConfiguration().set(link, path.parent.as_uri())
+        return f"viewfs://{name}/mount/{path.name}"
+
+    return address
+
+
+@pytest.fixture
+def make_tree(tmp_path_factory):
+    """Makes a new folder tree from the bytes of its files."""
+
+    def make(files: dict[str, bytes]) -> str:
+        root = tmp_path_factory.mktemp("raw") / "受信 1+1"
+        root.mkdir()
+        for name, content in files.items():
+            (root / name).parent.mkdir(parents=True, exist_ok=True)
+            (root / name).write_bytes(content)
+        return str(root)
+
+    return make
+
+
+@pytest.fixture
+def fail_lines(monkeypatch):
+    """Makes the decoding of those host lines fail that meet a condition."""
+
+    def inject(condition: str) -> None:
+        failure = F.when(F.expr(condition), F.raise_error("disk error").cast("string"))
+        monkeypatch.setattr(shapes, "decoded", lambda raw: failure.otherwise(decoded(raw)))
+
+    return inject
+
+
 @pytest.fixture
 def url(spark) -> str:
     """A new database inside the Spark process. It opens no port."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict, namedtuple
 from copy import copy
 from decimal import ROUND_HALF_UP, Decimal
+from hashlib import sha256
 from itertools import count, groupby, zip_longest
 
 from tests.models import items, loads
@@ -136,3 +137,35 @@ def table_delta_repair(rows):
     numbers = count(max((row.seq_no for row in rows.table("trade_ledger_new")), default=0) + 1)
     for old in sorted(old for old, new in pairs if not new):
         yield next(numbers), "inserted", old.seq_no, t.bar_line(old[1:])
+
+
+def table_checksum_tree(rows):
+    ranges = defaultdict(lambda: [0, 0, 0, 0])
+    for side, name in enumerate(("trade_ledger", "trade_ledger_new")):
+        for row in rows.table(name):
+            cells = ("" if x is None else f"{len(t.shown(x))}:{t.shown(x)}" for x in row[1:15])
+            digest = sha256("|".join(cells).encode()).hexdigest()
+            for level in range(5):
+                ranges[level, digest[:level]][side] += 1
+                ranges[level, digest[:level]][2 + side] += int(digest[-12:], 16)
+    return ((*key, *sums, sums[::2] != sums[1::2]) for key, sums in ranges.items())
+
+
+def history_of_loads(rows, manifests):
+    """The history after lists of entries, which are loaded in turn as if each were a later run."""
+    entries = [
+        entry._replace(run_no=load_no, entry_no=(load_no, entry.entry_no))
+        for load_no, manifest in enumerate(manifests, start=1)
+        for entry in manifest
+    ]
+    as_runs = copy(rows)
+    as_runs.table = lambda name: entries if name == "job_manifest" else rows.table(name)
+    loaded, replaced_by = Counter(), {}
+    for load_no, table, before, stay, new in _runs(as_runs):
+        before, stay, new = (
+            [(*x.place[0], *x.place[1:3], table) for x in lines if x.text is not None]
+            for lines in (before, stay, new)
+        )
+        loaded.update(new)
+        replaced_by |= dict.fromkeys(set(before) - set(stay), load_no)
+    return [(*k, n, 0 if k in replaced_by else n, replaced_by.get(k)) for k, n in loaded.items()]

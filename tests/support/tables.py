@@ -93,6 +93,11 @@ def written_lines(folder: Path, charset: str = "utf-8") -> dict[str, list[str]]:
     return {name: sorted(line.decode(charset) for line in raw.splitlines()) for name, raw in files}
 
 
+def stored_files(folder: Path) -> set[tuple[Path, int]]:
+    """The Parquet files below a folder, each with the time of its last change."""
+    return {(file, file.stat().st_mtime_ns) for file in folder.rglob("part-*.parquet")}
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from crossdock.errors import CheckFailed
+from crossdock.errors import CheckFailed, InvalidInput
 from crossdock.plans.exports.transfers import warehouse_publish
 from crossdock.plans.loads.catalog_loads import manifest_load
 from crossdock.plans.loads.database_loads import (
@@ -93,6 +93,35 @@ def test_a_large_branch_and_a_table_without_a_sequence_are_read_in_ranges(spark,
         assert largest_task_share(stored) < 0.3
 
 
+@pytest.mark.parametrize(
+    "column",
+    [
+        "if(id = 7, 9000000000000000000, id)",
+        "CAST(if(id % 2 = 0, -id, id * id * id) / 4 AS decimal(20,2))",
+        "repeat('x', id % 90)",
+    ],
+)
+def test_outliers_clusters_and_texts_are_read_in_balanced_ranges(spark, database, column):
+    rows = spark.range(800).selectExpr(f"{column} AS seq_no")
+    database.replace("t", rows)
+    stored = database.read("t")
+    assert_same_rows(stored, rows)
+    assert largest_task_share(stored) < 0.17
+
+
+def test_named_connections_have_their_own_options(spark, url, configure):
+    configure("spark.crossdock.jdbc.user", "everyone")
+    for name in ("old", "new"):
+        configure(f"spark.crossdock.connection.{name}.url", url)
+        configure(f"spark.crossdock.connection.{name}.user", f"{name}_owner")
+    users = {"jdbc:@old": "OLD_OWNER", "jdbc:@new": "NEW_OWNER", url: "EVERYONE"}
+    for location, user in users.items():
+        with Database(spark, location).transaction() as sql:
+            assert sql.first("VALUES CURRENT_USER") == [user]
+    with pytest.raises(InvalidInput, match="connection.other.url"):
+        Database(spark, "jdbc:@other")
+
+
 def assert_final_tables(database: Database) -> None:
     stored = {name: bag(database.read(f"stage.{name}")) for name in FINAL_TABLES}
     assert stored == {name: bag(rows) for name, rows in FINAL_TABLES.items()}
@@ -103,7 +132,7 @@ def test_redeliveries_replace_rows_across_a_stop(spark, make_source, database, o
 
     def change_then_stop(self, name, *arguments, step, **options):
         done = change(self, name, *arguments, step=step, **options)
-        if (name, step) == ("stage.r31_data", "run 2"):
+        if (name, step) == ("stage.r31_data", "load 1 run 2"):
             raise RuntimeError("stopped")
         return done
 

@@ -1,16 +1,15 @@
-"""Telling the deliveries that make a write fail from the healthy ones."""
+"""Telling the entries that make a write fail from the healthy ones."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from crossdock.plans.loads.failures import reason_of, store_isolating
+from crossdock.plans.loads.failures import store_isolating
 
 
 def test_healthy_deliveries_are_stored_however_many_others_fail(spark):
-    deliveries = spark.range(0, 60, 1, 1).selectExpr(
-        "id AS entry_no", "'t' AS target_table", "CAST(array() AS array<string>) AS slots"
-    )
+    deliveries = spark.range(0, 60, 1, 1).selectExpr("id AS entry_no")
     line = F.expr("IF(entry_no % 2 = 1, raise_error(concat('bad <', entry_no, '>')), entry_no)")
     stored = []
     failures = store_isolating(
@@ -19,5 +18,15 @@ def test_healthy_deliveries_are_stored_however_many_others_fail(spark):
         deliveries,
     )
     assert sorted(stored) == list(range(0, 60, 2))
-    for number, reason in deliveries.select("entry_no", reason_of(failures)).collect():
-        assert f"bad <{number}>" in reason if number % 2 else reason is None
+    assert sorted(failures) == list(range(1, 60, 2))
+    assert all(f"bad <{number}>" in reason for number, reason in failures.items())
+
+
+def test_no_entry_is_blamed_for_a_write_that_fails_on_sound_lines(spark):
+    deliveries = spark.range(3).selectExpr("id AS entry_no")
+    with pytest.raises(Exception, match="disk full"):
+        store_isolating(
+            deliveries.where,
+            lambda lines: lines.select(F.raise_error("disk full")).collect(),
+            deliveries,
+        )
