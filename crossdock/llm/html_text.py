@@ -4,8 +4,9 @@ The first pass labels each block by its length, its share of stop words and its
 The second lets blocks that are still in doubt inherit from the nearest decided blocks on both sides
 (Pomikalek, "Removing Boilerplate and Duplicate Content from Web Corpora", 2011).
 
-Adverts and comments can read like prose, and articles can hold tables and code. So the first pass
-also heeds what the markup says a region is for.
+Adverts and comments can read like prose, and articles can hold tables and code. So what the markup
+says a region is for counts as evidence: it moves the limits that a block must reach. A mark is only
+believed as far as the same three measures bear it out.
 """
 
 from __future__ import annotations
@@ -59,14 +60,22 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"}) | {"p": _BLOCK_TAGS}
 
-# Tags, and words in a class, id or role, that mark page furniture or the article.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+# Tags, and words in a class, id or role, that mark page furniture, menus or the article.
+_FURNITURE_TAGS = frozenset("aside dialog footer".split())
 _FURNITURE_WORDS = frozenset(
     """
-    ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer footer masthead
-    menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    share sidebar signup social sponsor sponsored subscribe widget
+    ad ads advert advertisement adverts alert banner comment comments complementary consent
+    contentinfo cookie cookies copyright dialog disclaimer footer masthead modal newsletter notice
+    popup promo related replies reply share sidebar signup social sponsor sponsored subscribe widget
+    """.split()
+)
+_MENU_WORDS = frozenset("breadcrumb breadcrumbs menu nav navbar navigation pagination".split())
+# Words for a region's shape or place. With any other word, as in "related-work", a name is a topic.
+_LAYOUT_WORDS = frozenset(
+    """
+    area articles bar block body bottom box buttons column container form inner item items left
+    links list outer page panel posts right section site slot stories text thread top unit wrap
+    wrapper
     """.split()
 )
 _ARTICLE_WORDS = frozenset("article entry main post story".split())
@@ -78,13 +87,22 @@ _WORD = re.compile(r"\w+")
 # Scripts that are written without spaces: Thai, kana and Han.
 _UNSPACED = re.compile(r"[฀-๿぀-ヿ一-鿿]")
 
-PAGE, ARTICLE, TITLE, FORM, FURNITURE, UNSEEN = range(6)
+# The first code point after the Latin alphabets.
+_NOT_LATIN = "\u0370"
+
+# What a block's surroundings say of it. BESIDE is a menu, or anything outside a credible article.
+PAGE, ARTICLE, TITLE, BESIDE, FORM, FURNITURE, UNSEEN = range(7)
 GOOD, BAD, LIKELY, SHORT = "good", "bad", "likely", "short"
 
 
 @dataclass(frozen=True)
 class BlockRules:
-    """The limits of the first pass: lengths in characters, and shares from 0 to 1."""
+    """The limits of the first pass: lengths in characters, and shares from 0 to 1.
+
+    Beside a marked article, prose must be ``against_markup`` times as long to be good. Languages
+    without listed stop words are judged by their words of up to ``short_word`` letters, or one more
+    outside the Latin alphabets.
+    """
 
     short_length: int = 70
     long_length: int = 200
@@ -92,12 +110,22 @@ class BlockRules:
     many_stop_words: float = 0.2
     most_links: float = 0.33
     most_links_in_article: float = 0.66
+    against_markup: float = 4
     stop_words: Collection[str] = STOP_WORDS
+    short_word: int = 2
+
+
+@dataclass(eq=False)
+class Region:
+    """An element whose markup gives it a ``zone``, and the nearest such element around it."""
+
+    zone: int
+    outer: Region | None
 
 
 class _Element(NamedTuple):
     tag: str
-    zone: int
+    region: Region
     in_link: bool
     # The innermost block element, as its place in the stack and as a number of its own.
     block_depth: int
@@ -108,8 +136,9 @@ class Block(NamedTuple):
     text: str
     link_density: float
     tag: str
-    zone: int
     parent: int
+    region: Region
+    zone: int = PAGE
 
 
 class _Segmenter(HTMLParser):
@@ -118,7 +147,7 @@ class _Segmenter(HTMLParser):
     def __init__(self) -> None:
         HTMLParser.__init__(self)
         self.blocks: list[Block] = []
-        self._stack = [_Element("", PAGE, False, 0, 0)]
+        self._stack = [_Element("", Region(PAGE, None), False, 0, 0)]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_length = self._elements = 0
@@ -141,7 +170,10 @@ class _Segmenter(HTMLParser):
         block = (len(self._stack), self._elements) if tag in _BLOCK_TAGS else outer[3:]
         attributes = dict(attrs)
         in_link = outer.in_link or tag == "a" and "href" in attributes
-        self._stack.append(_Element(tag, _zone(tag, attributes, outer.zone), in_link, *block))
+        region = outer.region
+        if region.zone != UNSEEN and (zone := _marked_zone(tag, attributes)) != PAGE:
+            region = Region(zone, region)
+        self._stack.append(_Element(tag, region, in_link, *block))
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -157,8 +189,8 @@ class _Segmenter(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         inner = self._stack[-1]
-        inline_furniture = inner.zone == FURNITURE != self._stack[inner.block_depth].zone
-        if inner.zone != UNSEEN and not inline_furniture:
+        is_inline = inner.region is not self._stack[inner.block_depth].region
+        if inner.region.zone != UNSEEN and not (is_inline and inner.region.zone == FURNITURE):
             self._parts.append(data)
             self._link_length += len(" ".join(data.split())) if inner.in_link else 0
             self._after_break &= data.isspace()
@@ -168,7 +200,7 @@ class _Segmenter(HTMLParser):
             depth = self._stack[-1].block_depth
             element, parent = self._stack[depth], self._stack[max(depth - 1, 0)]
             links = self._link_length / len(text)
-            self.blocks.append(Block(text, links, element.tag, element.zone, parent.block_no))
+            self.blocks.append(Block(text, links, element.tag, parent.block_no, element.region))
         self._parts, self._link_length, self._after_break = [], 0, False
 
     def _close_from(self, depth: int) -> None:
@@ -176,28 +208,35 @@ class _Segmenter(HTMLParser):
             self._open[self._stack.pop().tag] -= 1
 
 
-def _zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:
-    """What an element is for, by its own markup or else by that around it."""
-    if outer == UNSEEN or tag in _UNSEEN_TAGS:
+def _marked_zone(tag: str, attributes: dict[str, str | None]) -> int:
+    """What an element's own markup says it is for; PAGE if it says nothing."""
+    if tag in _UNSEEN_TAGS:
         return UNSEEN
-    words: Collection[str] = ()
+    names: list[list[str]] = []
     if attributes and tag not in ("html", "body"):
         style = (attributes.get("style") or "").replace(" ", "").lower()
         if "hidden" in attributes or "display:none" in style:
             return UNSEEN
-        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
-        words = [word.lower() for word in _NAME_WORD.findall(_DESCRIBING_NAME.sub("", names))]
+        # A heading's id is made from its text.
+        kinds = "class", "role", "itemprop", "" if tag in _HEADINGS else "id"
+        given = _DESCRIBING_NAME.sub("", " ".join(filter(None, map(attributes.get, kinds))))
+        names = [[*map(str.lower, _NAME_WORD.findall(name))] or [""] for name in given.split()]
+
+    def is_named(words: frozenset[str]) -> bool:
+        return any(n[-1] in words or set() < set(n) - _LAYOUT_WORDS <= words for n in names)
+
     if tag == "main":
         return ARTICLE
-    if outer == FURNITURE or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words):
+    if tag in _FURNITURE_TAGS or is_named(_FURNITURE_WORDS):
         return FURNITURE
-    if tag == "header" or "header" in words:
-        return TITLE if outer in (ARTICLE, TITLE) else FURNITURE
+    if tag in _MENU_WORDS or is_named(_MENU_WORDS):
+        return BESIDE
+    if tag == "header" or is_named(frozenset({"header"})):
+        return TITLE
     if tag == "form":
         return FORM
-    if tag == "article" or outer != TITLE and not _ARTICLE_WORDS.isdisjoint(words):
-        return ARTICLE
-    return outer
+    is_article = tag == "article" or not all(map(_ARTICLE_WORDS.isdisjoint, names))
+    return ARTICLE if is_article else PAGE
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -213,38 +252,98 @@ def _stop_word_density(text: str, rules: BlockRules) -> float:
     if 2 * len(_UNSPACED.findall(text)) > len(text):
         return 1.0
     words = _WORD.findall(text.lower())
-    return sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
+    listed, short = rules.stop_words, rules.short_word
+    found = (w in listed or len(w) <= short + (w >= _NOT_LATIN) and w.isalpha() for w in words)
+    return sum(found) / max(len(words), 1)
 
 
-def _first_label(block: Block, rules: BlockRules) -> str:
-    is_heading = block.tag in _HEADINGS
-    in_article = block.zone == ARTICLE or block.zone == TITLE and is_heading
-    if in_article:
-        if block.link_density > rules.most_links_in_article and block.tag != "h1":
-            return BAD
-    elif block.zone != PAGE or block.link_density > rules.most_links or "©" in block.text:
+def _first_label(block: Block, density: float, rules: BlockRules) -> str:
+    length, zone, is_heading = len(block.text), block.zone, block.tag in _HEADINGS
+    in_article = zone in (ARTICLE, TITLE)
+    most_links = rules.most_links_in_article if in_article else rules.most_links
+    is_headline = in_article and block.tag == "h1"
+    if zone == FURNITURE or block.link_density > most_links and not is_headline:
         return BAD
-    if len(block.text) < rules.short_length:
-        return SHORT
-    density = _stop_word_density(block.text, rules)
-    if density >= rules.many_stop_words and (in_article or len(block.text) >= rules.long_length):
+    long_length = rules.long_length * (rules.against_markup if zone == BESIDE else 1)
+    is_long = length >= (rules.short_length if in_article else long_length)
+    if is_long and density >= rules.many_stop_words:
         return GOOD
+    if "©" in block.text and not in_article:
+        return BAD
+    if length < rules.short_length:
+        return BAD if zone == TITLE and not is_heading else SHORT
+    if zone == BESIDE and not is_heading:
+        return BAD
     if density >= rules.some_stop_words:
         return LIKELY
     return SHORT if in_article or is_heading or block.tag in ("p", "pre", "li") else BAD
 
 
-def first_pass(blocks: list[Block], rules: BlockRules = BlockRules()) -> list[str]:
-    """Each block's label from the block alone: good, bad, or in doubt as likely or short."""
-    return [_first_label(block, rules) for block in blocks]
-
-
-def _has_marked_article(blocks: list[Block], labels: list[str]) -> bool:
-    """Whether the marked article holds the headline or most of the prose, unlike mere teasers."""
-    inside = [b for b, label in zip(blocks, labels) if b.zone != PAGE and label != BAD]
-    outside = [b for b, label in zip(blocks, labels) if b.zone == PAGE and label == GOOD]
-    surplus = sum(len(block.text) for block in inside) - sum(len(block.text) for block in outside)
-    return surplus > 0 or any(block.tag == "h1" for block in inside)
+def first_pass(blocks: list[Block], rules: BlockRules = BlockRules()) -> list[tuple[Block, str]]:
+    """Each block with its zone, and its label: good, bad, or in doubt as likely or short."""
+    densities = [
+        _stop_word_density(block.text, rules) if len(block.text) >= rules.short_length else 0
+        for block in blocks
+    ]
+    unmarked = (_first_label(*measured, rules) for measured in zip(blocks, densities))
+    prose = [len(block.text) * (label in (GOOD, LIKELY)) for block, label in zip(blocks, unmarked)]
+    zoned = zip(_in_zones(blocks, prose, rules), densities)
+    return [(block, _first_label(block, density, rules)) for block, density in zoned]
+
+
+def _in_zones(blocks: list[Block], prose: list[int], rules: BlockRules) -> list[Block]:
+    """Give each block the zone of the marks around it that the ``prose`` of the page bears out."""
+    zones: dict[Region | None, int] = {None: PAGE}
+    for region, is_overruled in _weighed_regions(blocks, prose, rules):
+        own, outer = region.zone, zones[region.outer]
+        in_article = outer in (ARTICLE, TITLE)
+        if is_overruled or outer in (FURNITURE, BESIDE) and own != FURNITURE:
+            own = outer
+        elif own in (FORM, BESIDE if in_article else TITLE):
+            own = FURNITURE
+        zones[region] = TITLE if (own, outer) == (ARTICLE, TITLE) else own
+
+    # An article holds the headline or most of the prose, unlike mere teasers.
+    inside = [block for block in blocks if zones[block.region] in (ARTICLE, TITLE)]
+    held = sum(len(b.text) for b in inside if b.link_density <= rules.most_links_in_article)
+    outside = sum(size for block, size in zip(blocks, prose) if zones[block.region] == PAGE)
+    is_credible = held > outside or any(block.tag == "h1" for block in inside)
+    changed = {PAGE: BESIDE} if is_credible else {ARTICLE: PAGE, TITLE: PAGE}
+    return [b._replace(zone=changed.get(zones[b.region], zones[b.region])) for b in blocks]
+
+
+def _weighed_regions(
+    blocks: list[Block], prose: list[int], rules: BlockRules
+) -> Iterator[tuple[Region, bool]]:
+    """The regions, outer ones first, and whether the text in each overrules its mark.
+
+    No region is furniture that has most of the page's prose, and its only headline. Nor is one with
+    all the prose of a page without a headline, if that is enough for an article. Whole pages are
+    often put into a form, so that needs less.
+    """
+    sizes: dict[Region, int] = {}
+    headlines: Counter[Region] = Counter()
+    for block, size in zip(blocks, prose):
+        unseen, region = [], block.region
+        while region and region not in sizes:
+            unseen.append(region)
+            region = region.outer
+        sizes |= dict.fromkeys(reversed(unseen), 0)
+        sizes[block.region] += size
+        headlines[block.region] += block.tag == "h1"
+    total, all_headlines = sum(prose), headlines.total()
+    for region in reversed(sizes):
+        if region.outer:
+            sizes[region.outer] += sizes[region]
+            headlines[region.outer] += headlines[region]
+    for region, size in sizes.items():
+        if region.zone == FORM:
+            is_article = size >= rules.long_length or headlines[region] > 0
+        elif all_headlines:
+            is_article = headlines[region] == all_headlines
+        else:
+            is_article = size == total >= rules.long_length * rules.against_markup
+        yield region, region.zone in (BESIDE, FORM, FURNITURE) and is_article and 2 * size > total
 
 
 def _nearest_decided(labels: list[str], places: Iterable[int]) -> dict[int, int | None]:
@@ -257,17 +356,21 @@ def _nearest_decided(labels: list[str], places: Iterable[int]) -> dict[int, int
     return nearest
 
 
-def second_pass(blocks: list[Block], labels: list[str]) -> list[Block]:
+def second_pass(labelled: list[tuple[Block, str]]) -> list[Block]:
     """The good blocks, and those in doubt that inherit that label from their neighbours.
 
     A block in doubt needs good neighbours on both sides. One is enough if it is likely prose, lies
-    in the marked article, is that neighbour's sibling, or is a heading above it. Marked furniture
-    doesn't part the blocks around it. Where no block is good, the longest in doubt counts as good.
+    in the article, is that neighbour's sibling, or is a heading above it; beside an article, only
+    if it is the headline that the article lacks. Furniture, and links within an article, don't part
+    the blocks around them. Where no block is good, the longest in doubt counts as good.
     """
-    places = [at for at, label in enumerate(labels) if label != BAD or blocks[at].zone == PAGE]
-    if GOOD not in labels and (doubtful := [place for place in places if labels[place] != BAD]):
-        best = max(doubtful, key=lambda place: len(blocks[place].text))
-        labels = [*labels[:best], GOOD, *labels[best + 1 :]]
+    parting = [(b, label) for b, label in labelled if label != BAD or b.zone in (PAGE, BESIDE)]
+    blocks, labels = [block for block, _ in parting], [label for _, label in parting]
+    places = range(len(blocks))
+    main = [place for place in places if labels[place] != BAD and blocks[place].zone != BESIDE]
+    if main and all(labels[place] != GOOD for place in main):
+        labels[max(main, key=lambda place: len(blocks[place].text))] = GOOD
+    has_headline = any(blocks[place].tag == "h1" for place in main)
     before, after = _nearest_decided(labels, places), _nearest_decided(labels, reversed(places))
 
     def is_kept(place: int) -> bool:
@@ -275,9 +378,11 @@ def second_pass(blocks: list[Block], labels: list[str]) -> list[Block]:
         if label in (GOOD, BAD):
             return label == GOOD
         good = [blocks[side] for side in (before[place], after[place]) if side is not None]
+        heads_it = block.tag in _HEADINGS and after[place] is not None
+        if block.zone == BESIDE:
+            return heads_it and block.tag == "h1" and not has_headline
         if len(good) != 1:
             return bool(good)
-        heads_it = block.tag in _HEADINGS and after[place] is not None
         is_sibling = block.parent == good[0].parent and block.tag != "div"
         return label == LIKELY or block.zone != PAGE or heads_it or is_sibling
 
@@ -285,13 +390,7 @@ def second_pass(blocks: list[Block], labels: list[str]) -> list[Block]:
 
 
 def main_blocks(blocks: list[Block], rules: BlockRules = BlockRules()) -> list[Block]:
-    """Both passes: within the article if the page marks one credibly, else over the whole page."""
-    labels = first_pass(blocks, rules)
-    if _has_marked_article(blocks, labels):
-        inside = [at for at, block in enumerate(blocks) if block.zone != PAGE]
-        return second_pass([blocks[at] for at in inside], [labels[at] for at in inside])
-    unmarked = [b._replace(zone=PAGE) if b.zone in (ARTICLE, TITLE) else b for b in blocks]
-    return second_pass(unmarked, labels if unmarked == blocks else first_pass(unmarked, rules))
+    return second_pass(first_pass(blocks, rules))
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -300,7 +399,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     Character references are decoded, white space in a block becomes one space, and the blocks are
     joined in page order by line feeds. The whole ``html`` is read, however long or broken. A null
     or empty page, or one without main text, gives the empty text. Null ids and addresses are passed
-    on, repeated rows each get a result, and further columns are ignored. Nothing is shuffled.
+    on, repeated rows each get a result, further columns are ignored, and no pages give no rows.
+    Nothing is shuffled.
     """
 
     def extracted(html: bytes) -> tuple[str, int, int]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from html import unescape
@@ -11,7 +12,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from crossdock.llm import queries
-from crossdock.llm.html_text import blocks_of, extract_main_text, first_pass, main_blocks
+from crossdock.llm.html_text import (
+    STOP_WORDS,
+    BlockRules,
+    blocks_of,
+    extract_main_text,
+    first_pass,
+    main_blocks,
+)
 from crossdock.sources.literals import small_table
 
 LONG = "The market opens at five, and the first of the lorries is there by then. " * 3 + "It rains."
@@ -27,7 +35,7 @@ def main_text(html: str) -> list[str]:
 def test_the_first_pass_goes_by_length_stop_words_and_links():
     html = f"<div>{LONG}</div><div>{MEDIUM}</div><div>Short</div><div>{KEYWORDS}</div>"
     blocks = blocks_of(f'{html}<div><a href="/">{LONG}</a></div>')
-    assert first_pass(blocks) == ["good", "likely", "short", "bad", "bad"]
+    assert [label for _, label in first_pass(blocks)] == ["good", "likely", "short", "bad", "bad"]
 
 
 @pytest.mark.parametrize(
@@ -60,6 +68,80 @@ def test_marked_furniture_goes_even_if_it_reads_like_prose():
     assert main_text(html) == ["Title", LONG, "x = 1", KEYWORDS]
 
 
+RUSSIAN = "Рынок открывается в пять утра, и к этому часу на площади уже стоят машины. " * 3 + "Всё."
+
+
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        (f'<article class="post comments-open"><p>{MEDIUM}</article>', [MEDIUM]),
+        (f'<div class="content-sidebar-wrap"><p>{LONG}<aside>{LONG}</aside></div>', [LONG]),
+        (f'<div class="left-sidebar"><h1>Title</h1><p>{LONG}</div>', ["Title", LONG]),
+        (f'<div class="modal">{f"<p>{LONG}" * 4}</div>', [LONG] * 4),
+        (f'<div class="modal"><p>{LONG}</div>', []),
+        (f'<h1>Title</h1><p>Hm.<div id="comments">{f"<p>{LONG}" * 9}</div>', ["Title", "Hm."]),
+        (f"<form>{LINKS}<div>{LONG}</div><div>{MEDIUM}</div></form>", [LONG, MEDIUM]),
+        (f'<article>{LONG}<section id="related-work"><h2>More</h2>', [LONG, "More"]),
+        (f'<article><h2 id="social-impact">Impact</h2>{LONG}', ["Impact", LONG]),
+        (f"<article><header><h1>T</h1><p>{MEDIUM}</header>{LONG}", ["T", MEDIUM, LONG]),
+        (f"<article><h1>T</h1><nav>Contents{LINKS}</nav><p>{LONG}", ["T", LONG]),
+        (f"<p>{LONG} Its sign is ©.</p>", [f"{LONG} Its sign is ©."]),
+        (f"{LINKS}<div>{RUSSIAN}</div>{LINKS}", [RUSSIAN]),
+        (f'<h1>Title</h1><div class="entry">{LONG}</div><div>{MEDIUM}</div>', ["Title", LONG]),
+        (f"<article><h1>Title</h1></article><div>{LONG * 4}</div>", ["Title", LONG * 4]),
+    ],
+)
+def test_the_text_outweighs_misleading_markup(html, expected):
+    assert main_text(html) == expected
+
+
+def plain_main_text(blocks: list[tuple[str, bool]]) -> list[str]:
+    """Both passes, for texts that are links or not and have no other markup."""
+
+    def label(text: str, is_link: bool) -> str:
+        words = re.findall(r"\w+", text.lower())
+        density = sum(word in STOP_WORDS or len(word) <= 2 for word in words) / len(words)
+        if is_link or len(text) >= 70 and density < 0.1:
+            return "bad"
+        if len(text) >= 200 and density >= 0.2:
+            return "good"
+        return "likely" if len(text) >= 70 else "short"
+
+    labels = [label(*block) for block in blocks]
+    doubtful = [at for at, own in enumerate(labels) if own in ("likely", "short")]
+    if doubtful and "good" not in labels:
+        labels[max(doubtful, key=lambda at: len(blocks[at][0]))] = "good"
+
+    def good_sides(at: int) -> int:
+        sides = (reversed(labels[:at]), labels[at + 1 :])
+        return sum(next((x for x in side if x in ("good", "bad")), "") == "good" for side in sides)
+
+    needed = {"good": 0, "likely": 1, "short": 2, "bad": 3}
+    return [text for at, (text, _) in enumerate(blocks) if good_sides(at) >= needed[labels[at]]]
+
+
+def test_the_query_agrees_with_a_plain_version_of_both_passes(spark, out):
+    chance, texts = random.Random(1), [LONG, MEDIUM, KEYWORDS, f"{KEYWORDS[:168]}{LONG}"]
+
+    def block() -> tuple[str, bool]:
+        words = chance.choice(texts).split()
+        return " ".join(words[: chance.choice([2, 17, 34, 99])]), chance.random() < 0.2
+
+    pages = [[block() for _ in range(chance.randrange(12))] for _ in range(500)]
+    tags = "<div>{}</div>", '<div><a href="/">{}</a></div>'
+    rows = [(n, "u", "".join(tags[a].format(t) for t, a in page)) for n, page in enumerate(pages)]
+    table = small_table(spark, rows, "page_id bigint, url string, html string")
+    table.write.parquet(str(out / "pages.parquet"))
+    found = dict(queries.page_texts(spark, str(out))["page_id", "text"].collect())
+    assert found == {n: "\n".join(plain_main_text(page)) for n, page in enumerate(pages)}
+
+
+def test_without_the_block_rules_no_sample_page_comes_out_right(spark, sample):
+    lenient = BlockRules(0, 0, 0, 0, most_links=1, most_links_in_article=1)
+    texts = extract_main_text(queries.table(spark, sample, "pages"), lenient)["page_id", "text"]
+    assert texts.intersect(queries.page_texts(spark, sample)["page_id", "text"]).isEmpty()
+
+
 def test_references_white_space_breaks_and_unclosed_tags():
     html = "<article><p> a&amp;amp;b\n &#x41;&nbsp;<b>bo<i>ld<br>same"
     html += "<br> <br>next<ul><li>1<li>2 < 3"
