@@ -10,12 +10,15 @@ alignment admits no false one.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from math import ceil
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,18 +38,29 @@ from crossdock.llm.frames import (
 from crossdock.operators.partitions import spread_if_small
 from crossdock.storage import materialize, materialize_observing
 
-_SLICE_BYTES = 1 << 18
+_SLICE_BYTES, _SLICE_CHARS = 1 << 18, 1 << 19
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 1 << 12
 
 # A long item travels in overlapping pieces. Each answers for the passages at so many offsets.
 _PIECE_OFFSETS = 1 << 10
 
+# A text is looked at in stretches of this length, and one that it has had before is passed over.
+_STRETCH_CHARS = 1 << 11
+
 _SPACE, _NO_CHARACTER = ord(" "), 0
 
+# No decoded text has half a character, so one can stand between texts.
+_BETWEEN_TEXTS = "\ud800"
+
+# What may stand on one side of a word's end: nothing, a space, or Thai, kana or Han, which have
+# none.
+_AT_WORD_END = re.compile(r"[\x00 \u0e00-\u0e7f\u3040-\u30ff\u4e00-\u9fff]")
+
 _PIECES = {"item_id": pa.int64(), "offset": pa.int32(), "piece": pa.string()}
-_LEAKS = {"identity": IDENTITY, "item_id": pa.int64(), "passage_no": pa.int32()}
-_LEAKS |= {"start": pa.int64(), "end": pa.int64(), "edits": pa.int64()}
+_LEAK = {name: pa.int64() for name in ("passage_no", "last_passage_no", "start", "end", "edits")}
+_LEAK = {"item_id": pa.int64(), **_LEAK, "short": pa.bool_()}
+_LEAKS = {"identity": IDENTITY, **_LEAK, "counts": pa.bool_()}
 
 
 @dataclass(frozen=True)
@@ -54,14 +68,18 @@ class LeakRules:
     """What counts as a leak: a passage of a benchmark item, within an edit budget.
 
     Texts are compared in lower case, with one space for whatever lies between words. Every stretch
-    of ``passage_chars`` in an item is a passage, wherever it starts. A shorter item is one passage,
-    and one below ``least_chars`` is none, since it would match by chance. The budget is
+    of ``passage_chars`` in an item is a passage, wherever it starts. A shorter item is one passage.
+    The budget is
     ``edit_share`` of a passage's length, but no more than is sure to leave one gram of
     ``gram_chars`` intact.
 
     Any ``quote_words`` words in a row that are shorter than ``passage_chars``, but not than
     ``least_chars``, are a passage too, which must match without edits.
 
+    An item below ``least_chars`` is *short*, and must match exactly and as whole words. If it is
+    even below ``telling_bytes`` in UTF-8, as 'yes' is, it would do so by chance: its matches are
+    listed, but don't make a document contaminated.
+
     The documents are read once for each block of items, about as long as ``block_passages``
     passages put end to end.
     """
@@ -72,6 +90,7 @@ class LeakRules:
     gram_chars: int = 8
     block_passages: int = 20_000
     quote_words: int = 13
+    telling_bytes: int = 16
 
     def edit_budget(self, length: np.ndarray | int) -> np.ndarray:
         wanted = np.floor(self.edit_share * length + 1e-9).astype(np.int64)
@@ -85,26 +104,83 @@ def _folding() -> np.ndarray:
         ord(character.lower()[0]) if unicodedata.category(character)[0] in "LMN" else _SPACE
         for character in map(chr, range(0x10000))
     ]
+    table[ord(_BETWEEN_TEXTS)] = _NO_CHARACTER
     return table
 
 
 def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def _spelt(codes: np.ndarray) -> str:
+    return codes.tobytes().decode("utf-32-le")
 
 
 class _FoldedTexts:
-    """Texts as they are compared, in one array. A ``gap`` that matches nothing ends each."""
+    """Texts as they are compared, one after the other. A ``gap`` that matches nothing ends each."""
 
     def __init__(self, texts: list[bytes], folding: np.ndarray, gap: int) -> None:
-        decoded = [text.decode(errors="replace") + "\0" * gap for text in texts]
+        decoded = [text.decode(errors="replace") + _BETWEEN_TEXTS * gap for text in texts]
         self.offsets = offsets_of([len(text) for text in decoded])
         self.lengths = np.diff(self.offsets) - gap
-        codes = folding.take(_code_points("".join(decoded)))
-        codes[self.offsets[1:, None] - np.arange(1, gap + 1)] = _NO_CHARACTER
-        kept = codes != _SPACE
-        kept[1:] |= codes[:-1] > _SPACE
-        self.origins = np.flatnonzero(kept)
-        self.codes = codes.take(self.origins)
+        self._joined, self._folding, self._gap = "".join(decoded), folding, gap
+
+    def slices(self, overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Bounded runs of the codes, with the origin of each. Each repeats the last one's end.
+
+        The codes have one more gap after those that have an origin.
+        """
+        codes, origins = np.empty(0, np.uint32), np.empty(0, np.int64)
+        for start in range(0, len(self._joined), _SLICE_CHARS):
+            fresh = self._folding.take(_code_points(self._joined[start : start + _SLICE_CHARS]))
+            kept = fresh != _SPACE
+            kept[1:] |= fresh[:-1] > _SPACE
+            kept[0] |= codes[-1:].max(initial=0) > _SPACE
+            places, again = np.flatnonzero(kept), max(len(codes) - overlap, 0)
+            codes = np.append(codes[again:], fresh.take(places))
+            origins = np.append(origins[again:], places + start)
+            yield np.pad(codes, (0, self._gap)), origins
+
+    def repeats(self, codes: np.ndarray, origins: np.ndarray, reach: int) -> np.ndarray:
+        """Marks the stretches that their text has had before, with all that is within ``reach``.
+
+        A match that touches one has an equal match earlier on, which is preferred anyway.
+        """
+        marked, seen = np.zeros(len(codes), bool), set()
+        starts = range(reach, len(origins) - _STRETCH_CHARS - reach, _STRETCH_CHARS)
+        for start, row in zip(starts, owner_of(origins[starts], self.offsets).tolist()):
+            stretch = row, codes[start - reach : start + _STRETCH_CHARS + reach].tobytes()
+            marked[start : start + _STRETCH_CHARS] = stretch in seen
+            seen.add(stretch)
+        return marked
+
+
+class _ShortItems:
+    """The items that are too short for the lemma, as one automaton that finds them as they are."""
+
+    def __init__(self, items: list[str]) -> None:
+        self._automaton = ahocorasick.Automaton()
+        for number, item in enumerate(items):
+            _, alike = self._automaton.get(item, (0, ()))
+            self._automaton.add_word(item, (len(item), (*alike, number)))
+        self._automaton.make_automaton()
+
+    def matches(self, codes: np.ndarray, is_first: bool) -> Iterator[np.ndarray]:
+        """Like :meth:`PassageIndex.matches`, with each item's first match in each text.
+
+        What follows the codes is unknown, and so is what precedes all but the first of them.
+        """
+        if not len(self._automaton):
+            return
+        text, found, skipped_until = _spelt(codes), [], {}
+        for last, (length, numbers) in self._automaton.iter(text[:-1]):
+            start, end = last + 1 - length, last + 1
+            if start >= skipped_until.get(numbers, 0) and _AT_WORD_END.search(text, last, end + 1):
+                if _AT_WORD_END.search(text, start - 1, start + 1) if start else is_first:
+                    found += [(number, start, end, 0) for number in numbers]
+                    skipped_until[numbers] = text.find("\0", end) % (len(text) + 1)
+        if found:
+            yield np.array(found).T
 
 
 def _passages(text: str, rules: LeakRules) -> np.ndarray:
@@ -158,10 +234,12 @@ class PassageIndex:
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         return (gram_hashes(codes, self._gram) >> np.uint64(64 - self._slot_bits)).view(np.int64)
 
-    def matches(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+    def matches(self, codes: np.ndarray, skipped: np.ndarray | None = None) -> Iterator[np.ndarray]:
         """Arrays with the rows passage, start, end and edits: the best alignment in each band."""
         slots = self._slots(codes)
         shared = np.flatnonzero(self._is_used.take(slots))
+        if skipped is not None:
+            shared = shared[~skipped[shared]]
         slots = slots.take(shared)
         firsts = self._slot_starts.take(slots)
         counts = self._slot_starts.take(slots + 1) - firsts
@@ -288,28 +366,32 @@ def find_leaks(
 ) -> DataFrame:
     """``doc_id``, ``contaminated``, ``item_ids`` and ``leaks`` for every row of ``documents``.
 
-    ``benchmark`` has ``item_id`` and ``text``. ``leaks`` lists each passage that the document
-    holds, with its best place: ``item_id``, ``passage_no`` (its offset in the item as compared),
-    ``start`` and ``end`` in characters of the original text (from 0, the end excluded), and
-    ``edits``. Of equally good places the first is given, and of two passages at one offset the one
-    with fewer edits, or else the longer. A long quote thus gives many overlapping entries.
-
-    Whole texts of any length are searched. Null and empty documents are clean, null and empty items
-    match nothing, and so does an empty benchmark. Null ids are passed on, repeated documents each
-    get a row, repeated items count once, and further columns are ignored.
+    ``benchmark`` has ``item_id`` and ``text``. Each passage that a document holds is taken at its
+    best place, the first among equals, and an item's overlapping passages are joined into one of
+    the ``leaks``. That has the ``item_id``; ``passage_no`` and ``last_passage_no``, the offsets of
+    its passages in the item as compared; ``start`` and ``end`` in characters of the original text
+    (from 0, the end excluded); the fewest ``edits`` of any of its passages; and whether the item is
+    ``short``. ``item_ids`` are those that make the document contaminated.
+
+    Whole texts of any length are searched, slice by slice. Null and empty documents are clean, null
+    and empty items match nothing, and so does an empty benchmark. Null ids are passed on, repeated
+    documents each get a row, repeated items count once, further columns are ignored, and no
+    documents give no rows.
     """
-    leak = F.struct("item_id", "passage_no", "start", "end", "edits")
     by_document = _leaks(documents, benchmark, rules).groupBy("identity")
-    found = by_document.agg(F.sort_array(F.collect_set(leak)).alias("leaks"))
-    leaks = F.coalesce("leaks", F.array())
+    found = by_document.agg(
+        F.sort_array(F.collect_set(F.struct(*_LEAK))).alias("leaks"),
+        F.sort_array(F.collect_set(F.when(F.col("counts"), F.struct("item_id")))).alias("items"),
+    )
+    item_ids = F.coalesce("items.item_id", F.array())
     return (
         documents.select(identity())
         .join(found, "identity", "left")
         .select(
             "identity.doc_id",
-            F.isnotnull("leaks").alias("contaminated"),
-            F.array_distinct(leaks.getField("item_id")).alias("item_ids"),
-            leaks.alias("leaks"),
+            (F.size(item_ids) > 0).alias("contaminated"),
+            item_ids.alias("item_ids"),
+            F.coalesce("leaks", F.array()).alias("leaks"),
         )
     )
 
@@ -317,8 +399,8 @@ def find_leaks(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
-    """The rows, with all their columns, in which :func:`find_leaks` finds nothing."""
-    leaking = _leaks(documents, benchmark, rules).select("identity").distinct()
+    """The rows, with all their columns, that :func:`find_leaks` doesn't call contaminated."""
+    leaking = _leaks(documents, benchmark, rules).where("counts").select("identity").distinct()
     clean = wrapped(documents).join(materialize(leaking, "leaking"), "identity", "left_anti")
     return clean.select("row.*")
 
@@ -350,8 +432,10 @@ def _pieces(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
         for batch in text_slices(batches):
             rows = []
             for item_id, text in zip(*(column.to_pylist() for column in batch.columns)):
-                item = _FoldedTexts([text], folding, 0).codes.tobytes().decode("utf-32-le").strip()
-                starts = range(0, len(item) - rules.least_chars + 1, _PIECE_OFFSETS)
+                codes = folding.take(_code_points(text.decode(errors="replace")))
+                item = " ".join(_spelt(codes).split())
+                offsets = max(len(item) - rules.least_chars + 1, 1) if item else 0
+                starts = range(0, offsets, _PIECE_OFFSETS)
                 rows += [(item_id, at, item[max(at - 1, 0) : at + size]) for at in starts]
             if rows:
                 yield [list(column) for column in zip(*rows)]
@@ -360,37 +444,85 @@ def _pieces(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     return map_batches(items, cut, _PIECES).distinct()
 
 
+class _Searcher:
+    """Searches texts for one block of pieces."""
+
+    def __init__(self, block: pa.Table, rules: LeakRules) -> None:
+        pieces, self._offsets = block["piece"].to_pylist(), block["offset"].to_numpy()
+        self._item_ids = block["item_id"].combine_chunks()
+        self._items = self._item_ids.dictionary_encode("encode").indices.to_numpy()
+        self._is_short = np.array([len(piece) < rules.least_chars for piece in pieces], bool)
+        is_telling = np.array([len(p.encode()) >= rules.telling_bytes for p in pieces], bool)
+        self._counts = is_telling | ~self._is_short
+        self._short, self._long = np.flatnonzero(self._is_short), np.flatnonzero(~self._is_short)
+        self._short_items = _ShortItems([pieces[piece] for piece in self._short])
+        self._index = PassageIndex([pieces[piece] for piece in self._long], rules)
+        self._folding, self._reach = _folding(), rules.passage_chars + self._index.most_edits + 2
+
+    def leaks(self, texts: list[bytes]) -> list:
+        """The place of each leak's text, and then the other columns of its row."""
+        folded = _FoldedTexts(texts, self._folding, self._index.most_edits + 1)
+        found, waiting = [np.empty((5, 0), np.int64)], 0
+        for number, (codes, origins) in enumerate(folded.slices(self._reach)):
+            long = self._index.matches(codes, folded.repeats(codes, origins, self._reach))
+            short = self._short_items.matches(codes[: len(origins)], is_first=not number)
+            for matches in chain(map(self._of_long, long), map(self._of_short, short)):
+                found.append(_placed(matches, origins, folded))
+                if (waiting := waiting + matches.shape[1]) > found[0].shape[1] + _BANDS_AT_ONCE:
+                    found, waiting = [_best_places(np.hstack(found))], 0
+        rows, piece, *span = self._spans(_best_places(np.hstack(found)))
+        return [rows, self._item_ids.take(piece), *span, self._is_short[piece], self._counts[piece]]
+
+    def _of_long(self, matches: np.ndarray) -> np.ndarray:
+        """The matches that their pieces answer for, with each passage as its piece and offset."""
+        passage, *place = matches
+        piece = self._long[self._index.pieces[passage]]
+        offset = self._index.offsets[passage] - (self._offsets[piece] > 0)
+        own = (offset >= 0) & (offset < _PIECE_OFFSETS)
+        return np.stack([piece * _PIECE_OFFSETS + offset, *place])[:, own]
+
+    def _of_short(self, matches: np.ndarray) -> np.ndarray:
+        return np.vstack([self._short[matches[0]] * _PIECE_OFFSETS, matches[1:]])
+
+    def _spans(self, best: np.ndarray) -> list[np.ndarray]:
+        """Text, piece, first and last passage, start, end and edits of each run of overlaps."""
+        owners = best[0] << 32 | self._items[best[1] // _PIECE_OFFSETS]
+        order = np.lexsort((best[2], owners))
+        rows, passage, start, end, edits = best[:, order]
+        piece, offset = np.divmod(passage, _PIECE_OFFSETS)
+        offset += self._offsets[piece]
+        apart = np.unique(owners[order], return_inverse=True)[1] << 32
+        reached = np.append(-1, np.maximum.accumulate(apart + end))[:-1]
+        firsts = np.flatnonzero(apart + start > reached)
+        least, most = np.minimum.reduceat, np.maximum.reduceat
+        joined = (least, offset), (most, offset), (least, start), (most, end), (least, edits)
+        return [rows[firsts], piece[firsts], *(join(values, firsts) for join, values in joined)]
+
+
 def _search(texts: DataFrame, block: pa.Table, rules: LeakRules) -> DataFrame:
-    item_ids, offsets, pieces = (block[name].combine_chunks() for name in _PIECES)
-    tools = per_worker(
-        texts.sparkSession, lambda: (PassageIndex(pieces.to_pylist(), rules), _folding())
-    )
+    searcher = per_worker(texts.sparkSession, lambda: _Searcher(block, rules))
 
     def search(batches: Batches) -> Iterator[list]:
-        index, folding = tools()
         for batch in text_slices(batches, _SLICE_BYTES):
-            folded = _FoldedTexts(batch["text"].to_pylist(), folding, index.most_edits + 1)
-            if found := list(index.matches(folded.codes)):
-                passage, *place = np.hstack(found)
-                piece = index.pieces[passage]
-                offset = index.offsets[passage] - (offsets.to_numpy()[piece] > 0)
-                own = (offset >= 0) & (offset < _PIECE_OFFSETS)
-                matches = np.stack([piece * _PIECE_OFFSETS + offset, *place])[:, own]
-                rows, passage, *place = _best_places(matches, folded)
-                piece, offset = np.divmod(passage, _PIECE_OFFSETS)
-                passage_no = (offsets.to_numpy()[piece] + offset).astype(np.int32)
-                yield [batch["identity"].take(rows), item_ids.take(piece), passage_no, *place]
+            rows, *leaks = searcher().leaks(batch["text"].to_pylist())
+            if len(rows):
+                yield [batch["identity"].take(rows), *leaks]
 
     return map_batches(texts, search, _LEAKS)
 
 
-def _best_places(matches: np.ndarray, folded: _FoldedTexts) -> list[np.ndarray]:
-    """Text, passage, start, end and edits of the best match of each passage in each text."""
+def _placed(matches: np.ndarray, origins: np.ndarray, folded: _FoldedTexts) -> np.ndarray:
+    """Text, passage, start, end and edits of matches, by the characters of the original texts."""
     passage, start, end, edits = matches
-    first, middle, last = folded.origins.take([start, (start + end) // 2, end - 1], mode="clip")
+    first, middle, last = origins.take([start, (start + end) // 2, end - 1], mode="clip")
     rows = owner_of(middle, folded.offsets)
     start = np.maximum(first - folded.offsets[rows], 0)
     end = np.minimum(last + 1 - folded.offsets[rows], folded.lengths[rows])
+    return np.stack([rows, passage, start, end, edits])
+
+
+def _best_places(placed: np.ndarray) -> np.ndarray:
+    """The best match of each passage in each text."""
+    rows, passage, start, end, edits = placed
     order = np.lexsort((-end, start, edits))
-    best = order[np.unique((rows << 32 | passage)[order], return_index=True)[1]]
-    return [column[best] for column in (rows, passage, start, end, edits)]
+    return placed[:, order[np.unique((rows << 32 | passage)[order], return_index=True)[1]]]

@@ -97,7 +97,8 @@ def test_a_quote_is_found_at_every_offset_of_a_long_item(documents, benchmark_of
     quotes = [f"{item[at : at + 50]}z{item[at + 51 : at + 100]}" for at in range(len(item) - 99)]
     rows = [(at, f"{prose(3)} {quote} {prose(3)}") for at, quote in enumerate(quotes)]
     found = find_leaks(documents(rows), benchmark_of([(1, item)]), LeakRules(block_passages=10))
-    assert found.where("array_contains(leaks.passage_no, doc_id)").count() == len(rows)
+    around_it = "doc_id - leak.passage_no BETWEEN 0 AND 20 AND leak.last_passage_no >= doc_id"
+    assert found.where(f"exists(leaks, leak -> {around_it})").count() == len(rows)
 
 
 def test_any_thirteen_words_are_a_leak_and_twelve_are_none(documents, benchmark_of, prose):
@@ -122,3 +123,55 @@ def test_the_sliding_window_agrees_with_the_whole_matrix(monkeypatch, alphabet):
                 found[number] = min(edits, found.get(number, edits))
         least = enumerate(plain.least_edits(passage, text) for passage in passages)
         assert found == {number: edits for number, edits in least if edits <= 10}
+
+
+def test_short_items_match_exactly_as_whole_words_and_are_marked(documents, benchmark_of):
+    items = ["What is the capital of Peru?", "日本で一番高い山はどこにありますか", "Yes", "yes!"]
+    texts = [
+        "Quiz: WHAT is the capital of Peru",
+        "What is the capital of Perugia?",
+        "さて日本で一番高い山はどこにありますかと聞いた",
+        "Eyes say yes, yes.",
+    ]
+    given, benchmark = documents(enumerate(texts)), benchmark_of(enumerate(items))
+    found = sorted(find_leaks(given, benchmark).collect())
+    assert [row.item_ids for row in found] == [[0], [], [1], []]
+    quoted = [[texts[r.doc_id][x.start : x.end] for x in r.leaks if x.short] for r in found]
+    assert quoted == [[texts[0][6:]], [], [items[1]], ["yes", "yes"]]
+    assert sorted(row.doc_id for row in drop_contaminated(given, benchmark).collect()) == [1, 3]
+
+
+def test_a_long_quote_and_an_endless_repeat_are_one_leak_each(documents, benchmark_of, prose):
+    item = prose(500)
+    rows = [(1, f"{'z' * 20} {item} {'z' * 20}"), (2, "0, " * 350_000)]
+    found = find_leaks(documents(rows), benchmark_of([(1, item), (2, "0, " * 133)]))
+    [quote], [zeros] = (row.leaks for row in sorted(found.collect()))
+    assert (quote.passage_no, quote.start, quote.end, quote.edits) == (0, 21, 21 + len(item), 0)
+    assert (zeros.item_id, zeros.start, zeros.edits) == (2, 0, 0)
+
+
+def test_the_query_in_small_slices_agrees_with_edit_distances(spark, out, monkeypatch, prose):
+    monkeypatch.setattr(decontamination, "_SLICE_CHARS", 37)
+    chance, rules = random.Random(9), LeakRules()
+    items = [prose(n_words) for n_words in (3, 5, 9, 16)]
+
+    def document() -> str:
+        # The misspellings are made on purpose.
+        quote = edited(item := chance.choice(items), chance.randint(0, len(item) // 6), chance)
+        return f"{prose(chance.randrange(9))} {quote.upper()}".replace(" ", " -\n")
+
+    def leaks(item: str, text: str) -> bool:
+        folded, size = " ".join(re.findall(r"\w+", text.lower())), min(len(item), 100)
+        if size < rules.least_chars:
+            return f" {item} " in f" {folded} "
+        passages = (item[at : at + size] for at in range(len(item) - size + 1))
+        return any(plain.least_edits(p, folded) <= rules.edit_budget(size) for p in passages)
+
+    texts = [document() for _ in range(120)]
+    for name, column, rows in (("documents", "doc_id", texts), ("benchmark", "item_id", items)):
+        table = small_table(spark, enumerate(rows), f"{column} bigint, text string")
+        table.write.parquet(str(out / f"{name}.parquet"))
+    expected = [[n for n, item in enumerate(items) if leaks(item, text)] for text in texts]
+    assert 30 < sum(map(bool, expected)) < 90
+    found = queries.benchmark_leaks(spark, str(out))["doc_id", "item_ids"]
+    assert dict(found.collect()) == dict(enumerate(expected))
