@@ -1,19 +1,22 @@
 """Approximate nearest neighbours by counting collisions in query-centred windows.
 
-The vectors are dealt into shards, and each shard is sorted along many random lines. A vector
+The vectors are read in shards, and each shard is sorted along many random lines. A vector
 collides with a query on a line if its projection lies in a window around the query's. The windows
 widen with the search radius, which stands in for hashing again with wider buckets, and a vector
 that has collided often enough gets its true distance (Huang et al., "Query-Aware Locality-Sensitive
 Hashing for Approximate Nearest Neighbor Search", 2015).
 
-Every block of queries searches every shard, so the work is their product, in tasks of fixed size.
+The vectors stay where they are stored, and the queries go to them in blocks of bounded size. A task
+keeps each query's radius from shard to shard, so later shards verify only what could still be
+better.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from math import ceil, comb, erf, sqrt
+from functools import reduce
+from math import ceil, comb, erf, inf, sqrt
 from statistics import NormalDist
 
 import numpy as np
@@ -21,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossdock.llm.frames import require
-from crossdock.operators.partitions import shuffle_tasks
-from crossdock.storage import materialize_counting
+from crossdock.llm.frames import Batches, map_batches, require
+from crossdock.operators.partitions import shuffle_tasks, spread_if_small
+from crossdock.storage import materialize, materialize_counting, materialize_observing
 
 # A window reaches this many radii to each side of the query.
 _HALF_WIDTH = 1.5
@@ -33,18 +36,21 @@ _GROWTH = 1.1, 8.0
 
 _QUERIES_AT_ONCE = 128
 
+_FOUND = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
+
 
 @dataclass(frozen=True)
 class SearchOptions:
     """A vector within the radius reaches the collision threshold with probability ``certainty``.
 
-    More ``lines`` make the threshold sharper, so that fewer far vectors are verified.
+    More ``lines`` make the threshold sharper, so that fewer far vectors are verified. A block of
+    queries takes about ``block_bytes`` in each task, with the neighbours found for it.
     """
 
     lines: int = 96
     certainty: float = 0.97
     shard_rows: int = 8192
-    block_rows: int = 4096
+    block_bytes: int = 64 * 2**20
     seed: int = 0
 
     def threshold(self) -> int:
@@ -110,12 +116,18 @@ class CollisionIndex:
         return np.stack(list(by_line), axis=1)
 
     def search(
-        self, queries: np.ndarray, count: int, excluded: np.ndarray
+        self, queries: np.ndarray, count: int, excluded: np.ndarray, known: np.ndarray | float = inf
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each query's verified rows and distances, once ``count`` lie within its radius."""
+        """Each query's verified rows and distances, once ``count`` lie within its radius.
+
+        A query that has enough neighbours within a ``known`` radius is searched to just that.
+        """
         centres = queries @ self.lines.T
         reached = self._places(np.stack([centres, centres], axis=2))
-        radii = self._first_radii(centres, reached[..., 0], count)
+        may_widen = np.broadcast_to(np.isinf(known), len(queries))
+        radii = np.where(may_widen, self._first_radii(centres, reached[..., 0], count), known)
+        # The floor keeps the window wider than the rounding error of a projection.
+        radii = np.maximum(radii, 1e-9 * np.abs(centres).max(axis=1) + np.finfo(float).tiny)
         searches = [_Search(*own, count, radius) for *own, radius in zip(queries, excluded, radii)]
         firsts = np.arange(len(self.lines))[:, None] * len(self.vectors)
         active = np.arange(len(queries))
@@ -128,16 +140,14 @@ class CollisionIndex:
             for at, bounds in zip(active, strips.reshape(len(active), -1, 2).tolist()):
                 entered = np.concatenate([self._members[start:end] for start, end in bounds])
                 go_on.append(searches[at].collide(entered, self))
-            active = active[go_on]
+            active = active[may_widen[active] & go_on]
         return ((search.rows, search.distances) for search in searches)
 
     def _first_radii(self, centres: np.ndarray, places: np.ndarray, count: int) -> np.ndarray:
         """For each query, a radius at which a typical window holds a small share of the shard."""
         ahead = np.minimum(places + max(count, len(self.vectors) // 32), len(self.vectors) - 1)
         gaps = np.abs(self._sorted[np.arange(len(self.lines)), ahead] - centres)
-        # The floor keeps the window wider than the rounding error of a projection.
-        floor = 1e-9 * np.abs(centres).max(axis=1) + np.finfo(float).tiny
-        return np.maximum(np.median(gaps, axis=1) / _HALF_WIDTH, floor)
+        return np.median(gaps, axis=1) / _HALF_WIDTH
 
 
 def nearest_neighbours(
@@ -161,31 +171,29 @@ def nearest_neighbours(
     require(0 < options.certainty < 1, "certainty lies between 0 and 1")
     vectors, n_vectors = materialize_counting(_usable(vectors), "vectors", F.lit(True))
     queries = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    queries, n_queries = materialize_counting(queries, "queries", F.lit(True))
-    shards = max(ceil(n_vectors / options.shard_rows), 1)
-    blocks = max(ceil(n_queries / options.block_rows), 1)
-
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        return rows.select(
-            "*",
-            F.size("embedding").alias("dimension"),
-            F.pmod(F.hash("vec_id"), F.lit(parts)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other),
-            F.lit(own == "block").alias("is_query"),
-        )
-
-    def search(table: pa.Table) -> pa.Table:
-        return _search_shard(table.sort_by("vec_id"), count, options)
-
-    both = dealt(vectors, "shard", shards, "block", blocks).unionByName(
-        dealt(queries, "block", blocks, "shard", shards)
-    )
-    # The pairs of a shard and a block are equal in size, so they are dealt in turn, not by hash.
-    tasks = min(shards * blocks, shuffle_tasks(vectors.sparkSession))
-    task = ((F.col("shard").cast("bigint") * blocks + F.col("block")) % tasks).cast("int")
-    placed = both.withColumn("task", task).repartitionById(tasks, "task")
-    grouped = placed.groupBy("task", "shard", "block", "dimension")
-    found = grouped.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+    size = F.sum(8 * (F.size("embedding") + 1 + 2 * count))
+    queries, seen = materialize_observing(queries, "queries", size=size)
+    blocks = max(ceil((seen.get("size") or 0) / options.block_bytes), 1)
+    tasks = min(ceil(n_vectors / options.shard_rows), shuffle_tasks(vectors.sparkSession))
+    vectors = spread_if_small(vectors).coalesce(max(tasks, 1))
+
+    def searched(block: int) -> DataFrame:
+        own = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block)
+        asking = vectors.sparkSession.sparkContext.broadcast(_by_dimension(own.toArrow()))
+
+        def search(batches: Batches) -> Iterator[list]:
+            nearest = {size: _Nearest(*alike, count) for size, alike in asking.value.items()}
+            for shard in _shards(batches, options.shard_rows):
+                for size in shard.keys() & nearest.keys():
+                    ids, matrix = shard[size]
+                    nearest[size].search(ids, CollisionIndex(matrix, options))
+            return (alike.columns() for alike in nearest.values())
+
+        stored = materialize(map_batches(vectors, search, _FOUND), "neighbours")
+        asking.destroy()
+        return stored
+
+    found = reduce(DataFrame.union, map(searched, range(blocks)))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= count)
@@ -198,26 +206,56 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(usable).select(F.col("vec_id").cast("bigint"), values.alias("embedding"))
 
 
-def _search_shard(table: pa.Table, count: int, options: SearchOptions) -> pa.Table:
-    is_query, all_ids = table["is_query"].to_numpy(), table["vec_id"].to_numpy()
-    matrix = table["embedding"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-    ids = all_ids[~is_query]
-    found = [(ids[:0], ids[:0], np.empty(0))]
-    if len(ids) and is_query.any():
-        index = CollisionIndex(matrix[~is_query], options)
-        wanted = count + len(ids) - len(np.unique(ids))
-        asking = np.flatnonzero(is_query)
-        for some in np.array_split(asking, ceil(len(asking) / _QUERIES_AT_ONCE)):
-            answers = index.search(matrix[some], wanted, ids == all_ids[some, None])
-            for query_id, (rows, distances) in zip(all_ids[some], answers):
-                best = _nearest(ids[rows], distances, wanted)[:count]
-                found.append((np.full(len(best), query_id), ids[rows[best]], distances[best]))
-    columns = [np.concatenate(column) for column in zip(*found)]
-    return pa.table(columns, names=["query_id", "vec_id", "score"])
-
-
-def _nearest(ids: np.ndarray, distances: np.ndarray, wanted: int) -> np.ndarray:
-    """The places of the ``wanted`` nearest rows, by distance and id, without repeats of an id."""
-    close = np.flatnonzero(distances <= np.sort(distances)[:wanted].max(initial=0))
-    order = close[np.lexsort((ids[close], distances[close]))[:wanted]]
-    return order[np.sort(np.unique(ids[order], return_index=True)[1])]
+def _by_dimension(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """The ids and the matrix of the vectors of each length."""
+    sizes, found = rows["embedding"].combine_chunks().value_lengths().to_numpy(), {}
+    for size in np.unique(sizes).tolist():
+        alike = rows.filter(sizes == size)
+        values = alike["embedding"].combine_chunks().flatten().to_numpy()
+        found[size] = alike["vec_id"].to_numpy(), values.reshape(-1, size)
+    return found
+
+
+def _shards(batches: Iterable[pa.RecordBatch], shard_rows: int) -> Iterator[dict]:
+    waiting, room = [], shard_rows
+    for batch in batches:
+        while len(batch) >= room:
+            yield _by_dimension(pa.Table.from_batches([*waiting, batch[:room]]))
+            batch, waiting, room = batch[room:], [], shard_rows
+        waiting.append(batch)
+        room -= len(batch)
+    if room < shard_rows:
+        yield _by_dimension(pa.Table.from_batches(waiting))
+
+
+class _Nearest:
+    """The best neighbours that some queries have had in a task's shards so far."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, count: int) -> None:
+        self._query_ids, self._queries, self._count = query_ids, queries, count
+        self._sizes = np.zeros(len(queries), np.int64)
+        self._ids = np.zeros((len(queries), count), np.int64)
+        self._distances = np.full((len(queries), count), inf)
+
+    def search(self, ids: np.ndarray, index: CollisionIndex) -> None:
+        wanted = self._count + len(ids) - len(np.unique(ids))
+        for first in range(0, len(self._queries), _QUERIES_AT_ONCE):
+            some = slice(first, first + _QUERIES_AT_ONCE)
+            itself, radii = ids == self._query_ids[some, None], self._distances[some, -1]
+            answers = index.search(self._queries[some], wanted, itself, radii)
+            for query, (rows, distances) in enumerate(answers, first):
+                close = distances <= np.sort(distances)[:wanted].max(initial=0)
+                self._add(query, ids[rows[close]], distances[close])
+
+    def _add(self, query: int, ids: np.ndarray, distances: np.ndarray) -> None:
+        """Keep the nearest by distance and id, without repeats of an id."""
+        ids = np.append(self._ids[query, : self._sizes[query]], ids)
+        distances = np.append(self._distances[query, : self._sizes[query]], distances)
+        order = np.lexsort((ids, distances))
+        best = order[np.sort(np.unique(ids[order], return_index=True)[1])[: self._count]]
+        self._sizes[query] = size = len(best)
+        self._ids[query, :size], self._distances[query, :size] = ids[best], distances[best]
+
+    def columns(self) -> list[np.ndarray]:
+        filled = np.arange(self._count) < self._sizes[:, None]
+        return [np.repeat(self._query_ids, self._sizes), self._ids[filled], self._distances[filled]]

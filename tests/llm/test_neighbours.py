@@ -41,11 +41,12 @@ def test_recall_on_the_sample(spark, data_root):
     assert recall(result, matrix, range(0, len(rows), 100)) >= 0.95
 
 
-def test_recall_over_many_shards_and_blocks_at_very_different_scales(vectors):
+def test_recall_over_many_shards_and_blocks_at_very_different_scales(vectors, configure):
+    configure("spark.sql.shuffle.partitions", "2")
     chance = np.random.default_rng(1)
     matrix = chance.normal(size=(900, 12)) * chance.choice([1e-6, 1, 1e6], (900, 1))
     rows = vectors(list(enumerate(matrix.tolist())))
-    options = SearchOptions(shard_rows=200, block_rows=20)
+    options = SearchOptions(shard_rows=50, block_bytes=5000)
     result = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 10, options)
     assert recall(result.collect(), matrix, range(0, 900, 20)) >= 0.95
 
@@ -57,6 +58,16 @@ def test_most_vectors_are_never_verified():
     assert 10 <= len(rows) < 500
 
 
+def test_a_radius_from_earlier_shards_spares_verifications():
+    chance = np.random.default_rng(3)
+    index = CollisionIndex(chance.normal(size=(2000, 16)), SearchOptions())
+    query, nothing = chance.normal(size=(1, 16)), np.zeros((1, 2000), bool)
+    distances = np.linalg.norm(index.vectors - query, axis=1)
+    [(widely, _)] = index.search(query, 10, nothing)
+    [(narrowly, _)] = index.search(query, 10, nothing, known=1.05 * distances.min())
+    assert distances.argmin() in narrowly and 2 * len(narrowly) < len(widely)
+
+
 def test_ties_among_many_copies_go_to_the_smallest_ids(vectors):
     rows = vectors([(number, [0.1, 0.7, 0.3]) for number in range(300)])
     result = nearest_neighbours(rows, rows.where("vec_id = 2"), 4, SearchOptions(shard_rows=70))
