@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -12,6 +13,8 @@ from xxhash import xxh64_intdigest
 
 SLICE_BYTES = 1 << 20
 
+_WORD_END = re.compile(rb"\s|\Z")
+
 # 2**64 divided by the golden ratio. Multiplying by it mixes all bits into the high ones.
 _GOLDEN = 0x9E3779B97F4A7C15
 
@@ -51,6 +54,28 @@ def text_slices(
             yield batch[start:end]
 
 
+def window_slices(
+    texts: list[bytes], width: int, stride: int = 1
+) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """The places of texts, and those texts: first all short ones, then each long one in pieces.
+
+    A text's windows have ``width`` words and start every ``stride`` words, until one reaches its
+    end. Its pieces overlap so that they have just these windows between them.
+    """
+    is_long = np.array([len(text) > SLICE_BYTES for text in texts], bool)
+    if len(short := np.flatnonzero(~is_long)):
+        yield short, [texts[place] for place in short]
+    for place in np.flatnonzero(is_long):
+        text, start, words = texts[place], 0, []
+        while start < len(text):
+            end = _WORD_END.search(text, start + SLICE_BYTES).start()
+            words, start = words + text[start:end].split(), end
+            if (whole := -((width - len(words)) // stride)) > 0:
+                yield place[None], [b" ".join(words[: (whole - 1) * stride + width])]
+                words = words[whole * stride :]
+        yield place[None], [b" ".join(words)]
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Batches that are sorted by ``key``, cut anew so that no key straddles two of them."""
     waiting = []

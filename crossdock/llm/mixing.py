@@ -44,7 +44,9 @@ def plan_mix(
     source's taken words are its target, rounded; at most one of its documents is cut for that.
 
     A null text has size 0, and nothing is taken of it. Null is a source like any other. Repeated
-    rows and null ids count as documents of their own, and further columns are ignored.
+    rows and null ids count as documents of their own; rows with one id are ordered by a hash of
+    their text. A text of any length is counted whole, further columns are ignored, and no rows give
+    an empty plan.
     """
     return _mixed(documents, F.lit(0), weights, total_share, max_epochs, seed).drop("row")
 

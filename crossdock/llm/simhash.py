@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from crossdock.llm.batches import Words, ranges, text_slices
+from crossdock.llm.batches import Words, ranges, text_slices, window_slices
 from crossdock.llm.frames import (
     IDENTITY,
     Batches,
@@ -52,6 +52,14 @@ _BITS_OF_BYTE = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.float6
 
 def fingerprints_of(texts: list[bytes], shingle_words: int) -> np.ndarray:
     """The majority of each bit over the hashes of a text's shingles; 0 for a text without words."""
+    margins = np.zeros((len(texts), 64))
+    for owners, pieces in window_slices(texts, shingle_words):
+        margins[owners] += _margins(pieces, shingle_words)
+    return np.packbits(margins > 0, axis=1, bitorder="little").view("<i8").ravel()
+
+
+def _margins(texts: list[bytes], shingle_words: int) -> np.ndarray:
+    """For each text and bit: by how many the shingles that set it outnumber the others."""
     words = Words([text.lower() for text in texts])
     sizes = np.diff(words.offsets)
     counts = np.where(sizes > 0, np.maximum(sizes - shingle_words + 1, 1), 0)
@@ -65,8 +73,7 @@ def fingerprints_of(texts: list[bytes], shingle_words: int) -> np.ndarray:
         np.bincount(slots + lane, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
         for lane in hashes.view(np.uint8).reshape(-1, 8).T
     ]
-    majority = 2 * np.hstack(votes) > counts[:, None]
-    return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
+    return 2 * np.hstack(votes) - counts[:, None]
 
 
 def simhash_components(
@@ -79,7 +86,8 @@ def simhash_components(
     component is named by the smallest id that links reach.
 
     Null and empty texts have fingerprint 0 and link like any other. Repeated rows each get a result
-    row. A null id names a component only if it has no other. Further columns are ignored.
+    row. A null id names a component only if it has no other. Further columns are ignored, and no
+    rows give no rows.
     """
     members = _members(documents, shingle_words, radius, tile_rows)
     component_id = F.col("first.doc_id").alias("component_id")

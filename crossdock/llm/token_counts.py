@@ -56,7 +56,8 @@ def count_tokens(
 
     Normalising turns a null into the empty text, which has no tokens. ``normalise`` may do more;
     bytes and tokens are then those of its result. Texts of any length are counted whole. Rows with
-    a null or a repeated id get a result like any other, and further columns are ignored.
+    a null or a repeated id get a result like any other, further columns are ignored, and no rows
+    give no counts.
     """
     cache = CountCache(documents.sparkSession, cache_folder, tokenizer)
     text = F.col("text").cast("string")

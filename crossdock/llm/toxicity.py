@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crossdock.llm.batches import text_portions
 from crossdock.llm.frames import identity, limit_batches, require, text_bytes
-from crossdock.llm.toxicity_model import ModelOptions, ToxicityModel, fit
+from crossdock.llm.toxicity_model import ModelOptions, ToxicityModel, fit, without_near_copies
 from crossdock.operators.partitions import spread_if_small
 from crossdock.sources.literals import small_table
 from crossdock.storage import materialize
@@ -26,11 +26,14 @@ def train_toxicity(
     *,
     texts_per_label: int = 3000,
     bytes_per_label: int = 12 * 2**20,
+    skip_near_copies: bool = True,
 ) -> ToxicityModel:
     """Fit the model to the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
     The sample is bounded: of each label, different texts are taken in the order of their hashes, up
     to ``texts_per_label`` and as far as they fit into ``bytes_per_label``. They are taken whole.
+    With ``skip_near_copies``, a sampled text is left out if it is nearly an earlier one of its
+    label.
 
     Null labels, null ids and empty texts teach nothing. A text with both labels counts as toxic.
     Without toxic examples, the model rejects nothing.
@@ -54,7 +57,8 @@ def train_toxicity(
     wanted = small_table(documents.sparkSession, chosen, "text_hash bigint, toxic boolean")
     hashed = documents.select(F.xxhash64("text").alias("text_hash"), text_bytes())
     sample = hashed.join(F.broadcast(wanted), "text_hash").distinct().toArrow().sort_by("text_hash")
-    return fit(sample["text"].to_pylist(), sample["toxic"].to_pylist(), options)
+    examples = sample["text"].to_pylist(), sample["toxic"].to_pylist()
+    return fit(*without_near_copies(*examples) if skip_near_copies else examples, options)
 
 
 def toxicity_of(model: ToxicityModel, column: str = "text") -> Column:
@@ -75,7 +79,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` for every row. The score depends on the ``text`` alone.
 
     A text that is null or has no words scores 0. Null ids are passed on, repeated rows each get
-    their score, and further columns are ignored.
+    their score, further columns are ignored, and no rows give no scores.
     """
     limit_batches(documents.sparkSession)
     texts = spread_if_small(documents.select("doc_id", "text"))

@@ -16,7 +16,15 @@ from string import punctuation
 
 import numpy as np
 
-from crossdock.llm.batches import Words, gram_hashes, hashes_of, offsets_of, portions, ranges
+from crossdock.llm.batches import (
+    Words,
+    gram_hashes,
+    hashes_of,
+    offsets_of,
+    portions,
+    ranges,
+    window_slices,
+)
 from crossdock.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid, summed_rows
 
 _GRAM_LENGTHS = (4, 5)
@@ -126,9 +134,12 @@ class ToxicityModel:
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """For each UTF-8 text, the probability that its worst window is toxic; 0 without words."""
-        reading = _Reading(texts, self.options)
-        worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, reading.window_texts, self.logits(reading, self.look_up(reading)))
+        worst, options = np.full(len(texts), -np.inf), self.options
+        spaced = [text.translate(_PUNCTUATION_TO_SPACE) for text in texts]
+        for owners, pieces in window_slices(spaced, options.window_words, options.window_stride):
+            reading = _Reading(pieces, options)
+            logits = self.logits(reading, self.look_up(reading))
+            np.maximum.at(worst, owners[reading.window_texts], logits)
         return sigmoid(worst)
 
     def look_up(self, reading: _Reading) -> _Lookups:
@@ -160,8 +171,6 @@ class ToxicityModel:
 def fit(texts: list[bytes], toxic: list[bool], options: ModelOptions) -> ToxicityModel:
     """Train on labelled UTF-8 texts. The same texts in the same order give the same model."""
     random = np.random.default_rng(options.seed)
-    novel = list(_are_novel(texts, toxic))
-    texts, toxic = list(compress(texts, novel)), list(compress(toxic, novel))
     sizes = np.array([len(text) for text in texts], np.int64)
     parts = [
         (_Reading(texts[start:end], options), np.array(toxic[start:end], bool))
@@ -179,16 +188,18 @@ def fit(texts: list[bytes], toxic: list[bool], options: ModelOptions) -> Toxicit
     return model
 
 
-def _are_novel(texts: list[bytes], toxic: list[bool]) -> Iterator[bool]:
-    """Whether each text is no near copy of an earlier one with its label.
+def without_near_copies(texts: list[bytes], toxic: list[bool]) -> tuple[list[bytes], list[bool]]:
+    """The texts that are no near copy of an earlier one with their label, and their labels.
 
     Many near copies of one text would make all its rare words look like evidence.
     """
     seen: dict[bool, set[int]] = {False: set(), True: set()}
+    novel = []
     for text, label in zip(texts, toxic):
         sketch = _distinct(gram_hashes(np.frombuffer(text, np.uint8), 32))[:16].tolist()
-        yield 2 * len(seen[label].intersection(sketch)) <= len(sketch)
+        novel.append(2 * len(seen[label].intersection(sketch)) <= len(sketch))
         seen[label].update(sketch)
+    return list(compress(texts, novel)), list(compress(toxic, novel))
 
 
 def _initial_model(

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crossdock.llm import queries, simhash
+from crossdock.llm import batches, queries, simhash
 from crossdock.llm.simhash import (
     drop_near_duplicates,
     fingerprint_links,
@@ -21,8 +21,11 @@ from tests.llm import plain
 
 @settings(deadline=None)
 @given(st.lists(st.text("aAÄä \n\x0b\x1c\xa0", max_size=30), min_size=1, max_size=5))
-def test_fingerprints_are_the_majority_of_the_shingles_bits(texts):
-    found = fingerprints_of([text.encode() for text in texts], 4).view(np.uint64)
+@pytest.mark.parametrize("slice_bytes", [3, batches.SLICE_BYTES])
+def test_fingerprints_are_the_majority_of_the_shingles_bits(slice_bytes, texts):
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(batches, "SLICE_BYTES", slice_bytes)
+        found = fingerprints_of([text.encode() for text in texts], 4).view(np.uint64)
     assert found.tolist() == [plain.fingerprint(text) for text in texts]
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
+from string import punctuation
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh64_intdigest
 
-from crossdock.llm import queries, toxicity
+from crossdock.llm import batches, queries, toxicity
 from crossdock.llm.recurrent import Pass, initial_weights
 from crossdock.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from crossdock.llm.toxicity_model import ModelOptions, fit
@@ -47,6 +50,60 @@ def test_gradients_match_finite_differences():
             assert gradient[place] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6)
 
 
+def plain_score(model, text: str) -> float:
+    """The worst window's probability, by a loop over windows, directions and words."""
+    weights, options = model.weights, model.options
+
+    def logistic(value):
+        return 1 / (1 + np.exp(-value))
+
+    def embedded(table: str, hashes: list) -> np.ndarray:
+        rows = (weights[table][model.vocabularies[table] == value].sum(axis=0) for value in hashes)
+        return sum(rows, np.zeros(options.embedding_size))
+
+    def input_of(word: str) -> np.ndarray:
+        codes = np.array([*map(ord, f" {word} ")])
+        grams = [codes[at : at + n] for n in (4, 5) for at in range(len(codes) - n + 1)]
+        of_grams = embedded("grams", [batches.gram_hashes(gram, len(gram))[0] for gram in grams])
+        return np.append(embedded("words", [xxh64_intdigest(word.encode())]), of_grams)
+
+    def states(window: list, direction: int):
+        state = np.zeros(options.hidden_size)
+        for vector in window:
+            given = vector @ weights["input"][direction] + weights["gate_bias"][direction, :, 0]
+            recalled = state @ weights["state"][direction]
+            update, reset = logistic(given[:2] + recalled[:2])
+            yield (state := (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2]))
+
+    inputs = [*map(input_of, re.findall(f"[^ \t-\r{re.escape(punctuation)}]+", text.lower()))]
+    scores = [0.0]
+    for start in range(0, len(inputs), options.window_stride):
+        window = inputs[start : start + options.window_words]
+        both = np.hstack([[*states(window, 0)], [*states(window[::-1], 1)][::-1]])
+        attention = np.exp(both @ weights["attention"].ravel())
+        pooled = attention @ both / attention.sum()
+        scores.append(logistic(pooled @ weights["output"].ravel() + weights["output_bias"][0]))
+        if start + options.window_words >= len(inputs):
+            break
+    return max(scores)
+
+
+@pytest.mark.parametrize("slice_bytes", [50, batches.SLICE_BYTES])
+def test_scores_equal_a_plain_loop_over_all_windows(model, prose, monkeypatch, slice_bytes):
+    monkeypatch.setattr(batches, "SLICE_BYTES", slice_bytes)
+    texts = ["", " " * 90, *(prose(n_words) for n_words in (1, 31, 32, 33, 56, 57, 150))]
+    texts += [f"{prose(at)}, Zqwyxer's {prose(70 - at)}" for at in (0, 23, 31, 32, 70)]
+    expected = [plain_score(model, text) for text in texts]
+    assert model.scores([text.encode() for text in texts]) == pytest.approx(expected, abs=1e-5)
+
+
+def test_near_copies_are_skipped_only_on_request(documents, labels, prose, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda texts, *_: len(texts))
+    text, known = prose(200), labels([(number, 1) for number in range(5)])
+    given = documents([(number, f"{text} {number}") for number in range(5)])
+    assert [train_toxicity(given, known, skip_near_copies=skip) for skip in (True, False)] == [1, 5]
+
+
 def test_an_insult_is_found_anywhere_and_in_unseen_forms(model, prose):
     words = prose(20_000).split()
     texts = [[*words[:at], "zqwyxer", *words[at:]] for at in (0, 23, 24, 31, 32, 9999, 20_000)]
