@@ -25,7 +25,8 @@ from crossdock.storage import scratch_path
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model trained on the folder's labelled documents rejects.
 
-    Null and empty texts stay, and repeated rows stay or go together.
+    Null and empty texts stay, and repeated rows stay or go together. Long texts are read whole,
+    other columns are kept whatever their names, and no rows give no rows.
     """
     labelled = queries.table(spark, sf_dir, "documents")
     return drop_toxic(docs, train_toxicity(labelled, queries.training_labels(spark, sf_dir)))
@@ -34,7 +35,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group.
 
-    Texts without words are one group, and of repeated rows one stays.
+    Texts without words are one group, and of repeated rows one stays. Long texts are read whole,
+    other columns are kept whatever their names, and no rows give no rows.
     """
     return drop_near_duplicates(docs, **queries.NEAR_DUPLICATES)
 
@@ -42,7 +44,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the folder's benchmark.
 
-    Null and empty texts stay, and repeated rows stay or go together.
+    Null and empty texts stay, and repeated rows stay or go together. Long texts are read whole,
+    other columns are kept whatever their names, and no rows give no rows.
     """
     return drop_contaminated(docs, queries.table(spark, sf_dir, "benchmark"))
 
@@ -50,7 +53,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the words.
 
-    Texts without words go, a null source is a source, and repeated rows each count.
+    Texts without words go, a null source is a source, and repeated rows each count. Long texts are
+    read whole, other columns are kept whatever their names, and no rows give no rows.
     """
     mixed = mix_documents(docs, **queries.MIX)
     if "n_chars" not in docs.columns:
@@ -59,7 +63,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row's token ids, repeats included. A null text is the end token alone."""
+    """Pack every row's token ids, repeats included.
+
+    A null or empty text is the end token alone, and a long one is split without loss. Pieces of
+    equal length are placed in the order read, other columns are ignored, and no rows give no
+    sequences.
+    """
     tokenizer, folder = read_tokenizer(queries.PACKING_TOKENIZER), scratch_path(spark, "sequences")
     return write_packed(docs, tokenizer, folder, length=queries.SEQUENCE_LENGTH)
 

@@ -62,8 +62,8 @@ _OWN_TABLES = {
 }
 
 # The SQL states of an unknown table or schema: in the standard's call interface, PostgreSQL, Db2
-# and Derby.
-_NO_SUCH_TABLE = {"42S02", "42P01", "3F000", "42704", "42X05", "42Y07"}
+# and Derby. The last two are their syntax errors, as for a name that is a reserved word.
+_NO_SUCH_TABLE = {"42S02", "42P01", "3F000", "42704", "42X05", "42Y07", "42601", "42X01"}
 
 
 class Deletion(NamedTuple):
