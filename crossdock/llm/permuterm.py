@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from crossdock.llm.frames import Batches, computed, map_batches, require
 from crossdock.operators.graphs import follow_chains
-from crossdock.operators.partitions import spread_if_small
-from crossdock.storage import materialize
+from crossdock.operators.partitions import estimated_bytes, spread_if_small
 
 # The letters of ASCII, and the upper quarter of Latin-1.
 LATIN_LETTERS = r"A-Za-zÀ-ÿ"
@@ -38,6 +37,7 @@ _BLOCK = 64
 
 _ROTATIONS = {"stem": pa.string(), "place": pa.int32(), "skips": pa.int8(), "rank": pa.int64()}
 _ROWS_PER_BATCH = 50_000
+_FILE_BYTES = 16 * 2**20
 
 
 def word_occurrences(documents: DataFrame, letters: str = LATIN_LETTERS) -> DataFrame:
@@ -75,16 +75,17 @@ def group_variants(
     def ranked() -> DataFrame:
         uses = occurrences.select("word").where(F.length("word") >= min_length)
         counts = uses.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
-        in_order = materialize(counts, "counts").orderBy(F.desc("n"), "word")
+        in_order = counts.orderBy(F.desc("n"), "word")
         return in_order.withColumn("rank", F.monotonically_increasing_id())
 
     vocabulary = computed(spark, "vocabulary", ranked)
 
     def with_forms() -> DataFrame:
-        offered = vocabulary.selectExpr("rank AS nearest", "struct(word, n, rank) AS form")
+        offered = vocabulary.selectExpr("rank AS nearest", "struct(word, n) AS form")
         met = vocabulary.join(_neighbours(vocabulary).join(offered, "nearest"), "rank", "left")
         form = F.when(F.col("form.n") >= ratio * F.col("n"), F.col("form"))
-        return met.select("word", "n", "rank", "n_near", form.alias("form"))
+        files = spark.sparkContext.defaultParallelism + estimated_bytes(vocabulary) // _FILE_BYTES
+        return met.select("word", "n", "n_near", form.alias("form")).coalesce(files)
 
     words = computed(spark, "forms", with_forms)
     steps = words.where("form IS NOT NULL").selectExpr("word AS node", "form.word AS successor")
