@@ -32,7 +32,7 @@ _ID_TYPE = np.dtype("<u4")
 # A bin's number has its leaf above these bits.
 _BIN_BITS = 33
 
-# A small input is spread over the cores, but a leaf with less than this finds too few good fits.
+# A leaf with less input than this finds too few good fits.
 _LEAST_LEAF_BYTES = 4 * 2**20
 
 _PLACED = {
@@ -157,9 +157,10 @@ def pack_pieces(
 
 
 def _as_leaves(texts: DataFrame, documents: DataFrame) -> DataFrame:
-    leaves = estimated_bytes(documents) // _LEAST_LEAF_BYTES
+    """Tiny partitions are put together. Only an input too small to be split is dealt out."""
+    leaves = min(estimated_bytes(documents) // _LEAST_LEAF_BYTES, 2**30)
     if leaves >= texts.sparkSession.sparkContext.defaultParallelism:
-        return texts
+        return texts.coalesce(leaves)
     return texts.repartition(max(leaves, 1))
 
 
