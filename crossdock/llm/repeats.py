@@ -314,7 +314,7 @@ def cut_spans(documents: DataFrame, spans: DataFrame, grain: Grain) -> DataFrame
             results = map(cut, batch["text"].to_pylist(), batch["bounds"].to_numpy(False))
             yield [batch["doc_id"], *map(list, zip(*results))]
 
-    bounds = F.collect_list(F.shiftleft("start", 32) + F.col("end"))
+    bounds = F.collect_set(F.shiftleft("start", 32) + F.col("end"))
     texts = spread_if_small(documents.select(identity(), text_bytes()))
     joined = texts.join(spans.groupBy("identity").agg(bounds.alias("bounds")), "identity", "left")
     rows = joined.select("identity.doc_id", "text", F.coalesce("bounds", F.array()).alias("bounds"))
