@@ -11,6 +11,7 @@ A delivery that an earlier job has committed, and whose lines are still the same
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
@@ -53,7 +54,7 @@ LINES_PER_TASK = 20_000
 MAX_RUN_TABLES = 1_000_000
 
 # The columns of a delivery that its lines don't need.
-_STEERING = ("job_type", "shape", "target", "load_layout")
+_STEERING = ("job_type", "shape", "target", "slots", "load_layout")
 
 _ERRORS = "entry_no bigint, error string"
 
@@ -172,9 +173,12 @@ class HostLoader:
         manner = options.load_time, options.exact_decimals, options.truncate and load.attempt
         by_target = {name: recipe_of(name) for _, name, _ in sizes}
         names = {recipe: _digest((recipe, manner)) for recipe in set(by_target.values())}
-        routes = [(name, names[recipe], recipe.spec.digest) for name, recipe in by_target.items()]
-        routes = small_table(spark, routes, "target string, recipe string, load_layout string")
-        blocks = blocks.join(routes, "target")
+        blocks = blocks.withColumns(
+            {
+                "recipe": _per_target(by_target, names.get),
+                "load_layout": _per_target(by_target, lambda recipe: recipe.spec.digest),
+            }
+        )
         deliveries = blocks.groupBy(*DELIVERY, "slots", "listing", "load_layout", "recipe").agg(
             F.sum("block_rows").alias("line_count"),
             F.xxhash64("recipe", F.bit_xor("checksum")).alias("content"),
@@ -182,9 +186,7 @@ class HostLoader:
         if not load.is_first:
             deliveries = materialize(load.unstored(deliveries), "unstored")
             blocks = blocks.join(deliveries, ["entry_no", *HOST_FILE], "left_semi")
-        blocks = materialize(blocks.drop("slots"), "blocks")
-        if not load.is_first:
-            sizes = _line_counts(blocks)
+            sizes = _line_counts(blocks := materialize(blocks, "blocks"))
 
         lines_by_recipe = Counter()
         for _, name, lines in sizes:
@@ -240,6 +242,11 @@ def _line_counts(blocks: DataFrame) -> set[Row]:
     return set(rows)
 
 
+def _per_target(recipes: Mapping[str, Recipe], value: Callable[[Recipe], str]) -> Column:
+    by_target = json.dumps({target: value(recipe) for target, recipe in recipes.items()})
+    return F.from_json(F.lit(by_target), "map<string, string>")[F.col("target")]
+
+
 def _digest(value: object) -> str:
     return hashlib.sha256(repr(value).encode()).hexdigest()[:16]
 

@@ -188,7 +188,7 @@ class Warehouse:
 
     def rows(self, spec: TableSpec) -> DataFrame:
         """All rows of a layout, loaded or quarantined, with their bookkeeping columns."""
-        return self._current().of_layout(spec)
+        return self._current(F.col("load_layout") == spec.digest).of_layout(spec)
 
     def row_texts(self, specs: Iterable[TableSpec], *keep: Column | str) -> DataFrame:
         """The rows of many layouts as one table: ``row_text`` is null for quarantined lines."""
