@@ -76,7 +76,8 @@ def group_variants(
         uses = occurrences.select("word").where(F.length("word") >= min_length)
         counts = uses.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
         in_order = counts.orderBy(F.desc("n"), "word")
-        return in_order.withColumn("rank", F.monotonically_increasing_id())
+        numbered = in_order.withColumn("rank", F.monotonically_increasing_id())
+        return _in_few_files(numbered, made_from=uses)
 
     vocabulary = computed(spark, "vocabulary", ranked)
 
@@ -84,8 +85,7 @@ def group_variants(
         offered = vocabulary.selectExpr("rank AS nearest", "struct(word, n) AS form")
         met = vocabulary.join(_neighbours(vocabulary).join(offered, "nearest"), "rank", "left")
         form = F.when(F.col("form.n") >= ratio * F.col("n"), F.col("form"))
-        files = spark.sparkContext.defaultParallelism + estimated_bytes(vocabulary) // _FILE_BYTES
-        return met.select("word", "n", "n_near", form.alias("form")).coalesce(files)
+        return _in_few_files(met.select("word", "n", "n_near", form.alias("form")), vocabulary)
 
     words = computed(spark, "forms", with_forms)
     steps = words.where("form IS NOT NULL").selectExpr("word AS node", "form.word AS successor")
@@ -100,6 +100,12 @@ def group_variants(
     )
 
 
+def _in_few_files(rows: DataFrame, made_from: DataFrame) -> DataFrame:
+    """No more partitions than the rows' source could fill, however many the session shuffles to."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(cores + min(estimated_bytes(made_from) // _FILE_BYTES, 2**30))
+
+
 def _neighbours(vocabulary: DataFrame) -> DataFrame:
     """For each ``rank`` with near words: their number ``n_near`` and least rank ``nearest``."""
     prefix, rank, skips = ["stem", "place"], F.col("rank"), F.col("skips")
