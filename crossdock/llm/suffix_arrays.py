@@ -48,6 +48,8 @@ _STORAGE = {
 # Lets Spark rely on the order within buckets, instead of sorting them again.
 _READ_IN_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
+_NO_LEVEL = "closed"
+
 
 def _grain(window: int) -> Grain:
     """Longer heads find fewer false matches, but make the arrays both denser and wider."""
@@ -92,19 +94,23 @@ class SuffixArrayFamily:
         paths = (f"{self._root}/matches/{batch}" for batch in self._batches())
         return self.spark.read.schema(_MATCHES).parquet(*paths)
 
-    def add(self, documents: DataFrame) -> DataFrame:
-        """Index a batch. Returns the :meth:`matches`, old and new, that it has a part in."""
+    def add(self, documents: DataFrame, *, is_last: bool = False) -> DataFrame:
+        """Index a batch. Returns the :meth:`matches`, old and new, that it has a part in.
+
+        Merged levels only serve later batches, so none is made for one that ``is_last``.
+        """
         levels, number = self.levels(), len(self._batches()) + 1
+        require(_NO_LEVEL not in levels.values(), "this family has had its last batch")
         with settings(self.spark, _READ_IN_ORDER):
             level = self._store(self._suffix_array(documents))
             fresh = self._open(level)
             scans = [_merge_scan(fresh, self._open(name)) for name in levels.values()]
             found = reduce(DataFrame.union, scans, _places(fresh.where("repeated")))
             size = 1
-            while size in levels:
+            while size in levels and not is_last:
                 level = self._store(_merged(self._open(levels[size]), self._open(level)))
                 size *= 2
-            path = f"{self._root}/matches/{number:09d}-{level}"
+            path = f"{self._root}/matches/{number:09d}-{_NO_LEVEL if is_last else level}"
             storage.write_once(found, path)
         for name in self._written - set(self.levels().values()):
             storage.remove_made(self.spark, f"{self._root}/levels/{name}")
@@ -250,7 +256,7 @@ def remove_repeated_bytes(
         folder = storage.scratch_path(spark, "family")
         family = SuffixArrayFamily(spark, folder, window, shuffle_tasks(spark))
         for number in range(batches):
-            family.add(documents.where(batch == number))
+            family.add(documents.where(batch == number), is_last=number == batches - 1)
         return family.matches().select(*_PLACE)
 
     matches = computed(spark, "matches", all_matches)

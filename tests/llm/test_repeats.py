@@ -166,3 +166,12 @@ def test_a_family_carries_like_a_counter_and_goes_on_when_reopened(spark, docume
     assert "SortMergeJoin" in plan and "Exchange" not in plan and "Sort [" not in plan
     with pytest.raises(InvalidInput, match="something else"):
         SuffixArrayFamily(spark, str(out), 200, buckets=2)
+
+
+def test_a_last_batch_is_matched_but_merges_nothing(spark, documents, prose, out):
+    family, batch = SuffixArrayFamily(spark, str(out), 100, buckets=2), documents([(1, prose(60))])
+    family.add(batch)
+    assert not family.add(batch, is_last=True).isEmpty()
+    assert not list(out.glob("*/levels/*"))
+    with pytest.raises(InvalidInput, match="last batch"):
+        family.add(batch)
