@@ -37,8 +37,6 @@ from crossdock.sources.text_files import Delivery
 # An entry's number is its run's number times this, plus its line's.
 ENTRIES_PER_RUN = 10**9
 
-_WORKBOOK_MARK = ".xls"
-
 
 def report_passed_over(outputs: Outputs, label: str, files: Delivery) -> None:
     """List the files with a ``flaw`` in ``landing_report/LABEL``, in one file for each kind."""
@@ -145,13 +143,13 @@ def _workbook_files(files: Delivery) -> DataFrame:
     All other files are marked for the report, and so are these.
     """
     name = name_of("path")
-    is_named = F.lower(name).contains(_WORKBOOK_MARK)
+    is_named = F.lower(name).contains(workbooks.NAME_MARK)
     files.files = storage.materialize(with_name_counts(files.files, name), "files")
     files.mark(F.when(is_named & (F.col("name_count") > 1), "landed_under_path"))
     files.mark(F.when(~is_named & looks_like_workbook(), "misnamed_workbook"))
     files.mark(F.when(~is_named, "no_workbook"))
     shared = files.files.where(is_named & (F.col("name_count") > 1)).select("path", "name_count")
-    books = files.contents(_WORKBOOK_MARK).join(measured(shared), "path", "left")
+    books = files.contents(workbooks.NAME_MARK).join(measured(shared), "path", "left")
     unique = F.when(F.isnull("name_count"), name).otherwise(F.col("path"))
     return books.select(unique.alias("file_name"), F.col("content").alias("file_bytes"))
 

@@ -46,11 +46,24 @@ FREIGHT = TableSpec.of(
 )
 
 
-def extract_cells(files: DataFrame, outputs: Outputs, *, binary: bool = False) -> DataFrame:
-    """The cells of the workbooks. Files that can't be read are reported, each with the reason."""
-    scanned = outputs.write_table("workbook_scan", workbooks.scan_workbooks(files, binary=binary))
-    reason = tab_line("file_name", "problem")
-    outputs.write_text("workbook_report", workbooks.problems_of(scanned), unreadable=reason)
+def extract_cells(
+    files: DataFrame, outputs: Outputs, *, binary: bool = False, any_case: bool = False
+) -> DataFrame:
+    """The cells of the workbooks.
+
+    ``workbook_report`` lists the ``unreadable`` files, each with the reason, and those that were
+    ``skipped`` for their names.
+    """
+    is_named = workbooks.named_as_workbook(any_case=any_case)
+    scanned = workbooks.scan_workbooks(files.where(is_named), binary=binary)
+    scanned = outputs.write_table("workbook_scan", scanned)
+    skipped = files.where(~is_named).select("file_name")
+    outputs.write_text(
+        "workbook_report",
+        workbooks.problems_of(scanned).unionByName(skipped, allowMissingColumns=True),
+        unreadable=F.when(is_named, tab_line("file_name", "problem")),
+        skipped=F.when(~is_named, F.col("file_name")),
+    )
     return workbooks.cells_of(scanned)
 
 
@@ -62,18 +75,19 @@ def workbook_cell_extract(
     A formula counts as its stored result, and dates stay day numbers.
     """
     inputs, outputs = open_job(spark, source, output)
-    return extract_cells(inputs.table("workbook_files"), outputs, binary=binary)
+    return extract_cells(inputs.table("workbook_files"), outputs, binary=binary, any_case=binary)
 
 
 def binary_xls_cell_extract(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, *, any_case: bool = False
 ) -> DataFrame:
     """Turn the old binary workbooks of the table ``xls_files`` into the same table of cell texts.
 
     A file's content decides how it is read, so an .xlsx workbook under an .xls name is read too.
+    A name without '.xls' is reported as skipped; so is one with '.XLS', unless ``any_case`` is set.
     """
     inputs, outputs = open_job(spark, source, output)
-    return extract_cells(inputs.table("xls_files"), outputs, binary=True)
+    return extract_cells(inputs.table("xls_files"), outputs, binary=True, any_case=any_case)
 
 
 class FreightBooks:

@@ -1,14 +1,14 @@
 """Turn a table of workbook files into one table of cells.
 
-A zipped workbook can't be split, so each is unpacked by one task; that is the only Python on
-this path. Finding rows, end marks and codes is left to Spark (``crossdock.operators.sheets``).
+A workbook's container can't be split, so one task unpacks it into raw records; that is the only
+Python on this path. Spark decodes the records' values, joins cells to their shared strings, and
+sets damaged workbooks aside. Finding rows and end marks is left to ``crossdock.operators.sheets``.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from decimal import Decimal
 from itertools import islice
 
 import pyarrow as pa
@@ -17,75 +17,90 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crossdock.operators.partitions import spread_if_small
-from crossdock.sources import xls, xlsx
+from crossdock.operators.joins import skew_join
+from crossdock.operators.partitions import measured, spread_if_small
+from crossdock.sources import records, xls, xlsx
+from crossdock.sources.records import PROBLEM, RECORD_SCHEMA, SHARED_STRING, SHEET, Record
+from crossdock.storage import materialize
 
 # The readers travel with the task, so executors don't need this package installed.
-for _module in (sys.modules[__name__], xls, xlsx):
+for _module in (sys.modules[__name__], records, xls, xlsx):
     cloudpickle.register_pickle_by_value(_module)
 
+NAME_MARK = ".xls"
 MAX_DECIMALS = 16
 _BATCH_ROWS = 50_000
 
-_SCANNED = pa.schema(
-    {
-        "file_name": pa.string(),
-        "sheet": pa.string(),
-        "row_no": pa.int32(),
-        "column": pa.int32(),
-        "value_kind": pa.string(),
-        "cell_text": pa.string(),
-        "from_formula": pa.bool_(),
-        "problem": pa.string(),
-    }
-)
-
-
-def number_text(number: float) -> str:
-    """The shortest plain notation, with at most 16 decimals and no point if the number is whole."""
-    if number.is_integer() and abs(number) < 2**53:
-        return str(int(number))
-    text = f"{Decimal(repr(number)):.{MAX_DECIMALS}f}".rstrip("0").removesuffix(".")
-    return "0" if text == "-0" else text
-
-
-def _kind_and_text(value: str | float | bool) -> tuple[str, str]:
-    if isinstance(value, str):
-        return "text", value
-    if isinstance(value, bool):
-        return "boolean", "true" if value else "false"
-    return "number", number_text(value)
-
-
-def _scanned_rows(name: str, content: bytes, binary: bool) -> Iterator[tuple]:
-    reader = xls if binary and content.startswith(xls.SIGNATURE) else xlsx
-    for sheet, cells in reader.read_sheets(content):
-        yield name, sheet, None, None, None, None, None, None
-        for row_no, column, value, from_formula in cells:
-            if value != "":
-                yield name, sheet, row_no, column, *_kind_and_text(value), from_formula, None
 
+def number_text(number: Column) -> Column:
+    """The shortest plain notation, with at most 16 decimals and no point if the number is whole."""
+    size = F.abs(number)
+    # Before version 19, Java prints some doubles with more digits than it takes to tell them apart.
+    spellings = (F.format_string(f"%.{decimals}e", size) for decimals in (14, 15, 16))
+    shortest = F.coalesce(*(F.when(text.cast("double") == size, text) for text in spellings))
+
+    def rounded(decimal_type: str) -> Column:
+        pattern = F.lit("0." + "#" * MAX_DECIMALS)
+        return F.call_function("format_number", shortest.cast(decimal_type), pattern)
+
+    places = F.substring_index(shortest, "e", -1).cast("int") + 1
+    digits = (
+        F.when((size < 2**53) & (size == F.rint(size)), size.cast("bigint").cast("string"))
+        .when(size < 1, rounded("decimal(38, 37)"))
+        .when(size < 1e17, rounded("decimal(38, 20)"))
+        .when(size < float("inf"), F.rpad(F.regexp_replace(shortest, r"\.|e.*", ""), places, "0"))
+        .otherwise(size.cast("string"))
+    )
+    shows_as_negative = number < -float(f"0.5e-{MAX_DECIMALS}")
+    return F.concat(F.when(shows_as_negative, "-").otherwise(""), digits)
 
-def _as_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-    chunks = iter(lambda: list(islice(rows, _BATCH_ROWS)), [])
-    return (pa.record_batch(list(zip(*chunk)), schema=_SCANNED) for chunk in chunks)
 
+def _unpack_file(name: str, content: bytes, binary: bool) -> Iterator[pa.RecordBatch]:
+    """A workbook's records in bounded batches. If it breaks off, the last record says why."""
 
-def _scan_file(name: str, content: bytes, binary: bool) -> Iterator[pa.RecordBatch]:
-    """All of a workbook's rows, or only the reason why it can't be read to its end.
+    def as_batch(rows: list[Record]) -> pa.RecordBatch:
+        return pa.record_batch([[name] * len(rows), *zip(*rows)], schema=RECORD_SCHEMA)
 
-    A workbook of more than one batch is read twice rather than held in memory.
-    """
     try:
-        batches = _as_batches(_scanned_rows(name, content, binary))
-        first, further = list(islice(batches, 1)), sum(1 for _ in batches)
-        return _as_batches(_scanned_rows(name, content, binary)) if further else iter(first)
+        unpacked = (xls if binary and content.startswith(xls.SIGNATURE) else xlsx).unpack(content)
+        while rows := list(islice(unpacked, _BATCH_ROWS)):
+            yield as_batch(rows)
     except MemoryError:
         raise
     except Exception as error:
-        # Damaged files fail in every layer (zip, deflate, XML, numbers), each with its own error.
-        problem = f"{type(error).__name__}: {error}"
-        return _as_batches(iter([(name, None, None, None, None, None, None, problem)]))
+        # Damaged files fail in every layer (zip, deflate, XML, sectors), each with its own error.
+        yield as_batch([Record(PROBLEM, text=f"{type(error).__name__}: {error}")])
+
+
+def _problems(unpacked: DataFrame, values: DataFrame) -> DataFrame:
+    """``file_name`` and ``problem`` of each workbook that isn't whole."""
+    role, string_no = F.col("role"), F.col("string_no")
+    of_files = unpacked.where(role.isin(PROBLEM, SHARED_STRING)).select("file_name", "role", "text")
+    of_cells = values.select("file_name", "string_no", "is_damaged")
+    lacks_string = (F.min(string_no) < 0) | (F.max(string_no) >= F.count_if(role == SHARED_STRING))
+    problem = F.coalesce(
+        F.min(F.when(role == PROBLEM, F.col("text"))),
+        F.when(F.bool_or("is_damaged"), "a cell's value is damaged"),
+        F.when(lacks_string, "a shared string is missing"),
+    )
+    by_file = of_files.unionByName(of_cells, allowMissingColumns=True).groupBy("file_name")
+    return by_file.agg(problem.alias("problem")).where(F.isnotnull("problem"))
+
+
+def _cell_texts(unpacked: DataFrame, values: DataFrame) -> DataFrame:
+    """The cells that show something. Only those that name a shared string go through the join."""
+    place = "file_name", "sheet", "row_no", "column", "from_formula"
+    key, is_shared = ["file_name", "string_no"], F.isnotnull("string_no")
+    strings = unpacked.where(F.col("role") == SHARED_STRING).select(*key, "text")
+    shared = skew_join(values.where(is_shared).select(*place, "string_no"), measured(strings), key)
+    kind = F.when(F.isnotnull("number"), "number").when(F.isnotnull("flag"), "boolean")
+    number = F.when(F.isnotnull("number"), number_text(F.col("number")))
+    own = values.where((F.col("text") != "") | kind.isNotNull()).select(
+        *place,
+        kind.otherwise("text").alias("value_kind"),
+        F.coalesce("text", F.col("flag").cast("string"), number).alias("cell_text"),
+    )
+    return own.union(shared.where(F.col("text") != "").select(*place, F.lit("text"), "text"))
 
 
 def _column_letters(index: Column) -> Column:
@@ -97,22 +112,36 @@ def _column_letters(index: Column) -> Column:
     return F.concat_ws("", letter(702, 676), letter(26, 26), letter(0, 1))
 
 
+def named_as_workbook(*, any_case: bool = False) -> Column:
+    """Whether ``file_name`` contains '.xls'."""
+    return (F.lower("file_name") if any_case else F.col("file_name")).contains(NAME_MARK)
+
+
 def scan_workbooks(files: DataFrame, *, binary: bool = False) -> DataFrame:
-    """Open each file (``file_name``, ``file_bytes``) whose name contains '.xls'.
+    """Open each file (a unique ``file_name``, ``file_bytes``) whose name contains '.xls'.
 
     The result mixes three kinds of row, which :func:`cells_of`, :func:`sheets_of` and
-    :func:`problems_of` pick out. The old binary format is only read with ``binary``, which also
-    takes the upper-case names of its time.
+    :func:`problems_of` pick out. A workbook that is damaged anywhere gives its problem alone. The
+    old binary format is only read with ``binary``, which also takes the upper-case names of its
+    time.
     """
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(*batch.columns):
-                yield from _scan_file(name.as_py(), content.as_py(), binary)
-
-    name = F.lower("file_name") if binary else F.col("file_name")
-    workbooks = files.where(name.contains(".xls")).select("file_name", "file_bytes")
-    return spread_if_small(workbooks).mapInArrow(scan, from_arrow_schema(_SCANNED))
+                yield from _unpack_file(name.as_py(), content.as_py(), binary)
+
+    workbooks = files.where(named_as_workbook(any_case=binary)).select("file_name", "file_bytes")
+    unpacked = spread_if_small(workbooks).mapInArrow(unpack, from_arrow_schema(RECORD_SCHEMA))
+    unpacked = materialize(unpacked, "records")
+    values = xlsx.cell_values(unpacked)
+    if binary:
+        values = values.unionByName(xls.cell_values(unpacked))
+    problems = materialize(_problems(unpacked, values), "problems")
+    sheets = unpacked.where(F.col("role") == SHEET).select("file_name", "sheet")
+    found = _cell_texts(unpacked, values).unionByName(sheets, allowMissingColumns=True)
+    whole = skew_join(found, problems, ["file_name"], "left_anti")
+    return whole.unionByName(problems, allowMissingColumns=True)
 
 
 def cells_of(scanned: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The stored cell values of one binary .xls workbook.
+"""The binary .xls format: unpacking a workbook, and what its cell records mean.
 
 Covers the Excel 97-2003 format (BIFF8 records in a compound file), as published in the
 specifications [MS-XLS] and [MS-CFB].
@@ -9,10 +9,12 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator, Sequence
 
-SIGNATURE = bytes.fromhex("D0CF11E0A1B11AE1")
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from crossdock.sources.records import BINARY_CELL, SHARED_STRING, SHEET, Record
 
-# Row number from 1, column index from 0, value, and whether a formula produced it.
-Cell = tuple[int, int, str | float | bool, bool]
+SIGNATURE = bytes.fromhex("D0CF11E0A1B11AE1")
 
 # Record types.
 FORMULA = 0x0006
@@ -30,15 +32,71 @@ STRING = 0x0207
 RK = 0x027E
 BOF = 0x0809
 
-
-def read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[Cell]]]:
-    """Each sheet's name and cells. Errors and blanks are left out; styles aren't looked at."""
-    return sheets_of_stream(_workbook_stream(content))
-
-
-def sheets_of_stream(stream: bytes) -> Iterator[tuple[str, Iterator[Cell]]]:
-    """Like :func:`read_sheets`, for the records once they are out of the compound file."""
-    sheets, shared = [], []
+# A cell record starts with its row, column and style, of two bytes each. A MULRK goes on with a
+# style and a number for each further column, and ends with the last column.
+_VALUE_AT = _MULRK_STEP = 6
+_LEAST_BYTES = {LABEL: 6, STRING: 6, BOOLERR: 8, LABELSST: 10, RK: 10, MULRK: 12}
+_LEAST_BYTES |= {NUMBER: 14, FORMULA: 14}
+
+
+def cell_values(records: DataFrame) -> DataFrame:
+    """Each cell's ``text``, ``string_no``, ``number`` or ``flag``, and whether it ``is_damaged``.
+
+    Errors and blanks have no value; styles aren't looked at.
+    """
+    kind, size = F.col("record_type"), F.length("data")
+    step, low, high = F.col("step"), F.col("low"), F.col("high")
+    further = F.when(kind == MULRK, F.floor((size - _LEAST_BYTES[MULRK]) / _MULRK_STEP))
+    steps = F.sequence(F.lit(0), F.greatest(further.cast("int"), F.lit(0)))
+    cells = records.where(F.col("role") == BINARY_CELL).withColumn("step", F.explode(steps))
+    fields = {
+        "row_no": (_unsigned(0, 2) + 1).cast("int"),
+        "column": (_unsigned(2, 2) + step).cast("int"),
+        "low": _unsigned(step * _MULRK_STEP + _VALUE_AT, 4),
+        "high": _unsigned(_VALUE_AT + 4, 4),
+    }
+    # A formula's result is a double, unless it ends in FF FF. Then its first byte tells its kind.
+    is_formula, is_marked = kind == FORMULA, _bits(high, 16, 16) == 0xFFFF
+    is_double = (kind == NUMBER) | is_formula & ~is_marked
+    is_flag = (kind == BOOLERR) & (_bits(low, 8, 8) == 0)
+    gives_flag = is_formula & is_marked & (_bits(low, 0, 8) == 1)
+    least = F.create_map(*(F.lit(value) for pair in _LEAST_BYTES.items() for value in pair))
+    values = {
+        "from_formula": kind.isin(FORMULA, STRING),
+        "string_no": F.when(kind == LABELSST, low),
+        "number": F.when(is_double, _double(high, low)).when(kind.isin(RK, MULRK), _packed(low)),
+        "flag": F.when(is_flag, _bits(low, 0, 8)).when(gives_flag, _bits(low, 16, 8)) != 0,
+        "is_damaged": size < least[kind],
+    }
+    return cells.withColumns(fields).withColumns(values).drop("step", "low", "high")
+
+
+def _unsigned(at: Column | int, size: int) -> Column:
+    """The little-endian integer at that offset of a record's ``data``."""
+    high_first = (F.substring("data", at + place, 1) for place in range(size, 0, -1))
+    return F.conv(F.hex(F.concat(*high_first)), 16, 10).cast("bigint")
+
+
+def _bits(value: Column, lowest: int, count: int) -> Column:
+    return F.shiftright(value, lowest).bitwiseAND(2**count - 1)
+
+
+def _double(high: Column, low: Column) -> Column:
+    """The IEEE 754 number with these two halves. Subnormal ones are too small to show, and 0."""
+    significand = F.shiftleft(_bits(high, 0, 20), 32) + low + 2**52
+    return (1 - 2 * _bits(high, 31, 1)) * significand * F.pow(2.0, _bits(high, 20, 11) - 1075)
+
+
+def _packed(bits: Column) -> Column:
+    """An RK number: 30 bits of an integer or of a double, which may count hundredths."""
+    whole = _bits(bits, 2, 29) - _bits(bits, 31, 1) * 2**29
+    number = F.when(_bits(bits, 1, 1) == 1, whole).otherwise(_double(bits - bits % 4, F.lit(0)))
+    return number / F.when(_bits(bits, 0, 1) == 1, 100).otherwise(1)
+
+
+def unpack(content: bytes) -> Iterator[Record]:
+    """The shared strings, and then each sheet followed by its cell records."""
+    stream, sheets = _workbook_stream(content), []
     for kind, record in _records(stream, 0):
         if kind == FILEPASS:
             raise ValueError("the workbook is encrypted")
@@ -47,9 +105,12 @@ def sheets_of_stream(stream: bytes) -> Iterator[tuple[str, Iterator[Cell]]]:
             sheets.append((record.text(name_length), start))
         elif kind == SST:
             _, count = record.unpack("<II")
-            shared = [record.text(*record.unpack("<H")) for _ in range(count)]
+            for number in range(count):
+                text = record.text(*record.unpack("<H"))
+                yield Record(SHARED_STRING, text=text, string_no=number)
     for name, start in sheets:
-        yield name, _cells(_records(stream, start), shared)
+        yield Record(SHEET, name)
+        yield from _cells(name, _records(stream, start))
 
 
 def _integers(data: bytes) -> tuple[int, ...]:
@@ -90,7 +151,7 @@ def _workbook_stream(content: bytes) -> bytes:
     raise ValueError("the file holds no Excel 97-2003 workbook")
 
 
-class _Record:
+class _Cursor:
     """A read position in a record's data, which may go on in continuation records."""
 
     def __init__(self, pieces: list[bytes]) -> None:
@@ -133,7 +194,7 @@ class _Record:
         return units.decode("utf-16-le", "replace")
 
 
-def _records(stream: bytes, at: int) -> Iterator[tuple[int, _Record]]:
+def _records(stream: bytes, at: int) -> Iterator[tuple[int, _Cursor]]:
     """The records of the sheet or the globals that start at ``at``, without embedded charts."""
     depth = 0
     while True:
@@ -146,39 +207,17 @@ def _records(stream: bytes, at: int) -> Iterator[tuple[int, _Record]]:
         if depth <= 0:
             return
         if depth == 1:
-            yield kind, _Record(pieces)
-
-
-def _packed_number(bits: int) -> float:
-    number = bits >> 2 if bits & 2 else struct.unpack("<d", struct.pack("<4xi", bits & ~3))[0]
-    return number / 100 if bits & 1 else float(number)
+            yield kind, _Cursor(pieces)
 
 
-def _cells(records: Iterator[tuple[int, _Record]], shared: list[str]) -> Iterator[Cell]:
-    row = column = 0
+def _cells(sheet: str, records: Iterator[tuple[int, _Cursor]]) -> Iterator[Record]:
+    data = b""
     for kind, record in records:
-        if kind in (LABELSST, LABEL, NUMBER, RK, BOOLERR, FORMULA):
-            row, column = record.unpack("<HH2x")
-        if kind == LABELSST:
-            yield row + 1, column, shared[record.unpack("<I")[0]], False
-        elif kind in (LABEL, STRING):
+        if kind in (LABEL, STRING):
             # A formula's text result follows the formula in a record without an address.
-            yield row + 1, column, record.text(*record.unpack("<H")), kind == STRING
-        elif kind == NUMBER:
-            yield row + 1, column, record.unpack("<d")[0], False
-        elif kind == RK:
-            yield row + 1, column, _packed_number(*record.unpack("<i")), False
-        elif kind == MULRK:
-            row, first = record.unpack("<HH")
-            for column, (bits,) in enumerate(struct.iter_unpack("<2xi", record.rest()[:-2]), first):
-                yield row + 1, column, _packed_number(bits), False
-        elif kind == BOOLERR:
-            value, is_error = record.unpack("<??")
-            if not is_error:
-                yield row + 1, column, value, False
-        elif kind == FORMULA:
-            result = record.take(8)
-            if not result.endswith(b"\xff\xff"):
-                yield row + 1, column, struct.unpack("<d", result)[0], True
-            elif result[0] == 1:
-                yield row + 1, column, bool(result[2]), True
+            data = record.take(_VALUE_AT) if kind == LABEL else data[:_VALUE_AT]
+            text = record.text(*record.unpack("<H"))
+            yield Record(BINARY_CELL, sheet, text, record_type=kind, data=data)
+        elif kind in _LEAST_BYTES:
+            data = record.rest()
+            yield Record(BINARY_CELL, sheet, record_type=kind, data=data)

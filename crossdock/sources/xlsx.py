@@ -1,4 +1,4 @@
-"""The stored cell values of one .xlsx workbook (Office Open XML), read as a stream."""
+"""The .xlsx format (Office Open XML): unpacking a workbook, and what its cell records mean."""
 
 from __future__ import annotations
 
@@ -9,27 +9,49 @@ import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
-# Row number from 1, column index from 0, value, and whether a formula produced it.
-Cell = tuple[int, int, str | float | bool, bool]
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crossdock.sources.records import SHARED_STRING, SHEET, XML_CELL, Record
 
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
-def read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[Cell]]]:
-    """Each sheet's name and cells. Errors and blanks are left out; styles aren't looked at."""
+def cell_values(records: DataFrame) -> DataFrame:
+    """Each cell's ``text``, ``string_no``, ``number`` or ``flag``, and whether it ``is_damaged``.
+
+    Errors and blanks are left out; styles aren't looked at.
+    """
+    kind, stored = F.col("cell_type"), F.col("text")
+    cells = records.where((F.col("role") == XML_CELL) & (kind != "e") & (stored != ""))
+    values = {
+        "text": F.when(~kind.isin("s", "n", "b"), stored),
+        "string_no": F.when(kind == "s", stored.try_cast("bigint")),
+        "number": F.when(kind == "n", stored.try_cast("double")),
+        "flag": F.when(kind == "b", stored.isin("1", "true")),
+    }
+    is_damaged = kind.isin("s", "n") & F.isnull("string_no") & F.isnull("number")
+    return cells.withColumns(values).withColumn("is_damaged", is_damaged)
+
+
+def unpack(content: bytes) -> Iterator[Record]:
+    """The shared strings, and then each sheet followed by its cells, read as a stream."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         links = ElementTree.fromstring(package.read("xl/_rels/workbook.xml.rels"))
         parts = {link.get("Id"): _part_name(link) for link in links}
-        shared = [
-            _text(item)
+        shared = (
+            item
             for link in links
             if link.get("Type", "").endswith("/sharedStrings")
             for item in _elements(package, _part_name(link), "si")
-        ]
+        )
+        for number, item in enumerate(shared):
+            yield Record(SHARED_STRING, text=_text(item), string_no=number)
         workbook = ElementTree.fromstring(package.read("xl/workbook.xml"))
         for sheet in workbook.iterfind("{*}sheets/{*}sheet"):
             (link_id,) = (value for key, value in sheet.items() if key.endswith("}id"))
-            yield sheet.attrib["name"], _cells(_elements(package, parts[link_id], "row"), shared)
+            yield Record(SHEET, name := sheet.attrib["name"])
+            yield from _cells(name, _elements(package, parts[link_id], "row"))
 
 
 def _part_name(link: ElementTree.Element) -> str:
@@ -56,7 +78,7 @@ def _text(item: ElementTree.Element) -> str:
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), "".join(pieces))
 
 
-def _cells(rows: Iterator[ElementTree.Element], shared: list[str]) -> Iterator[Cell]:
+def _cells(sheet: str, rows: Iterator[ElementTree.Element]) -> Iterator[Record]:
     row_no = 0
     for row in rows:
         # Addresses are optional: a row or cell without one follows the one before.
@@ -68,18 +90,9 @@ def _cells(rows: Iterator[ElementTree.Element], shared: list[str]) -> Iterator[C
             column = _column_of(address) if address else column + 1
             kind, stored = cell.get("t", "n"), cell.findtext(stored_tag)
             if kind == "inlineStr" and (inline := cell.find(inline_tag)) is not None:
-                value = _text(inline)
-            elif not stored or kind == "e":
-                continue
-            elif kind == "n":
-                value = float(stored)
-            elif kind == "s":
-                value = shared[int(stored)]
-            elif kind == "b":
-                value = stored in ("1", "true")
-            else:
-                value = stored
-            yield row_no, column, value, cell.find(formula_tag) is not None
+                stored = _text(inline)
+            has_formula = cell.find(formula_tag) is not None
+            yield Record(XML_CELL, sheet, stored, row_no, column, kind, has_formula)
 
 
 def _column_of(address: str) -> int:

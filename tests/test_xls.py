@@ -1,15 +1,22 @@
-"""The binary workbook reader, on records put together by hand and on the sample files."""
+"""The workbook readers, on records put together by hand and on the sample files."""
 
 from __future__ import annotations
 
+import random
 import struct
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from crossdock.plans.items.freight import binary_xls_cell_extract, workbook_cell_extract
-from crossdock.sources import xls
+from crossdock.sources import workbooks, xls
+from crossdock.sources.literals import small_table
 from tests.support.expected import rows_of
 from tests.support.tables import assert_same_rows, written_lines
+from tests.support.workbooks import Raw, xlsx_bytes
+
+FILES = "file_name string, file_bytes binary"
 
 
 def record(kind: int, layout: str = "", *values) -> bytes:
@@ -30,8 +37,21 @@ def workbook_stream(*cells: bytes, before: bytes = b"") -> bytes:
     return workbook_globals(len(workbook_globals(0))) + substream(*cells)
 
 
-def cells_of(stream: bytes) -> list[tuple]:
-    return [cell for _, cells in xls.sheets_of_stream(stream) for cell in cells]
+@pytest.fixture
+def scan(spark):
+    def scanned(files: dict[str, bytes]):
+        return workbooks.scan_workbooks(small_table(spark, files.items(), FILES), binary=True)
+
+    return scanned
+
+
+@pytest.fixture
+def cells_of(scan):
+    def cells(stream: bytes) -> list[tuple]:
+        found = workbooks.cells_of(scan({"a.xls": small_compound_file(stream)}))
+        return sorted(map(tuple, found.drop("file_name", "sheet").collect()))
+
+    return cells
 
 
 def small_compound_file(stream: bytes) -> bytes:
@@ -49,23 +69,23 @@ def small_compound_file(stream: bytes) -> bytes:
     return header.ljust(512, b"\xff") + b"".join(data.ljust(512, b"\0") for data in sectors)
 
 
-def test_packed_numbers():
+def test_packed_numbers(cells_of):
     # Two integers and two leading halves of a double; the second of each counts hundredths.
     packed = (-7 << 2) | 2, (1234 << 2) | 3, 0x3FF80000, 0x405EC001
     stream = workbook_stream(record(0x00BD, "HH" + "2xi" * 4 + "H", 2, 1, *packed, 4))
-    values = (-7, 12.34, 1.5, 1.23)
-    assert cells_of(stream) == [(3, 1 + i, value, False) for i, value in enumerate(values)]
+    texts = zip("BCDE", ("-7", "12.34", "1.5", "1.23"))
+    assert cells_of(stream) == [(3, column, "number", False, text) for column, text in texts]
 
 
-def test_a_shared_string_can_change_width_where_it_is_continued():
+def test_a_shared_string_can_change_width_where_it_is_continued(cells_of):
     formatted_with_guide = record(0x00FC, "IIHBHI2s", 2, 2, 3, 0x0C, 1, 2, b"ab")
     continued = record(0x003C, "B2s6xHB1s", 1, "菜".encode("utf-16-le"), 1, 0, b"\xe9")
     cells = (record(0x00FD, "HH2xI", 0, index, index) for index in (0, 1))
     stream = workbook_stream(*cells, before=formatted_with_guide + continued)
-    assert [value for _, _, value, _ in cells_of(stream)] == ["ab菜", "é"]
+    assert [text for *_, text in cells_of(stream)] == ["ab菜", "é"]
 
 
-def test_formulas_give_their_results_while_errors_and_charts_give_nothing():
+def test_formulas_give_their_results_while_errors_and_charts_give_nothing(cells_of):
     stream = workbook_stream(
         record(0x0006, "HH2xd8x", 0, 0, 2.5),
         record(0x0006, "HH2xB5xH8x", 0, 1, 0, 0xFFFF) + record(0x0207, "HB1s", 1, 0, b"x"),
@@ -73,13 +93,78 @@ def test_formulas_give_their_results_while_errors_and_charts_give_nothing():
         record(0x0205, "HH2xBB", 0, 3, 0x07, 1),
         substream(record(0x0203, "HH2xd", 9, 9, 9.0)),
         record(0x0205, "HH2xBB", 0, 4, 1, 0),
+        record(0x0006, "HH2xBxB3xH8x", 0, 5, 1, 0, 0xFFFF),
+        record(0x0204, "HH2xHB2s", 65535, 255, 2, 0, b" y"),
     )
-    assert cells_of(stream) == [(1, 0, 2.5, True), (1, 1, "x", True), (1, 4, True, False)]
+    assert cells_of(stream) == [
+        (1, "A", "number", True, "2.5"),
+        (1, "B", "text", True, "x"),
+        (1, "E", "boolean", False, "true"),
+        (1, "F", "boolean", True, "false"),
+        (65536, "IV", "text", False, " y"),
+    ]
 
 
 def test_an_encrypted_workbook_is_refused():
     with pytest.raises(ValueError, match="encrypted"):
-        cells_of(workbook_stream(before=record(0x002F, "6x")))
+        list(xls.unpack(small_compound_file(workbook_stream(before=record(0x002F, "6x")))))
+
+
+def test_numbers_are_shown_in_their_shortest_plain_notation(spark):
+    def plain(number: float) -> str:
+        text = f"{Decimal(repr(number)):.16f}".rstrip("0").removesuffix(".")
+        return "0" if text == "-0" else text
+
+    chance = random.Random(1)
+    numbers = [0.0, -0.0, 12.0, 3e-7, -1e-20, -5e-17, -6e-17, 0.1 + 0.2, 2e23, 2.0**53, -1.5e300]
+    numbers += [chance.uniform(-1, 1) * 10 ** chance.randrange(-20, 15) for _ in range(5000)]
+    numbers += [float(f"{chance.randrange(10**15)}e{chance.randrange(-30, 30)}") for _ in numbers]
+    rows = small_table(spark, [(number,) for number in numbers], "number double")
+    shown = rows.select("number", workbooks.number_text(F.col("number"))).collect()
+    assert [row for row in shown if row[1] != plain(row[0])] == []
+
+
+def test_one_damaged_cell_sets_its_whole_workbook_aside_and_no_other(scan):
+    def binary(*cells: bytes) -> bytes:
+        return small_compound_file(workbook_stream(record(0x0203, "HH2xd", 0, 0, 1.0), *cells))
+
+    # All but the first two are damaged on purpose.
+    scanned = scan(
+        {
+            "a.xlsx": xlsx_bytes({"s": {1: {"A": "first"}}}),
+            "b.xlsx": xlsx_bytes({"s": {1: {"A": "second"}}}),
+            "number.xlsx": xlsx_bytes({"s": {1: {"A": "x", "B": Raw("n", "<v>one</v>")}}}),
+            "string.xlsx": xlsx_bytes({"s": {1: {"A": "x", "B": Raw("s", "<v>1</v>")}}}),
+            "number.xls": binary(record(0x0203, "HH2xi", 0, 1, 1)),
+            "string.xls": binary(record(0x00FD, "HH2xI", 0, 1, 0)),
+        }
+    )
+    texts = workbooks.cells_of(scanned).select("file_name", "cell_text")
+    assert_same_rows(texts, [("a.xlsx", "first"), ("b.xlsx", "second")])
+    assert_same_rows(workbooks.sheets_of(scanned), [("a.xlsx", "s"), ("b.xlsx", "s")])
+    reasons = {"number": "a cell's value is damaged", "string": "a shared string is missing"}
+    expected = [(f"{name}.{end}", why) for name, why in reasons.items() for end in ("xls", "xlsx")]
+    assert_same_rows(workbooks.problems_of(scanned), expected)
+
+
+def test_a_string_that_fills_a_sheet_is_found_without_a_broadcast(scan, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = {1: {"A": "same"}} | {n: {"A": Raw("s", "<v>0</v>")} for n in range(2, 40_001)}
+    cells = workbooks.cells_of(scan({"a.xlsx": xlsx_bytes({"s": rows})}))
+    counts = cells.groupBy("cell_text").agg(F.count("*"), F.count_distinct("row_no"))
+    assert_same_rows(counts, [("same", 40_000, 40_000)])
+
+
+@pytest.mark.parametrize("any_case", [False, True])
+def test_files_that_are_skipped_for_their_names_are_reported(spark, tmp_path, out, any_case):
+    content = small_compound_file(workbook_stream(record(0x0203, "HH2xd", 0, 0, 1.0)))
+    files, source = [(name, content) for name in ("a.xls", "B.XLS", "c.dat")], f"{tmp_path}/in"
+    small_table(spark, files, FILES).write.parquet(f"{source}/xls_files.parquet")
+    cells = binary_xls_cell_extract(spark, source, str(out), any_case=any_case)
+    read = {"a.xls", "B.XLS"} if any_case else {"a.xls"}
+    assert {cell.file_name for cell in cells.collect()} == read
+    skipped = written_lines(out / "workbook_report")["skipped"]
+    assert sorted(skipped) == sorted({"B.XLS", "c.dat"} - read)
 
 
 def test_a_binary_workbook_becomes_the_same_table_of_cells(spark, make_source, out):
@@ -97,7 +182,7 @@ def test_each_sample_workbook_is_a_consistent_report_or_is_reported(spark, data_
     cells = binary_xls_cell_extract(spark, source, str(out)).collect()
     report = written_lines(out / "workbook_report")["unreadable"]
     unreadable, read = {line.split("\t")[0] for line in report}, {cell.file_name for cell in cells}
-    files = dict(row for row in rows_of(source).table("xls_files") if ".xls" in row[0].lower())
+    files = dict(row for row in rows_of(source).table("xls_files") if ".xls" in row[0])
     whole = {name for name, raw in files.items() if len(raw) % 512 == 0 or raw.startswith(b"PK")}
     assert read | unreadable == files.keys() and not read & unreadable
     assert len(whole - read) <= 1 and read <= whole
