@@ -36,7 +36,7 @@ from crossdock.operators.graphs import connected_groups
 from crossdock.operators.joins import skew_join
 from crossdock.operators.partitions import shuffle_tasks, spread_if_small
 from crossdock.sources.literals import small_table
-from crossdock.storage import materialize
+from crossdock.storage import materialize, materialize_counting
 
 HASH_SEED = 42
 TILE_ROWS = 1 << 16
@@ -97,11 +97,21 @@ def simhash_components(
 def drop_near_duplicates(
     documents: DataFrame, *, shingle_words: int = 4, radius: int = 4, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """One row, with all its columns, of each of :func:`simhash_components`: the smallest id's."""
+    """One row, with all its columns, of each of :func:`simhash_components`: the smallest id's.
+
+    The documents are held against the list of those that go, which is far shorter than that of
+    those that stay. While it is small enough for a broadcast, only repeated rows are shuffled.
+    """
     members = _members(documents, shingle_words, radius, tile_rows)
-    firsts = members.where("identity = first").select("identity")
-    kept = wrapped(documents).join(firsts, "identity", "left_semi")
-    return kept.dropDuplicates(["identity"]).select("row.*")
+    copies = members.groupBy("identity", F.expr("identity = first").alias("stays")).count()
+    listed = copies.where("count > 1 OR NOT stays").drop("count").hint("rebalance")
+    listed, n_repeated = materialize_counting(listed, "surplus", F.col("stays"))
+    rows = wrapped(documents)
+    kept = rows.join(listed, "identity", "left_anti")
+    if n_repeated:
+        repeated = rows.join(listed.where("stays"), "identity", "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates(["identity"]))
+    return kept.select("row.*")
 
 
 def _members(documents: DataFrame, shingle_words: int, radius: int, tile_rows: int) -> DataFrame:
