@@ -1,7 +1,8 @@
 """Mixing sources to target weights, with DataFrame functions alone.
 
 Every source gets a budget of words. Its documents are put into a random but repeatable order and
-taken from the top, epoch after epoch, until the budget is met to the word.
+taken from the top, epoch after epoch, until the budget is met to the word. Only keys and sizes are
+sorted. The texts stay where they are, and each is held against the key at which its source is cut.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from crossdock.storage import materialize, materialize_counting
 Weights = Mapping[str | None, float] | Sequence[float]
 
 _BAND_BITS = 6
+_ORDER = ("key", "text_hash")
 
 _SPACE, _NO_SPACE = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 
@@ -48,7 +50,9 @@ def plan_mix(
     their text. A text of any length is counted whole, further columns are ignored, and no rows give
     an empty plan.
     """
-    return _mixed(documents, F.lit(0), weights, total_share, max_epochs, seed).drop("row")
+    return _placed(documents, weights, total_share, max_epochs, seed).select(
+        "doc_id", "size", "source_size", "target", _taken(), "origin.source", "words_before"
+    )
 
 
 def mix_documents(
@@ -62,54 +66,78 @@ def mix_documents(
     """The mix of :func:`plan_mix` itself: each row once per epoch that takes any of its words.
 
     All columns stay as they are, but that the ``text`` at a source's cut ends after the last word
-    that is taken.
+    that is taken. The texts are shuffled only if there are too many sources for a broadcast.
     """
-    plan = _mixed(documents, F.struct("*"), weights, total_share, max_epochs, seed)
-    left = F.explode(F.sequence("taken", F.lit(1), -F.col("size")))
-    copies = plan.where("taken > 0").select("row", "size", left.alias("words"))
+    cuts = _cuts(_placed(documents, weights, total_share, max_epochs, seed))
+    with_words = documents.where(F.col("text").rlike(_NO_SPACE))
+    rows = with_words.select(*_sort_keys(seed), F.struct("*").alias("row"))
+
+    order, cut = F.struct(*_ORDER), F.col("cut")
+    by_source = cuts.select("origin", "epochs", order.alias("cut"))
+    epochs = (F.col("epochs") + (order < cut).cast("int")).cast("int")
+    whole = skew_join(rows, by_source, ["origin"]).where(order != cut)
+    whole = whole.select("row", F.explode(F.array_repeat(F.lit(0), epochs))).select("row")
+    return whole.union(_copies_at_cut(skew_join(rows, cuts, ["origin", *_ORDER]))).select("row.*")
+
+
+def _sort_keys(seed: int) -> list[Column]:
+    # A struct is a join key in which nulls match.
+    return [
+        F.struct("source").alias("origin"),
+        F.xxhash64("doc_id", F.lit(seed)).alias("key"),
+        F.xxhash64("text").alias("text_hash"),
+    ]
+
+
+def _taken() -> Column:
+    return F.expr("size * epochs + least(size, greatest(rest - words_before, 0))").alias("taken")
+
+
+def _cuts(placed: DataFrame) -> DataFrame:
+    """For each source with words, the first document that its last epoch doesn't take whole.
+
+    If that is a repeated row, ``words_before`` are those before its first copy.
+    """
+    place = ["origin", *_ORDER]
+    copies = Window.partitionBy("range", "origin").orderBy(*_ORDER)
+    earlier_copies = F.row_number().over(copies) - F.rank().over(copies)
+    marked = placed.withColumn("earlier_copies", earlier_copies)
+    cuts = marked.where("words_before <= rest AND rest < words_before + size").selectExpr(
+        *place, "size", "epochs", "rest", "words_before - earlier_copies * size AS words_before"
+    )
+    return materialize(cuts.hint("rebalance"), "cuts")
+
+
+def _copies_at_cut(rows: DataFrame) -> DataFrame:
+    """Each ``row`` once per epoch that reaches it; the last copy may end early."""
+    earlier_copies = F.row_number().over(Window.partitionBy("origin").orderBy(*_ORDER)) - 1
+    plan = rows.withColumn("words_before", F.col("words_before") + earlier_copies * F.col("size"))
+    left = F.explode(F.sequence("taken", F.lit(1), -F.col("size"))).alias("words")
+    copies = plan.select("row", "size", _taken()).where("taken > 0").select("row", "size", left)
     with_spaces = F.split("row.text", f"(?<={_NO_SPACE})(?={_SPACE})")
     beginning = F.array_join(F.slice(with_spaces, 1, F.col("words").cast("int")), "")
     text = F.when(F.col("words") < F.col("size"), beginning).otherwise(F.col("row.text"))
-    return copies.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return copies.select(F.col("row").withField("text", text).alias("row"))
 
 
-def _mixed(
-    documents: DataFrame,
-    row: Column,
-    weights: Weights,
-    total_share: float,
-    max_epochs: int,
-    seed: int,
+def _placed(
+    documents: DataFrame, weights: Weights, total_share: float, max_epochs: int, seed: int
 ) -> DataFrame:
+    """Each row's keys, size and place, and its source's budget: whole ``epochs`` and a ``rest``."""
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     require(bool(values) and min(values) >= 0, "weights are needed, and none may be negative")
     require(total_share >= 0 and max_epochs >= 1, "total_share or max_epochs is too small")
-    columns = documents.select("doc_id", "text", "source", row.alias("row"))
+    columns = spread_if_small(documents.select("doc_id", "text", "source"))
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(f"{_NO_SPACE}+"))
-    # A struct is a join key in which nulls match.
-    sized = spread_if_small(columns).select(
-        "doc_id",
-        F.struct("source").alias("origin"),
-        F.xxhash64("doc_id", F.lit(seed)).alias("key"),
-        F.xxhash64("text").alias("text_hash"),
-        words.cast("bigint").alias("size"),
-        "row",
-    )
+    sized = columns.select("doc_id", *_sort_keys(seed), words.cast("bigint").alias("size"))
     sized, n_rows = materialize_counting(sized, "sized", F.lit(True))
     sources = _with_targets(_weighted_sources(sized, weights), total_share, max_epochs)
     ranges = F.ceil(F.col("rows") * work_units(documents.sparkSession) / max(n_rows, 1))
     sources = sources.select("origin", "source_size", "target", ranges.alias("ranges"))
 
     placed = _with_words_before(skew_join(sized, sources, ["origin"]))
-    budgets = {
-        "budget": F.round("target").cast("bigint"),
-        "epoch_size": F.greatest("source_size", F.lit(1)),
-    }
-    last_epoch = "least(size, greatest(budget % epoch_size - words_before, 0))"
-    taken = F.expr(f"size * (budget div epoch_size) + {last_epoch}").alias("taken")
-    return placed.withColumns(budgets).select(
-        "doc_id", "size", "source_size", "target", taken, "origin.source", "words_before", "row"
-    )
+    budget, epoch = "CAST(round(target) AS bigint)", "greatest(source_size, 1)"
+    return placed.selectExpr("*", f"{budget} div {epoch} AS epochs", f"{budget} % {epoch} AS rest")
 
 
 def _weighted_sources(sized: DataFrame, weights: Weights) -> DataFrame:
@@ -162,5 +190,5 @@ def _with_words_before(rows: DataFrame) -> DataFrame:
     bands = totals(ranges, in_band).select(*in_band, band_start)
     range_start = (F.col("start") + sum_before(in_band, "range")).alias("start")
     starts = materialize(ranges.join(bands, in_band).select(*in_range, range_start), "starts")
-    words_before = F.col("start") + sum_before(in_range, "key", "text_hash")
+    words_before = F.col("start") + sum_before(in_range, *_ORDER)
     return ranged.join(starts, in_range).withColumn("words_before", words_before)

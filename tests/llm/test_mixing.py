@@ -67,8 +67,34 @@ def test_the_mixed_documents_meet_each_budget_to_the_word(documents, prose):
     assert words == {"a": 231, "b": 33}
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10MB", "-1"])
+def test_the_mixed_documents_are_those_of_the_plan(
+    documents, odd_rows, prose, configure, broadcast_bytes
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    rows = [(*row, None) for row in odd_rows] + [(1, " ", "blank")]
+    rows += [(number, prose(number % 7), f"s{number % 5}") for number in range(100)]
+    # These sources are cut within a run of repeated rows: in a text, and between two texts.
+    rows += [(8, prose(7), "within")] * 9 + [(9, prose(4), "between")] * 10
+    rows += [(number, prose(5), "runs") for number in range(4)] * 6
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(plain.words_of(text))
+    options = {"weights": dict(sizes), "total_share": 1.4, "max_epochs": 2}
+
+    expected = Counter(
+        (row.doc_id, row.source, min(left, row.size))
+        for row in plan_mix(documents(rows), **options).collect()
+        for left in range(row.taken, 0, -max(row.size, 1))
+    )
+    mixed = mix_documents(documents(rows), **options).collect()
+    assert Counter((r.doc_id, r.source, len(plain.words_of(r.text))) for r in mixed) == expected
+    assert expected[8, "within", 4] == 1 and expected[9, "between", 4] == 14
+
+
 def test_no_documents(documents):
     assert plan_mix(documents([]), **queries.MIX).collect() == []
+    assert mix_documents(documents([]), **queries.MIX).collect() == []
 
 
 @pytest.mark.parametrize("weights", [[], {"a": -1}])
