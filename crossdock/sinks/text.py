@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossdock import storage
+from crossdock import storage, trees
 from crossdock.errors import InvalidInput
 from crossdock.functions.text import HOST_CHARSET
 from crossdock.operators.partitions import shuffle_tasks
@@ -22,6 +22,12 @@ from crossdock.session import prepare_session
 
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
+# The function with which Spark's writers spell the folder of a partition.
+_PARTITION_FOLDER = (
+    "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils",
+    "getPartitionPathString",
+)
+
 
 class TextFormat(NamedTuple):
     charset: str
@@ -100,8 +106,9 @@ def write_lines(
 
 def add_empty_files(names: DataFrame, folder: str) -> None:
     """Add a file without lines, which Spark never writes, for each row of ``named_by`` values."""
-    spark = names.sparkSession
-    paths = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    for row in names.toLocalIterator():
-        levels = map(paths.getPartitionPathString, names.columns, map(str, row))
-        storage.create_empty_file(spark, "/".join([folder, *levels, "part-00000.txt"]))
+    levels = (
+        F.java_method(*map(F.lit, (*_PARTITION_FOLDER, name)), F.col(name).cast("string"))
+        for name in names.columns
+    )
+    paths = names.select(F.concat_ws("/", *levels, F.lit("part-00000.txt")).alias("path"))
+    trees.create_empty_files(paths, folder)

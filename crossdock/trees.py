@@ -23,6 +23,7 @@ from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crossdock import storage
@@ -207,6 +208,24 @@ def _reason(error: OSError | Py4JJavaError) -> str:
     return error.java_exception.toString()
 
 
+def create_empty_files(paths: DataFrame, root: str) -> None:
+    """Make a new file without bytes at each of the ``paths`` below the existing folder ``root``."""
+    spark = paths.sparkSession
+    paths, count = storage.materialize_counting(paths, "empty-files", F.lit(True))
+    if not count:
+        return
+    if isinstance(tree := open_tree(spark, root), HadoopTree):
+        for (path,) in paths.toLocalIterator():
+            storage.create_empty_file(spark, f"{root}/{path}")
+        return
+
+    def create(path: str) -> tuple:
+        tree.create(path).close()
+        return ()
+
+    visit_all(paths, count, create, tree)
+
+
 def copy_files(paths: DataFrame, count: int, source: str, target: str) -> None:
     """Copy files into the new folder ``target``. ``paths`` has their old and new relative paths."""
     spark = paths.sparkSession
