@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crossdock import storage
-from crossdock.errors import ConcurrentChange
+from crossdock.errors import ConcurrentChange, InvalidInput
 from crossdock.sources.literals import small_table
 
 VERSION = "version"
@@ -83,6 +83,17 @@ class CommitLog:
         """The rows that are committed now. Later commits don't change the result."""
         return self._read(self._spans())
 
+    def kept_versions(self) -> list[int]:
+        """The versions, from 0 on, that can still be told from the next. A merge keeps its last."""
+        return [0, *(span.last for span in self._spans())]
+
+    def between(self, after: int, until: int) -> DataFrame:
+        """The rows committed after one kept version, up to another. No other folder is scanned."""
+        if unknown := {after, until}.difference(self.kept_versions()):
+            raise InvalidInput(f"{self._folder} keeps no version {min(unknown)}")
+        spans = [span for span in self._spans() if after < span.first and span.last <= until]
+        return self._read(spans) if spans else self.read().limit(0)
+
     def commit(self, rows: DataFrame, version: int) -> None:
         """Add the rows as ``version``. If that isn't the next one, another job came between."""
         with storage.hidden_folder(self._spark, self._folder) as hidden:

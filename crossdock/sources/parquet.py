@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from crossdock import storage
-from crossdock.commits import CommitLog
+from crossdock.commits import VERSION, CommitLog
 from crossdock.errors import InvalidInput
 from crossdock.functions.render import named
 from crossdock.sources.literals import small_table
@@ -22,8 +22,8 @@ from crossdock.sources.schemas import as_struct
 PART_COLUMN = "load_part"
 WHOLE = "all"
 
-# The folder within a table that holds its patches.
-_CHANGES = "_changes"
+# The folders within a table that hold its patches, and its rows with all up to a version applied.
+_CHANGES, _FOLDED = "_changes", "_folded"
 
 _TABLE_NAME = re.compile(r"\w+(\.\w+)?")
 
@@ -77,7 +77,7 @@ class ParquetFolder:
 
     def changes(self, name: str) -> CommitLog:
         """The log of a table's patches. Committing to it changes the table."""
-        storage.require_own(self.spark, self.path(name), PART_COLUMN, _CHANGES)
+        storage.require_own(self.spark, self.path(name), PART_COLUMN, _CHANGES, _FOLDED)
         return CommitLog(self.spark, f"{self.path(name)}/{_CHANGES}")
 
     def _require_unpatched(self, name: str) -> None:
@@ -93,10 +93,44 @@ class ParquetFolder:
         """The table. A known ``schema`` saves the job that would read it from the files."""
         if not self._is_patched(name):
             return self._read_files(name, schema)
-        base = self._read_files(name) if self._has_files(name) else None
-        rows = patched(base, self.changes(name).read())
+        rows = self.read_version(name, self.version(name))
         return rows.select(*map(named, as_struct(schema).names)) if schema else rows
 
+    def version(self, name: str) -> int:
+        """The number of patches that a table has had."""
+        return self.changes(name).version() if self._is_patched(name) else 0
+
+    def read_version(self, name: str, version: int) -> DataFrame:
+        """The table after so many patches. Those up to its last fold before then aren't read."""
+        if not self._is_patched(name):
+            if version:
+                raise InvalidInput(f"{self.path(name)} keeps no version {version}")
+            return self._read_files(name)
+        log = self.changes(name)
+        folders = storage.visible_names(self.spark, f"{self.path(name)}/{_FOLDED}")
+        folds = {int(folder.partition("=")[2]) for folder in folders} & {*log.kept_versions()}
+        start = max((fold for fold in folds if fold <= version), default=0)
+        if start:
+            base = self.spark.read.parquet(self._fold_path(name, start))
+        else:
+            base = self._read_files(name) if self._has_files(name) else None
+        if start == version and base is not None:
+            return base
+        return patched(base, log.between(start, version))
+
+    def _fold_path(self, name: str, version: int) -> str:
+        return f"{self.path(name)}/{_FOLDED}/{VERSION}={version:09}"
+
+    def fold(self, name: str) -> str:
+        """Apply a table's patches once for all later readers. Returns a folder of just its rows.
+
+        The folder appears whole and belongs to one version, so patches may go on meanwhile.
+        """
+        if not (version := self.version(name)):
+            return self._existing_path(name)
+        storage.write_once(self.read_version(name, version), self._fold_path(name, version))
+        return self._fold_path(name, version)
+
     def _read_files(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self._existing_path(name)).drop(PART_COLUMN)

@@ -7,12 +7,13 @@ the whole new ``row`` too. No file of the table is touched, so a patch costs wha
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossdock.commits import VERSION
 from crossdock.functions.render import named
 from crossdock.operators.joins import look_up, skew_join
+from crossdock.storage import materialize
 
 DELETED, INSERTED = "deleted", "inserted"
 
@@ -22,10 +23,26 @@ def patched(base: DataFrame | None, changes: DataFrame) -> DataFrame:
     inserted = _surviving_insertions(changes).select("row.*")
     if base is None:
         return inserted
-    key_type = changes.schema["key"].dataType
-    key = F.struct(*map(named, key_type.names)).cast(key_type.toNullable())
     deletions = changes.where(F.col("action") == DELETED).select("key")
-    return look_up(base, [key], deletions, ["key"], "left_anti").unionByName(inserted)
+    return look_up(base, [_key(changes)], deletions, ["key"], "left_anti").unionByName(inserted)
+
+
+def inverse_patch(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """One patch that undoes all ``changes``, given the table as it was ``before`` them.
+
+    It lists, whole, the rows of each key that no longer has just the rows that it had. The table is
+    scanned once, and only the rows of changed keys are compared.
+    """
+    key = _key(changes)
+    old = materialize(look_up(before, [key], changes.select("key"), ["key"], "left_semi"), "old")
+    restored, removed = (
+        rows.select(F.lit(action).alias("action"), key.alias("key"), F.struct("*").alias("row"))
+        for action, rows in ((INSERTED, old), (DELETED, patched(old, changes)))
+    )
+    both = materialize(restored.union(removed), "touched")
+    surplus = F.sum(F.when(F.col("action") == DELETED, 1).otherwise(-1)).alias("surplus")
+    differing = both.groupBy("key", "row").agg(surplus).where("surplus != 0")
+    return skew_join(both, differing, ["key"], "left_semi").select(*both.columns)
 
 
 def net_changes(changes: DataFrame, from_empty: bool) -> DataFrame:
@@ -37,6 +54,11 @@ def net_changes(changes: DataFrame, from_empty: bool) -> DataFrame:
     return inserted if from_empty else inserted.union(changes.where(F.col("action") == DELETED))
 
 
+def _key(changes: DataFrame) -> Column:
+    key_type = changes.schema["key"].dataType
+    return F.struct(*map(named, key_type.names)).cast(key_type.toNullable())
+
+
 def _surviving_insertions(changes: DataFrame) -> DataFrame:
     action = F.col("action")
     last = changes.where(action == DELETED).groupBy("key").agg(F.max(VERSION).alias("deleted_at"))
