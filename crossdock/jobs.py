@@ -10,9 +10,16 @@ from crossdock.plans.codes import maps, recoding, sales
 from crossdock.plans.exports import cutover, delivery, slices, transfers
 from crossdock.plans.files import handover, landing, rerouting, rewrites, searches, stocktaking
 from crossdock.plans.items import freight, master, xref
-from crossdock.plans.loads import catalog_loads, database_loads, declared_loads, history, vetting
+from crossdock.plans.loads import (
+    catalog_loads,
+    database_loads,
+    declared_loads,
+    history,
+    rollback,
+    vetting,
+)
 from crossdock.plans.masters import arrivals, buyers, carriers, contacts, shippers, varieties
-from crossdock.plans.reconcile import comparisons, estimates, repair, text_trips
+from crossdock.plans.reconcile import comparisons, estimates, repair, text_trips, versions
 from crossdock.streaming import dumps, ledger, lines
 
 _ALL = (
@@ -38,6 +45,8 @@ _ALL = (
     catalog_loads.manifest_load,
     catalog_loads.manifest_table_contents,
     history.successive_manifest_load,
+    rollback.warehouse_changes,
+    rollback.warehouse_rollback,
     catalog_loads.catalog_typed_load,
     catalog_loads.fixed_width_load,
     catalog_loads.sibling_layout_load,
@@ -115,6 +124,9 @@ _ALL = (
     comparisons.column_drift_report,
     comparisons.control_total_reconcile,
     repair.table_delta_repair,
+    versions.table_patch_history,
+    versions.table_repair_undo,
+    versions.table_patch_fold,
     estimates.approx_code_cardinality,
     estimates.approx_amount_quantiles,
     estimates.approx_table_overlap,

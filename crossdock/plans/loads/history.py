@@ -76,9 +76,7 @@ def successive_manifest_load(
     counted = stored.agg(F.count("*").alias("row_count"))
     _require_counts(history, counted, "row_count = stored_rows", "the warehouse")
     if database:
-        publisher = Publisher(load.warehouse, database, schema)
-        for run in publisher.unpublished_runs():
-            publisher.publish(*run)
+        Publisher(load.warehouse, database, schema).catch_up()
         if tables := [f"{schema}.{name}" for name in load.warehouse.table_names()]:
             name = F.substring_index("table_name", ".", -1).alias("target_table")
             counted = table_count_report(spark, database, tables=tables).select(name, "row_count")

@@ -4,8 +4,8 @@ A *delivery* is one file, listed by one entry of one run of one load. It makes a
 loaded rows, and another if it has quarantined lines. A claim takes *slots*, such as its file's name
 or its fiscal year, and so replaces the loaded rows of all earlier runs that have one of them; with
 ``WHOLE_TABLE``, of all earlier runs. A claim is *dropped* if its delivery is loaded anew or its
-table is truncated. Only the rows of claims that are neither replaced nor dropped are part of a
-table.
+table is truncated, and *undone* if its run is taken back. Only the rows of claims that are neither
+replaced nor dropped are part of a table.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crossdock.commits import VERSION
 from crossdock.operators.joins import latest_per_key
+from crossdock.storage import materialize
 
 WHOLE_TABLE, YEAR_SLOT, FILE_SLOT = "snapshot", "year-", "file-"
 LOADED, QUARANTINE = "loaded", "quarantine"
@@ -35,6 +36,17 @@ CLAIMS = f"""target_table string, load_no int, run_no int, entry_no bigint, fold
 
 _CLAIM = [*DELIVERY, "load_state", "attempt"]
 
+# Loads are numbered from 1. An undone claim is dropped by this run, so it has never counted.
+BEFORE_ALL_RUNS = 0, 0
+
+_HIGHEST_RUN_NO = 2**31 - 1
+
+
+def run_value(load_no: int, run_no: int | None = None) -> Column:
+    """A run as claims record it. Without a ``run_no``, it comes after all runs of its load."""
+    numbers = load_no, _HIGHEST_RUN_NO if run_no is None else run_no
+    return F.struct(*(F.lit(number).alias(name) for name, number in zip(RUN, numbers)))
+
 
 def file_slot() -> Column:
     """The slot of a delivery that replaces earlier ones of the same file."""
@@ -69,6 +81,16 @@ def is_current() -> Column:
     return F.isnull("replaced_by") & F.isnull("dropped_by")
 
 
+def is_undone() -> Column:
+    return F.col("dropped_by").eqNullSafe(run_value(*BEFORE_ALL_RUNS))
+
+
+def left_behind(claims: DataFrame, attempt: str) -> DataFrame:
+    """For claims that move, those that hide their old rows as if they were a failed delivery's."""
+    hiding = {"attempt": F.lit(attempt), "has_failed": F.lit(True), "dropped_by": F.struct(*RUN)}
+    return claims.withColumns(hiding)
+
+
 def latest_states(records: DataFrame) -> DataFrame:
     """Each claim as it was last recorded. It may be made and replaced in the same commit."""
     ordered = records.withColumn("order", F.struct(VERSION, "replaced_by"))
@@ -100,3 +122,26 @@ def newly_replaced(current: DataFrame, takers: DataFrame) -> DataFrame:
     )
     ending = {"replaced_by": F.col("ending_run"), VERSION: F.greatest(VERSION, "ended_at")}
     return first.withColumns(ending).select(*current.columns)
+
+
+def states_after(claims: DataFrame, run: Column) -> DataFrame:
+    """All claims as they would be if no run after this one had been loaded. Other columns stay.
+
+    The claims of later runs are undone, and those that they ended are opened again. One of these
+    may then be replaced after all, by an earlier run's delivery that was only loaded late.
+    """
+    is_later, is_stored = F.struct(*RUN) > run, ~F.col("has_failed")
+    replaced_by, dropped_by = F.col("replaced_by"), F.col("dropped_by")
+    outlasts = is_stored & F.coalesce(dropped_by > run, F.lit(True))
+    order = F.when(outlasts, F.struct(dropped_by.isNull(), VERSION))
+    is_last = F.col("attempt") == F.max_by("attempt", order).over(Window.partitionBy(*DELIVERY))
+    reopens = ~is_later & outlasts & is_last & (F.greatest(replaced_by, dropped_by) > run)
+    judged, stays = claims.withColumn("stays", ~reopens.eqNullSafe(True)), F.col("stays")
+    undoing = F.when(is_later & is_stored, run_value(*BEFORE_ALL_RUNS))
+    ends = {
+        "replaced_by": F.when(stays | (replaced_by <= run), replaced_by),
+        "dropped_by": undoing.when(stays, dropped_by),
+    }
+    states = materialize(judged.withColumns(ends), "states")
+    again = newly_replaced(states.where(~stays & is_current()), states.where(dropped_by.isNull()))
+    return latest_states(states.unionByName(again)).select(*claims.columns)

@@ -212,6 +212,12 @@ class Warehouse:
         """A table's typed rows. If its layout has changed, columns match by name."""
         return self._current(F.col("target_table") == name).table(name)
 
+    def table_after(self, name: str, load_no: int, run_no: int | None = None) -> DataFrame:
+        """A table's rows after a run, or after a whole load, while their folders are kept."""
+        own = self.claims().where(F.col("target_table") == name)
+        earlier = rules.states_after(own, rules.run_value(load_no, run_no))
+        return Selection(self, earlier, is_current()).table(name)
+
     def origins(self, *states: str) -> DataFrame:
         """Where each row of all tables came from, for the rows in these states."""
         current = self._current(F.col("load_state").isin(*states))
@@ -267,7 +273,10 @@ class Warehouse:
             run_together(self.spark, *(partial(merge, digest) for digest in due))
             moving = claims.where(is_current() & F.col("part").isin(moved))
             new_part = part_folder(batch, F.lit("merged"))
-            self.log.commit(moving.withColumn("part", new_part), version + 1)
+            # The replaced rows that stay in a folder are read again to publish or restore a run.
+            shared = {part.part for part in current.parts if part.wanted_rows < part.all_rows}
+            hiding = rules.left_behind(moving.where(F.col("part").isin(moved & shared)), batch)
+            self.log.commit(moving.withColumn("part", new_part).union(hiding), version + 1)
             in_use = {_batch_of(part.part) for part in current.parts if part.part not in moved}
             own = {part for part in moved if _batch_of(part) in self._own_batches}
             for folder in {part if _batch_of(part) in in_use else _batch_of(part) for part in own}:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -10,8 +11,17 @@ from pyspark.sql import functions as F
 from crossdock.functions.text import decoded
 from crossdock.plans.loads import shapes
 from crossdock.session import build_session
+from crossdock.sinks.warehouse import Warehouse
+from crossdock.sources.database import Database
 from tests.support.awkward import awkward_tables
-from tests.support.tables import write_source
+from tests.support.tables import assert_same_rows, catalog_table, host_file, write_source
+
+# Files replace their namesakes in the first table, years in the second, and nothing in the third.
+LAYOUTS = {
+    "files": "v:text file_name:text",
+    "years": "v:text year:text:4",
+    "log": "v:text n:num:3:0",
+}
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +71,38 @@ def out(tmp_path) -> Path:
     return tmp_path / "out"
 
 
+@pytest.fixture
+def listing(make_source):
+    """Makes a source from entries of a run, a table, a file's path and its lines."""
+
+    def make(*entries: tuple) -> str:
+        jobs = defaultdict(lambda: ("R03", "ADD_SEQ"), years=("K39", "ADD_SEQ_AND_DATE"))
+        files = {path: lines for _, _, path, *lines in entries}
+        return make_source(
+            catalog_columns=sum((catalog_table(f"stage.{t}", c) for t, c in LAYOUTS.items()), []),
+            host_lines=sum((host_file(path, *lines) for path, lines in files.items()), []),
+            job_manifest=[
+                (number, run_no, jobs[table][0], table, *path.rpartition("/")[::-2], jobs[table][1])
+                for number, (run_no, table, path, *_) in enumerate(entries, start=1)
+            ],
+        )
+
+    return make
+
+
+@pytest.fixture
+def held(spark, out):
+    """Gives the sorted first values of a table's rows, from the warehouse or from a database."""
+
+    def values(table: str, url: str | None = None) -> str:
+        rows = Warehouse(spark, str(out / "stage_tables")).table(table)
+        if url:
+            assert_same_rows(Database(spark, url).read(f"stage.{table}"), rows)
+        return " ".join(sorted(row.v for row in rows.collect()))
+
+    return values
+
+
 @pytest.fixture
 def remote(spark):
     """Gives a local path an address that only Hadoop's file systems can open."""
