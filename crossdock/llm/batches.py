@@ -76,6 +76,21 @@ def window_slices(
         yield place[None], [b" ".join(words)]
 
 
+def word_pieces(text: bytes, overlap: int, size: int) -> Iterator[tuple[int, list[bytes], bool]]:
+    """A text's words, about ``size`` bytes at a time, each time with the last ``overlap`` again.
+
+    Gives the number of a piece's first word, which always rises, its words, and if it is the last.
+    """
+    start, first, words = 0, 0, []
+    while len(text) - start > size:
+        end = _WORD_END.search(text, start + size).start()
+        words, start = words + text[start:end].split(), end
+        if (passed := len(words) - overlap) > 0:
+            yield first, words, False
+            words, first = words[passed:], first + passed
+    yield first, words + text[start:].split(), True
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Batches that are sorted by ``key``, cut anew so that no key straddles two of them."""
     waiting = []

@@ -10,6 +10,7 @@ sides, symbol by symbol, gives the repeat's exact extent.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
@@ -23,7 +24,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossdock.llm.batches import Bytes, Words, gram_hashes, owner_of, text_slices, whole_groups
+from crossdock.llm.batches import (
+    SLICE_BYTES,
+    Bytes,
+    Words,
+    gram_hashes,
+    owner_of,
+    text_slices,
+    whole_groups,
+    word_pieces,
+)
 from crossdock.llm.frames import IDENTITY, Batches, identity, map_batches, text_bytes
 from crossdock.operators.joins import skew_join
 from crossdock.operators.partitions import shuffle_tasks, spread_if_small
@@ -48,6 +58,15 @@ _SUFFIXES |= {"before": pa.binary(), "suffix": pa.binary()}
 _SPAN = {"start": pa.int64(), "end": pa.int64()}
 
 
+class Slice(NamedTuple):
+    """Some ``rows`` with their ``texts``, or one row with its text from the ``first`` word on."""
+
+    rows: pa.RecordBatch
+    texts: list[bytes]
+    first: int = 0
+    reaches_end: bool = True
+
+
 @dataclass(frozen=True)
 class Grain:
     """What a symbol is, how many make a window, and how many the head of a suffix."""
@@ -55,12 +74,28 @@ class Grain:
     units: type[Bytes] | type[Words]
     window: int
     head: int
+    slice_bytes: int = SLICE_BYTES
 
     @property
     def slack(self) -> int:
         """How far before its anchor a window can start."""
         return self.window - self.head
 
+    def slices(self, batches: Batches, width: int) -> Iterator[Slice]:
+        """Slices of bounded size, of which just one holds any ``width`` symbols in a row.
+
+        Words take many times their text's memory, so a long text is cut. Bytes are used in place.
+        """
+        for batch in text_slices(batches, self.slice_bytes):
+            *texts, last = batch["text"].to_pylist()
+            if self.units is Bytes or len(last) <= self.slice_bytes:
+                yield Slice(batch, [*texts, last])
+                continue
+            if texts:
+                yield Slice(batch[:-1], texts)
+            for first, words, is_last in word_pieces(last, width - 1, self.slice_bytes):
+                yield Slice(batch[-1:], [b" ".join(words)], first, is_last)
+
 
 class Crowded(NamedTuple):
     """The prefixes with more suffixes than a task holds, and the heads among them; None if none."""
@@ -149,14 +184,14 @@ def suffixes_at(
 
     def fetch(batches: Batches) -> Iterator[list]:
         surplus = Surplus()
-        for batch in text_slices(batches):
-            units = _compared_units(batch["text"].to_pylist(), grain)
-            rows = np.repeat(np.arange(len(batch)), batch["positions"].value_lengths())
-            positions = batch["positions"].flatten().to_numpy()
+        for part in grain.slices(batches, grain.slack + grain.window):
+            units = _compared_units(part.texts, grain)
+            rows, positions = _places_within(part, units, grain)
             for at in range(0, len(rows), _SUFFIXES_AT_ONCE):
                 some = slice(at, at + _SUFFIXES_AT_ONCE)
-                for owners, *rest in _fetched(units, rows[some], positions[some], grain, surplus):
-                    yield [batch["identity"].take(owners), *rest]
+                found = _fetched(units, rows[some], positions[some], grain, surplus)
+                for owners, places, *rest in found:
+                    yield [part.rows["identity"].take(owners), part.first + places, *rest]
 
     positions = F.sort_array(F.collect_set("position")).alias("positions")
     wanted = places.groupBy("document_key").agg(positions)
@@ -169,6 +204,18 @@ def suffixes_at(
     return suffixes.where(is_open), _spans(suffixes.where(~is_open)), limit
 
 
+def _places_within(part: Slice, units: Bytes | Words, grain: Grain) -> tuple[np.ndarray, ...]:
+    """The rows and places in a slice of those sorted ``positions`` whose whole context it holds."""
+    listed = part.rows["positions"]
+    positions, counts = listed.flatten().to_numpy(), listed.value_lengths()
+    if part.first or not part.reaches_end:
+        lowest = part.first + grain.slack if part.first else 0
+        beyond = part.first + units.offsets[-1] - (0 if part.reaches_end else grain.window - 1)
+        start, end = np.searchsorted(positions, [lowest, beyond])
+        positions, counts = positions[start:end] - part.first, end - start
+    return np.repeat(np.arange(len(listed)), counts), positions
+
+
 def _fetched(
     units: Bytes | Words, rows: np.ndarray, positions: np.ndarray, grain: Grain, surplus: Surplus
 ) -> Iterator[list]:
@@ -301,13 +348,15 @@ def cut_spans(documents: DataFrame, spans: DataFrame, grain: Grain) -> DataFrame
     by_words = grain.units is Words
 
     def cut(text: bytes, bounds: np.ndarray) -> tuple:
-        symbols = text.split() if by_words else text
         starts, ends = _merged(*np.divmod(np.sort(bounds), 2**32)) if len(bounds) else (bounds,) * 2
         merged = list(zip(starts.tolist(), ends.tolist()))
-        edges = [0, *(edge for span in merged for edge in span), len(symbols)]
-        runs = [symbols[start:end] for start, end in zip(edges[::2], edges[1::2]) if start < end]
-        kept = b" ".join(map(b" ".join, runs)) if by_words else b"".join(runs)
-        return len(symbols), len(symbols) - sum(map(len, runs)), merged, kept
+        edges, kept = [edge for span in merged for edge in span], []
+        n_removed = sum(edges[1::2]) - sum(edges[::2])
+        if not by_words:
+            return len(text), n_removed, merged, b"".join(_kept_runs(text, 0, edges))
+        for first, words, _ in word_pieces(text, 0, grain.slice_bytes):
+            kept += map(b" ".join, _kept_runs(words, first, edges))
+        return first + len(words), n_removed, merged, b" ".join(kept)
 
     def cut_all(batches: Batches) -> Iterator[list]:
         for batch in text_slices(batches):
@@ -323,6 +372,13 @@ def cut_spans(documents: DataFrame, spans: DataFrame, grain: Grain) -> DataFrame
     return map_batches(rows, cut_all, schema)
 
 
+def _kept_runs(symbols: Sequence, first: int, edges: list[int]) -> list[Sequence]:
+    """What lies outside the spans with these ``edges``, of a text's symbols from ``first`` on."""
+    before, within = bisect_right(edges, first), bisect_left(edges, first + len(symbols))
+    cuts = [0, *(edge - first for edge in edges[before:within]), len(symbols)][before % 2 :]
+    return [symbols[start:end] for start, end in zip(cuts[::2], cuts[1::2]) if start < end]
+
+
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Spans in the order of their starts, with those that overlap or touch made one."""
     ends = np.maximum.accumulate(ends)

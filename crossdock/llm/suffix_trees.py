@@ -22,14 +22,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossdock.llm import repeats
-from crossdock.llm.batches import Words, gram_hashes, hashes_of, owner_of, text_slices
+from crossdock.llm.batches import SLICE_BYTES, Words, gram_hashes, hashes_of, owner_of
 from crossdock.llm.frames import Batches, computed, map_batches, require
 from crossdock.llm.repeats import Grain, SortedRuns, Surplus, anchors
 from crossdock.operators.joins import skew_join
 
 
 def remove_repeated_words(
-    documents: DataFrame, window: int = 35, *, group_suffixes: int = repeats.GROUP_SUFFIXES
+    documents: DataFrame,
+    window: int = 35,
+    *,
+    group_suffixes: int = repeats.GROUP_SUFFIXES,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Remove every word that lies in a run of ``window`` words which also starts elsewhere.
 
@@ -38,11 +42,12 @@ def remove_repeated_words(
     ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` (``start`` and ``end`` in words,
     from 0, the end excluded) and ``text``: the kept words, joined by single spaces.
 
-    A null text has no words. Texts of any length are read whole. Repeated rows are copies of each
-    other, null ids are passed on, further columns are ignored, and no rows give no rows.
+    A null text has no words. Texts of any length are read whole, about ``slice_bytes`` at a time,
+    which doesn't change the result. Repeated rows are copies of each other, null ids are passed on,
+    further columns are ignored, and no rows give no rows.
     """
-    require(window > 0 and group_suffixes > 0, "window and group_suffixes must be positive")
-    grain = Grain(Words, window, head=max(window // 2 - 1, 1))
+    require(min(window, group_suffixes, slice_bytes) > 0, "the window and sizes must be positive")
+    grain = Grain(Words, window, head=max(window // 2 - 1, 1), slice_bytes=slice_bytes)
 
     def repeated_spans() -> DataFrame:
         places = _unpruned_places(documents, grain)
@@ -58,12 +63,15 @@ def remove_repeated_words(
 
 
 def _unpruned_places(documents: DataFrame, grain: Grain) -> DataFrame:
-    """The anchored suffixes whose head has the same hash as another's."""
+    """The anchored suffixes whose head has the same hash as another's.
+
+    One that two slices of a text both choose is kept too, which only costs a comparison.
+    """
 
     def heads(batches: Batches) -> Iterator[list]:
         surplus = Surplus()
-        for batch in text_slices(batches):
-            words = Words(batch["text"].to_pylist())
+        for batch, texts, first, _ in grain.slices(batches, grain.window):
+            words = Words(texts)
             numbers, different = words.numbered()
             symbols = hashes_of(different)[numbers]
             head_hashes = gram_hashes(symbols, grain.head).view(np.int64)
@@ -71,7 +79,7 @@ def _unpruned_places(documents: DataFrame, grain: Grain) -> DataFrame:
                 rows, hashes = owner_of(places, words.offsets), head_hashes[places]
                 keys = batch["document_key"].to_numpy()[rows]
                 salts = np.where(surplus.among(hashes.tolist()), (keys + places) | 1, 0)
-                yield [hashes, salts, keys, places - words.offsets[rows]]
+                yield [hashes, salts, keys, first + places - words.offsets[rows]]
 
     texts = repeats.keyed_texts(documents)
     schema = dict.fromkeys(("head", "salt", "document_key", "position"), pa.int64())

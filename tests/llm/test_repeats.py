@@ -63,6 +63,15 @@ def test_words_in_tangled_texts(documents, window, group_suffixes):
     assert found(result) == expected_by_words(rows, window)
 
 
+@pytest.mark.parametrize(("window", "slice_bytes"), [(12, 1), (12, 90), (1, 40)])
+def test_texts_that_are_cut_into_slices_lose_the_same_words(documents, prose, window, slice_bytes):
+    passage = prose(40)
+    rows = [*tangled(window)[-25:], (-1, " " * 500), (-2, None), (-3, prose(300))]
+    rows.append((-4, f"{passage}{' ' * 300}{prose(30)} {'x' * 900}\n{passage} "))
+    result = remove_repeated_words(documents(rows), window, slice_bytes=slice_bytes)
+    assert found(result) == expected_by_words(rows, window)
+
+
 @pytest.mark.parametrize(("window", "batches", "group"), [(25, 3, 1000), (25, 1, 3), (1, 2, 1000)])
 def test_bytes_in_tangled_texts(documents, window, batches, group):
     rows = tangled(window)
