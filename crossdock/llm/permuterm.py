@@ -40,15 +40,22 @@ _ROWS_PER_BATCH = 50_000
 _FILE_BYTES = 16 * 2**20
 
 
-def word_occurrences(documents: DataFrame, letters: str = LATIN_LETTERS) -> DataFrame:
+def word_occurrences(
+    documents: DataFrame, letters: str = LATIN_LETTERS, *, slice_chars: int = 2**18
+) -> DataFrame:
     """``doc_id`` and ``word`` for every maximal run of ``letters``, with A to Z in lower case.
 
-    Null and empty texts have no words, a repeated row has its words again, null ids are passed on,
-    and other columns are ignored.
+    A list of words takes many times its text's memory, so a long text is first cut at a word's end
+    after every ``slice_chars``, which changes no word. Null and empty texts have no words, a
+    repeated row has its words again, null ids are passed on, and other columns are ignored.
     """
+    require(slice_chars > 0, "slice_chars must be positive")
+    # Possessive, because Java's matcher otherwise recurses wherever the characters' width changes.
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{slice_chars}}}+[{letters}]*+"), 0)
+    slices = F.when(F.octet_length("text") > slice_chars, cut).otherwise(F.array("text"))
     lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
     runs = F.regexp_extract_all(lowered, F.lit(f"[{letters}]+"), 0)
-    texts = spread_if_small(documents).select("doc_id", "text")
+    texts = spread_if_small(documents).select("doc_id", F.explode(slices).alias("text"))
     return texts.select("doc_id", F.explode(runs).alias("word"))
 
 
