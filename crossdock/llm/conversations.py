@@ -54,7 +54,9 @@ _STEPS = pa.list_(pa.struct({"row": pa.int32(), "role": pa.string()}))
 _PLAN = pa.struct({"cost": pa.int64(), "audit": pa.string(), "steps": _STEPS})
 
 
-def repair_conversations(turns: DataFrame, *, part_rows: int = 1024) -> DataFrame:
+def repair_conversations(
+    turns: DataFrame, *, part_rows: int = 1024, part_bytes: int = 16 * 2**20
+) -> DataFrame:
     """Make every conversation of ``conv_id``, ``turn``, ``role`` and ``text`` well formed.
 
     A row's fault is the first of: ``blank``, ``duplicate`` (its role and text came earlier) and
@@ -66,25 +68,30 @@ def repair_conversations(turns: DataFrame, *, part_rows: int = 1024) -> DataFram
     is a ``whole`` conversation. It has the counts of the faults, of ``gaps`` in the turn numbers
     and of ``illegal`` changes of role; the ``cost`` and the ``audit``, which spells the edits by
     their initials; and the repaired ``turns``. Among equally cheap repairs, the least audit is
-    chosen.
+    chosen. Where texts are long, parts have fewer rows, so that only a single row can exceed
+    ``part_bytes``. Neither limit changes a repair.
 
     A null role or text counts as one space. Null turn numbers come first, rows of the same number
     are ordered by role and text, and a repeated row is a duplicate. Rows without a ``conv_id`` are
     one conversation. Texts of any length stay as they are, other columns are ignored, and no rows
     give no parts.
     """
-    require(part_rows > 0, "part_rows must be positive")
+    require(part_rows > 0 and part_bytes > 0, "part_rows and part_bytes must be positive")
     rows = turns.select(
         F.struct("conv_id").alias("key"),
         F.col("turn").cast("bigint"),
         *(F.coalesce(name, F.lit(" ")).alias(name) for name in ("role", "text")),
     )
-    sizes = rows.groupBy("key").count().where(F.col("count") > part_rows)
-    long_ones, seen = materialize_observing(sizes, "long", most=F.max("count"))
-    if not seen.get("most"):
+    fitting = F.expr(f"greatest({part_bytes} DIV greatest(max(octet_length(text)), 1), 1)")
+    sizes = rows.groupBy("key").agg(
+        F.count("*").alias("n"), F.least(fitting, F.lit(part_rows)).alias("part_rows")
+    )
+    last_part = F.expr("max(n DIV part_rows)")
+    long_ones, seen = materialize_observing(sizes.where("n > part_rows"), "long", last=last_part)
+    if not seen.get("last"):
         return _repair_whole(rows)
-    short, long = (skew_join(rows, long_ones, ["key"], how) for how in ("left_anti", "left_semi"))
-    return _repair_whole(short).union(_repair_in_parts(long, part_rows, seen["most"] // part_rows))
+    short, long = (skew_join(rows, long_ones, ["key"], how) for how in ("left_anti", "inner"))
+    return _repair_whole(short).union(_repair_in_parts(long.drop("n"), seen["last"]))
 
 
 def repair_report(parts: DataFrame) -> DataFrame:
@@ -131,7 +138,8 @@ def _repair_whole(rows: DataFrame) -> DataFrame:
     return _repaired(parts, F.lit(START), F.lit(None).cast("array<double>"), whole=True)
 
 
-def _repair_in_parts(rows: DataFrame, part_rows: int, last_part: int) -> DataFrame:
+def _repair_in_parts(rows: DataFrame, last_part: int) -> DataFrame:
+    """Conversations that are cut after every ``part_rows``, which each has on all its rows."""
     # Equal rows are told apart, so that the sort can give them to different tasks.
     distinct = materialize(rows.withColumn("place", F.monotonically_increasing_id()), "turns")
     ordered = distinct.orderBy("key", *_ORDER, "place")
@@ -141,7 +149,7 @@ def _repair_in_parts(rows: DataFrame, part_rows: int, last_part: int) -> DataFra
     marked = materialize(marked.withColumn("repeated", F.isnull("first")), "marked")
     numbered = number_in_order(marked, ["key"], "place", "number")
     preceded = with_previous(numbered, ["key"], "number", _outline(), "before")
-    cut = preceded.withColumn("part", F.expr(f"(number - 1) DIV {part_rows}"))
+    cut = preceded.withColumn("part", F.expr("(number - 1) DIV part_rows"))
     parts = materialize(_parts(cut), "parts")
 
     costs = parts.select(*_PART, _remembering(_cost_table, _TABLE)("symbols").alias("table"))
