@@ -8,11 +8,13 @@ from zlib import crc32
 
 import pytest
 
-from crossdock import storage
+from crossdock import storage, trees
 from crossdock.errors import InvalidInput
+from crossdock.operators.partitions import shuffle_tasks
 from crossdock.plans.exports import delivery
 from crossdock.plans.exports.delivery import export_file_handover
 from crossdock.sinks.plain_files import write_plain_files
+from crossdock.sources.literals import small_table
 from tests.support.expected import expected_rows
 from tests.support.tables import assert_same_rows
 
@@ -81,6 +83,35 @@ def test_parts_are_offered_for_linking_in_order(spark, out, remote, configure, m
     assert len(linked) > 4 and [*map(int, b"".join(linked).split())] == [*range(99, -1, -1)]
 
 
+def test_scratch_files_do_not_grow_with_the_number_of_files(spark, out, configure, monkeypatch):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    files = {f"in/{n % 5}/{n}.csv": [b"%d" % n, b"", b"\0\xff"] for n in range(200)}
+    files |= {"long.csv": [b"%d" % n for n in range(900)], "wide": [b"x" * (2**21 + 1), b"y"]}
+    files |= {"null.csv": [None], "empty.csv": []}
+    rows = [(path, 3 * n, line) for path, own in files.items() for n, line in enumerate(own)]
+    scratch, remove = [], storage.remove_made
+
+    def list_and_remove(spark, folder):
+        scratch.extend(Path(folder).rglob("*"))
+        remove(spark, folder)
+
+    monkeypatch.setattr(storage, "remove_made", list_and_remove)
+    lines = small_table(spark, reversed(rows), "path string, n int, line_bytes binary")
+    write_plain_files(lines, small_table(spark, zip(files), "path string"), str(out), "\r\n", ["n"])
+    written = {str(x.relative_to(out)): x.read_bytes() for x in out.rglob("*") if x.is_file()}
+    assert written == {
+        path: b"".join((line or b"") + b"\r\n" for line in own) for path, own in files.items()
+    }
+    assert 1 < len(scratch) <= shuffle_tasks(spark)
+
+
+def test_a_part_that_is_cut_short_is_refused(tmp_path):
+    (tmp_path / "pack").write_bytes(b"abc")
+    with pytest.raises(OSError, match="lacks some bytes"):
+        trees.MountedTree(tmp_path).place("pack", "a.csv", 0, 3, 1)
+
+
 @pytest.mark.parametrize("options", [{"charset": "utf-16"}, {"charset": "x"}, {"line_end": "cr"}])
 def test_unusable_formats_are_refused(spark, empty, out, options):
     with pytest.raises(InvalidInput):
