@@ -10,7 +10,7 @@ from crossdock.plans.context import Source, open_job
 from crossdock.plans.exports.transfers import table_count_report
 from crossdock.plans.loads.catalog_loads import ManifestLoad
 from crossdock.plans.loads.loader import LoadOptions
-from crossdock.sinks.claims import DELIVERY, LOADED, is_current, is_loaded
+from crossdock.sinks.claims import DELIVERY, is_current, is_loaded
 from crossdock.sinks.publishing import Publisher
 from crossdock.sinks.warehouse import Warehouse
 from crossdock.sources.database import Database
@@ -72,8 +72,7 @@ def successive_manifest_load(
     load = ManifestLoad(inputs, outputs, schema, options)
     load.run()
     history = outputs.write_table("load_history", load_history(load.warehouse))
-    stored = load.warehouse.origins(LOADED).groupBy("target_table")
-    counted = stored.agg(F.count("*").alias("row_count"))
+    counted = load.warehouse.row_counts()
     _require_counts(history, counted, "row_count = stored_rows", "the warehouse")
     if database:
         Publisher(load.warehouse, database, schema).catch_up()

@@ -4,8 +4,9 @@ The host lines are scanned twice and shuffled once, however many entries, files
 are: first to count each file's lines, then to number, type and store those that are wanted.
 
 Each layout is typed and written once for all runs. If there are several recipes, the numbered lines
-are filed by them, so that each reads only its own. The runs are then committed in rising order.
-A delivery that an earlier job has committed, and whose lines are still the same, is left alone.
+are filed by them in bundles, so that each reads only its own. The runs are then committed in rising
+order. A delivery that an earlier job has committed, and whose lines are still the same, is left
+alone.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from crossdock.errors import InvalidInput, LoadFailed
 from crossdock.functions.text import non_empty
 from crossdock.functions.times import CUTOVER_TIME, checked_load_time
 from crossdock.layouts import TableSpec
-from crossdock.operators.sequence import block_index, number_by_index
+from crossdock.operators.sequence import block_index, bundle_by_index, number_by_index, unbundled
 from crossdock.plans.loads.failures import store_isolating
 from crossdock.plans.loads.shapes import Recipe, Shape, entry_shape, sibling_name
 from crossdock.session import run_together
@@ -135,6 +136,12 @@ class HostLoader:
         blocks = deliveries.drop("listing", "checksum")
         return number_by_index(self._lines, blocks, HOST_FILE, "line_no", per=["entry_no"])
 
+    def _filed_lines(self, deliveries: DataFrame) -> DataFrame:
+        """The :meth:`numbered_lines` in bundles, stored by their delivery's ``recipe``."""
+        blocks = deliveries.drop("listing", "checksum", *_STEERING)
+        bundles = bundle_by_index(self._lines, blocks, HOST_FILE, "line_no", per=["entry_no"])
+        return materialize(bundles, "lines", ["recipe"])
+
     def load_as(self, recipe: Recipe, warehouse: Warehouse, *slots: Column) -> None:
         """Load all deliveries by one recipe. ``slots`` say what each replaces, if anything."""
         require_none(self._load(F.lit(""), lambda _: recipe, warehouse, slots))
@@ -205,9 +212,10 @@ class HostLoader:
         self, load: Load, blocks: DataFrame, names: Mapping[Recipe, str], sizes: Counter[Recipe]
     ) -> dict[int, str]:
         """Type and write the lines of all layouts side by side; return the failing entries."""
-        lines, is_filed = self.numbered_lines(blocks).drop(*_STEERING), len(sizes) > 1
-        if is_filed:
-            lines = materialize(lines, "lines", ["recipe"])
+        if is_filed := len(sizes) > 1:
+            lines = self._filed_lines(blocks)
+        else:
+            lines = self.numbered_lines(blocks).drop(*_STEERING)
 
         @cache
         def prepared(recipe: Recipe) -> Callable[[DataFrame], DataFrame]:
@@ -216,7 +224,7 @@ class HostLoader:
         def typed(recipe: Recipe, chosen: Column) -> DataFrame:
             own = lines.where((F.col("recipe") == names[recipe]) & chosen)
             if is_filed:
-                own = own.coalesce(max(math.ceil(sizes[recipe] / LINES_PER_TASK), 1))
+                own = unbundled(own.coalesce(max(math.ceil(sizes[recipe] / LINES_PER_TASK), 1)))
             return prepared(recipe)(own)
 
         def store_layout(digest: str, recipes: Sequence[Recipe]) -> dict[int, str]:
