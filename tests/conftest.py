@@ -6,6 +6,8 @@ from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from crossdock.functions.text import decoded
@@ -29,6 +31,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Even with its web page off, Spark keeps the plans of 1,000 finished queries in the heap.
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -39,6 +43,17 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="module", autouse=True)
+def closed_databases():
+    """Restarts Derby after each module, as it keeps the pages of every database in the heap."""
+    yield
+    if session := SparkSession.getActiveSession():
+        start_derby = session._jvm.org.apache.derby.jdbc.EmbeddedDriver
+        with pytest.raises(Py4JJavaError, match="Derby system shutdown"):
+            start_derby().connect("jdbc:derby:;shutdown=true;deregister=false", None)
+        start_derby()
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
@@ -143,9 +158,9 @@ def fail_lines(monkeypatch):
 
 
 @pytest.fixture
-def url(spark) -> str:
+def url(spark, tmp_path_factory) -> str:
     """A new database inside the Spark process. It opens no port."""
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    return f"jdbc:derby:{tmp_path_factory.mktemp('derby') / 'database'};create=true"
 
 
 @pytest.fixture
