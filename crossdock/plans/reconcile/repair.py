@@ -10,7 +10,7 @@ from crossdock.errors import CheckFailed, InvalidInput
 from crossdock.functions.render import bar_line, named
 from crossdock.layouts import sequence_column
 from crossdock.operators.checksums import common_fields, differences, differing_parts, row_digest
-from crossdock.operators.compare import NEW, OLD, count_side, on_side
+from crossdock.operators.compare import NEW, OLD, both_sides, count_side, on_side
 from crossdock.operators.joins import skew_join
 from crossdock.operators.sequence import highest_number, number_in_order
 from crossdock.plans.context import Source, open_job
@@ -21,26 +21,34 @@ from crossdock.storage import materialize, materialize_counting
 KEPT = "kept"
 
 
-def pair_copies(old: DataFrame, new: DataFrame) -> DataFrame:
-    """``old_seq_no`` and ``new_seq_no`` of equal rows, first with first; one is null if unpaired.
+def _digest(old: DataFrame, new: DataFrame) -> Column:
+    return F.unhex(row_digest(common_fields(old, new))).alias("digest")
 
-    Only digests and numbers are shuffled. Contents that occur once on a side, as nearly all do, are
-    paired by counting them; the others are numbered block by block, however many copies they have.
+
+def stored_digests(old: DataFrame, new: DataFrame) -> list[DataFrame]:
+    """For each table, the ``digest`` and ``number`` of its rows, so that they are hashed once."""
+    digest = _digest(old, new)
+    sides = [table.select(digest, _number(table).alias("number")) for table in (old, new)]
+    return [materialize(rows, "digests") for rows in sides]
+
+
+def pair_copies(old_digests: DataFrame, new_digests: DataFrame) -> DataFrame:
+    """Pair the rows of each ``digest``, first with first, as ``old_seq_no`` and ``new_seq_no``.
+
+    An unpaired row has null for the other side. Only digests and numbers are shuffled. Contents
+    that occur once on a side, as nearly all do, are paired by counting them; the others are
+    numbered block by block, however many copies they have.
     """
-    digest = F.unhex(row_digest(common_fields(old, new))).alias("digest")
-    old_rows, new_rows = (
-        table.select(digest, F.lit(side).alias("side"), _number(table).alias("number"))
-        for side, table in ((OLD, old), (NEW, new))
-    )
-    rows = materialize(old_rows.union(new_rows), "digests")
+    rows = both_sides(old_digests, new_digests, ["digest", "number"])
     numbers = [F.min(on_side(side, F.col("number"))).alias(f"{side}_seq_no") for side in (OLD, NEW)]
 
     repeats = (F.greatest(count_side(OLD), count_side(NEW)) > 1).alias("repeats")
     contents = materialize(rows.groupBy("digest").agg(repeats, *numbers), "contents")
     repeated = materialize(contents.where("repeats").select("digest"), "repeated")
-    copies = skew_join(rows, repeated, ["digest"], "left_semi")
+    # Numbering reads its rows twice, and would search all digests for them both times.
+    copies = materialize(skew_join(rows, repeated, ["digest"], "left_semi"), "copies")
     ranked = number_in_order(copies, ["digest", "side"], "number", "rank")
-    paired = ranked.groupBy("digest", "rank").agg(*numbers).drop("digest", "rank")
+    paired = ranked.groupBy("digest", "rank").agg(*numbers).drop("rank")
     return contents.where("NOT repeats").select(*paired.columns).union(paired)
 
 
@@ -50,16 +58,30 @@ def _number(table: DataFrame) -> Column:
     return named(sequence).cast("bigint")
 
 
-def plan_repair(old: DataFrame, new: DataFrame) -> DataFrame:
+def _rows_numbered(table: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The table's rows that have one of these numbers, stored."""
+    wanted = numbers.toDF("_wanted")
+    is_wanted = _number(table) == F.col("_wanted")
+    return materialize(table.join(wanted, is_wanted, "left_semi"), "changed")
+
+
+def plan_repair(
+    old: DataFrame, new: DataFrame, old_digests: DataFrame, new_digests: DataFrame
+) -> DataFrame:
     """The patch that makes ``new`` equal ``old``, with ``new_seq_no`` and ``old_seq_no``.
 
-    Only rows in ranges whose checksums differ are paired. Inserted rows are numbered on from the
-    new table's highest number, in their old order.
+    Of the :func:`stored_digests`, only those in ranges whose checksums differ are paired. Inserted
+    rows are numbered on from the new table's highest number, in their old order.
     """
-    highest = highest_number(new.select(_number(new).alias("number")), "number")
-    old, new = (materialize(rows, "differing") for rows in differing_parts(old, new))
-    unpaired = pair_copies(old, new).where("old_seq_no IS NULL OR new_seq_no IS NULL")
+    highest = highest_number(new_digests, "number")
+    parts = differing_parts(old_digests, new_digests, F.hex("digest"))
+    differing = [materialize(rows, "differing") for rows in parts]
+    unpaired = pair_copies(*differing).where("old_seq_no IS NULL OR new_seq_no IS NULL")
     pairs = materialize(unpaired, "unpaired")
+    old = _rows_numbered(old, pairs.select("old_seq_no"))
+    new = _rows_numbered(new, pairs.select("new_seq_no"))
+    # These few rows are hashed again, as only its digest tells a row from another with its number.
+    digest = _digest(old, new)
     sequence, *others = new.schema
 
     def row(number: Column, available: list[str]) -> Column:
@@ -68,14 +90,14 @@ def plan_repair(old: DataFrame, new: DataFrame) -> DataFrame:
         typed = (v.cast(f.dataType).alias(f.name) for v, f in zip([number, *values], new.schema))
         return F.struct(*typed).alias("row")
 
-    held = new.select(_number(new).alias("new_seq_no"), row(_number(new), new.columns))
-    deleted = held.join(pairs, "new_seq_no").withColumn("action", F.lit(DELETED))
+    held = new.select(_number(new).alias("new_seq_no"), digest, row(_number(new), new.columns))
+    deleted = held.join(pairs, ["new_seq_no", "digest"]).withColumn("action", F.lit(DELETED))
 
     missing = number_in_order(pairs.where(F.isnull("new_seq_no")), [], "old_seq_no", "place")
     numbered = missing.withColumn("new_seq_no", F.col("place") + highest)
-    offered = old.select(_number(old).alias("old_seq_no"), row(F.lit(None), old.columns))
+    offered = old.select(_number(old).alias("old_seq_no"), digest, row(F.lit(None), old.columns))
     own_number = F.col("new_seq_no").cast(sequence.dataType)
-    inserted = offered.join(numbered, "old_seq_no").withColumns(
+    inserted = offered.join(numbered, ["old_seq_no", "digest"]).withColumns(
         {"action": F.lit(INSERTED), "row": F.col("row").withField(f"`{sequence.name}`", own_number)}
     )
     key = F.struct(F.col("row")[sequence.name].alias(sequence.name)).alias("key")
@@ -107,7 +129,8 @@ def table_delta_repair(
         tables.replace(name, new)
     log = tables.changes(name)
     version, new = log.version() + 1, tables.read(name)
-    patch, size = materialize_counting(plan_repair(old, new), "patch", F.lit(True))
+    digests = stored_digests(old, new)
+    patch, size = materialize_counting(plan_repair(old, new, *digests), "patch", F.lit(True))
     if not differences(old, patched(new, patch.withColumn(VERSION, F.lit(version)))).isEmpty():
         raise CheckFailed(f"{name} would still differ after its repair, and is left as it was")
     if size:
@@ -116,7 +139,7 @@ def table_delta_repair(
     listed = patch.drop("key")
     if list_kept:
         held = new.select(_number(new).alias("new_seq_no"), F.struct("*").alias("row"))
-        kept = held.join(pair_copies(old, new).dropna(), "new_seq_no")
+        kept = held.join(pair_copies(*digests).drop("digest").dropna(), "new_seq_no")
         listed = listed.unionByName(kept.withColumn("action", F.lit(KEPT)))
     outcome = F.struct("new_seq_no", "action", "old_seq_no").alias("_outcome")
     line = bar_line(new.schema[1:]).alias("row_text")

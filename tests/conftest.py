@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from crossdock.functions.text import decoded
@@ -118,6 +118,20 @@ def held(spark, out):
     return values
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[tuple[str, list[str]]]:
+    """The optimized plan and the input files of every table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plan = writer._df._jdf.queryExecution().optimizedPlan().toString()
+        plans.append((plan, writer._df.inputFiles()))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 @pytest.fixture
 def remote(spark):
     """Gives a local path an address that only Hadoop's file systems can open."""
